@@ -32,10 +32,12 @@ def train(warehouse: Warehouse, listings: DataFrame, segments: int = 6, seed: in
         .agg(F.count("*").alias("weight"))
         .withColumn("point", _point(means, deviations))
     )
-    model = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.01).fit(
-        points.select(array_to_vector("point").alias("features"), "weight")
-    )
-    centres = _used_centres(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+    centres = [row.point for row in points.head(segments + 1)]
+    if len(centres) > segments:
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.01)
+        model = k_means.fit(points.select(array_to_vector("point").alias("features"), "weight"))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = _used_centres(points, centres, segments)
     store_rows(warehouse, "segment_model", [(at, centre, means, deviations) for at, centre in enumerate(centres, 1)])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import month_end, month_of, timestamp
+from rentroll.functions.urls import slug_of
 from rentroll.layout import DEFAULT_LAYOUT, SiteLayout
 from rentroll.operators import frontier, ledger, pages
 from rentroll.plans.history import ledger_history
@@ -53,6 +54,14 @@ class Ingest:
     layout: SiteLayout = DEFAULT_LAYOUT
     strict: bool = False
 
+    def pending(self, run_date: date) -> DataFrame:
+        """The fetcher's work list: the parents and known children that have not succeeded in that month."""
+        create_tables(self.warehouse)
+        completed = ledger.completed_urls(ledger_history(self.warehouse), run_date)
+        searches = frontier.monthly_searches(self.areas, [run_date])
+        pending = frontier.pending_pages(searches, completed, layout=self.layout)
+        return pending.select("parent_url", "url", "page_no", slug_of("url", self.layout).alias("freguesia"))
+
     def run(self, snapshots: DataFrame, run_at: datetime, fetched_before: datetime | None = None) -> FinishedRun:
         """Ingest what has not yet succeeded in the month of ``run_at``, stamping it with that time.
 

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.functions.urls import slug_of
 from rentroll.operators import crawl_health, frontier, ledger, pages
 from rentroll.plans import ingest, monthly_job
 from rentroll.sources.catalog import RAW_COLUMNS
@@ -60,10 +59,8 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC, page_count
 
 def pending_urls(spark: SparkSession, data_dir: str, run_date: date = MONTH_END_RUN) -> DataFrame:
     """The page fetcher's work list: the parents and known children still to do in the month of ``run_date``."""
-    searches = frontier.monthly_searches(read_table(spark, data_dir, "areas"), [run_date])
-    completed = ledger.completed_urls(read_table(spark, data_dir, "scrape_jobs"), run_date)
-    pending = frontier.pending_pages(searches, completed)
-    return pending.select("parent_url", "url", "page_no", slug_of("url").alias("freguesia"))
+    warehouse = Warehouse.temporary(spark, data_dir, "scrape_jobs")
+    return ingest.Ingest(warehouse, read_table(spark, data_dir, "areas")).pending(run_date)
 
 
 PENDING_URLS_SQL = f"""

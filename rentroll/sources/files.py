@@ -53,7 +53,12 @@ class Folder:
             raise FileExistsError(path.toString())
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
-        return Folder(self.spark, file_system.makeQualified(path).toString())
+        return Folder(self.spark, (self / name).qualified())
+
+    def qualified(self) -> str:
+        """The path in a form that means the same from any machine and working directory."""
+        file_system, path = self._locate(self.path)
+        return file_system.makeQualified(path).toString()
 
     def _locate(self, location: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)

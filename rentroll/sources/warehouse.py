@@ -83,7 +83,7 @@ class Table:
         """Make the table from Parquet files that exist elsewhere. They are never copied or changed."""
         if self.exists():
             raise ValueError(f"table {self.name} already exists")
-        self._slot(1).write_text("_attached", path)
+        self._slot(1).write_text("_attached", Folder(self._spark, path).qualified())
         self._publish(1)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from rentroll.sources.catalog import INPUT_SCHEMAS
@@ -22,6 +23,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """What DuckDB gives for ``sql``."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """What DuckDB gives for ``sql``, as a pandas frame."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of their columns, as sorted tuples."""
     table = (frame.select(*columns) if columns else frame).toArrow()
