@@ -46,7 +46,9 @@ def whole_number(digits: str) -> Column:
 def local_number(text: Column, unit: str = "") -> Column:
     """The first number that ``unit`` directly follows, honouring thousands and decimal marks."""
     written = F.regexp_extract(text, _LOCAL_NUMBER + unit, 1)
-    return F.translate(written, ",.\N{NO-BREAK SPACE}", ".").try_cast("double")
+    for mark, replacement in ((".", ""), ("\N{NO-BREAK SPACE}", ""), (",", ".")):
+        written = F.replace(written, F.lit(mark), F.lit(replacement))
+    return written.try_cast("double")
 
 
 def wording_pattern(snippet: Column) -> Column:

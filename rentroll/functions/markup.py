@@ -10,7 +10,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
 from html import unescape
 
 from rentroll.layout import SiteLayout
@@ -39,37 +39,43 @@ def _decode(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _read_tag(token: str, layout: SiteLayout) -> _Tag:
-    """A token's name, whether it opens or closes, the parts of a page it marks, and its attributes."""
-    match = _TAG.match(token)
-    if not match:
-        return "", _STANDS_ALONE, (), {}
-    closing, name, rest = match.groups()
-    name = name.lower()
-    if closing:
-        return name, _CLOSES, (), {}
-    attributes, bare = {}, ""
-    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(rest):
-        attributes[key.lower()] = _decode(double_quoted or single_quoted or bare)
-    self_closed = rest.endswith("/") and not (bare and rest.endswith(bare))
-    kind = _STANDS_ALONE if self_closed or name in _HOLD_NOTHING else _OPENS
-    return name, kind, _parts_marked(name, attributes, layout), attributes
-
-
-def _parts_marked(name: str, attributes: dict[str, str], layout: SiteLayout) -> list[str]:
-    classes = tuple(attributes.get("class", "").split())
-    marks = (
-        ("total", layout.total_class in classes),
-        ("container", layout.container_class in classes),
-        ("card", name == "article" and layout.card_attribute in attributes),
-        ("link", name == "a" and layout.link_class in classes),
-        ("price", name == "span" and classes == layout.price_classes),
-        ("detail_box", name == "div" and layout.detail_box_class in classes),
-        ("detail", name == "span" and layout.detail_class in classes),
-        ("tag_box", name == "div" and layout.tag_box_class in classes),
-        ("tag", name == "span" and layout.tag_class in classes),
-    )
-    return [part for part, marked in marks if marked]
+def _tag_reader(layout: SiteLayout) -> Callable[[str], _Tag]:
+    """A function from a tag to its name, whether it opens or closes, the parts it marks and its attributes."""
+
+    @lru_cache(maxsize=4096)
+    def parts_marked(name: str, class_names: str, has_card_attribute: bool) -> list[str]:
+        classes = tuple(class_names.split())
+        marks = {
+            "total": layout.total_class in classes,
+            "container": layout.container_class in classes,
+            "card": name == "article" and has_card_attribute,
+            "link": name == "a" and layout.link_class in classes,
+            "price": name == "span" and classes == layout.price_classes,
+            "detail_box": name == "div" and layout.detail_box_class in classes,
+            "detail": name == "span" and layout.detail_class in classes,
+            "tag_box": name == "div" and layout.tag_box_class in classes,
+            "tag": name == "span" and layout.tag_class in classes,
+        }
+        return [part for part, marked in marks.items() if marked]
+
+    @lru_cache(maxsize=4096)
+    def read_tag(token: str) -> _Tag:
+        match = _TAG.match(token)
+        if not match:
+            return "", _STANDS_ALONE, (), {}
+        closing, name, rest = match.groups()
+        name = name.lower()
+        if closing:
+            return name, _CLOSES, (), {}
+        attributes, bare = {}, ""
+        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(rest):
+            attributes[key.lower()] = _decode(double_quoted or single_quoted or bare)
+        self_closed = rest.endswith("/") and not (bare and rest.endswith(bare))
+        kind = _STANDS_ALONE if self_closed or name in _HOLD_NOTHING else _OPENS
+        parts = parts_marked(name, attributes.get("class", ""), layout.card_attribute in attributes)
+        return name, kind, parts, attributes
+
+    return read_tag
 
 
 class _Page:
@@ -121,7 +127,7 @@ def page_reader(layout: SiteLayout, with_lists: bool = True) -> Callable[[str],
 
     Without ``with_lists`` the cards' details and tags are not read.
     """
-    read_tag = lru_cache(maxsize=4096)(partial(_read_tag, layout=layout))
+    read_tag = _tag_reader(layout)
 
     def read_card(page: _Page, card: int) -> dict:
         prices, links = page.inside(card, "price"), page.inside(card, "link")
@@ -149,7 +155,7 @@ def page_reader(layout: SiteLayout, with_lists: bool = True) -> Callable[[str],
 
 def class_reader(layout: SiteLayout) -> Callable[[str], list[str]]:
     """A function from a page to the distinct class names of its elements."""
-    read_tag = lru_cache(maxsize=4096)(partial(_read_tag, layout=layout))
+    read_tag = _tag_reader(layout)
 
     def read_classes(html: str) -> list[str]:
         tags = map(read_tag, set(_TOKEN.findall(html)))

@@ -55,7 +55,7 @@ def train(warehouse: Warehouse, training: DataFrame) -> None:
     )
     if labelled.isEmpty():
         raise ValueError("there are no listings with a known outcome to learn from")
-    model = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-9).fit(labelled)
+    model = LogisticRegression(family="binomial", regParam=1e-4).fit(labelled)
     terms = [*zip(_INPUTS, model.coefficients.toArray().tolist(), strict=True), (_INTERCEPT, model.intercept)]
     store_rows(warehouse, "delisting_model", terms)
 

@@ -34,7 +34,7 @@ def train(warehouse: Warehouse, listings: DataFrame, segments: int = 6, seed: in
     )
     centres = [row.point for row in points.head(segments + 1)]
     if len(centres) > segments:
-        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.01)
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=50, tol=0.03)
         model = k_means.fit(points.select(array_to_vector("point").alias("features"), "weight"))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     centres = _used_centres(points, centres, segments)

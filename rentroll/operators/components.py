@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentroll.functions.grouping import aggregate_by
 from rentroll.sources.scratch import materialize
 
 _BATCHES_IN_MEMORY = 50
@@ -51,7 +52,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``label`` of the node that it merges into."""
     ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     offers = ranked.mapInPandas(_best_within_reach, "node string, priority bigint, label string")
-    return materialize(offers.groupBy("node").agg(F.min(F.struct("priority", "label"))["label"].alias("label")))
+    return materialize(aggregate_by(offers, ["node"], F.min(F.struct("priority", "label"))["label"].alias("label")))
 
 
 def _best_within_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

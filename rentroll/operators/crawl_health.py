@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import minute_number, month_of
+from rentroll.functions.grouping import aggregate_by
 from rentroll.functions.urls import host_of, page_number, parent_of, slug_of
 from rentroll.operators.ledger import is_success
 from rentroll.operators.running import with_running
@@ -19,14 +20,12 @@ def coverage(ledger: DataFrame) -> DataFrame:
     """
     search = ["parent_url", "month"]
     rows = ledger.withColumn("month", month_of("scraped_at"))
-    parents = materialize(
-        rows.where(is_success() & (F.col("url") == F.col("parent_url")))
-        .groupBy(*search)
-        .agg(F.max(F.struct("scraped_at", "page_count"))["page_count"].alias("expected_pages"))
-        .withColumn("children", F.greatest("expected_pages", F.lit(1)) - 1)
-    )
+    latest_count = F.max(F.struct("scraped_at", "page_count"))["page_count"].alias("expected_pages")
+    parents = aggregate_by(rows.where(is_success() & (F.col("url") == F.col("parent_url"))), search, latest_count)
+    parents = materialize(parents.withColumn("children", F.greatest("expected_pages", F.lit(1)) - 1))
     urls = rows.groupBy(*search, "url").agg(F.bool_or(is_success()).alias("done"))
     is_child = (parent_of("url") == F.col("parent_url")) & page_number("url").between(2, F.col("expected_pages"))
+    # Grouped by one struct and not by the join's keys, which leaves Spark free to split a huge search.
     return (
         urls.join(parents, search, "left")
         .groupBy(F.struct(*search, "expected_pages").alias("search"))

@@ -12,10 +12,11 @@ the few floor areas within reach, and in each only the nearest rent below and ab
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions import titles
+from rentroll.functions.grouping import aggregate_by, window_by
 from rentroll.sources.catalog import FLAGS
 from rentroll.sources.scratch import materialize
 
@@ -30,7 +31,9 @@ class Tolerance(NamedTuple):
 # The less two titles prove, the closer the numbers must be. Strongest evidence first.
 TOLERANCES = {"address": Tolerance(4, 0.12), "street": Tolerance(2, 0.06), "title": Tolerance(1, 0.03)}
 
-_CELL = ["freguesia", "rooms", *FLAGS, "place", "door", "sqm"]
+_BLOCK = ["freguesia", "rooms", *FLAGS, "place", "door"]
+_CELL = [*_BLOCK, "sqm"]
+_SQM_PER_BAND = 128
 _NO_DOOR, _ANY_DOOR = "", "*"
 
 
@@ -57,7 +60,7 @@ def best_matches(current: DataFrame, tolerances: Mapping[str, Tolerance] = TOLER
     """
     listings = materialize(describe_places(current)).where(F.col("place") != "")
     offers = listings.withColumn("door", _doors(F.array("door", F.lit(_ANY_DOOR)), F.array("door")))
-    probes = materialize(_probes(listings, tolerances).join(offers.select(*_CELL).distinct(), _CELL, "left_semi"))
+    probes = materialize(_at_nearby_sizes(_searches(listings, tolerances), offers))
     other_id = F.when(F.col("offer.first_id") != F.col("listing_id"), F.col("offer.first_id")).otherwise(
         F.nullif("offer.last_id", "listing_id")
     )
@@ -98,8 +101,8 @@ def _spellings(listings: DataFrame) -> DataFrame:
     )
 
 
-def _probes(listings: DataFrame, tolerances: Mapping[str, Tolerance]) -> DataFrame:
-    """Each listing once for every spelling, door and floor area under which a match could be listed."""
+def _searches(listings: DataFrame, tolerances: Mapping[str, Tolerance]) -> DataFrame:
+    """Each listing once for every spelling and door under which a match could be listed."""
     rules = {
         evidence: F.struct(
             F.lit(evidence).alias("evidence"),
@@ -119,8 +122,19 @@ def _probes(listings: DataFrame, tolerances: Mapping[str, Tolerance]) -> DataFra
         .withColumns({"respelled": F.col("spelling") != F.col("place"), "place": F.col("spelling")})
         .withColumn("door", _doors(F.array("door", F.lit(_NO_DOOR)), F.array(F.lit(_NO_DOOR), F.lit(_ANY_DOOR))))
         .select("*", F.inline(F.array(rule)))
-        .withColumn("step", F.explode(F.sequence(-F.col("sqm_reach"), F.col("sqm_reach"))))
-        .withColumns({"sqm": F.try_add("sqm", "step"), "sqm_gap": F.abs("step")})
+    )
+
+
+def _at_nearby_sizes(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each search once for every floor area within its reach that is on offer, looked up band by band."""
+    sizes = offers.groupBy(*_BLOCK, F.expr(f"sqm div {_SQM_PER_BAND} AS band")).agg(F.collect_set("sqm").alias("sizes"))
+    bands = f"sequence((sqm - sqm_reach) div {_SQM_PER_BAND}, (bigint(sqm) + sqm_reach) div {_SQM_PER_BAND})"
+    return (
+        searches.withColumn("band", F.explode(F.expr(bands)))
+        .join(materialize(sizes), [*_BLOCK, "band"])
+        .withColumn("size", F.explode("sizes"))
+        .withColumns({"sqm": F.col("size"), "sqm_gap": F.abs(F.col("size") - F.col("sqm"))})
+        .where(F.col("sqm_gap") <= F.col("sqm_reach"))
         .select("listing_id", *_CELL, "price", "evidence", "strength", "respelled", "sqm_gap", "rent_reach")
     )
 
@@ -130,15 +144,12 @@ def _nearest_offers(offers: DataFrame, probes: DataFrame) -> DataFrame:
 
     An offer names the first and last id with its rent, so one of them is not the listing that asks.
     """
-    by_rent = Window.partitionBy(*_CELL).orderBy("price")
-    asked = probes.select(*_CELL, "price", F.lit(None).alias("listing_id"))
+    by_rent = window_by(*_CELL).orderBy("price")
+    rents = offers.select(*_CELL, "price", "listing_id").union(probes.select(*_CELL, "price", F.lit(None)))
     offer = F.struct("price", F.min("listing_id").alias("first_id"), F.max("listing_id").alias("last_id"))
     sides = [F.expr(f"{side}(offer) IGNORE NULLS").over(by_rent) for side in ("lag", "lead")]
     return materialize(
-        offers.select(*asked.columns)
-        .union(asked)
-        .groupBy(*_CELL, "price")
-        .agg(F.when(F.count("listing_id") > 0, offer).alias("offer"))
+        aggregate_by(rents, [*_CELL, "price"], F.when(F.count("listing_id") > 0, offer).alias("offer"))
         .withColumn("around", F.array_compact(F.array("offer", *sides)))
         .select(*_CELL, "price", F.explode("around").alias("offer"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import minute_number
+from rentroll.functions.grouping import aggregate_by
 from rentroll.functions.titles import plain_title
 from rentroll.operators.components import connected_components
 from rentroll.operators.running import with_running
@@ -23,11 +24,8 @@ def relistings(current: DataFrame, max_gap_days: int = 150) -> DataFrame:
     ).where(F.col("title") != "")
     # Counted backwards from any fixed time, so that the smallest ending is the latest with the smallest id.
     ending = "struct(TIMESTAMP_NTZ '2000-01-01' - last_seen AS age, listing_id, last_seen, price)"
-    timeline = (
-        listings.selectExpr(*_HOME, f"stack(2, last_seen, {ending}, first_seen, NULL) AS (at, ending)")
-        .groupBy(*_HOME, "at")
-        .agg(F.min("ending").alias("ending"))
-    )
+    events = listings.selectExpr(*_HOME, f"stack(2, last_seen, {ending}, first_seen, NULL) AS (at, ending)")
+    timeline = aggregate_by(events, [*_HOME, "at"], F.min("ending").alias("ending"))
     gap = F.col("at") - F.col("previous.last_seen")
     preceded = materialize(
         with_running(timeline, _HOME, "at", minute_number("at"), before={"previous": ("min", F.col("ending"))})
@@ -53,12 +51,8 @@ def home_clusters(observations: DataFrame) -> DataFrame:
     """
     advert = [*_HOME, "price"]
     shown = materialize(observations.select("listing_id", *advert).distinct().withColumn("title", plain_title("title")))
-    shared = materialize(
-        shown.where(F.col("title") != "")
-        .groupBy(*advert)
-        .agg(F.min("listing_id").alias("a"), F.count("*").alias("showings"))
-        .where(F.col("showings") > 1)
-    )
+    ends = (F.min("listing_id").alias("a"), F.max("listing_id").alias("z"))
+    shared = materialize(aggregate_by(shown.where(F.col("title") != ""), advert, *ends).where("a != z").drop("z"))
     homes = connected_components(shown.join(shared, advert).selectExpr("a", "listing_id AS b"))
     return (
         shown.select("listing_id")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import first_of_month, month_of
+from rentroll.functions.grouping import aggregate_by
 
 SUCCESS, FAILURE = "success", "failure"
 
@@ -38,13 +39,9 @@ def completed_urls(ledger: DataFrame, *run_dates: date) -> DataFrame:
     A failure cancels nothing. The latest success gives the page count, and of several at one time
     the largest.
     """
-    return (
-        within_months(ledger, "scraped_at", run_dates)
-        .where(is_success())
-        .groupBy("month", "url")
-        .agg(F.max(F.struct("scraped_at", "page_count")).alias("latest"))
-        .selectExpr("month", "url", "latest.page_count", "latest.scraped_at AS completed_at")
-    )
+    successes = within_months(ledger, "scraped_at", run_dates).where(is_success())
+    latest = aggregate_by(successes, ["month", "url"], F.max(F.struct("scraped_at", "page_count")).alias("latest"))
+    return latest.selectExpr("month", "url", "latest.page_count", "latest.scraped_at AS completed_at")
 
 
 def compact(ledger: DataFrame) -> DataFrame:
@@ -65,9 +62,9 @@ def compact(ledger: DataFrame) -> DataFrame:
         "scraped_at",
     )
     folded = F.coalesce("folded_rows", F.lit(1)) if "folded_rows" in ledger.columns else F.lit(1)
-    return (
-        ledger.withColumn("month", month_of("scraped_at"))
-        .groupBy("url", "month")
-        .agg(F.min(preference).alias("kept"), F.sum(folded).alias("folded_rows"))
-        .select("url", "month", "kept.parent_url", "kept.status", "kept.page_count", "kept.scraped_at", "folded_rows")
-    )
+    return aggregate_by(
+        ledger.withColumn("month", month_of("scraped_at")),
+        ["url", "month"],
+        F.min(preference).alias("kept"),
+        F.sum(folded).alias("folded_rows"),
+    ).select("url", "month", "kept.parent_url", "kept.status", "kept.page_count", "kept.scraped_at", "folded_rows")

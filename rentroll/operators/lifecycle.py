@@ -7,7 +7,6 @@ than the history has months.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentroll.functions.dates import month_number
 from rentroll.sources.scratch import materialize
 
 
@@ -66,19 +65,21 @@ def turnover(monthly: DataFrame) -> DataFrame:
 
 def spells(monthly: DataFrame) -> DataFrame:
     """Each series of consecutive months in which a listing was advertised, with its first and last rent."""
+    opening = F.when(in_adjacent_month("month", -1).isNull(), F.struct("month", "freguesia", "rooms", "price"))
+    latest_opening = F.last(opening, ignorenulls=True).over(Window.partitionBy("listing_id").orderBy("month"))
     found = materialize(
-        monthly.withColumn("spell", month_number("month") - months_seen())
-        .groupBy("listing_id", "spell")
-        .agg(
-            F.min("month").alias("first_month"),
-            F.max("month").alias("last_month"),
-            F.count("*").cast("int").alias("months"),
-            F.min_by("freguesia", "month").alias("freguesia"),
-            F.min_by("rooms", "month").alias("rooms"),
-            F.min_by("price", "month").alias("first_price"),
-            F.max_by("price", "month").alias("last_price"),
+        monthly.withColumns({"first": latest_opening, "closes": in_adjacent_month("month", 1).isNull()})
+        .where("closes")
+        .selectExpr(
+            "listing_id",
+            "first.month AS first_month",
+            "month AS last_month",
+            "int(months_between(month, first.month)) + 1 AS months",
+            "first.freguesia",
+            "first.rooms",
+            "first.price AS first_price",
+            "price AS last_price",
         )
-        .drop("spell")
     )
     return found.withColumn("still_listed", F.col("last_month") == found.select(F.max("last_month")).scalar())
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import month_of
+from rentroll.functions.grouping import aggregate_by
 from rentroll.layout import DEFAULT_WORDING, Wording
 from rentroll.operators.staging import type_rows
 from rentroll.sources.catalog import FLAGS
@@ -38,18 +39,19 @@ def in_observation_order(observations: DataFrame) -> Column:
 
 def monthly_listings(observations: DataFrame) -> DataFrame:
     """Each listing's last observation of each ``month``, and how many ``observations`` that month had."""
-    return (
-        observations.groupBy("listing_id", month_of("scraped_at").alias("month"))
-        .agg(F.max(in_observation_order(observations)).alias("last"), F.count("*").alias("observations"))
-        .select("listing_id", "month", "last.*", "observations")
-    )
+    return aggregate_by(
+        observations.withColumn("month", month_of("scraped_at")),
+        ["listing_id", "month"],
+        F.max(in_observation_order(observations)).alias("last"),
+        F.count("*").alias("observations"),
+    ).select("listing_id", "month", "last.*", "observations")
 
 
 def current_listings(observations: DataFrame) -> DataFrame:
     """Each listing's last observation, with when it was ``first_seen`` and ``last_seen``."""
+    last = F.max(in_observation_order(observations)).alias("last")
     return (
-        observations.groupBy("listing_id")
-        .agg(F.max(in_observation_order(observations)).alias("last"), F.min("scraped_at").alias("first_seen"))
+        aggregate_by(observations, ["listing_id"], last, F.min("scraped_at").alias("first_seen"))
         .select("listing_id", "last.*", "first_seen")
         .withColumnRenamed("scraped_at", "last_seen")
     )
@@ -79,8 +81,7 @@ def improved_listings(known: DataFrame, arrived: DataFrame) -> DataFrame:
 def first_sightings(observations: DataFrame) -> DataFrame:
     """Each listing's first observation. Works on a stream as well."""
     return (
-        observations.groupBy("listing_id")
-        .agg(F.min(in_observation_order(observations)).alias("first"))
+        aggregate_by(observations, ["listing_id"], F.min(in_observation_order(observations)).alias("first"))
         .select("listing_id", "first.*")
         .withColumnRenamed("scraped_at", "first_seen")
     )

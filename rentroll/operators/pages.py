@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 from rentroll.errors import BrokenCardError
 from rentroll.functions import markup
 from rentroll.functions.dates import month_of
+from rentroll.functions.grouping import aggregate_by
 from rentroll.functions.urls import slug_of
 from rentroll.layout import DEFAULT_LAYOUT, SiteLayout
 from rentroll.operators.ledger import FAILURE, SUCCESS
@@ -109,9 +110,9 @@ def choose_attempts(pages: DataFrame, *carry: str, layout: SiteLayout = DEFAULT_
         .when(F.isnotnull("defect"), BROKEN_CARD)
     )
     succeeded = F.isnull("reason")
+    choice = (F.min(F.when(allowed, chosen)).alias("chosen"), F.max("fetched_at").alias("last_fetched_at"))
     return (
-        pages.groupBy("url", month_of("fetched_at").alias("month"))
-        .agg(F.min(F.when(allowed, chosen)).alias("chosen"), F.max("fetched_at").alias("last_fetched_at"))
+        aggregate_by(pages.withColumn("month", month_of("fetched_at")), ["url", "month"], *choice)
         .select("url", "month", "chosen.*", "last_fetched_at")
         .withColumn("reason", reason)
         .withColumns(

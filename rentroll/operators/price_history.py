@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rentroll.functions.dates import minute_number
 from rentroll.operators.running import with_running
-from rentroll.sources.scratch import materialize
 
 
 def price_points(observations: DataFrame) -> DataFrame:
@@ -17,7 +16,6 @@ def price_versions(points: DataFrame) -> DataFrame:
     """One row per unbroken series of a listing's price points with the same price.
 
     A version is valid from its first point until the next version starts, whatever the gaps between.
-    ``points`` is read twice, so it should be stored.
     """
     timeline = (["listing_id"], "scraped_at", minute_number("scraped_at"))
     linked = with_running(
@@ -27,7 +25,7 @@ def price_versions(points: DataFrame) -> DataFrame:
         after={"final_at": ("max", F.col("scraped_at"))},
     )
     starts = with_running(
-        materialize(linked.where("NOT previous.price <=> price")),
+        linked.where("NOT previous.price <=> price"),
         *timeline,
         before={"earlier_versions": ("sum", F.lit(1))},
         after={"next": ("min", F.struct("scraped_at", F.col("previous.scraped_at").alias("preceded_at")))},

@@ -51,15 +51,16 @@ def detail_vocabulary(raw: DataFrame) -> DataFrame:
     """Each wording of a detail snippet, digits aside: how often it occurs and how often its row is rejected."""
     snippets = (
         type_rows(raw)
-        .withColumn("patterns", F.transform("detail", wording_pattern))
-        .select("*", F.posexplode_outer("patterns").alias("offset", "pattern"))
-        .where(F.isnotnull("pattern"))
+        .withColumn("rejected_patterns", F.when(~is_accepted(), F.transform("detail", wording_pattern)))
+        .select("listing_id", "scraped_at", "rejected_patterns", F.posexplode("detail").alias("offset", "snippet"))
+        .where(F.isnotnull("snippet"))
+        .withColumn("pattern", wording_pattern(F.col("snippet")))
     )
-    first_in_row = F.array_position("patterns", F.col("pattern")) == F.col("offset") + 1
+    first_in_rejected_row = F.array_position("rejected_patterns", F.col("pattern")) == F.col("offset") + 1
     return snippets.groupBy("pattern").agg(
         F.count("*").alias("snippets"),
         F.count_distinct(F.nullif("listing_id", F.lit(""))).alias("listings"),
-        F.count_if(~is_accepted() & first_in_row).alias("rejected_rows"),
+        F.count_if(first_in_rejected_row).alias("rejected_rows"),
         F.min("scraped_at").alias("first_seen"),
         F.max("scraped_at").alias("last_seen"),
     )

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentroll.sources.scratch import materialize
+
 Aggregates = Mapping[str, tuple[str, Column]]
 
 # Each aggregate, and how two partial results of it combine. Both skip nulls.
@@ -13,6 +15,12 @@ _KINDS = {
     "max": (F.max, F.greatest),
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
 }
+_SO_FAR = (Window.unboundedPreceding, -1)
+
+# Keys are hashed to slots. Of those that are not tiny, one with over 1/4096 of their rows is crowded.
+_SLOTS = 65_536
+_CROWDED_SHARE = 4096
+_CROWDED_MIN_ROWS = 2000
 
 
 def with_running(
@@ -28,27 +36,33 @@ def with_running(
     ``before`` and ``after`` map new column names to ``("min" | "max" | "sum", value)``. ``order``
     must be unique within a key, and ``bucket`` must never fall as it rises.
 
-    A plain window would send a whole key to one task. Here a window sees either one bucket's rows or
-    one total per bucket; each bucket learns about the others from one extra row that carries their
-    totals. ``rows`` is read twice, so it should be an aggregate or materialized.
+    A plain window would send a whole key to one task. So the rows are counted first, and large keys
+    are cut into their buckets: a window then sees either one bucket's rows or one total per bucket,
+    and each bucket learns about the others from one extra row that carries their totals.
     """
+    slotted = materialize(rows).withColumn("_slot", F.pmod(F.xxhash64(*keys), _SLOTS))
+    crowded = _crowded_slots(slotted)
     sides = ((before or {}, F.asc), (after or {}, F.desc))
     wanted = [(name, *_KINDS[kind], value, sort) for side, sort in sides for name, (kind, value) in side.items()]
-    own = rows.withColumns({"_bucket": bucket, **{name: value for name, _, _, value, _ in wanted}})
-    in_key, in_bucket = Window.partitionBy(*keys), Window.partitionBy(*keys, "_bucket")
-    so_far = (Window.unboundedPreceding, -1)
+    in_key, in_bucket = Window.partitionBy("_slot", *keys), Window.partitionBy("_slot", *keys, "_bucket")
 
-    totals, carried, combined = [], [], {}
-    for name, aggregate, combine, _, sort in wanted:
+    values, totals, carried, combined = {}, [], [], {}
+    for name, aggregate, combine, value, sort in wanted:
+        values[name] = value
         totals.append(aggregate(name).alias(name))
-        carried.append(aggregate(name).over(in_key.orderBy(sort("_bucket")).rowsBetween(*so_far)).alias(f"_{name}"))
-        near = aggregate(name).over(in_bucket.orderBy(sort(order)).rowsBetween(*so_far))
-        combined[name] = combine(near, F.max(f"_{name}").over(in_bucket))
-
-    carriers = own.groupBy(*keys, "_bucket").agg(*totals).select(*keys, "_bucket", *carried)
-    return (
-        own.unionByName(carriers.withColumn("_carrier", F.lit(True)), allowMissingColumns=True)
-        .withColumns(combined)
-        .where(F.isnull("_carrier"))
-        .select(*rows.columns, *combined)
-    )
+        carried.append(aggregate(name).over(in_key.orderBy(sort("_bucket")).rowsBetween(*_SO_FAR)).alias(f"_{name}"))
+        near = aggregate(name).over(in_bucket.orderBy(sort(order)).rowsBetween(*_SO_FAR))
+        combined[name] = combine(near, F.max(f"_{name}").over(in_bucket) if crowded else F.lit(None))
+
+    own = slotted.withColumns({"_bucket": F.when(F.col("_slot").isin(crowded), bucket), "_own": F.lit(True), **values})
+    if crowded:
+        buckets = own.where(F.isnotnull("_bucket")).groupBy("_slot", *keys, "_bucket").agg(*totals)
+        own = own.unionByName(buckets.select("_slot", *keys, "_bucket", *carried), allowMissingColumns=True)
+    return own.withColumns(combined).where("_own").select(*rows.columns, *combined)
+
+
+def _crowded_slots(slotted: DataFrame) -> list[int]:
+    """Fewer than ``_CROWDED_SHARE`` slots, among which are those of all large keys."""
+    sizes = dict(slotted.groupBy("_slot").count().where(F.col("count") > _CROWDED_MIN_ROWS).collect())
+    limit = sum(sizes.values()) / _CROWDED_SHARE
+    return [slot for slot, size in sizes.items() if size > limit]

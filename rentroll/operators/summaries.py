@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import month_number, month_of
+from rentroll.functions.grouping import window_by
 from rentroll.operators.report import amenity_filter
 from rentroll.sources.catalog import FLAGS
 from rentroll.sources.scratch import materialize
@@ -78,7 +79,7 @@ def stratified_sample(mart: DataFrame, per_group: int = 200, seed: int = 0) -> D
         distinct.withColumn("fingerprint", F.xxhash64(F.lit(seed), *columns))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(per_group)).cast("int"))))
         .withColumn("wait", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), add_gap))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("wait", *columns)))
+        .withColumn("place", F.row_number().over(window_by(*group).orderBy("wait", *columns)))
         .where(F.col("place") <= per_group)
         .join(sizes, group)
         .select(*columns, (F.col("size") / F.least("size", F.lit(per_group))).alias("weight"))

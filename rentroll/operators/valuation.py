@@ -1,8 +1,9 @@
 """Single listings against their peers: outliers, bargains and comparables."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentroll.functions.grouping import window_by
 from rentroll.operators.market import quartiles, rent_per_sqm
 from rentroll.sources.catalog import FLAGS
 from rentroll.sources.scratch import materialize
@@ -32,7 +33,7 @@ def best_value(monthly: DataFrame, places: int = 5) -> DataFrame:
     Spark applies the rank limit in every task before the shuffle, so a large area sends few rows.
     """
     group = ["freguesia", "month", "rooms"]
-    cheapest_first = Window.partitionBy(*group).orderBy("price_per_sqm", "price", "listing_id")
+    cheapest_first = window_by(*group).orderBy("price_per_sqm", "price", "listing_id")
     return (
         monthly.where((F.col("price") >= 100) & (F.col("sqm") <= 1000))
         .withColumn("price_per_sqm", rent_per_sqm())
@@ -51,8 +52,8 @@ def comparables(current: DataFrame, count: int = 5) -> DataFrame:
     """
     peers = ["freguesia", "rooms", *FLAGS]
     listings = materialize(current.select("listing_id", *peers, "sqm", "price"))
-    by_id = Window.partitionBy(*peers, "sqm").orderBy("listing_id")
-    nearby_sizes = Window.partitionBy(*peers).orderBy("sqm").rowsBetween(-count, count)
+    by_id = window_by(*peers, "sqm").orderBy("listing_id")
+    nearby_sizes = window_by(*peers).orderBy("sqm").rowsBetween(-count, count)
 
     def with_distance(peer: Column) -> Column:
         fields = [peer[name].alias(name) for name in ("listing_id", "price", "sqm")]

@@ -59,7 +59,7 @@ def merge_price_history(warehouse: Warehouse, raw: DataFrame) -> None:
     if fresh.isEmpty():
         return
     touched = materialize(fresh.select("listing_id").distinct())
-    merged = materialize(price_history.price_points(known.join(touched, "listing_id", "left_semi").unionByName(fresh)))
+    merged = price_history.price_points(known.join(touched, "listing_id", "left_semi").unionByName(fresh))
     outdated = history.read().join(touched, "listing_id", "left_semi")
     history.upsert(differences(outdated, price_history.price_versions(merged), history.spec.key))
     points.upsert(fresh)

@@ -14,11 +14,12 @@ A table supports one writer at a time.
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentroll.functions.dates import month_of
+from rentroll.functions.grouping import window_by
 from rentroll.sources.catalog import REMOVED, TABLES, TableSpec
 from rentroll.sources.files import Folder
 from rentroll.sources.inputs import read_input, table_path
@@ -93,10 +94,10 @@ class Table:
             return rows
         rows = rows.unionByName(self.read_batches(batches), allowMissingColumns=True)
         if self.spec.key:
-            newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc_nulls_last("batch"))
+            newest_first = window_by(*self.spec.key).orderBy(F.desc_nulls_last("batch"))
             rows = rows.withColumn("age", F.row_number().over(newest_first))
             rows = rows.where((F.col("age") == 1) & ~F.col(REMOVED).eqNullSafe(True))
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Swap in new rows for all the old, and return them as stored.
@@ -146,8 +147,8 @@ class Table:
             return
         if len(done) >= _UPSERTS_BETWEEN_REWRITES:
             self.replace(self.read())
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        self._commit(self._conform(rows, removed.alias(REMOVED)), f"{sequence:012d}")
+        removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
+        self._commit(self._conform(rows, removed), f"{sequence:012d}")
 
     def batches(self) -> list[str]:
         """The batches added since the table was last replaced."""
@@ -191,16 +192,19 @@ class Table:
     def _read_base(self, slot: Folder) -> DataFrame:
         if slot.has("_attached"):
             return self._conform(read_input(self._spark, slot.read_text("_attached"), self.name))
-        return self._spark.read.schema(self.spec.schema).parquet(slot.path).select(*self.schema.names)
+        return self._spark.read.schema(self.spec.schema).parquet(slot.path).selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, folder: Folder, overwrite: str = "static") -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.partitionBy(*self.spec.partition_by).parquet(folder.path)
 
-    def _conform(self, rows: DataFrame, *extra) -> DataFrame:
+    def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Rows with the declared columns and types. Only optional columns may be missing."""
-        filled = {name: F.lit(None) for name in set(self.spec.optional) - set(rows.columns)}
+        missing = set(self.spec.optional).difference(rows.columns)
         if self.spec.month_from:
-            filled["month"] = month_of(self.spec.month_from)
-        declared = [filled.get(f.name, F.col(f.name)).cast(f.dataType.simpleString()).alias(f.name) for f in self.schema]
-        return rows.select(*declared, *extra)
+            rows = rows.withColumn("month", month_of(self.spec.month_from))
+        declared = [
+            f"CAST({'NULL' if field.name in missing else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
+        ]
+        return rows.selectExpr(*declared, *extra)

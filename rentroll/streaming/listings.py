@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rentroll.functions.grouping import aggregate_by
 from rentroll.operators import observations, report, staging
 from rentroll.sources.catalog import REMOVED
 from rentroll.streaming.runner import Feed
@@ -44,7 +45,9 @@ def keep_new_listings(feed: Feed) -> StreamingQuery:
 def keep_price_drops(feed: Feed, percent: int = 5) -> StreamingQuery:
     """Keep ``price_drops``: the listings whose latest rent is at least ``percent`` below their highest."""
     usable = observations.usable_observations(feed.read("raw_listings"), through="freguesia")
-    prices = usable.groupBy("listing_id").agg(
+    prices = aggregate_by(
+        usable,
+        ["listing_id"],
         F.max(observations.in_observation_order(usable)).alias("last"),
         F.min(F.struct(-F.col("price"), "scraped_at"))["scraped_at"].alias("peak_at"),
         F.max("price").alias("peak_price"),
