@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.errors import BadInputError
 from rentroll.operators.report import AMENITY_FLAGS, METRICS, SETTINGS
-from rentroll.plans import ingest, listings, loading, monthly_job, reporting, transform
+from rentroll.plans import ingest, listings, loading, monthly_job, reporting, transform, views
 from rentroll.session import STREAM_SETTINGS, start_session
 from rentroll.sources.catalog import INPUT_SCHEMAS, TABLES
 from rentroll.sources.inputs import read_input
@@ -39,7 +39,7 @@ _ARGUMENTS = {
     "folder": {"help": "the folder to export into"},
     "landing": {"help": "the folder where Parquet files land"},
     "data_dir": {"help": "a folder of <table>.parquet inputs"},
-    "table": {"choices": sorted(TABLES), "metavar": "table", "help": "one of %(choices)s"},
+    "statement": {"help": "a query in which the tables go by their names"},
     "input": {"choices": sorted(TABLES.keys() & INPUT_SCHEMAS.keys())},
     "extract": {"choices": ("mart", "sample", "raw")},
     "stream": {"choices": list(_STREAMS)},
@@ -47,13 +47,14 @@ _ARGUMENTS = {
     "--areas": {"required": True, "help": "the searches to run, as Parquet"},
     "--seed": {"required": True, "help": "the slug-to-name lookup, as CSV"},
     "--manifest": {"required": True, "help": "the archive's manifest, as JSON lines"},
-    "--name": {"required": True, "help": "a name under which the archive is loaded only once"},
+    "--name": {"required": True, "help": "a name under which these files are loaded only once"},
     "--snapshots": {"help": "captured pages, as Parquet (default: the warehouse's snapshot table)"},
     "--run-at": {"type": datetime.fromisoformat, "help": "the time that names and stamps the run (default: now, UTC)"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "--metric": {"choices": METRICS, "default": METRICS[0]},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
+    "--state-partitions": {"type": int, "help": "split the state this many ways; fixed at the first start"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     **{f"--{amenity}": {"type": str.lower, "choices": list(SETTINGS), "default": "any"} for amenity in AMENITY_FLAGS},
 }
@@ -117,10 +118,6 @@ def _filters(options: Options) -> dict[str, str]:
     return {amenity: getattr(options, amenity) for amenity in AMENITY_FLAGS}
 
 
-def _feed(warehouse: Warehouse, options: Options) -> Feed:
-    return Feed(warehouse, options.landing, options.files_per_batch, options.every)
-
-
 @_command("attach", "warehouse", "input", "path")
 def _attach(warehouse: Warehouse, options: Options) -> None:
     """Start a table from existing Parquet files, without copying them."""
@@ -145,6 +142,12 @@ def _load_pages(warehouse: Warehouse, options: Options) -> None:
     loading.load_page_files(warehouse, options.manifest, options.path, options.name)
 
 
+@_command("load-raw", "warehouse", "path", "--name")
+def _load_raw(warehouse: Warehouse, options: Options) -> None:
+    """Add raw listings from a database export that holds the tags as text."""
+    loading.load_raw_export(warehouse, options.path, options.name)
+
+
 @_command("pending", "warehouse", "--areas", "--run-at", "--output")
 def _pending(warehouse: Warehouse, options: Options) -> DataFrame:
     """List the URLs that are still to fetch this month."""
@@ -224,19 +227,22 @@ def _export(warehouse: Warehouse, options: Options) -> None:
 @_command("stream-pages", "warehouse", "landing", "--areas", "--every", "--files-per-batch")
 def _stream_pages(warehouse: Warehouse, options: Options) -> None:
     """Ingest captured pages as they land."""
-    ingest_pages(_feed(warehouse, options), _areas(warehouse, options)).awaitTermination()
+    feed = Feed(warehouse, options.landing, options.files_per_batch, options.every)
+    ingest_pages(feed, _areas(warehouse, options)).awaitTermination()
 
 
-@_command("stream", "warehouse", "stream", "landing", "--every", "--files-per-batch")
+@_command("stream", "warehouse", "stream", "landing", "--every", "--files-per-batch", "--state-partitions")
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table current as raw listings or ledger rows land."""
-    _STREAMS[options.stream](_feed(warehouse, options)).awaitTermination()
+    feed = Feed(warehouse, options.landing, options.files_per_batch, options.every, options.state_partitions)
+    _STREAMS[options.stream](feed).awaitTermination()
 
 
-@_command("show", "warehouse", "table", "--output")
-def _show(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Read a warehouse table."""
-    return warehouse.read(options.table)
+@_command("sql", "warehouse", "statement", "--output")
+def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Run Spark SQL over the warehouse's tables."""
+    views.register_views(warehouse)
+    return warehouse.spark.sql(options.statement)
 
 
 @_command("query", "query", "data_dir", "--output")

@@ -61,6 +61,12 @@ def tags_text(tags: str) -> Column:
     return F.concat(F.lit("["), F.array_join(tags, ", ", "null"), F.lit("]"))
 
 
+def tags_list(text: str) -> Column:
+    """The reverse of :func:`tags_text`, as far as there is one: a tag with a comma in it comes back as two."""
+    inner = F.regexp_extract(text, r"(?s)\A\[?(.*?)\]?\z", 1)
+    return F.when(inner == "", F.array()).otherwise(F.split(inner, ", "))
+
+
 def whole_number_label(value: str) -> Column:
     """A value rounded half up and grouped by thousands, like ``1,235``."""
     return F.format_number(F.round(value), 0)

@@ -39,7 +39,8 @@ def examples(monthly: DataFrame) -> DataFrame:
             in_adjacent_month("month", 1).isNull().alias("gone"),
         )
     )
-    levels = materialize(rows.groupBy("freguesia", "month").agg(F.expr(f"avg({_LOG_PRICE} - {_LOG_SQM}) AS area_level")))
+    area_level = F.expr(f"avg({_LOG_PRICE} - {_LOG_SQM}) AS area_level")
+    levels = materialize(rows.groupBy("freguesia", "month").agg(area_level))
     return rows.join(levels, ["freguesia", "month"]).select(
         "listing_id",
         "month",
@@ -71,6 +72,7 @@ def evaluate(warehouse: Warehouse, predictions: DataFrame) -> None:
     """Report how well known outcomes were ranked (the area under the ROC curve) and their share foreseen."""
     known = predictions.dropna(subset="gone").select("probability", F.col("gone").cast("double").alias("label"))
     scores = known.agg(F.avg("probability").alias("mean_probability"), F.avg("label").alias("share_gone")).first()
-    has_both_outcomes = scores.share_gone not in (None, 0, 1)
-    ranking = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known) if has_both_outcomes else None
+    ranking = None
+    if scores.share_gone not in (None, 0, 1):
+        ranking = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
     report_scores(warehouse, "delisting_model_scores", {"area_under_roc": ranking, **scores.asDict()})

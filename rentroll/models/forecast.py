@@ -57,9 +57,8 @@ def forecast(levels: DataFrame, start: date, months: int = 3) -> DataFrame:
     return (
         areas.withColumn("growth", growth)
         .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .select(
-            "freguesia", F.add_months(start, "t").alias("month"), F.exp(line("t") + departure).alias("forecast"), "baseline"
-        )
+        .withColumns({"month": F.add_months(start, "t"), "forecast": F.exp(line("t") + departure)})
+        .select("freguesia", "month", "forecast", "baseline")
     )
 
 

@@ -50,7 +50,7 @@ def assign(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
 
 def _point(means: Sequence[float], deviations: Sequence[float]) -> Column:
     scaled = zip(_AXES, means, deviations, strict=True)
-    return F.array(*[(F.expr(axis) - mean) / deviation if deviation else F.lit(0.0) for axis, mean, deviation in scaled])
+    return F.array(*[(F.expr(axis) - mean) / unit if unit else F.lit(0.0) for axis, mean, unit in scaled])
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

@@ -52,7 +52,8 @@ def outlined_areas(boundaries: DataFrame) -> DataFrame:
 
 def area_sizes(boundaries: DataFrame) -> DataFrame:
     """Each name's ``area_km2``, summed over its polygons."""
-    return _polygons(boundaries).groupBy("area_name").agg(F.sum(geometry.polygon_km2(F.col("polygon"))).alias("area_km2"))
+    size = geometry.polygon_km2(F.col("polygon"))
+    return _polygons(boundaries).groupBy("area_name").agg(F.sum(size).alias("area_km2"))
 
 
 def neighbours(boundaries: DataFrame) -> DataFrame:

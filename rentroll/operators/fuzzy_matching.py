@@ -72,9 +72,8 @@ def best_matches(current: DataFrame, tolerances: Mapping[str, Tolerance] = TOLER
         .where(F.isnotnull("match_id") & (F.col("rent_gap") <= F.col("rent_reach")))
         .groupBy("listing_id", "freguesia")
         .agg(F.min(ranking).alias("best"))
-        .select(
-            "listing_id", "best.match_id", "freguesia", "best.evidence", "best.respelled", "best.sqm_gap", "best.rent_gap"
-        )
+        .select("listing_id", "freguesia", "best.*")
+        .select("listing_id", "match_id", "freguesia", "evidence", "respelled", "sqm_gap", "rent_gap")
     )
 
 

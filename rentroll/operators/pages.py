@@ -1,7 +1,7 @@
 """Captured pages: which are valid, what cards they hold, and which attempt stands for a URL.
 
-Each page goes through Python once, in the task that scanned it, and comes back as a few facts.
-Everything after that is a column expression and never sees HTML.
+Each page goes through Python once and comes back as a few facts. Everything after that is a column
+expression and never sees HTML.
 """
 
 from collections.abc import Callable, Iterator

@@ -15,7 +15,8 @@ _LIST_COLUMNS = ("detail", "tags")
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Null, empty and exactly counted distinct values of each raw column, per month, in one scan."""
-    cells = [f"'{name}', {name}, NULL" for name in _TEXT_COLUMNS] + [f"'{name}', NULL, {name}" for name in _LIST_COLUMNS]
+    cells = [f"'{name}', {name}, NULL" for name in _TEXT_COLUMNS]
+    cells += [f"'{name}', NULL, {name}" for name in _LIST_COLUMNS]
     return (
         raw.withColumn("month", month_of("scraped_at"))
         .selectExpr("month", f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, list)")

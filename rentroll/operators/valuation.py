@@ -37,8 +37,9 @@ def best_value(monthly: DataFrame, places: int = 5) -> DataFrame:
     return (
         monthly.where((F.col("price") >= 100) & (F.col("sqm") <= 1000))
         .withColumn("price_per_sqm", rent_per_sqm())
-        .select(*group, F.row_number().over(cheapest_first).alias("place"), "listing_id", "price", "sqm", "price_per_sqm")
+        .withColumn("place", F.row_number().over(cheapest_first))
         .where(F.col("place") <= places)
+        .select(*group, "place", "listing_id", "price", "sqm", "price_per_sqm")
     )
 
 
@@ -68,7 +69,8 @@ def comparables(current: DataFrame, count: int = 5) -> DataFrame:
         .groupBy(*peers, "sqm")
         .agg(F.collect_list(F.struct("listing_id", "price", "sqm")).alias("firsts"))
         .withColumn("nearby", F.flatten(F.collect_list("firsts").over(nearby_sizes)))
-        .select(*peers, "sqm", F.slice(F.sort_array(F.transform("nearby", with_distance)), 1, count + 1).alias("nearest"))
+        .withColumn("nearest", F.slice(F.sort_array(F.transform("nearby", with_distance)), 1, count + 1))
+        .select(*peers, "sqm", "nearest")
     )
     others = F.filter("nearest", lambda peer: peer["listing_id"] != F.col("listing_id"))
     return (

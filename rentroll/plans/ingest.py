@@ -19,7 +19,7 @@ from rentroll.layout import DEFAULT_LAYOUT, SiteLayout
 from rentroll.operators import frontier, ledger, pages
 from rentroll.plans.history import ledger_history
 from rentroll.sources.catalog import LEDGER_COLUMNS
-from rentroll.sources.scratch import materialize
+from rentroll.sources.scratch import materialize, scratch_scope
 from rentroll.sources.warehouse import Warehouse
 
 _CLOSED = "closed"
@@ -88,6 +88,7 @@ class Ingest:
         self._store_listings(snapshots, run_id, [run_at], timestamp(run_at))
         return run_id
 
+    @scratch_scope()
     def _store_listings(self, snapshots: DataFrame, run_id: str, months: Sequence[date], stamp: Column) -> None:
         create_tables(self.warehouse)
         close_run(self.warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentroll.operators import observations, price_history, summaries
 from rentroll.operators.changes import differences
 from rentroll.plans.history import raw_history
-from rentroll.sources.scratch import materialize
+from rentroll.sources.scratch import materialize, scratch_scope
 from rentroll.sources.warehouse import Warehouse
 
 
@@ -25,6 +25,7 @@ def build_listing_sketches(warehouse: Warehouse) -> DataFrame:
     return warehouse["listing_sketches"].replace(summaries.listing_sketches(raw_history(warehouse)))
 
 
+@scratch_scope()
 def merge_current_listings(warehouse: Warehouse, raw: DataFrame) -> None:
     """Insert a batch's new listings into ``current_listings``, and update those that it knows better."""
     table = warehouse["current_listings"]
@@ -37,6 +38,7 @@ def merge_current_listings(warehouse: Warehouse, raw: DataFrame) -> None:
     table.upsert(observations.improved_listings(known, arrived))
 
 
+@scratch_scope()
 def merge_price_history(warehouse: Warehouse, raw: DataFrame) -> None:
     """Work a batch into ``price_history``: open new versions, close superseded ones and split for late rows.
 

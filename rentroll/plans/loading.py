@@ -1,8 +1,10 @@
-"""Jobs that load lookups and captures from outside files into the warehouse."""
+"""Jobs that load lookups, captures and earlier listings from outside files into the warehouse."""
 
 from pyspark.sql import DataFrame
 
+from rentroll.functions.listing_text import tags_list
 from rentroll.operators import boundaries
+from rentroll.sources.catalog import RAW_EXPORT_SCHEMA
 from rentroll.sources.lookups import read_area_seed
 from rentroll.sources.page_files import read_manifest, read_page_files
 from rentroll.sources.warehouse import Warehouse
@@ -28,3 +30,9 @@ def load_page_files(warehouse: Warehouse, manifest_path: str, folder: str, archi
     snapshots = warehouse["page_snapshots"]
     snapshots.append(read_page_files(read_manifest(warehouse.spark, manifest_path), folder), archive)
     return snapshots.read()
+
+
+def load_raw_export(warehouse: Warehouse, path: str, name: str) -> None:
+    """Add raw listings from Parquet that holds each tag list as one text, once under ``name``."""
+    rows = warehouse.spark.read.schema(RAW_EXPORT_SCHEMA).parquet(path)
+    warehouse["raw_listings"].append(rows.withColumn("tags", tags_list("tags")), name)

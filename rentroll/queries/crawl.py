@@ -73,7 +73,8 @@ def unledgered_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 UNCONFIRMED_WRITES_SQL = """
 WITH writes AS (
     SELECT freguesia, scraped_at, count(*) AS listing_rows FROM raw_listings WHERE freguesia IS NOT NULL GROUP BY ALL
-), successes AS (SELECT string_split(url, '/')[6] AS slug, scraped_at AS done_at FROM scrape_jobs WHERE status = 'success')
+), successes AS (
+    SELECT string_split(url, '/')[6] AS slug, scraped_at AS done_at FROM scrape_jobs WHERE status = 'success')
 SELECT *, (SELECT min(done_at) FROM successes WHERE slug = freguesia AND done_at > scraped_at) AS next_success_at
 FROM writes ANTI JOIN successes ON slug = freguesia AND done_at BETWEEN scraped_at AND scraped_at + INTERVAL 1 SECOND
 """

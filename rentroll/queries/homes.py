@@ -79,8 +79,9 @@ def same_home_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOME_CLUSTERS_SQL = f"""
-WITH RECURSIVE shown AS (SELECT DISTINCT listing_id, freguesia, rooms, sqm, price, plain_title FROM ({OBSERVATIONS_SQL})),
-links AS MATERIALIZED (
+WITH RECURSIVE shown AS (
+    SELECT DISTINCT listing_id, freguesia, rooms, sqm, price, plain_title FROM ({OBSERVATIONS_SQL})
+), links AS MATERIALIZED (
     SELECT DISTINCT a.listing_id AS one, b.listing_id AS other
     FROM shown a JOIN shown b USING (freguesia, rooms, sqm, price, plain_title) WHERE plain_title != ''
 ), reach(listing_id, reached) AS (

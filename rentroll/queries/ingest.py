@@ -30,7 +30,8 @@ def page_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_cards(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The listing cards of every valid page. A page with a broken card is quarantined, or fails a strict job."""
-    return ingest.extract_cards(Warehouse.temporary(spark), read_table(spark, data_dir, "page_snapshots"), strict=strict)
+    snapshots = read_table(spark, data_dir, "page_snapshots")
+    return ingest.extract_cards(Warehouse.temporary(spark), snapshots, strict=strict)
 
 
 def broken_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def ingest_restart(spark: SparkSession, data_dir: str, run_at: datetime = MONTH_
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole capture archive into an empty warehouse; one row per month and URL with its listings."""
     warehouse = Warehouse.temporary(spark)
-    ingest.Ingest(warehouse, read_table(spark, data_dir, "areas")).backfill(read_table(spark, data_dir, "page_snapshots"))
+    job = ingest.Ingest(warehouse, read_table(spark, data_dir, "areas"))
+    job.backfill(read_table(spark, data_dir, "page_snapshots"))
     stored = warehouse.read("raw_listings").groupBy(*frontier.PAGE).agg(F.count("*").alias("listings"))
     return (
         warehouse.read("scrape_jobs")

@@ -17,7 +17,8 @@ def area_report_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_AREA_REPORT_SQL = f"""
 SELECT geojson AS freguesia, count(*) AS number_of_listings, avg(price) AS avg_price, avg(sqm) AS avg_sqm,
        median(price) AS median_price
-FROM ({LATEST_STATES_SQL}) latest JOIN (SELECT DISTINCT * FROM freguesia_map) ON slug = latest.freguesia GROUP BY geojson
+FROM ({LATEST_STATES_SQL}) latest JOIN (SELECT DISTINCT * FROM freguesia_map) ON slug = latest.freguesia
+GROUP BY geojson
 """
 
 

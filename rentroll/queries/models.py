@@ -28,6 +28,8 @@ def rent_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 11,
     warehouse = Warehouse.temporary(spark)
     listings = materialize(plausible(current_rows(spark, data_dir, through="has_lift")))
     is_early = F.col("first_seen").cast("date") < cutoff
+    if listings.where(~is_early).isEmpty():
+        return spark.createDataFrame([], "listing_id string, price int, predicted_price double")
     fair_rent.train(warehouse, listings.where(is_early))
     predictions = fair_rent.predict(warehouse, listings.where(~is_early))
     fair_rent.evaluate(warehouse, listings.where(is_early), predictions)
@@ -38,8 +40,11 @@ def delisting_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023
     """Learn from the months before ``cutoff`` which listings are gone a month later, and score the months since."""
     warehouse = Warehouse.temporary(spark)
     examples = delisting.examples(monthly_rows(spark, data_dir))
-    delisting.train(warehouse, examples.where(F.col("month") < cutoff))
-    predictions = delisting.predict(warehouse, examples.where(F.col("month") >= cutoff))
+    is_early = F.col("month") < cutoff
+    if examples.where(~is_early).isEmpty():
+        return spark.createDataFrame([], "listing_id string, month date, gone boolean, probability double")
+    delisting.train(warehouse, examples.where(is_early))
+    predictions = delisting.predict(warehouse, examples.where(~is_early))
     delisting.evaluate(warehouse, predictions.where(F.col("month") == cutoff))
     return predictions
 
@@ -47,7 +52,10 @@ def delisting_model(spark: SparkSession, data_dir: str, cutoff: date = date(2023
 def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market divided into six segments of listings with similar size, rooms and rent per square metre."""
     warehouse = Warehouse.temporary(spark)
-    listings = materialize(plausible(current_rows(spark, data_dir, "rooms")).select("listing_id", "price", "rooms", "sqm"))
+    current = current_rows(spark, data_dir, through="rooms")
+    listings = materialize(plausible(current).select("listing_id", "price", "rooms", "sqm"))
+    if listings.isEmpty():
+        return listings.withColumn("segment", F.lit(None).cast("int"))
     segments.train(warehouse, listings)
     return segments.assign(warehouse, listings)
 

@@ -49,7 +49,8 @@ def detail_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 DETAIL_VOCABULARY_SQL = f"""
 WITH numbered AS (SELECT *, row_number() OVER () AS row_no FROM ({TYPED_ROWS_SQL}))
 SELECT regexp_replace(snippet, '[0-9]+', '#', 'g') AS pattern, count(*) AS snippets,
-       count(DISTINCT nullif(listing_id, '')) AS listings, count(DISTINCT row_no) FILTER (NOT accepted) AS rejected_rows,
+       count(DISTINCT nullif(listing_id, '')) AS listings,
+       count(DISTINCT row_no) FILTER (NOT accepted) AS rejected_rows,
        min(scraped_at) AS first_seen, max(scraped_at) AS last_seen
 FROM (SELECT *, unnest(detail) AS snippet FROM numbered) WHERE snippet IS NOT NULL GROUP BY ALL
 """
@@ -69,7 +70,8 @@ UNION ALL SELECT 'unmapped_slug', freguesia, count(*)
 FROM raw_listings ANTI JOIN freguesia_map ON slug = freguesia WHERE freguesia IS NOT NULL GROUP BY 2
 UNION ALL SELECT 'repeated_slug', slug, count(*) FROM freguesia_map GROUP BY 2 HAVING count(*) > 1
 UNION ALL SELECT 'shared_name', geojson, count(DISTINCT slug) AS n FROM freguesia_map GROUP BY 2 HAVING n > 1
-UNION ALL SELECT 'no_boundary', geojson, count(*) FROM freguesia_map ANTI JOIN features ON geojson = area_name GROUP BY 2
+UNION ALL SELECT 'no_boundary', geojson, count(*)
+FROM freguesia_map ANTI JOIN features ON geojson = area_name GROUP BY 2
 UNION ALL SELECT 'repeated_boundary', area_name, count(*) FROM features GROUP BY 2 HAVING count(*) > 1
 UNION ALL SELECT 'unused_boundary', area_name, count(*)
 FROM features ANTI JOIN freguesia_map ON geojson = area_name GROUP BY 2

@@ -28,3 +28,8 @@ STREAM_SETTINGS = {
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName("rentroll").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")

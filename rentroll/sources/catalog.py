@@ -20,6 +20,7 @@ INPUT_SCHEMAS = {
     "freguesia_map": "slug string, geojson string",
     "area_boundaries": "feature_id bigint, feature string",
 }
+RAW_EXPORT_SCHEMA = INPUT_SCHEMAS["raw_listings"].replace("tags array<string>", "tags string")
 RAW_COLUMNS = ("id", "price", "title", "detail", "tags", "freguesia", "scraped_at")
 LEDGER_COLUMNS = ("parent_url", "url", "status", "page_count", "scraped_at")
 

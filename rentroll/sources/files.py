@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,22 +16,37 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def locate(self) -> tuple[JavaObject, JavaObject]:
+        """Its Hadoop file system and path."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def qualified(self) -> str:
+        """Its path in a form that means the same from any machine and working directory."""
+        file_system, path = self.locate()
+        return file_system.makeQualified(path).toString()
+
+    def size(self) -> int:
+        """The bytes in all files below it."""
+        file_system, path = self.locate()
+        return file_system.getContentSummary(path).getLength()
+
     def has(self, name: str) -> bool:
-        """Whether a file or folder of that name lies in this one."""
-        file_system, path = self._locate(f"{self.path}/{name}")
+        """Whether a file or folder of that name lies in it."""
+        file_system, path = (self / name).locate()
         return file_system.exists(path)
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to this folder and sorted."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        file_system, glob = self._locate(f"{literal}/{pattern}")
+        file_system, glob = Folder(self.spark, f"{literal}/{pattern}").locate()
         depth = pattern.count("/") + 1
         found = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file, creating the folders above it."""
-        file_system, path = self._locate(f"{self.path}/{name}")
+        file_system, path = (self / name).locate()
         stream = file_system.create(path, True)
         try:
             stream.write(bytearray(text.encode()))
@@ -39,27 +55,9 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        file_system, path = self._locate(f"{self.path}/{name}")
+        file_system, path = (self / name).locate()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-    def make_temporary(self, name: str) -> "Folder":
-        """Make a new subfolder that goes away when this application ends."""
-        file_system, path = self._locate(f"{self.path}/{name}")
-        if file_system.exists(path):
-            raise FileExistsError(path.toString())
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        return Folder(self.spark, (self / name).qualified())
-
-    def qualified(self) -> str:
-        """The path in a form that means the same from any machine and working directory."""
-        file_system, path = self._locate(self.path)
-        return file_system.makeQualified(path).toString()
-
-    def _locate(self, location: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

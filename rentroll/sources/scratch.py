@@ -2,17 +2,37 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentroll.session import is_local
 from rentroll.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"rentroll-{label}-{uuid.uuid4().hex}").path
+    """A new folder under ``spark.checkpoint.dir``. It lasts until its scope, or else the application, ends."""
+    folder = Folder(spark, _shared_folder(spark)) / f"rentroll-{label}-{uuid.uuid4().hex}"
+    file_system, path = folder.locate()
+    file_system.mkdirs(path)
+    if scope := _scope.get():
+        scope.callback(lambda: file_system.delete(path, True))
+    else:
+        file_system.deleteOnExit(path)
+    return folder.qualified()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Frees the scratch folders made inside it, for a job that has stored all its results by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,7 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rentroll-"))
     return context.getCheckpointDir()

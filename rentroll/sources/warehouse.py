@@ -26,7 +26,8 @@ from rentroll.sources.inputs import read_input, table_path
 from rentroll.sources.scratch import scratch_folder
 
 _SLOTS = ("blue", "green")
-_UPSERTS_BETWEEN_REWRITES = 16
+_FEWEST_UPSERTS_TO_FOLD = 16
+_MOST_UPSERTS_UNFOLDED = 1000
 
 
 class Warehouse:
@@ -137,15 +138,18 @@ class Table:
     def upsert(self, rows: DataFrame, sequence: int | None = None) -> None:
         """Insert or overwrite rows by key, and delete those whose optional ``removed`` column is true.
 
-        Only the given rows are written; the table is rewritten now and then to keep reads short.
-        Repeating the latest ``sequence`` number, as a restarted stream does, changes nothing.
+        Only the given rows are written. They are folded into the table once the upserts outweigh it or
+        have become very many. Repeating the latest ``sequence`` number, as a restarted stream does,
+        changes nothing.
         """
         done = [int(batch) for batch in self.create().batches()]
         if sequence is None:
             sequence = max(done, default=-1) + 1
         if sequence in done:
             return
-        if len(done) >= _UPSERTS_BETWEEN_REWRITES:
+        live = self._live()
+        outweighed = len(done) >= _FEWEST_UPSERTS_TO_FOLD and 2 * (live / "_batches").size() >= live.size()
+        if outweighed or len(done) >= _MOST_UPSERTS_UNFOLDED:
             self.replace(self.read())
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
         self._commit(self._conform(rows, removed), f"{sequence:012d}")
@@ -203,8 +207,6 @@ class Table:
         missing = set(self.spec.optional).difference(rows.columns)
         if self.spec.month_from:
             rows = rows.withColumn("month", month_of(self.spec.month_from))
-        declared = [
-            f"CAST({'NULL' if field.name in missing else field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.schema
-        ]
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        declared = [f"CAST({'NULL' if name in missing else name} AS {kind}) AS {name}" for name, kind in types.items()]
         return rows.selectExpr(*declared, *extra)

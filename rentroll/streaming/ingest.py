@@ -5,8 +5,6 @@ parent and a better attempt after a worse one. A batch then decides the searches
 afresh, by the rules of the batch ingest, and writes only the pages whose outcome changed.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,12 +49,13 @@ def quarantined_pages(warehouse: Warehouse) -> DataFrame:
 
 
 def _changed_outcomes(warehouse: Warehouse, landed: DataFrame, areas: DataFrame, layout: SiteLayout) -> DataFrame:
-    months: list[date] = [row.month for row in landed.select("month").distinct().collect()]
+    months = [row.month for row in landed.select("month").distinct().collect()]
     in_months, parent_url = F.col("month").isin(months), parent_of("url", layout).alias("parent_url")
     touched = materialize(landed.select("month", parent_url).distinct().join(frontier.search_urls(areas), "parent_url"))
 
     candidates = warehouse.read("streamed_pages").where(in_months).select("*", parent_url)
-    results = pages.choose_attempts(candidates.join(touched, frontier.SEARCH, "left_semi"), *_PARSED_PAGE, layout=layout)
+    candidates = candidates.join(touched, frontier.SEARCH, "left_semi")
+    results = pages.choose_attempts(candidates, *_PARSED_PAGE, layout=layout)
     completed = ledger.completed_urls(warehouse.read("scrape_jobs"), *months)
     outcomes = (
         frontier.page_outcomes(touched, completed, results, layout)
@@ -71,9 +70,8 @@ def _changed_outcomes(warehouse: Warehouse, landed: DataFrame, areas: DataFrame,
 def _changed_listings(warehouse: Warehouse, changes: DataFrame, layout: SiteLayout) -> DataFrame:
     """The cards of the pages that now succeed, and deletes for the positions that a page no longer has."""
     kept = F.coalesce("listings", F.lit(0))
-    withdrawn = changes.where(F.col("previous.listings") > kept).select(
-        *frontier.PAGE, F.explode(F.sequence(kept + 1, "previous.listings")).alias("position"), F.lit(True).alias(REMOVED)
-    )
+    vacated = F.explode(F.when(F.col("previous.listings") > kept, F.sequence(kept + 1, "previous.listings")))
+    withdrawn = changes.select(*frontier.PAGE, vacated.alias("position"), F.lit(True).alias(REMOVED))
     chosen = changes.where(ledger.is_success()).select(*_PARSED_PAGE, "scraped_at")
     batches = [row.landed_in for row in chosen.select("landed_in").distinct().collect()]
     sources = warehouse["streamed_pages"].read_batches(batches).join(chosen, _PARSED_PAGE)

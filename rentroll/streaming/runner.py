@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rentroll.session import is_local
 from rentroll.sources.inputs import stream_input
+from rentroll.sources.scratch import scratch_scope
 from rentroll.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -17,12 +21,16 @@ class Feed:
     A stream works off what has landed and then stops, unless ``every`` gives an interval such as
     ``"1 minute"`` at which to keep looking. Its checkpoint lives in the warehouse, so starting it
     again continues where it stopped.
+
+    The first start fixes the number of ``state_partitions`` for good. It defaults to the session's
+    shuffle partitions, but on a single machine to no more than its cores.
     """
 
     warehouse: Warehouse
     landing: str
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The landing files as a stream of an input table."""
@@ -31,13 +39,21 @@ class Feed:
     def start(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch's new or changed rows to ``store``, which must ignore a batch number that it has seen."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.location}/checkpoints/{name}")
-            .foreachBatch(store)
+            .foreachBatch(scratch_scope()(store))
             .trigger(**trigger)
-            .start()
         )
+        spark = self.warehouse.spark
+        usual = int(spark.conf.get(_PARTITIONS))
+        default = min(usual, spark.sparkContext.defaultParallelism) if is_local(spark) else usual
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        spark.conf.set(_PARTITIONS, self.state_partitions or default)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
 
     def keep_table(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Upsert the rows that each batch changes into a keyed table."""

@@ -115,7 +115,8 @@ def _chained_listings() -> list[tuple]:
 
 def _job(random: Random, parents: list[str]) -> tuple:
     parent = _mostly(random, random.choice(parents), parents[:1], share=0.3)
-    suffix = _mostly(random, random.choice(["", "", "pagina-2", "pagina-3"]), ["pagina-02", "pagina-1", "pagina-9", "?q"])
+    strays = ["pagina-02", "pagina-1", "pagina-9", "?q"]
+    suffix = _mostly(random, random.choice(["", "", "pagina-2", "pagina-3"]), strays)
     status = _mostly(random, random.choice(["success", "failure"]), ["SUCCESS", ""])
     return (parent, parent + suffix, status, random.choice([None, -1, 0, 1, 2, 3, 4]), _moment(random))
 

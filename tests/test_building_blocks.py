@@ -6,24 +6,30 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentroll.operators import components
+from rentroll.operators import components, running
 from rentroll.operators.quantiles import exact_quantiles
-from rentroll.operators.running import with_running
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows
 
 
+@pytest.fixture(params=[10, 10_000], ids=["large keys cut", "no key cut"])
+def crowding(request, monkeypatch):
+    monkeypatch.setattr(running, "_CROWDED_MIN_ROWS", request.param)
+
+
+@pytest.mark.usefixtures("crowding")
 @pytest.mark.parametrize("bucket_width", [1, 7, 1000])
 def test_running_aggregates_do_not_depend_on_the_buckets(spark, bucket_width):
     random = Random(1)
-    rows = [(key, at, random.choice([None, 1, 5, -3])) for key in ("a", "b", None) for at in random.sample(range(60), 25)]
+    times = {key: random.sample(range(60), size) for key, size in {"large": 40, "small": 5, None: 25}.items()}
+    rows = [(key, at, random.choice([None, 1, 5, -3])) for key in times for at in times[key]]
     expected = []
     for key, at, value in rows:
         earlier = [v for k, t, v in rows if k == key and t < at and v is not None]
         later = [v for k, t, v in rows if k == key and t > at and v is not None]
         expected.append((key, at, value, sum(earlier), max(earlier, default=None), min(later, default=None)))
     value = F.col("value")
-    result = with_running(
+    result = running.with_running(
         frame(spark, "key string, at int, value int", rows),
         ["key"],
         "at",
@@ -34,6 +40,7 @@ def test_running_aggregates_do_not_depend_on_the_buckets(spark, bucket_width):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.usefixtures("crowding")
 def test_quantiles_equal_those_of_numpy(spark):
     random = Random(2)
     groups = {
@@ -44,7 +51,7 @@ def test_quantiles_equal_those_of_numpy(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     cuts = {"low": 0, "third": 1 / 3, "median": 0.5, "high": 1}
-    expected = [(name, len(values), *np.quantile(values, list(cuts.values())).tolist()) for name, values in groups.items()]
+    expected = [(name, len(xs), *np.quantile(xs, list(cuts.values())).tolist()) for name, xs in groups.items()]
     assert_same_rows(exact_quantiles(frame(spark, "name string, x double", rows), ["name"], F.col("x"), cuts), expected)
 
 

@@ -1,6 +1,7 @@
 """The command line, from loose files to a report."""
 
 import json
+import shlex
 
 import pytest
 
@@ -14,7 +15,7 @@ def run(spark, tmp_path):
     """Runs a command line in which ``~`` stands for a folder with a seed and a list of areas."""
     (tmp_path / "seed.csv").write_text("slug,geoJSON\ncentro,Centro\n")
     write_table(tmp_path / "areas.parquet", "areas", [AREA])
-    return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
+    return lambda line: main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
 
 
 def test_each_stage_has_its_command(spark, run, tmp_path, capsys):
@@ -52,7 +53,7 @@ def test_one_command_does_the_whole_month(spark, run, tmp_path):
 
 def test_streams_and_queries_run_by_name(run, tmp_path, capsys):
     write_table(tmp_path / "data" / "raw_listings.parquet", "raw_listings", [listing("flat-7", price=1111)])
-    assert run("stream ~/warehouse new-listings ~/data") == run("show ~/warehouse new_listings") == 0
+    assert run("stream ~/warehouse new-listings ~/data") == run("sql ~/warehouse 'FROM new_listings'") == 0
     assert "flat-7" in capsys.readouterr().out
     assert run("query market.area_monthly_trend ~/data") == 0
     assert "1111.0" in capsys.readouterr().out

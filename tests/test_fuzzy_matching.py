@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of
 ORIGINAL = "Apartamento T2 na Avenida da Conceição, 12, Centro"
 TWINS = [
     ({"title": "APARTAMENTO  T2 NA AVENIDA DA CONCEICAO, 12, CENTRO", "sqm": 54, "price": 1120}, "address"),
-    ({"title": "Lindo T2, Av. Concei\N{LATIN SMALL LETTER C}\N{COMBINING CEDILLA}ão n.º 12", "price": 900}, "address"),
+    ({"title": "Lindo T2, Av. Conceic\N{COMBINING CEDILLA}ão n.º 12", "price": 900}, "address"),
     ({"title": "Apartamento T2 na Avenida da Concieção, 12, Centro, com varanda", "sqm": 49}, "address"),
     ({"title": "Apartamento T2 na Avenida da Conceição, Centro", "sqm": 52, "price": 1050}, "street"),
     ({"title": "Apartamento T2 na Avenida da Conceição, Centro", "sqm": 53}, None),
@@ -42,7 +42,8 @@ def grade(one, other):
     evidence = "address" if one.door and other.door else "street" if one.is_street else "title"
     tolerance = fuzzy_matching.TOLERANCES[evidence]
     gaps = abs(one.sqm - other.sqm), abs(one.price - other.price) / min(one.price, other.price)
-    return (evidence, one.place != other.place, *gaps) if gaps[0] <= tolerance.sqm and gaps[1] <= tolerance.rent else None
+    is_close = gaps[0] <= tolerance.sqm and gaps[1] <= tolerance.rent
+    return (evidence, one.place != other.place, *gaps) if is_close else None
 
 
 def assert_best_of_all_pairs(matches, listings):
@@ -72,7 +73,8 @@ def test_planted_twins_match_and_near_misses_do_not(spark):
 
 def test_a_crowded_street_gives_the_best_of_all_pairs(spark):
     random = Random(3)
-    titles = [f"T2 na {street}{door}" for street in ("Rua Nova", "R. Noova", "Rua Velha") for door in ("", ", 1", ", 2")]
+    streets = ("Rua Nova", "R. Noova", "Rua Velha")
+    titles = [f"T2 na {street}{door}" for street in streets for door in ("", ", 1", ", 2")]
     titles += ["T2 em Centro", "Centro: em T2", "", None]
     rows = [
         listing(n, random.randrange(800, 1300, 25), random.randrange(40, 70), title=random.choice(titles))

@@ -54,4 +54,5 @@ def test_fill_map_gaps(spark, data_dir):
             break
         filled |= {area: (fmean(value for to, value in offers if to == area), step) for area, _ in offers}
     assert step > 2
-    assert_same_rows(maps.fill_map_gaps(spark, data_dir), [(area, *filled.get(area, (None, None))) for area in outlined])
+    expected = [(area, *filled.get(area, (None, None))) for area in outlined]
+    assert_same_rows(maps.fill_map_gaps(spark, data_dir), expected)

@@ -53,9 +53,10 @@ def test_each_file_is_one_whole_page(warehouse, tmp_path):
         (tmp_path / name).write_bytes(body.encode())
     manifest = write_manifest(tmp_path / "manifest.json", [*bodies, *bodies, None])
     expected = [(name, body, at("2024-01-20 10:00")) for name, body in bodies.items()]
+    expected.append(("None", None, at("2024-01-20 10:00:00.000001")))
     for _ in range(2):
-        stored = loading.load_page_files(warehouse, manifest, str(tmp_path), "january").select("url", "html", "fetched_at")
-        assert_same_rows(stored, [*expected, ("None", None, at("2024-01-20 10:00:00.000001"))])
+        stored = loading.load_page_files(warehouse, manifest, str(tmp_path), "january")
+        assert_same_rows(stored.select("url", "html", "fetched_at"), expected)
 
 
 def test_a_missing_file_fails_the_load(warehouse, tmp_path):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rentroll.operators import running
 from rentroll.queries import crawl, homes, ingest, listings, maps, market, marts, quality, reports
 from tests.support.compare import assert_matches_sql
 
@@ -58,3 +59,13 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [crawl.url_failure_streaks, crawl.unledgered_writes, homes.relisted_homes, market.area_price_ranking],
+    ids=lambda query: query.__name__,
+)
+def test_cutting_every_key_into_buckets_changes_nothing(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(running, "_CROWDED_MIN_ROWS", 0)
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)

@@ -3,7 +3,8 @@
 import pytest
 
 from rentroll.operators import report
-from rentroll.plans import loading, reporting, transform
+from rentroll.plans import loading, reporting, transform, views
+from rentroll.sources.catalog import RAW_COLUMNS
 from tests.support.build import feature, frame, listing, square
 from tests.support.compare import rows_of
 
@@ -47,3 +48,18 @@ def test_an_export_replaces_the_earlier_one_and_nothing_beside_it(spark, built,
     exported = spark.read.parquet(str(tmp_path / "mart_extract"))
     assert (exported.count(), exported.dtypes) == (1, built.read("mart_listings").dtypes)
     assert bystander.read_text() == "keep me"
+
+
+def test_the_raw_export_can_be_loaded_again(spark, warehouse, tmp_path):
+    untagged = (*listing("3")[:4], None, *listing("3")[5:])
+    raw = [listing("1", tags=["Luxo", "[novo]"]), listing("2"), untagged]
+    warehouse["raw_listings"].replace(frame(spark, "raw_listings", raw))
+    reporting.export_raw_listings(warehouse, str(tmp_path))
+    loading.load_raw_export(warehouse, str(tmp_path / "raw_extract"), "copy")
+    assert rows_of(warehouse["raw_listings"].read_batches(["copy"]), *RAW_COLUMNS) == raw
+
+
+def test_sql_sees_the_tables_by_name(spark, built):
+    assert {"raw_listings", "staging_rejects", "mart_listings"} < set(views.register_views(built))
+    joined = spark.sql("SELECT count(*) FROM stg_cleaned_listings JOIN freguesia_map ON slug = freguesia")
+    assert rows_of(joined) == [(3,)]

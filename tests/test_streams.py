@@ -64,7 +64,8 @@ def test_a_child_waits_for_its_parent_and_a_better_attempt_withdraws_both(wareho
 def test_a_batch_run_skips_what_the_stream_completed(spark, warehouse, deliver_pages):
     captured = [snapshot(page(card("a"), total="31")), snapshot(page(card("b")), page=2)]
     deliver_pages(captured[0])
-    run = Ingest(warehouse, frame(spark, "areas", [AREA])).run(frame(spark, "page_snapshots", captured), at("2024-01-25"))
+    batch_ingest = Ingest(warehouse, frame(spark, "areas", [AREA]))
+    run = batch_ingest.run(frame(spark, "page_snapshots", captured), at("2024-01-25"))
     assert rows_of(run.listings(), "id") == [("b",)]
     deliver_pages(*captured)
     assert streamed_ids(warehouse) == "a"
@@ -96,7 +97,8 @@ def test_the_mart_keeps_repeated_rows_but_not_replayed_batches(warehouse, delive
     with crash_while_writing("mart_listings"):
         arrive(listing("a"), listing("late", seen="2020-05-01"))
     arrive()
-    assert rows_of(warehouse.read("mart_listings"), "listing_id", "listing_year") == [("a", 2024)] * 2 + [("late", 2020)]
+    stored = rows_of(warehouse.read("mart_listings"), "listing_id", "listing_year")
+    assert stored == [("a", 2024), ("a", 2024), ("late", 2020)]
     assert rows_of(transform.read_rejects(warehouse), "id", "reasons") == [("bad", ["no_price"])]
 
 
@@ -123,7 +125,8 @@ def test_listings_enter_and_leave_the_watch_list(warehouse, deliver):
     arrive(listing("a", 1000, seen="2024-01-01"), listing("a", 950), listing("b", 800), listing("c", 951))
     assert rows_of(warehouse.read("price_drops"), "listing_id", "drop_share") == [("a", 0.05)]
     arrive(listing("a", 990, seen="2024-02-01"), *(listing(id, 1000, seen="2023-06-01") for id in "bc"))
-    assert rows_of(warehouse.read("price_drops")) == [("b", "centro", 800, at("2024-01-10"), 1000, at("2023-06-01"), 0.2)]
+    watched = rows_of(warehouse.read("price_drops"))
+    assert watched == [("b", "centro", 800, at("2024-01-10"), 1000, at("2023-06-01"), 0.2)]
 
 
 def test_a_failure_never_undoes_progress(warehouse, deliver):

@@ -27,8 +27,8 @@ def test_distinct_listing_estimates(spark, data_dir):
 
 
 def test_a_sketch_of_many_listings_stays_small_and_close(spark):
-    raw = spark.range(500_000).selectExpr("string(id) AS id", "'a' AS freguesia", "TIMESTAMP_NTZ '2024-01-01' AS scraped_at")
-    sketches = summaries.listing_sketches(raw)
+    columns = ("string(id) AS id", "'a' AS freguesia", "TIMESTAMP_NTZ '2024-01-01' AS scraped_at")
+    sketches = summaries.listing_sketches(spark.range(500_000).selectExpr(*columns))
     assert len(sketches.first().sketch) < 33_000
     assert abs(summaries.distinct_listing_estimates(sketches).first().listings_to_date / 500_000 - 1) < 0.03
 

@@ -46,8 +46,9 @@ def ids(rows):
 
 def test_display_text_is_read_literally(spark):
     raw = [(str(n), price, None, detail, None, None, at("2024-01-01")) for n, (price, detail, _) in enumerate(READINGS)]
-    typed = rows_of(type_rows(frame(spark, "raw_listings", raw)), "listing_id", "price", "rooms", "sqm", *FLAGS, "reasons")
-    assert [row[1:] for row in typed] == [expected for *_, expected in READINGS]
+    typed = type_rows(frame(spark, "raw_listings", raw))
+    readings = rows_of(typed, "listing_id", "price", "rooms", "sqm", *FLAGS, "reasons")
+    assert [row[1:] for row in readings] == [expected for *_, expected in READINGS]
 
 
 def test_another_wording_is_read_by_its_own_patterns(spark):

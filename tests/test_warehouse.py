@@ -88,7 +88,7 @@ def test_attached_files_are_read_but_never_changed(spark, tmp_path):
 
 
 def test_upserts_insert_overwrite_and_delete_across_rewrites(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "_UPSERTS_BETWEEN_REWRITES", 2)
+    monkeypatch.setattr(warehouse_module, "_FEWEST_UPSERTS_TO_FOLD", 2)
     table, expected = warehouse["price_points"], {}
     for sequence, (key, price) in enumerate([("a", 1), ("b", 2), ("a", 3), ("b", None), ("c", 4)]):
         table.upsert(frame(spark, POINT, [(key, NOON, price, price is None)]), sequence)
@@ -101,9 +101,8 @@ def test_upserts_insert_overwrite_and_delete_across_rewrites(spark, warehouse, m
 def test_replacing_partitions_empties_those_that_get_no_rows(spark, warehouse):
     table = warehouse["scrape_jobs"]
     table.replace(frame(spark, "scrape_jobs", [job(page_count=month, seen=f"2024-0{month}-05") for month in (1, 2, 3)]))
-    table.replace_partitions(
-        frame(spark, "scrape_jobs", [job(page_count=9, seen="2024-01-06")]), [{"month": date(2024, n, 1)} for n in (1, 2)]
-    )
+    january = frame(spark, "scrape_jobs", [job(page_count=9, seen="2024-01-06")])
+    table.replace_partitions(january, [{"month": date(2024, month, 1)} for month in (1, 2)])
     assert rows_of(table.read(), "page_count") == [(3,), (9,)]
 
 
@@ -119,3 +118,14 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.scratch_folder(spark, "step")
+
+
+def test_a_scope_frees_only_the_folders_made_inside_it(spark):
+    def new_folder():
+        return Path(scratch.scratch_folder(spark, "step").removeprefix("file:"))
+
+    before = new_folder()
+    with scratch.scratch_scope():
+        inside = new_folder()
+        assert inside.exists()
+    assert (before.exists(), inside.exists(), new_folder().exists()) == (True, False, True)
