@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentroll.errors import BadInputError
+from rentroll.errors import BadInputError, MissingTableError
 from rentroll.operators.report import AMENITY_FLAGS, METRICS, SETTINGS
 from rentroll.plans import ingest, listings, loading, monthly_job, reporting, transform, views
 from rentroll.session import STREAM_SETTINGS, start_session
@@ -71,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or start_session(STREAM_SETTINGS if "landing" in options else None)
     try:
         result = options.run(Warehouse(spark, options.warehouse) if "warehouse" in options else spark, options)
-    except BadInputError as error:
+    except (BadInputError, MissingTableError) as error:
         logger.error("nothing was published: %s", error)
         return 1
     if result is not None and options.output:

@@ -1,4 +1,8 @@
-"""Errors that strict jobs raise instead of quarantining bad input."""
+"""Errors that a job's caller can act on."""
+
+
+class MissingTableError(LookupError):
+    """A job needs a table that the warehouse does not have yet."""
 
 
 class BadInputError(ValueError):

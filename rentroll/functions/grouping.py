@@ -1,19 +1,26 @@
-"""Grouping for the aggregates and windows that Spark runs by sorting.
-
-Sorting compares the first eight bytes of the first key directly, and whole rows only on a tie. URLs,
-listing ids and area slugs nearly always tie, so a hash of the keys goes first. It changes no group,
-and takes about a third off the time of picking each listing's latest observation.
-"""
+"""Grouping keys that give the same groups as the plain columns, but a better plan."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def aggregate_by(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """``rows.groupBy(*keys).agg(*aggregates)``, for aggregates over structs or text."""
+    """``rows.groupBy(*keys).agg(*aggregates)``, for aggregates over structs or text, which Spark runs by sorting.
+
+    A sort compares the first eight bytes of the first key directly, and whole rows only on a tie.
+    URLs, listing ids and slugs tie all the time, so a hash of the keys goes first.
+    """
     return rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
 
 
 def window_by(*keys: str) -> WindowSpec:
-    """``Window.partitionBy(*keys)``, for many rows."""
+    """``Window.partitionBy(*keys)``, sorting as fast as :func:`aggregate_by`."""
     return Window.partitionBy(F.hash(*keys), *keys)
+
+
+def after_join(*keys: str) -> Column:
+    """The struct ``keys``, for grouping by the columns of the join just before.
+
+    Grouped by the plain columns, Spark would reuse the join's partitions and so could not split a hot one.
+    """
+    return F.struct(*keys).alias("keys")

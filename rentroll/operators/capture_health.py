@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import month_of
-from rentroll.functions.urls import host_of
+from rentroll.functions.grouping import after_join
+from rentroll.functions.urls import host_of, page_number, parent_of
 from rentroll.operators import frontier
 from rentroll.operators.ledger import is_success
 from rentroll.operators.pages import FETCH, choose_attempts
@@ -34,21 +35,25 @@ def outcome_summary(pages: DataFrame) -> DataFrame:
 def delivered_share(pages: DataFrame, areas: DataFrame) -> DataFrame:
     """Per search and month, the listings that its first page advertises against those its pages gave."""
     results = _results_with_ids(pages)
-    parents = results.withColumnRenamed("url", "parent_url").join(frontier.search_urls(areas), "parent_url")
+    parents = materialize(
+        results.where(F.isnotnull("listing_count"))
+        .selectExpr("month", "url AS parent_url", "page_count AS last_page", "listing_count AS advertised")
+        .join(frontier.search_urls(areas), "parent_url", "left_semi")
+    )
     cards = (
-        frontier.expand_pages(parents)
-        .join(results, frontier.PAGE)
+        results.withColumn("parent_url", parent_of("url"))
+        .join(parents, frontier.SEARCH)
+        .where((F.col("url") == F.col("parent_url")) | page_number("url").between(2, F.col("last_page")))
         .select("*", F.posexplode_outer(F.when(is_success(), F.col("ids"))).alias("offset", "id"))
     )
     return (
-        cards.groupBy("parent_url", "month")
+        cards.groupBy(after_join("parent_url", "month", "advertised"))
         .agg(
-            F.max(F.when(F.col("page_no") == 1, F.col("listing_count"))).alias("advertised"),
             F.count_if(is_success() & (F.coalesce("offset", F.lit(0)) == 0)).alias("pages_done"),
             F.count("id").alias("cards"),
             F.count_distinct(F.nullif("id", F.lit(""))).alias("distinct_listings"),
         )
-        .where(F.isnotnull("advertised"))
+        .select("keys.*", "pages_done", "cards", "distinct_listings")
         .withColumn("coverage", F.try_divide("distinct_listings", "advertised"))
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import minute_number, month_of
-from rentroll.functions.grouping import aggregate_by
+from rentroll.functions.grouping import after_join, aggregate_by
 from rentroll.functions.urls import host_of, page_number, parent_of, slug_of
 from rentroll.operators.ledger import is_success
 from rentroll.operators.running import with_running
@@ -25,16 +25,15 @@ def coverage(ledger: DataFrame) -> DataFrame:
     parents = materialize(parents.withColumn("children", F.greatest("expected_pages", F.lit(1)) - 1))
     urls = rows.groupBy(*search, "url").agg(F.bool_or(is_success()).alias("done"))
     is_child = (parent_of("url") == F.col("parent_url")) & page_number("url").between(2, F.col("expected_pages"))
-    # Grouped by one struct and not by the join's keys, which leaves Spark free to split a huge search.
     return (
         urls.join(parents, search, "left")
-        .groupBy(F.struct(*search, "expected_pages").alias("search"))
+        .groupBy(after_join(*search, "expected_pages"))
         .agg(
             F.count_if("done").alias("done_pages"),
             F.count_if(~F.col("done")).alias("failed_pages"),
             (F.max("children") - F.count_if(F.col("done") & is_child)).alias("missing_pages"),
         )
-        .selectExpr("search.*", "done_pages", "failed_pages", "missing_pages", "missing_pages <=> 0 AS complete")
+        .selectExpr("keys.*", "done_pages", "failed_pages", "missing_pages", "missing_pages <=> 0 AS complete")
     )
 
 

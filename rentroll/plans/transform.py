@@ -54,8 +54,8 @@ def refresh_marts(warehouse: Warehouse, wording: Wording = DEFAULT_WORDING) -> l
     The mart notes which batches it has seen, so finding the months reads only the new ones. If an
     input was replaced outright, the area lookup included, every month is rebuilt.
     """
-    mart, staged = warehouse["mart_listings"].create(), warehouse["staged_rows"]
-    seen = mart.notes()
+    mart, staged = warehouse["mart_listings"], warehouse["staged_rows"]
+    seen = mart.notes() if mart.exists() else set()
     unseen = {version: source for version, source in _input_versions(warehouse).items() if version not in seen}
     if any(batch is None for _, batch in unseen.values()):
         build_marts(warehouse, wording=wording)

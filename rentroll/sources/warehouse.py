@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentroll.errors import MissingTableError
 from rentroll.functions.dates import month_of
 from rentroll.functions.grouping import window_by
 from rentroll.sources.catalog import REMOVED, TABLES, TableSpec
@@ -180,7 +181,7 @@ class Table:
     def _live(self) -> Folder:
         generation = self.generation()
         if not generation:
-            raise LookupError(f"there is no table {self.name} at {self._folder.path}")
+            raise MissingTableError(f"there is no table {self.name} at {self._folder.path}")
         return self._slot(generation)
 
     def _publish(self, generation: int) -> None:

@@ -12,10 +12,10 @@ from tests.support import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with summer time, since no result may depend on the zone."""
+    """A session that retries failed tasks, in a zone with summer time, since no result may depend on the zone."""
     session = start_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Atlantic/Azores",

@@ -62,3 +62,8 @@ def test_streams_and_queries_run_by_name(run, tmp_path, capsys):
 def test_an_unknown_filter_value_is_a_usage_error(run):
     with pytest.raises(SystemExit, match="2"):
         run("report ~/warehouse --garage maybe")
+
+
+def test_a_report_without_a_mart_says_what_is_missing(run, caplog):
+    assert run("report ~/warehouse") == 1
+    assert "no table mart_listings" in caplog.text

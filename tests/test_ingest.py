@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from rentroll.errors import BrokenCardError
 from rentroll.layout import SiteLayout
@@ -71,6 +72,16 @@ def test_a_different_run_first_completes_the_interrupted_one(warehouse, areas, s
     assert (stored_ids(warehouse), stored_ledger(warehouse)) == ("aab", [*LEDGER, LEDGER[2]])
 
 
+def test_tasks_that_die_halfway_and_are_retried_change_nothing(warehouse, areas, snapshots):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of a task")
+
+    Ingest(warehouse, areas).run(snapshots.mapInArrow(die_once, snapshots.schema), FIRST_RUN)
+    assert (stored_ids(warehouse), stored_ledger(warehouse)) == ("aab", LEDGER)
+
+
 def test_strict_jobs_refuse_a_broken_card_before_writing(warehouse, areas, snapshots):
     with pytest.raises(BrokenCardError):
         extract_cards(warehouse, snapshots, strict=True)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rentroll.errors import MissingTableError
 from rentroll.sources import scratch
 from rentroll.sources import warehouse as warehouse_module
 from rentroll.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ def failing(rows, column):
 
 
 def test_a_table_must_exist_to_be_read(warehouse):
-    with pytest.raises(LookupError, match="mart_listings"):
+    with pytest.raises(MissingTableError, match="mart_listings"):
         warehouse.read("mart_listings")
 
 
