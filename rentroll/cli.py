@@ -186,6 +186,14 @@ def _refresh(warehouse: Warehouse, _: Options) -> None:
     logger.info("rebuilt %s", ", ".join(f"{month:%Y-%m}" for month in transform.refresh_marts(warehouse)) or "nothing")
 
 
+@_command("summarise", "warehouse")
+def _summarise(warehouse: Warehouse, _: Options) -> None:
+    """Rebuild the monthly listings, their sketches and the report for all filter settings."""
+    listings.build_monthly_listings(warehouse)
+    listings.build_listing_sketches(warehouse)
+    reporting.precompute_reports(warehouse)
+
+
 @_command("merge-listings", "warehouse", "path")
 def _merge_listings(warehouse: Warehouse, options: Options) -> None:
     """Merge a batch of raw listings into the current listings and the price history."""

@@ -23,11 +23,11 @@ def clipped_summary(mart: DataFrame, deviations: int = 4) -> DataFrame:
     has_outlier = _is_outlier("lowest", deviations) | _is_outlier("highest", deviations)
     # What earlier passes left is a range of prices, so the counts never need rewriting.
     is_kept = F.expr("price BETWEEN lowest AND highest") & ~_is_outlier("price", deviations)
-    passes = [_moments(counts, 0)]
+    passes = [_moments(counts)]
     while not (unsettled := passes[-1].where(has_outlier)).isEmpty():
-        passes.append(_moments(counts.join(unsettled, "freguesia").where(is_kept), len(passes)))
+        passes.append(_moments(counts.join(unsettled, "freguesia").where(is_kept)))
     return (
-        reduce(DataFrame.union, passes)
+        reduce(DataFrame.union, [areas.withColumn("passes", F.lit(n)) for n, areas in enumerate(passes)])
         .groupBy("freguesia")
         .agg(
             F.max_by("mean", "passes").alias("avg_price"),
@@ -38,7 +38,7 @@ def clipped_summary(mart: DataFrame, deviations: int = 4) -> DataFrame:
     )
 
 
-def _moments(counts: DataFrame, passes: int) -> DataFrame:
+def _moments(counts: DataFrame) -> DataFrame:
     """Per area, the exact sum and sum of squares of its prices about a whole ``centre`` near their mean."""
     return materialize(
         counts.groupBy("freguesia")
@@ -50,7 +50,7 @@ def _moments(counts: DataFrame, passes: int) -> DataFrame:
             F.max("price").alias("highest"),
         )
         .selectExpr("*", "total div n AS centre", "total % n AS excess", "double(total) / double(n) AS mean")
-        .withColumns({"squares": F.expr("raw_squares - centre * (total + excess)"), "passes": F.lit(passes)})
+        .withColumn("squares", F.expr("raw_squares - centre * (total + excess)"))
     )
 
 
@@ -58,7 +58,8 @@ def _is_outlier(price: str, deviations: int) -> Column:
     """The test ``(price - mean)² > deviations² · variance`` in whole numbers.
 
     Prices do land exactly on the limit, as one odd price among sixteen equal ones does, and floating
-    point would decide those by chance.
+    point would decide those by chance. With ``mean = centre + excess / n``, both sides are multiplied
+    by ``n``; the one fraction that remains can be rounded up without changing the outcome.
     """
     limit = int(deviations) ** 2
     offset = f"({price} - centre)"

@@ -78,6 +78,11 @@ def best_matches(current: DataFrame, tolerances: Mapping[str, Tolerance] = TOLER
 
 
 def _doors(if_numbered: Column, otherwise: Column) -> Column:
+    """One row per door key under which a listing is offered or searches.
+
+    A numbered listing is also offered under "any door", where unnumbered ones look for it, so that
+    they need not try every number of the street.
+    """
     return F.explode(F.when(F.col("door") != _NO_DOOR, if_numbered).otherwise(otherwise))
 
 

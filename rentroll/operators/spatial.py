@@ -75,7 +75,7 @@ def fill_gaps(summary: DataFrame, boundaries: DataFrame) -> DataFrame:
                 borders.join(rings[-1].withColumnRenamed("area_name", "neighbour"), "neighbour")
                 .join(filled, "area_name", "left_anti")
                 .groupBy("area_name")
-                .agg(F.avg("value").alias("value"), F.lit(len(rings)).alias("fill_round"))
+                .agg(F.avg("value").alias("value"), (F.max("fill_round") + 1).alias("fill_round"))
             )
         )
     return outlined.join(reduce(DataFrame.union, rings), "area_name", "left")

@@ -5,6 +5,7 @@ The stream keeps its rows in tables of their own, because a better attempt can s
 
 from pyspark.sql import DataFrame
 
+from rentroll.operators.pages import broken_pages
 from rentroll.sources.catalog import LEDGER_COLUMNS, RAW_COLUMNS
 from rentroll.sources.warehouse import Warehouse
 
@@ -22,6 +23,11 @@ def ledger_history(warehouse: Warehouse) -> DataFrame:
     return _both(warehouse, *LEDGER_TABLES, (*LEDGER_COLUMNS, "month"))
 
 
+def streamed_quarantine(warehouse: Warehouse) -> DataFrame:
+    """The pages that the stream holds back for a broken card, with what is wrong."""
+    return broken_pages(warehouse.read("streamed_jobs"))
+
+
 def _both(warehouse: Warehouse, batched: str, streamed: str, columns: tuple[str, ...]) -> DataFrame:
     rows = warehouse.read(batched).select(*columns)
     return rows.union(warehouse.read(streamed).select(*columns)) if warehouse[streamed].exists() else rows

@@ -8,6 +8,7 @@ from rentroll.sources.warehouse import Warehouse
 _DERIVED = {
     "raw_listings": ("raw_listings", history.raw_history),
     "scrape_jobs": ("scrape_jobs", history.ledger_history),
+    "streamed_quarantine": ("streamed_jobs", history.streamed_quarantine),
     "stg_cleaned_listings": ("staged_rows", transform.read_staging),
     "staging_rejects": ("staged_rows", transform.read_rejects),
 }

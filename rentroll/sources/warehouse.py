@@ -69,7 +69,7 @@ class Table:
         return StructType.fromDDL(self.spec.schema)
 
     def generation(self) -> int:
-        """How often the table was created or replaced; 0 if it does not exist."""
+        """A number that rises whenever the table is replaced; 0 if it does not exist."""
         return max((int(marker.rpartition("-")[2]) for marker in self._folder.find("*/_generation-*")), default=0)
 
     def exists(self) -> bool:
@@ -79,7 +79,8 @@ class Table:
     def create(self) -> "Table":
         """Make the table, empty, unless it exists."""
         if not self.exists():
-            self._publish(1)
+            # Not generation 1, whose folder may hold the remains of a first write that failed.
+            self._publish(2)
         return self
 
     def attach(self, path: str) -> None:
@@ -136,24 +137,25 @@ class Table:
         if batch not in self.create().batches():
             self._commit(self._conform(rows), batch)
 
-    def upsert(self, rows: DataFrame, sequence: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, sequence: int | None = None) -> bool:
         """Insert or overwrite rows by key, and delete those whose optional ``removed`` column is true.
 
         Only the given rows are written. They are folded into the table once the upserts outweigh it or
         have become very many. Repeating the latest ``sequence`` number, as a restarted stream does,
-        changes nothing.
+        changes nothing and returns false.
         """
         done = [int(batch) for batch in self.create().batches()]
         if sequence is None:
             sequence = max(done, default=-1) + 1
         if sequence in done:
-            return
+            return False
         live = self._live()
         outweighed = len(done) >= _FEWEST_UPSERTS_TO_FOLD and 2 * (live / "_batches").size() >= live.size()
         if outweighed or len(done) >= _MOST_UPSERTS_UNFOLDED:
             self.replace(self.read())
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
         self._commit(self._conform(rows, removed), f"{sequence:012d}")
+        return True
 
     def batches(self) -> list[str]:
         """The batches added since the table was last replaced."""

@@ -25,7 +25,8 @@ _PARSED_PAGE = ["landed_in", "page_id"]
 def ingest_pages(feed: Feed, areas: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> StreamingQuery:
     """Keep ``streamed_listings`` and their ledger ``streamed_jobs``, stamped with the time of the fetch.
 
-    URLs that ``scrape_jobs`` shows as completed in a month are skipped for that month.
+    URLs that ``scrape_jobs`` shows as completed in a month are skipped for that month. A page with a
+    broken card is logged with its reason, and listed by :func:`rentroll.plans.history.streamed_quarantine`.
     """
     warehouse = feed.warehouse
     create_tables(warehouse)
@@ -43,11 +44,6 @@ def ingest_pages(feed: Feed, areas: DataFrame, layout: SiteLayout = DEFAULT_LAYO
     return feed.start("ingest", feed.read("page_snapshots"), store)
 
 
-def quarantined_pages(warehouse: Warehouse) -> DataFrame:
-    """The pages that the stream holds back for a broken card, with what is wrong."""
-    return pages.broken_pages(warehouse.read("streamed_jobs"))
-
-
 def _changed_outcomes(warehouse: Warehouse, landed: DataFrame, areas: DataFrame, layout: SiteLayout) -> DataFrame:
     months = [row.month for row in landed.select("month").distinct().collect()]
     in_months, parent_url = F.col("month").isin(months), parent_of("url", layout).alias("parent_url")

@@ -57,4 +57,11 @@ class Feed:
 
     def keep_table(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Upsert the rows that each batch changes into a keyed table."""
-        return self.start(name, rows, self.warehouse[name].create().upsert)
+        table = self.warehouse[name].create()
+
+        def store(changes: DataFrame, number: int) -> None:
+            if not table.upsert(changes, number):
+                # A replayed batch must still be computed, or Spark refuses to advance its state.
+                changes.write.format("noop").mode("overwrite").save()
+
+        return self.start(name, rows, store)

@@ -1,23 +1,32 @@
 """Making a job die at a chosen write."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 
 from rentroll.sources.warehouse import Table
 
 
-@contextmanager
-def crash_while_writing(table_name: str) -> Iterator[None]:
+def crash_while_writing(table_name: str) -> AbstractContextManager[None]:
     """Expect the enclosed job to fail once it has written that table's files, but before it commits them."""
-    write = Table._write
+    return _crash_after("_write", table_name)
+
+
+def crash_after_committing(table_name: str) -> AbstractContextManager[None]:
+    """Expect the enclosed job to fail right after a batch of that table has become visible."""
+    return _crash_after("_commit", table_name)
+
+
+@contextmanager
+def _crash_after(step: str, table_name: str) -> Iterator[None]:
+    take_step = getattr(Table, step)
 
-    def write_and_die(table: Table, *arguments, **options) -> None:
-        write(table, *arguments, **options)
+    def take_step_and_die(table: Table, *arguments, **options) -> None:
+        take_step(table, *arguments, **options)
         if table.name == table_name:
             raise RuntimeError("simulated crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(Table, "_write", write_and_die)
+        patch.setattr(Table, step, take_step_and_die)
         yield

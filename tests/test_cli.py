@@ -33,6 +33,8 @@ def test_each_stage_has_its_command(spark, run, tmp_path, capsys):
         "pending ~/warehouse --areas ~/areas.parquet --run-at 2024-01-22 --output ~/pending",
         "compact-ledger ~/warehouse",
         "refresh ~/warehouse",
+        "summarise ~/warehouse",
+        "merge-listings ~/warehouse ~/history.parquet",
         "export ~/warehouse mart ~/exports",
         "map ~/warehouse --lift No",
     ):

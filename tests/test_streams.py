@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from rentroll.plans import transform
+from rentroll.plans import history, transform
 from rentroll.plans.ingest import Ingest
 from rentroll.session import STREAM_SETTINGS
 from rentroll.sources.catalog import RAW_COLUMNS
@@ -16,7 +16,7 @@ from rentroll.streaming.runner import Feed
 from tests.support import plain_pages as plain
 from tests.support.build import AREA, at, card, frame, job, listing, page, snapshot, url, write_table
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import crash_while_writing
+from tests.support.faults import crash_after_committing, crash_while_writing
 
 JANUARY = date(2024, 1, 1)
 
@@ -47,7 +47,9 @@ def streamed_ids(warehouse):
 def test_a_child_waits_for_its_parent_and_a_better_attempt_withdraws_both(warehouse, deliver_pages):
     deliver_pages(snapshot(page(card("c")), page=2))
     assert streamed_ids(warehouse) == ""
-    deliver_pages(snapshot(page(card("a"), card("b"), total="31"), attempt=2))
+    with crash_after_committing("streamed_jobs"):
+        deliver_pages(snapshot(page(card("a"), card("b"), total="31"), attempt=2))
+    deliver_pages()
     assert streamed_ids(warehouse) == "abc"
     assert transform.build_marts(warehouse).count() == 3
 
@@ -56,7 +58,7 @@ def test_a_child_waits_for_its_parent_and_a_better_attempt_withdraws_both(wareho
     deliver_pages()
     assert streamed_ids(warehouse) == ""
     assert rows_of(warehouse.read("streamed_jobs"), "url", "status", "page_count") == [(url(1), "failure", 1)]
-    assert rows_of(ingest.quarantined_pages(warehouse), "defect") == [("card 1 has no titled link",)]
+    assert rows_of(history.streamed_quarantine(warehouse), "defect") == [("card 1 has no titled link",)]
     assert transform.refresh_marts(warehouse) == [JANUARY]
     assert warehouse.read("mart_listings").isEmpty()
 
@@ -102,13 +104,14 @@ def test_the_mart_keeps_repeated_rows_but_not_replayed_batches(warehouse, delive
     assert rows_of(transform.read_rejects(warehouse), "id", "reasons") == [("bad", ["no_price"])]
 
 
-def test_a_late_row_updates_its_own_month_of_the_report(warehouse, deliver):
+@pytest.mark.parametrize("crash", [crash_while_writing, crash_after_committing])
+def test_a_late_row_updates_its_own_month_of_the_report(warehouse, deliver, crash):
     arrive = partial(deliver, listings.keep_area_report, "raw_listings")
     arrive(listing(price=1000, seen="2022-03-01"), listing(price=700))
-    with crash_while_writing("live_area_report"):
+    with crash("live_area_report"):
         arrive(listing(price=2000, seen="2022-03-31"))
-    arrive()
-    expected = [("Centro", 2022, 3, 1500.0, 50.0, 2), ("Centro", 2024, 1, 700.0, 50.0, 1)]
+    arrive(listing(price=3000, seen="2022-03-15"))
+    expected = [("Centro", 2022, 3, 2000.0, 50.0, 3), ("Centro", 2024, 1, 700.0, 50.0, 1)]
     assert rows_of(warehouse.read("live_area_report")) == expected
 
 

@@ -13,6 +13,7 @@ from rentroll.sources import warehouse as warehouse_module
 from rentroll.sources.warehouse import Warehouse
 from tests.support.build import at, frame, job, write_table
 from tests.support.compare import rows_of
+from tests.support.faults import crash_while_writing
 
 POINT = "listing_id string, scraped_at timestamp_ntz, price int, removed boolean"
 NOON = at("2024-01-10 12:00")
@@ -57,6 +58,14 @@ def test_a_failed_write_is_never_seen(spark, warehouse):
     assert rows_of(table.read(), "slug") == [("a",), ("c",)]
 
 
+def test_the_remains_of_a_failed_first_write_stay_hidden(spark, warehouse):
+    table = warehouse["freguesia_map"]
+    with crash_while_writing(table.name):
+        table.replace(names(spark, "a"))
+    assert not table.exists()
+    assert table.create().read().isEmpty()
+
+
 def test_a_batch_is_stored_once(spark, warehouse):
     for slug in "ab":
         warehouse["freguesia_map"].append(names(spark, slug), "same")
