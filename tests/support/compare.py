@@ -14,8 +14,11 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table of a dataset folder."""
-    connection = duckdb.connect()
+    """An in-process DuckDB with a view for each input table of a dataset folder.
+
+    Some statements compare all pairs. On too large a dataset they fail rather than fill the disk.
+    """
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for name in INPUT_SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
