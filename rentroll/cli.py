@@ -191,7 +191,7 @@ def _summarise(warehouse: Warehouse, _: Options) -> None:
     """Rebuild the monthly listings, their sketches and the report for all filter settings."""
     listings.build_monthly_listings(warehouse)
     listings.build_listing_sketches(warehouse)
-    reporting.precompute_reports(warehouse)
+    reporting.precompute_reports(warehouse, warehouse.read("mart_listings"))
 
 
 @_command("merge-listings", "warehouse", "path")

@@ -98,8 +98,9 @@ def _spellings(listings: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("freguesia", "place", f"explode(array_distinct({shortened})) AS variant")
     )
+    # The planner does not see how much the explode adds, and would broadcast the variants.
     return materialize(
-        variants.join(variants.withColumnRenamed("place", "spelling"), ["freguesia", "variant"])
+        variants.join(variants.withColumnRenamed("place", "spelling").hint("shuffle_hash"), ["freguesia", "variant"])
         .select("freguesia", "place", "spelling")
         .distinct()
     )

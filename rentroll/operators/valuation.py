@@ -60,8 +60,12 @@ def comparables(current: DataFrame, count: int = 5) -> DataFrame:
         fields = [peer[name].alias(name) for name in ("listing_id", "price", "sqm")]
         return F.struct(F.abs(peer["sqm"] - F.col("sqm")).alias("distance"), *fields)
 
+    def sums(field: str) -> Column:
+        whole, first = (f"aggregate(slice(nearest.{field}, 1, {n}), 0D, (a, b) -> a + b)" for n in (count + 1, count))
+        return F.expr(f"struct({whole} AS whole, {first} AS first) AS {field}_sums")
+
     def total(field: str) -> Column:
-        return F.aggregate(f"chosen.{field}", F.lit(0.0), lambda so_far, value: so_far + value)
+        return F.expr(f"if(array_contains(ids, listing_id), {field}_sums.whole - {field}, {field}_sums.first)")
 
     shortlists = materialize(
         listings.withColumn("place", F.row_number().over(by_id))
@@ -70,16 +74,11 @@ def comparables(current: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.collect_list(F.struct("listing_id", "price", "sqm")).alias("firsts"))
         .withColumn("nearby", F.flatten(F.collect_list("firsts").over(nearby_sizes)))
         .withColumn("nearest", F.slice(F.sort_array(F.transform("nearby", with_distance)), 1, count + 1))
-        .select(*peers, "sqm", "nearest")
+        .select(*peers, "sqm", F.col("nearest.listing_id").alias("ids"), sums("price"), sums("sqm"))
     )
-    others = F.filter("nearest", lambda peer: peer["listing_id"] != F.col("listing_id"))
-    return (
-        listings.join(shortlists, [*peers, "sqm"])
-        .withColumn("chosen", F.slice(others, 1, count))
-        .select(
-            "listing_id",
-            "price",
-            F.col("chosen.listing_id").alias("comparable_ids"),
-            F.try_divide(F.col("sqm") * total("price"), total("sqm")).alias("suggested_price"),
-        )
+    return listings.join(shortlists, [*peers, "sqm"]).select(
+        "listing_id",
+        "price",
+        F.slice(F.array_remove("ids", F.col("listing_id")), 1, count).alias("comparable_ids"),
+        F.try_divide(F.col("sqm") * total("price"), total("sqm")).alias("suggested_price"),
     )

@@ -99,9 +99,8 @@ class Ingest:
         completed = materialize(ledger.completed_urls(ledger_history(self.warehouse), *months))
         undone = ledger.within_months(snapshots, "fetched_at", months).join(completed, frontier.PAGE, "left_anti")
         # The outcomes are worked out on narrow rows; cards move once, when the chosen ones are fetched by id.
-        parsed = materialize(
-            pages.parse_pages(undone, self.layout).withColumn("page_id", F.monotonically_increasing_id())
-        )
+        numbered = pages.parse_pages(undone, self.layout).withColumn("page_id", F.monotonically_increasing_id())
+        parsed = materialize(numbered, compress=True)
         results = pages.choose_attempts(parsed, "page_id", layout=self.layout)
         searches = frontier.monthly_searches(self.areas, months)
         outcomes = journal.replace(
@@ -148,7 +147,7 @@ def extract_cards(
     Pages with a broken card give none and replace the ``broken_pages`` table. With ``strict`` they
     raise :class:`rentroll.errors.BrokenCardError` before anything is written.
     """
-    parsed = materialize(pages.parse_pages(snapshots, layout))
+    parsed = materialize(pages.parse_pages(snapshots, layout), compress=True)
     if strict:
         pages.refuse_broken_pages(parsed)
     warehouse["broken_pages"].replace(pages.broken_pages(parsed))

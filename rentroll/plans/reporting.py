@@ -26,9 +26,9 @@ def area_map(warehouse: Warehouse, metrics: str | Sequence[str] = "avg_price", *
     return report.map_layer(area_report(warehouse, **filters), warehouse.read("boundaries"), metrics)
 
 
-def precompute_reports(warehouse: Warehouse) -> DataFrame:
+def precompute_reports(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     """Replace ``area_reports``, the report under all 27 filter settings, so that a dashboard needs no mart."""
-    return warehouse["area_reports"].replace(report.area_summary_by_setting(warehouse.read("mart_listings")))
+    return warehouse["area_reports"].replace(report.area_summary_by_setting(mart))
 
 
 def export_mart(warehouse: Warehouse, folder: str) -> DataFrame:

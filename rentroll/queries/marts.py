@@ -9,18 +9,18 @@ from rentroll.sources.scratch import scratch_folder
 from rentroll.sources.warehouse import Warehouse
 
 
-def warehouse_with_mart(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A throwaway warehouse in which the dataset's mart has been built."""
-    warehouse = Warehouse.temporary(spark, data_dir, "raw_listings", "freguesia_map")
-    transform.build_marts(warehouse)
-    return warehouse
-
-
 def mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the dataset's mart, computed on the fly."""
     return staging.mart_rows(read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "freguesia_map"))
 
 
+def warehouse_with_mart(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A throwaway warehouse that holds the dataset's mart and nothing else."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse["mart_listings"].replace(mart_rows(spark, data_dir))
+    return warehouse
+
+
 def stage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the staging table, where display text has become price, rooms, floor area and amenities."""
     return transform.build_staging(Warehouse.temporary(spark, data_dir, "raw_listings"))
@@ -73,7 +73,7 @@ FROM ({TYPED_ROWS_SQL}) WHERE NOT accepted
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging and the mart, which gives every observation its area's display name."""
-    return warehouse_with_mart(spark, data_dir).read("mart_listings")
+    return transform.build_marts(Warehouse.temporary(spark, data_dir, "raw_listings", "freguesia_map"))
 
 
 MART_SQL = f"""

@@ -6,6 +6,7 @@ from rentroll.operators import clipping, report, summaries
 from rentroll.plans import reporting
 from rentroll.queries.marts import MART_SQL, mart_rows, warehouse_with_mart
 from rentroll.sources.scratch import scratch_folder
+from rentroll.sources.warehouse import Warehouse
 
 
 def area_report(
@@ -34,7 +35,7 @@ SELECT {_SUMMARY} FROM ({MART_SQL}) WHERE has_garage AND has_lift AND NOT is_cav
 
 def area_report_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the area report for all 27 filter settings."""
-    return reporting.precompute_reports(warehouse_with_mart(spark, data_dir))
+    return reporting.precompute_reports(Warehouse.temporary(spark), mart_rows(spark, data_dir))
 
 
 AREA_REPORT_BY_SETTING_SQL = f"""

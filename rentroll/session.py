@@ -6,10 +6,12 @@ from pyspark.sql import SparkSession
 
 # Results do not depend on these. Joins carry no broadcast hints: Spark broadcasts a side only when
 # its measured size is under the threshold, and otherwise shuffles and splits the skewed partitions.
+# Listings compress about tenfold, which the planner must know to judge a stored table's size.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -12,6 +12,7 @@ from rentroll.session import is_local
 from rentroll.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,16 +36,19 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compress: bool = False) -> DataFrame:
     """Compute rows once and read them back from Parquet.
 
-    Besides cutting the lineage, this gives the planner their true size. Joined to a large table
-    they are then broadcast only if they really are small, and otherwise shuffled afresh, which is
-    what lets Spark split the other side's hot keys.
+    Besides cutting the lineage, this gives the planner their size. Joined to a large table they are
+    then broadcast only if they really are small, and otherwise shuffled afresh, which is what lets
+    Spark split the other side's hot keys.
+
+    The planner goes by the bytes on disk, so the rows are stored plain. ``compress`` is for bulky
+    rows that are never the small side of a join.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").options(**({} if compress else _PLAIN_PARQUET)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from rentroll.operators import ledger
 from rentroll.operators.running import with_running
 from rentroll.queries import crawl, homes, ingest, maps, reports
 from rentroll.sources.inputs import read_table
+from rentroll.sources.scratch import materialize
 from tests.support.build import frame, job
 from tests.support.compare import assert_matches_sql
 
@@ -53,6 +54,13 @@ def test_a_run_reads_only_its_own_month_of_the_ledger(spark, warehouse, plan_of)
     assert "EqualTo(status,success)" in plan
 
 
+def test_an_intermediate_result_is_not_broadcast_just_because_it_compresses_well(spark, settings, capsys):
+    settings({"spark.sql.sources.fileCompressionFactor": "1"})
+    repetitive = materialize(spark.range(200_000).selectExpr("0L AS id", "repeat('x', 100) AS padding"))
+    spark.range(10**9).join(repetitive, "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_one_small_file_of_pages_still_keeps_several_cores_busy(spark, sample_dir):
     tasks = read_table(spark, sample_dir, "page_snapshots").select(F.spark_partition_id()).distinct().count()
     assert tasks >= min(8, spark.sparkContext.defaultParallelism)
