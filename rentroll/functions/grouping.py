@@ -13,7 +13,7 @@ def aggregate_by(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataF
     return rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys).agg(*aggregates).drop("_key_hash")
 
 
-def window_by(*keys: str) -> WindowSpec:
+def window_by(*keys: str | Column) -> WindowSpec:
     """``Window.partitionBy(*keys)``, sorting as fast as :func:`aggregate_by`."""
     return Window.partitionBy(F.hash(*keys), *keys)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentroll.operators.running import with_running
 
-_BUCKETS_PER_DOUBLING = 8
+_BUCKETS_PER_DOUBLING = 128
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float]) -> DataFrame:

@@ -17,7 +17,8 @@ _KINDS = {
 }
 _SO_FAR = (Window.unboundedPreceding, -1)
 
-# Keys are hashed to slots. Of those that are not tiny, one with over 1/4096 of their rows is crowded.
+# Keys are counted by hash slot, so that finding the large ones needs no shuffle of the keys themselves.
+# A slot is crowded if it exceeds both the minimum and one 4096th of the rows in all slots that do.
 _SLOTS = 65_536
 _CROWDED_SHARE = 4096
 _CROWDED_MIN_ROWS = 2000

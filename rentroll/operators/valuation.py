@@ -61,10 +61,12 @@ def comparables(current: DataFrame, count: int = 5) -> DataFrame:
         return F.struct(F.abs(peer["sqm"] - F.col("sqm")).alias("distance"), *fields)
 
     def sums(field: str) -> Column:
+        """A field summed over the whole shortlist, and over its first ``count``."""
         whole, first = (f"aggregate(slice(nearest.{field}, 1, {n}), 0D, (a, b) -> a + b)" for n in (count + 1, count))
         return F.expr(f"struct({whole} AS whole, {first} AS first) AS {field}_sums")
 
     def total(field: str) -> Column:
+        """A field summed over one listing's comparables."""
         return F.expr(f"if(array_contains(ids, listing_id), {field}_sums.whole - {field}, {field}_sums.first)")
 
     shortlists = materialize(

@@ -11,7 +11,7 @@ from rentroll.operators import observations, price_history, summaries
 from rentroll.operators.changes import differences
 from rentroll.plans.history import raw_history
 from rentroll.sources.scratch import materialize, scratch_scope
-from rentroll.sources.warehouse import Warehouse
+from rentroll.sources.warehouse import Table, Warehouse
 
 
 def build_monthly_listings(warehouse: Warehouse) -> DataFrame:
@@ -34,7 +34,7 @@ def merge_current_listings(warehouse: Warehouse, raw: DataFrame) -> None:
         table.replace(arrived)
         return
     arrived = materialize(arrived)
-    known = table.read().join(arrived, "listing_id", "left_semi")
+    known = _rows_about(table, arrived)
     table.upsert(observations.improved_listings(known, arrived))
 
 
@@ -46,22 +46,26 @@ def merge_price_history(warehouse: Warehouse, raw: DataFrame) -> None:
     kept too. They are written last: until they are, merging the batch again redoes it.
     """
     history, points = warehouse["price_history"], warehouse["price_points"]
-    arrived = price_history.price_points(observations.usable_observations(raw, through="price"))
+    arrived = materialize(price_history.price_points(observations.usable_observations(raw, through="price")))
     if not points.exists():
-        arrived = materialize(arrived)
         history.replace(price_history.price_versions(arrived))
         points.replace(arrived)
         return
-    known = points.read()
+    key = list(points.spec.key)
+    known = points.read(lambda rows: rows.join(arrived, key, "left_semi"))
     fresh = materialize(
-        arrived.join(known.withColumnRenamed("price", "known_price"), list(points.spec.key), "left")
+        arrived.join(known.withColumnRenamed("price", "known_price"), key, "left")
         .where(F.isnull("known_price") | (F.col("price") > F.col("known_price")))
         .drop("known_price")
     )
     if fresh.isEmpty():
         return
     touched = materialize(fresh.select("listing_id").distinct())
-    merged = price_history.price_points(known.join(touched, "listing_id", "left_semi").unionByName(fresh))
-    outdated = history.read().join(touched, "listing_id", "left_semi")
+    merged = price_history.price_points(_rows_about(points, touched).unionByName(fresh))
+    outdated = _rows_about(history, touched)
     history.upsert(differences(outdated, price_history.price_versions(merged), history.spec.key))
     points.upsert(fresh)
+
+
+def _rows_about(table: Table, listings: DataFrame) -> DataFrame:
+    return table.read(lambda rows: rows.join(listings, "listing_id", "left_semi"))

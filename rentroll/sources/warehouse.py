@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from rentroll.errors import MissingTableError
 from rentroll.functions.dates import month_of
-from rentroll.functions.grouping import window_by
+from rentroll.functions.grouping import after_join, window_by
 from rentroll.sources.catalog import REMOVED, TABLES, TableSpec
 from rentroll.sources.files import Folder
 from rentroll.sources.inputs import read_input, table_path
@@ -90,15 +90,20 @@ class Table:
         self._slot(1).write_text("_attached", Folder(self._spark, path).qualified())
         self._publish(1)
 
-    def read(self) -> DataFrame:
-        """The rows that the table holds now."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows that the table holds now.
+
+        ``narrow`` selects rows by their key. It runs before the latest version of each key is picked,
+        which spares the others that shuffle; Spark would not move a join there by itself.
+        """
         rows, batches = self._read_base(self._live()), self.batches()
-        if not batches:
-            return rows
-        rows = rows.unionByName(self.read_batches(batches), allowMissingColumns=True)
-        if self.spec.key:
-            newest_first = window_by(*self.spec.key).orderBy(F.desc_nulls_last("batch"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first))
+        if batches:
+            rows = rows.unionByName(self.read_batches(batches), allowMissingColumns=True)
+        if narrow:
+            rows = narrow(rows)
+        if batches and self.spec.key:
+            versions = window_by(*self.spec.partition_by, after_join(*self.spec.key))
+            rows = rows.withColumn("age", F.row_number().over(versions.orderBy(F.desc_nulls_last("batch"))))
             rows = rows.where((F.col("age") == 1) & ~F.col(REMOVED).eqNullSafe(True))
         return rows.selectExpr(*self.schema.names)
 

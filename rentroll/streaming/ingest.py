@@ -46,21 +46,21 @@ def ingest_pages(feed: Feed, areas: DataFrame, layout: SiteLayout = DEFAULT_LAYO
 
 def _changed_outcomes(warehouse: Warehouse, landed: DataFrame, areas: DataFrame, layout: SiteLayout) -> DataFrame:
     months = [row.month for row in landed.select("month").distinct().collect()]
-    in_months, parent_url = F.col("month").isin(months), parent_of("url", layout).alias("parent_url")
+    parent_url = parent_of("url", layout).alias("parent_url")
     touched = materialize(landed.select("month", parent_url).distinct().join(frontier.search_urls(areas), "parent_url"))
 
-    candidates = warehouse.read("streamed_pages").where(in_months).select("*", parent_url)
-    candidates = candidates.join(touched, frontier.SEARCH, "left_semi")
-    results = pages.choose_attempts(candidates, *_PARSED_PAGE, layout=layout)
+    def of_touched_searches(rows: DataFrame) -> DataFrame:
+        in_months = rows.where(F.col("month").isin(months))
+        return in_months.withColumn("parent_url", parent_url).join(touched, frontier.SEARCH, "left_semi")
+
+    results = pages.choose_attempts(warehouse["streamed_pages"].read(of_touched_searches), *_PARSED_PAGE, layout=layout)
     completed = ledger.completed_urls(warehouse.read("scrape_jobs"), *months)
     outcomes = (
         frontier.page_outcomes(touched, completed, results, layout)
         .withColumn("scraped_at", F.coalesce("fetched_at", "last_fetched_at"))
         .where(F.isnotnull("scraped_at"))
     )
-    # Matched by their key, so that Spark narrows the stored rows before it picks their latest versions.
-    stored = warehouse.read("streamed_jobs").where(in_months).withColumn("parent_url", parent_url)
-    return differences(stored.join(touched, frontier.SEARCH, "left_semi"), outcomes, frontier.PAGE)
+    return differences(warehouse["streamed_jobs"].read(of_touched_searches), outcomes, frontier.PAGE)
 
 
 def _changed_listings(warehouse: Warehouse, changes: DataFrame, layout: SiteLayout) -> DataFrame:

@@ -95,3 +95,11 @@ def test_no_join_depends_on_a_broadcast(spark, awkward_dir, settings, capsys, qu
     assert "Broadcast" not in plan
     assert "Cartesian" not in plan
     assert_matches_sql(result, sql, awkward_dir)
+
+
+def test_a_merge_narrows_the_stored_rows_before_picking_their_latest_versions(spark, warehouse, plan_of):
+    table = warehouse["price_points"]
+    table.upsert(frame(spark, table.spec.schema, [("a", None, 1)]))
+    wanted = frame(spark, "listing_id string", [("a",)])
+    plan = plan_of(table.read(lambda rows: rows.join(wanted, "listing_id", "left_semi")))
+    assert plan.index("Window") < plan.index("LeftSemi")
