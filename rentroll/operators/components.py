@@ -14,32 +14,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.grouping import aggregate_by
-from rentroll.sources.scratch import materialize
+from rentroll.sources.scratch import materialize, materialize_result, release
 
 _BATCHES_IN_MEMORY = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges between text nodes ``a`` and ``b``: ``node``, ``component`` and ``size``.
+    """For undirected edges between text or integer nodes ``a`` and ``b``: ``node``, ``component`` and ``size``.
 
     A component is named after its smallest node. Nodes linked to no other are left out.
     """
+    return materialize_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the numbers below ``nodes``, the smallest one that the edges from ``a`` to ``b`` connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     edges = _simple_edges(edges)
     steps = []
     while not edges.isEmpty():
         merges = _merges(edges, seed=len(steps))
         steps.append(merges)
+        renamed = finished = edges
         for end in ("a", "b"):
-            edges = edges.join(merges.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        edges = _simple_edges(edges)
+            renamed = renamed.join(merges.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+        edges = _simple_edges(renamed)
+        release(finished)
     if not steps:
         return edges.selectExpr("a AS node", "a AS component", "0L AS size")
 
     # Later steps are smaller, so the chain of merges is followed from its end.
     labels = steps.pop()
     for merges in reversed(steps):
-        merged = merges.join(labels.toDF("label", "final"), "label", "left")
+        merged, finished = merges.join(labels.toDF("label", "final"), "label", "left"), labels
         labels = materialize(merged.select("node", F.coalesce("final", "label").alias("label")))
+        release(merges, finished)
     components = materialize(labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size")))
     return labels.join(components, "label").drop("label")
 
@@ -50,8 +67,9 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``label`` of the node that it merges into."""
+    kind = edges.schema["a"].dataType.simpleString()
     ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    offers = ranked.mapInPandas(_best_within_reach, "node string, priority bigint, label string")
+    offers = ranked.mapInPandas(_best_within_reach, f"node {kind}, priority bigint, label {kind}")
     return materialize(aggregate_by(offers, ["node"], F.min(F.struct("priority", "label"))["label"].alias("label")))
 
 
@@ -65,9 +83,5 @@ def _best_within_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         ends = [edges[[end, f"{end}_priority"]].set_axis(["node", "priority"], axis=1) for end in ("a", "b")]
         nodes = pd.concat(ends).drop_duplicates("node").sort_values(["priority", "node"], ignore_index=True)
         index = pd.Index(nodes["node"])
-        a, b, root = index.get_indexer(edges["a"]), index.get_indexer(edges["b"]), np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = smallest_reachable(index.get_indexer(edges["a"]), index.get_indexer(edges["b"]), len(nodes))
         yield nodes.assign(priority=nodes["priority"].to_numpy()[root], label=nodes["node"].to_numpy()[root])

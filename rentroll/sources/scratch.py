@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,9 @@ from rentroll.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+_COMPRESSED_PARQUET = {"compression": "zstd"}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -46,10 +49,28 @@ def materialize(rows: DataFrame, compress: bool = False) -> DataFrame:
     The planner goes by the bytes on disk, so the rows are stored plain. ``compress`` is for bulky
     rows that are never the small side of a join.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, "step"), compress)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], compress: bool = False) -> DataFrame:
+    """Materialize what ``compute`` returns, and free every step that it stored on the way."""
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").options(**({} if compress else _PLAIN_PARQUET)).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope():
+        return _store(compute(), path, compress)
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the files behind results of :func:`materialize` that nothing will read again."""
+    for step in steps:
+        file_system, path = Folder(step.sparkSession, _step_folders.pop(step)).locate()
+        file_system.delete(path, True)
+
+
+def _store(rows: DataFrame, path: str, compress: bool) -> DataFrame:
+    rows.write.mode("append").options(**(_COMPRESSED_PARQUET if compress else _PLAIN_PARQUET)).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored
 
 
 def _shared_folder(spark: SparkSession) -> str:
