@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentroll.llm import decontamination, simhash, substrings
-from rentroll.llm.tables import read_documents, read_text_table
+from rentroll.llm import decontamination, packing, quality_rules, simhash, substrings, token_files
+from rentroll.llm.grading import fit_grader
+from rentroll.llm.suffix_tree import fit_suffix_tree
+from rentroll.llm.tables import in_fold, read_documents, read_text_table, training_labels
+from rentroll.llm.tokenizing import DocumentEncoder, public_tokenizer
+from rentroll.llm.toxicity import fit_toxicity
 from rentroll.llm.words import WHITE_SPACE
+from rentroll.sources.scratch import scratch_folder
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +32,46 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item."""
     benchmark = read_text_table(spark, data_dir, "benchmark")
     return decontamination.flag_contamination(read_documents(spark, data_dir), benchmark)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be well written. Fold 0 is held out.
+
+    The labels give three grades: 0 for poor text, 1 for good text that is toxic, and 2 for good and civil text.
+    """
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    ratings = training_labels(spark, data_dir).selectExpr("doc_id", "IF(quality = 0, 0, quality + 1 - toxic) AS grade")
+    return fit_grader(documents, ratings).apply(documents, min_grade=1).drop("text").withColumn("held_out", in_fold(0))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place, length and checksum as read back."""
+    path = scratch_folder(spark, "tokens")
+    token_files.write_token_files(read_documents(spark, data_dir), path, DocumentEncoder.from_file(public_tokenizer()))
+    return token_files.read_token_checksums(spark, path)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition counts, its distances from its language's profile, and whether it is kept."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    return quality_rules.apply_quality_rules(documents, quality_rules.language_profiles(documents)).drop("text", "lang")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of fold 0 are held out."""
+    documents = read_documents(spark, data_dir)
+    scored = fit_toxicity(documents, training_labels(spark, data_dir)).apply(documents)
+    return scored.select("doc_id", in_fold(0).alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_documents(spark, data_dir), DocumentEncoder.from_file(public_tokenizer()), 2048)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree and under word counts alone. Fold 1 is held out."""
+    documents = read_documents(spark, data_dir)
+    tree = fit_suffix_tree(documents.where(~in_fold(1)))
+    held_out, train_tokens = in_fold(1).alias("held_out"), F.lit(tree.train_tokens).cast("bigint").alias("train_tokens")
+    return tree.score(documents).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")

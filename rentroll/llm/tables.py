@@ -29,6 +29,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from: all but those of fold 0."""
+    return read_text_table(spark, data_dir, "labels").where(~in_fold(0))
+
+
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether a row's ``doc_id`` falls in a fold. The CRC-32 of its digits decides, so any tool can repeat it."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
