@@ -54,7 +54,8 @@ _SIGNS_OF_DISGUISE = (
     rf"{_LETTER}[*._~-]+{_SINGLE}",
     *(letter * 3 for letter in string.ascii_lowercase),
 )
-_DOUBTFUL = rf"(?:^| )(?:{_SINGLE} +){{2,}}{_SINGLE}[.,;:!?]*(?: |$)|[^ ]*(?:{'|'.join(_SIGNS_OF_DISGUISE)})[^ ]*"
+_SPELLED_OUT = rf"(?:^| )(?:{_SINGLE}[ *._~-]+){{2,}}{_SINGLE}[.,;:!?]*(?: |$)"
+_DOUBTFUL = rf"{_SPELLED_OUT}|[^ ]*(?:{'|'.join(_SIGNS_OF_DISGUISE)})[^ ]*"
 
 
 @dataclass

@@ -87,7 +87,8 @@ def apply_quality_rules(documents: DataFrame, profiles: DataFrame, limits: Limit
         by_chance = limits.noise * F.array_size(usual) / F.greatest(F.least(_total(own), _total(usual)), F.lit(1))
         results["kept"] &= F.coalesce(results[name] ** 2 <= limit**2 + by_chance, F.lit(True))
     carried = [F.col("row")[name].alias(name) for name in documents.drop(*results).columns]
-    return measured.select(*carried, *(value.alias(name) for name, value in results.items()))
+    judged = measured.select("row", F.struct(*(value.alias(name) for name, value in results.items())).alias("results"))
+    return judged.select(*carried, "results.*")
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:

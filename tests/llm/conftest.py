@@ -1,11 +1,25 @@
-"""The dataset for tests that need many documents."""
+"""The largest dataset, and the tokenizer both as the library wraps it and plain."""
 
 import os
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
+
+from rentroll.llm.tokenizing import DocumentEncoder, public_tokenizer
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def encoder():
+    return DocumentEncoder.from_file(public_tokenizer())
+
+
+@pytest.fixture(scope="session")
+def plain_ids():
+    tokenizer = Tokenizer.from_file(public_tokenizer())
+    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
