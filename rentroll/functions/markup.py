@@ -19,14 +19,15 @@ from rentroll.layout import SiteLayout
 _HOLD_NOTHING = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
 
 # Whatever is left unterminated runs to the end of the page, so matching never has to back up.
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_WITH_CONTENT = r"(?i:{0})(?=[\s/>])" + _ATTRIBUTES + r"(?<!/)>.*?(?:</(?i:{0})(?=[\s/>])[^>]*+>?|\Z)"
+# Attributes end before the slash of a self-closed tag, but a slash that ends an unquoted value is part of it.
+_ATTRIBUTES = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_WITH_CONTENT = r"(?i:{0})(?=[\s/>])" + _ATTRIBUTES + r">.*?(?:</(?i:{0})(?=[\s/>])[^>]*+>?|\Z)"
 _TOKEN = re.compile(
     rf"(<(?:/[^>]*+>?|{_WITH_CONTENT.format('script')}|{_WITH_CONTENT.format('style')}"
-    rf"|[a-zA-Z]{_ATTRIBUTES}>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?))",
+    rf"|[a-zA-Z]{_ATTRIBUTES}/?>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?))",
     re.DOTALL,
 )
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>")
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(/?)>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -63,14 +64,13 @@ def _tag_reader(layout: SiteLayout) -> Callable[[str], _Tag]:
         match = _TAG.match(token)
         if not match:
             return "", _STANDS_ALONE, (), {}
-        closing, name, rest = match.groups()
+        closing, name, rest, self_closed = match.groups()
         name = name.lower()
         if closing:
             return name, _CLOSES, (), {}
-        attributes, bare = {}, ""
+        attributes = {}
         for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(rest):
             attributes[key.lower()] = _decode(double_quoted or single_quoted or bare)
-        self_closed = rest.endswith("/") and not (bare and rest.endswith(bare))
         kind = _STANDS_ALONE if self_closed or name in _HOLD_NOTHING else _OPENS
         parts = parts_marked(name, attributes.get("class", ""), layout.card_attribute in attributes)
         return name, kind, parts, attributes

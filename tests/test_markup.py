@@ -36,6 +36,9 @@ FRAGMENTS = [
     *("</section>", "</article>", "</a>", "</SPAN >", "</span>", "</div>", "</b>", "</em>", "<br>", "</br>"),
     '<!-- <span class="item-detail"> -->',
     "<script class=code>x = '<article data-element-id=0></div>'</script>",
+    '<script src=/js/>x="<article data-element-id=9></article>"</script>',
+    '<style media=all/><span class="item-detail">hidden</style>',
+    *("<script/>", '<style media="all"/>', "<script src=/js/ />"),
     "<STYLE>a > b {}</style >",
     *("75", " m&#178; ", "&nbsp;", "1 < 2 ", "é\n"),
 ]
