@@ -8,6 +8,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.sources.catalog import INPUT_SCHEMAS
+from rentroll.sources.files import Folder
 
 MANIFEST_SCHEMA = "url string, attempt int, fetched_at timestamp_ntz, file_name string"
 MANIFEST_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -27,8 +28,9 @@ def read_page_files(manifest: DataFrame, folder: str) -> DataFrame:
 
     Tasks open the files that their part of the manifest names. The archive is never listed, which
     would not scale to billions of files, and no HTML is shuffled. An empty file is an empty page,
-    and a missing one fails the read.
+    and a missing one fails the read. A folder without a scheme is on Spark's default file system.
     """
+    folder = Folder(manifest.sparkSession, folder).qualified()
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_folder(folder)

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from rentroll.plans import loading
+from rentroll.sources.files import Folder
 from rentroll.sources.lookups import read_feature_collection
 from tests.support.build import at, feature, square
 from tests.support.compare import assert_same_rows, rows_of
@@ -63,3 +64,11 @@ def test_a_missing_file_fails_the_load(warehouse, tmp_path):
     with pytest.raises(Exception, match="lost.html"):
         loading.load_page_files(warehouse, write_manifest(tmp_path / "m.json", ["lost.html"]), str(tmp_path), "january")
     assert warehouse.read("page_snapshots").isEmpty()
+
+
+def test_an_archive_path_means_to_tasks_what_it_means_to_spark(warehouse, tmp_path, monkeypatch):
+    (tmp_path / "1.html").write_text("found")
+    manifest, qualified = write_manifest(tmp_path / "m.json", ["1.html"]), Folder.qualified
+    # A made-up default file system, on which /archive is this test's folder.
+    monkeypatch.setattr(Folder, "qualified", lambda own: f"file:{tmp_path}" if own.path == "/archive" else qualified(own))
+    assert rows_of(loading.load_page_files(warehouse, manifest, "/archive", "january"), "html") == [("found",)]
