@@ -8,13 +8,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentroll.errors import BadInputError, MissingTableError
+from rentroll.errors import BadInputError, ConflictError, MissingTableError
 from rentroll.operators.report import AMENITY_FLAGS, METRICS, SETTINGS
 from rentroll.plans import ingest, listings, loading, monthly_job, reporting, transform, views
-from rentroll.session import STREAM_SETTINGS, start_session
+from rentroll.session import start_session
 from rentroll.sources.catalog import INPUT_SCHEMAS, TABLES
 from rentroll.sources.inputs import read_input
 from rentroll.sources.lookups import read_area_seed, read_feature_collection
+from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 from rentroll.streaming import crawl as crawl_streams
 from rentroll.streaming import listings as listing_streams
@@ -55,11 +56,11 @@ _ARGUMENTS = {
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
     "--state-partitions": {"type": int, "help": "split the state this many ways; fixed at the first start"},
-    "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
+    "--output": {"help": "write the result to this new Parquet folder; needed for one that is too long to show"},
     **{f"--{amenity}": {"type": str.lower, "choices": list(SETTINGS), "default": "any"} for amenity in AMENITY_FLAGS},
 }
 _FILTERS = tuple(f"--{amenity}" for amenity in AMENITY_FLAGS)
-_ROWS_SHOWN = 500
+_MOST_ROWS_SHOWN = 10_000
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
 
@@ -68,16 +69,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or start_session(STREAM_SETTINGS if "landing" in options else None)
+    spark = SparkSession.getActiveSession() or start_session()
     try:
         result = options.run(Warehouse(spark, options.warehouse) if "warehouse" in options else spark, options)
-    except (BadInputError, MissingTableError) as error:
+    except (BadInputError, ConflictError, MissingTableError) as error:
         logger.error("nothing was published: %s", error)
         return 1
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
-        result.show(_ROWS_SHOWN, truncate=60)
+        return _show(materialize(result, compress=True))
+    return 0
+
+
+def _show(result: DataFrame) -> int:
+    """Print a result with every row and cell whole, or not at all."""
+    if (rows := result.count()) > _MOST_ROWS_SHOWN:
+        logger.error("the result has %d rows, too many to show: name a folder for it with --output", rows)
+        return 1
+    result.show(rows, truncate=False)
     return 0
 
 

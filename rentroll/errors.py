@@ -25,3 +25,7 @@ class UnreadableRowsError(BadInputError):
 
     def __init__(self, count: int):
         super().__init__(count, "raw row(s) have no readable price, rooms or floor area")
+
+
+class ConflictError(RuntimeError):
+    """A job would lose rows of a table that a stream keeps, and changed nothing."""

@@ -9,12 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.errors import UnreadableRowsError
+from rentroll.errors import ConflictError, UnreadableRowsError
 from rentroll.layout import DEFAULT_WORDING, Wording
 from rentroll.operators import staging
 from rentroll.operators.ledger import within_months
 from rentroll.plans.history import LISTING_TABLES, raw_history
-from rentroll.sources.warehouse import Table, Warehouse
+from rentroll.sources.warehouse import WHOLE_TABLE, Warehouse
 
 
 def read_staging(warehouse: Warehouse) -> DataFrame:
@@ -33,35 +33,41 @@ def build_staging(warehouse: Warehouse, strict: bool = False, wording: Wording =
     With ``strict``, any rejected row raises :class:`rentroll.errors.UnreadableRowsError` and nothing
     is replaced.
     """
-    typed = staging.without_accepted_text(staging.type_rows(raw_history(warehouse), wording))
+    typed = _typed_history(warehouse, wording)
     return staging.accepted_rows(warehouse["staged_rows"].replace(typed, audit=_refuse_rejects if strict else None))
 
 
 def build_marts(warehouse: Warehouse, strict: bool = False, wording: Wording = DEFAULT_WORDING) -> DataFrame:
-    """Replace staging and then the mart, and return the mart. A failed build leaves the old one in place."""
-    inputs = _input_versions(warehouse)
-    area_names = warehouse.read("freguesia_map")
-    mart = warehouse["mart_listings"]
-    stored = mart.replace(staging.name_areas(build_staging(warehouse, strict, wording), area_names))
-    for version in inputs:
+    """Replace staging and the mart, and return the mart. Both are written before either is published."""
+    typed, mart = _typed_history(warehouse, wording), warehouse["mart_listings"]
+    versions, area_names = _input_versions(warehouse), warehouse.read("freguesia_map")
+
+    def build_mart(staged: DataFrame) -> None:
+        if strict:
+            _refuse_rejects(staged)
+        mart.replace(staging.name_areas(staging.accepted_rows(staged), area_names))
+
+    warehouse["staged_rows"].replace(typed, audit=build_mart)
+    for version in versions:
         mart.add_note(version)
-    return stored
+    return mart.read()
 
 
 def refresh_marts(warehouse: Warehouse, wording: Wording = DEFAULT_WORDING) -> list[date]:
     """Rebuild only the months that received raw rows since the last build or refresh, and return them.
 
-    The mart notes which batches it has seen, so finding the months reads only the new ones. If an
-    input was replaced outright, the area lookup included, every month is rebuilt.
+    The mart notes its inputs' change marks, so finding the months reads no rows. If an input was
+    replaced outright, or the area lookup changed, every month is rebuilt.
     """
+    _refuse_streamed_mart(warehouse)
     mart, staged = warehouse["mart_listings"], warehouse["staged_rows"]
     seen = mart.notes() if mart.exists() else set()
-    unseen = {version: source for version, source in _input_versions(warehouse).items() if version not in seen}
-    if any(batch is None for _, batch in unseen.values()):
+    unseen = {version: part for version, part in _input_versions(warehouse).items() if version not in seen}
+    if WHOLE_TABLE in unseen.values():
         build_marts(warehouse, wording=wording)
-        return _months(raw_history(warehouse))
+        return sorted(row.month for row in raw_history(warehouse).select("month").distinct().collect())
 
-    months = sorted({month for table, batch in unseen.values() for month in _months(table.read_batches([batch]))})
+    months = sorted(map(date.fromisoformat, set(unseen.values())))
     if months:
         periods = [{"listing_year": month.year, "listing_month": month.month} for month in months]
         typed = staging.type_rows(within_months(raw_history(warehouse), "scraped_at", months), wording)
@@ -73,19 +79,24 @@ def refresh_marts(warehouse: Warehouse, wording: Wording = DEFAULT_WORDING) -> l
     return months
 
 
-def _input_versions(warehouse: Warehouse) -> dict[str, tuple[Table, str | None]]:
-    """A name for each input table as last replaced, and for each batch that it gained since."""
-    versions = {}
-    for name in (*LISTING_TABLES, "freguesia_map"):
-        table = warehouse[name]
-        if generation := table.generation():
-            versions[f"{name}-{generation}"] = (table, None)
-            versions |= {f"{name}-{generation}-{batch}": (table, batch) for batch in table.batches()}
+def _typed_history(warehouse: Warehouse, wording: Wording) -> DataFrame:
+    _refuse_streamed_mart(warehouse)
+    return staging.without_accepted_text(staging.type_rows(raw_history(warehouse), wording))
+
+
+def _input_versions(warehouse: Warehouse) -> dict[str, str]:
+    """A name for the present state of each input and of each of its months, with the part that it stands for."""
+    lookup = warehouse["freguesia_map"]
+    versions = {f"{lookup.name}-{lookup.generation()}-{len(lookup.batches())}": WHOLE_TABLE}
+    for table in (warehouse[name] for name in LISTING_TABLES):
+        if table.exists():
+            versions |= {f"{table.name}-{part}-{mark}": part for part, mark in table.change_marks().items()}
     return versions
 
 
-def _months(rows: DataFrame) -> list[date]:
-    return sorted(row.month for row in rows.select("month").distinct().collect())
+def _refuse_streamed_mart(warehouse: Warehouse) -> None:
+    if warehouse["mart_listings"].stream_id():
+        raise ConflictError("a stream keeps this mart, and a build would drop its rows, which the raw history lacks")
 
 
 def _refuse_rejects(typed: DataFrame) -> None:

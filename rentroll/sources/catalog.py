@@ -103,14 +103,14 @@ TABLES = {
     # Streams.
     "streamed_pages": TableSpec(
         "url string, attempt int, fetched_at timestamp_ntz, outcome string, page_count int, has_container boolean,"
-        f" cards array<struct<{CARD}>>, listings int, defect string, landed_in string, page_id bigint, month date",
+        f" cards array<struct<{CARD}>>, listings int, defect string, landed_in bigint, page_id bigint, month date",
         _BY_MONTH,
         month_from="fetched_at",
     ),
     "streamed_listings": TableSpec(_LISTINGS, _BY_MONTH, key=("month", "url", "position")),
     "streamed_jobs": TableSpec(
         f"{_QUARANTINE}, parent_url string, status string, page_count int, scraped_at timestamp_ntz, listings int,"
-        " landed_in string, page_id bigint",
+        " landed_in bigint, page_id bigint",
         _BY_MONTH,
         key=("month", "url"),
     ),

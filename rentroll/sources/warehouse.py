@@ -11,6 +11,8 @@ the live one and count once they are marked, so writing a batch again adds nothi
 A table supports one writer at a time.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 
@@ -26,9 +28,11 @@ from rentroll.sources.files import Folder
 from rentroll.sources.inputs import read_input, table_path
 from rentroll.sources.scratch import scratch_folder
 
+WHOLE_TABLE = "all"
+
 _SLOTS = ("blue", "green")
-_FEWEST_UPSERTS_TO_FOLD = 16
-_MOST_UPSERTS_UNFOLDED = 1000
+_FEWEST_BATCHES_TO_FOLD = 16
+_MOST_BATCHES_UNFOLDED = 1000
 
 
 class Warehouse:
@@ -94,18 +98,24 @@ class Table:
         """The rows that the table holds now.
 
         ``narrow`` selects rows by their key. It runs before the latest version of each key is picked,
-        which spares the others that shuffle; Spark would not move a join there by itself.
+        which spares the others that shuffle; Spark would not move a join there by itself. Only upserted
+        rows compete for being the latest. The others are checked against the upserted keys, and in months
+        without an upsert not even that.
         """
-        rows, batches = self._read_base(self._live()), self.batches()
-        if batches:
-            rows = rows.unionByName(self.read_batches(batches), allowMissingColumns=True)
-        if narrow:
-            rows = narrow(rows)
-        if batches and self.spec.key:
-            versions = window_by(*self.spec.partition_by, after_join(*self.spec.key))
-            rows = rows.withColumn("age", F.row_number().over(versions.orderBy(F.desc_nulls_last("batch"))))
-            rows = rows.where((F.col("age") == 1) & ~F.col(REMOVED).eqNullSafe(True))
-        return rows.selectExpr(*self.schema.names)
+        narrow, batches = narrow or (lambda rows: rows), self.batches()
+        rows = narrow(self._read_base(self._live())).select(self.schema.names)
+        if not batches:
+            return rows
+        written = self.read_batches(batches)
+        added = narrow(written)
+        if self.spec.key:
+            versions = window_by(*self.spec.partition_by, after_join(*self.spec.key)).orderBy(F.desc("batch"))
+            added = added.withColumn("age", F.row_number().over(versions))
+            added = added.where((F.col("age") == 1) & ~F.col(REMOVED).eqNullSafe(True))
+            touched = F.col("month").isin(list(self._batches_by_month())) if self._is_monthly else F.lit(True)
+            standing = rows.where(touched).join(written, list(self.spec.key), "left_anti")
+            rows = rows.where(~touched).unionByName(standing)
+        return rows.union(added.select(self.schema.names))
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Swap in new rows for all the old, and return them as stored.
@@ -142,25 +152,37 @@ class Table:
         if batch not in self.create().batches():
             self._commit(self._conform(rows), batch)
 
+    def append_next(self, rows: DataFrame, sequence: int) -> DataFrame:
+        """Add a stream's batch unless it is a replay of the latest, and return its rows as stored."""
+        self._commit_next(self._conform(rows), sequence)
+        return self.read_batches([_batch_name(sequence)])
+
     def upsert(self, rows: DataFrame, sequence: int | None = None) -> bool:
         """Insert or overwrite rows by key, and delete those whose optional ``removed`` column is true.
 
-        Only the given rows are written. They are folded into the table once the upserts outweigh it or
-        have become very many. Repeating the latest ``sequence`` number, as a restarted stream does,
+        Only the given rows are written. Repeating the latest ``sequence`` number, as a restarted stream does,
         changes nothing and returns false.
         """
-        done = [int(batch) for batch in self.create().batches()]
-        if sequence is None:
-            sequence = max(done, default=-1) + 1
-        if sequence in done:
-            return False
-        live = self._live()
-        outweighed = len(done) >= _FEWEST_UPSERTS_TO_FOLD and 2 * (live / "_batches").size() >= live.size()
-        if outweighed or len(done) >= _MOST_UPSERTS_UNFOLDED:
-            self.replace(self.read())
         removed = REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}"
-        self._commit(self._conform(rows, removed), f"{sequence:012d}")
-        return True
+        return self._commit_next(self._conform(rows, removed), sequence)
+
+    def change_marks(self) -> dict[str, int]:
+        """Numbers that rise when rows change: one for ``WHOLE_TABLE``, and one for each month that batches wrote to.
+
+        Folding batches into the table changes no row, and so no mark.
+        """
+        live = self._live()
+        folded = json.loads(live.read_text("_marks")) if live.has("_marks") else {WHOLE_TABLE: self.generation()}
+        return dict(Counter(folded) + self._batches_by_month())
+
+    def stream_id(self) -> str | None:
+        """The id of the stream whose batch numbers the table goes by, if any."""
+        return self._folder.read_text("_stream") or None if self._folder.has("_stream") else None
+
+    def bind_to_stream(self, stream_id: str) -> None:
+        """Remember which stream writes the table."""
+        if not self.stream_id():
+            self._folder.write_text("_stream", stream_id)
 
     def batches(self) -> list[str]:
         """The batches added since the table was last replaced."""
@@ -182,6 +204,33 @@ class Table:
         """The facts pinned since the table was last replaced."""
         return set((self._live() / "_notes").find("*"))
 
+    @property
+    def _is_monthly(self) -> bool:
+        return self.spec.partition_by == ("month",)
+
+    def _batches_by_month(self) -> Counter[str]:
+        committed = {f"batch={batch}" for batch in self.batches()}
+        folders = (path.split("/month=") for path in (self._live() / "_batches").find("batch=*/month=*"))
+        return Counter(month for batch, month in folders if batch in committed)
+
+    def _commit_next(self, rows: DataFrame, sequence: int | None) -> bool:
+        """Commit a numbered batch, first folding the earlier ones into the table if they outweigh it or are very many.
+
+        So the latest batch, the only one that a stream can replay, is always there to be recognised.
+        """
+        done = [int(batch) for batch in self.create().batches()]
+        if sequence is None:
+            sequence = max(done, default=-1) + 1
+        if sequence in done:
+            return False
+        live = self._live()
+        outweighed = len(done) >= _FEWEST_BATCHES_TO_FOLD and 2 * (live / "_batches").size() >= live.size()
+        if outweighed or len(done) >= _MOST_BATCHES_UNFOLDED:
+            marks, idle = json.dumps(self.change_marks()), self._slot(self.generation() + 1)
+            self.replace(self.read(), audit=lambda _: idle.write_text("_marks", marks))
+        self._commit(rows, _batch_name(sequence))
+        return True
+
     def _slot(self, generation: int) -> Folder:
         return self._folder / _SLOTS[generation % 2]
 
@@ -218,3 +267,7 @@ class Table:
         types = {field.name: field.dataType.simpleString() for field in self.schema}
         declared = [f"CAST({'NULL' if name in missing else name} AS {kind}) AS {name}" for name, kind in types.items()]
         return rows.selectExpr(*declared, *extra)
+
+
+def _batch_name(sequence: int) -> str:
+    return f"{sequence:012d}"

@@ -33,15 +33,14 @@ def ingest_pages(feed: Feed, areas: DataFrame, layout: SiteLayout = DEFAULT_LAYO
     parsed, listings, jobs = (warehouse[f"streamed_{name}"].create() for name in ("pages", "listings", "jobs"))
 
     def store(snapshots: DataFrame, number: int) -> None:
-        batch = f"stream-{number}"
-        identity = {"landed_in": F.lit(batch), "page_id": F.monotonically_increasing_id()}
-        parsed.append(pages.parse_pages(snapshots, layout).withColumns(identity), batch)
-        changes = materialize(_changed_outcomes(warehouse, parsed.read_batches([batch]), areas, layout))
+        identity = {"landed_in": F.lit(number), "page_id": F.monotonically_increasing_id()}
+        landed = parsed.append_next(pages.parse_pages(snapshots, layout).withColumns(identity), number)
+        changes = materialize(_changed_outcomes(warehouse, landed, areas, layout))
         # The ledger goes last: as long as it is unchanged, a replay finds the same changes.
         listings.upsert(_changed_listings(warehouse, changes, layout), number)
         jobs.upsert(changes, number)
 
-    return feed.start("ingest", feed.read("page_snapshots"), store)
+    return feed.start("ingest", feed.read("page_snapshots"), store, [parsed, listings, jobs])
 
 
 def _changed_outcomes(warehouse: Warehouse, landed: DataFrame, areas: DataFrame, layout: SiteLayout) -> DataFrame:
@@ -54,7 +53,7 @@ def _changed_outcomes(warehouse: Warehouse, landed: DataFrame, areas: DataFrame,
         return in_months.withColumn("parent_url", parent_url).join(touched, frontier.SEARCH, "left_semi")
 
     results = pages.choose_attempts(warehouse["streamed_pages"].read(of_touched_searches), *_PARSED_PAGE, layout=layout)
-    completed = ledger.completed_urls(warehouse.read("scrape_jobs"), *months)
+    completed = ledger.completed_urls(of_touched_searches(warehouse.read("scrape_jobs")), *months)
     outcomes = (
         frontier.page_outcomes(touched, completed, results, layout)
         .withColumn("scraped_at", F.coalesce("fetched_at", "last_fetched_at"))
@@ -69,7 +68,7 @@ def _changed_listings(warehouse: Warehouse, changes: DataFrame, layout: SiteLayo
     vacated = F.explode(F.when(F.col("previous.listings") > kept, F.sequence(kept + 1, "previous.listings")))
     withdrawn = changes.select(*frontier.PAGE, vacated.alias("position"), F.lit(True).alias(REMOVED))
     chosen = changes.where(ledger.is_success()).select(*_PARSED_PAGE, "scraped_at")
-    batches = [row.landed_in for row in chosen.select("landed_in").distinct().collect()]
-    sources = warehouse["streamed_pages"].read_batches(batches).join(chosen, _PARSED_PAGE)
+    oldest = chosen.agg(F.min("landed_in")).first()[0]
+    sources = warehouse.read("streamed_pages").where(F.col("landed_in") >= F.lit(oldest)).join(chosen, _PARSED_PAGE)
     cards = pages.explode_cards(sources, *frontier.PAGE, "scraped_at", layout=layout)
     return cards.unionByName(withdrawn, allowMissingColumns=True)

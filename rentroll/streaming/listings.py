@@ -17,17 +17,16 @@ from rentroll.streaming.runner import Feed
 def append_to_mart(feed: Feed) -> StreamingQuery:
     """Append each batch to the staging table, its quarantine and the mart.
 
-    This takes the place of the batch build: a warehouse's mart is kept by one or the other.
+    This takes the place of the batch build: once it has stored a batch, building the mart is refused.
     """
     staged, mart = feed.warehouse["staged_rows"].create(), feed.warehouse["mart_listings"].create()
 
     def store(typed: DataFrame, number: int) -> None:
-        batch = f"stream-{number}"
-        staged.append(typed, batch)
-        accepted = staging.accepted_rows(staged.read_batches([batch]))
-        mart.append(staging.name_areas(accepted, feed.warehouse.read("freguesia_map")), batch)
+        accepted = staging.accepted_rows(staged.append_next(typed, number))
+        mart.append_next(staging.name_areas(accepted, feed.warehouse.read("freguesia_map")), number)
 
-    return feed.start(mart.name, staging.without_accepted_text(staging.type_rows(feed.read("raw_listings"))), store)
+    rows = staging.without_accepted_text(staging.type_rows(feed.read("raw_listings")))
+    return feed.start(mart.name, rows, store, [mart, staged])
 
 
 def keep_area_report(feed: Feed) -> StreamingQuery:

@@ -1,15 +1,18 @@
 """What all streams share: a folder where files land, a checkpoint, and a sink that can be replayed."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rentroll.session import is_local
+from rentroll.errors import ConflictError
+from rentroll.session import STREAM_SETTINGS, is_local, temporary_settings
+from rentroll.sources.files import Folder
 from rentroll.sources.inputs import stream_input
 from rentroll.sources.scratch import scratch_scope
-from rentroll.sources.warehouse import Warehouse
+from rentroll.sources.warehouse import Table, Warehouse
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -23,7 +26,8 @@ class Feed:
     again continues where it stopped.
 
     The first start fixes the number of ``state_partitions`` for good. It defaults to the session's
-    shuffle partitions, but on a single machine to no more than its cores.
+    shuffle partitions, but on a single machine to no more than its cores. State is kept on disk, in
+    RocksDB, unless the session names a store of its own.
     """
 
     warehouse: Warehouse
@@ -36,24 +40,36 @@ class Feed:
         """The landing files as a stream of an input table."""
         return stream_input(self.warehouse.spark, self.landing, table, self.files_per_batch)
 
-    def start(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Pass each batch's new or changed rows to ``store``, which must ignore a batch number that it has seen."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.location}/checkpoints/{name}")
-            .foreachBatch(scratch_scope()(store))
-            .trigger(**trigger)
-        )
+    def start(
+        self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], tables: Sequence[Table]
+    ) -> StreamingQuery:
+        """Pass each batch's new or changed rows to ``store``, which must ignore a batch number that it has seen.
+
+        A new checkpoint numbers its batches from 0 again, and they would pass for replays. So ``tables``, which
+        ``store`` writes, are bound to this checkpoint, and any other raises :class:`rentroll.errors.ConflictError`.
+        """
         spark = self.warehouse.spark
+        checkpoint = Folder(spark, self.warehouse.location) / "checkpoints" / name
+
+        def stream_id() -> str | None:
+            return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.has("metadata") else None
+
+        @scratch_scope()
+        def bind_and_store(batch: DataFrame, number: int) -> None:
+            for table in tables:
+                table.bind_to_stream(stream_id())
+            store(batch, number)
+
+        if foreign := [table.name for table in tables if table.stream_id() not in (None, stream_id())]:
+            raise ConflictError(f"{', '.join(foreign)} must be continued from the checkpoint that was at {checkpoint.path}")
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path).trigger(**trigger)
         usual = int(spark.conf.get(_PARTITIONS))
         default = min(usual, spark.sparkContext.defaultParallelism) if is_local(spark) else usual
+        unset = {setting: value for setting, value in STREAM_SETTINGS.items() if spark.conf.get(setting, None) is None}
         # A stream copies the session's settings as it starts, so they can be put back at once.
-        spark.conf.set(_PARTITIONS, self.state_partitions or default)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+        with temporary_settings(spark, {**unset, _PARTITIONS: str(self.state_partitions or default)}):
+            return writer.foreachBatch(bind_and_store).start()
 
     def keep_table(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Upsert the rows that each batch changes into a keyed table."""
@@ -64,4 +80,4 @@ class Feed:
                 # A replayed batch must still be computed, or Spark refuses to advance its state.
                 changes.write.format("noop").mode("overwrite").save()
 
-        return self.start(name, rows, store)
+        return self.start(name, rows, store, [table])

@@ -69,3 +69,11 @@ def test_an_unknown_filter_value_is_a_usage_error(run):
 def test_a_report_without_a_mart_says_what_is_missing(run, caplog):
     assert run("report ~/warehouse") == 1
     assert "no table mart_listings" in caplog.text
+
+
+def test_a_result_is_shown_whole_or_not_at_all(run, capsys, caplog):
+    assert run("sql ~/warehouse 'SELECT repeat(string(id), 40) FROM range(700)'") == 0
+    assert all(f"|{str(n) * 40}" in shown for shown in [capsys.readouterr().out] for n in range(700))
+    assert run("sql ~/warehouse 'FROM range(10001)'") == 1
+    assert "--output" in caplog.text
+    assert not capsys.readouterr().out

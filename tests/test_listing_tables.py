@@ -1,12 +1,14 @@
 """Merging batches into the current listings and the price history."""
 
+from itertools import groupby
+
 import pytest
 
 from rentroll.plans import listings
-from rentroll.queries.listings import LATEST_STATES_SQL
+from rentroll.queries.listings import LATEST_STATES_SQL, OBSERVATIONS_SQL
 from tests.support import plain_pages as plain
 from tests.support.build import at, frame, listing
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.faults import crash_while_writing
 
 
@@ -19,6 +21,20 @@ def test_current_listings_do_not_depend_on_batches_or_their_order(spark, warehou
     assert table.read_batches(table.batches()[-1:]).isEmpty()
 
 
+def test_a_dataset_s_price_history_does_not_depend_on_batches_or_their_order(spark, warehouse, small_dir):
+    raw = plain.table(small_dir, "raw_listings")
+    for part in (1, 0, 1):
+        listings.merge_price_history(warehouse, frame(spark, "raw_listings", raw[part::2]))
+    points = f"SELECT listing_id, scraped_at, max(price) FROM ({OBSERVATIONS_SQL}) GROUP BY ALL ORDER BY ALL"
+    expected = []
+    for id, own in groupby(sql_rows(points, small_dir), key=lambda point: point[0]):
+        runs = [(price, [point[1] for point in run]) for price, run in groupby(own, key=lambda point: point[2])]
+        padded = [(None, [None]), *runs, (None, [None])]
+        for number, (price, times) in enumerate(runs, 1):
+            expected.append((id, number, price, padded[number - 1][0], times[0], times[-1], padded[number + 1][1][0]))
+    assert_same_rows(warehouse.read("price_history"), expected)
+
+
 @pytest.fixture
 def merge_prices(spark, warehouse):
     """Merges one listing's prices by day of January, and returns its versions with their days."""

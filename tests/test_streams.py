@@ -1,21 +1,29 @@
 """Streams under late rows, repeats, restarts and crashes. Every delivery starts the stream anew."""
 
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
+from rentroll.errors import ConflictError
 from rentroll.plans import history, transform
 from rentroll.plans.ingest import Ingest
+from rentroll.queries.listings import OBSERVATIONS_SQL
+from rentroll.queries.marts import MART_SQL
 from rentroll.session import STREAM_SETTINGS
+from rentroll.sources import warehouse as warehouse_module
 from rentroll.sources.catalog import RAW_COLUMNS
+from rentroll.sources.files import Folder
 from rentroll.sources.inputs import read_table, table_path
 from rentroll.streaming import crawl, ingest, listings
 from rentroll.streaming.runner import Feed
 from tests.support import plain_pages as plain
 from tests.support.build import AREA, at, card, frame, job, listing, page, snapshot, url, write_table
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.faults import crash_after_committing, crash_while_writing
 
 JANUARY = date(2024, 1, 1)
@@ -40,6 +48,21 @@ def deliver_pages(spark, deliver):
     return partial(deliver, partial(ingest.ingest_pages, areas=frame(spark, "areas", [AREA])), "page_snapshots")
 
 
+@pytest.fixture
+def stream_dataset(warehouse, small_dir, tmp_path):
+    """Runs a stream over a whole input table, in two batches that both hold rows of every age."""
+
+    def run(stream, table):
+        warehouse["freguesia_map"].attach(table_path(small_dir, "freguesia_map"))
+        rows = plain.table(small_dir, table)
+        for part in range(2):
+            write_table(tmp_path / "landing" / f"{part}.parquet", table, rows[part::2])
+        stream(Feed(warehouse, str(tmp_path / "landing"), files_per_batch=1, state_partitions=2)).awaitTermination()
+        return warehouse
+
+    return run
+
+
 def streamed_ids(warehouse):
     return "".join(id for (id,) in rows_of(warehouse.read("streamed_listings"), "id"))
 
@@ -115,12 +138,13 @@ def test_a_late_row_updates_its_own_month_of_the_report(warehouse, deliver, cras
     assert rows_of(warehouse.read("live_area_report")) == expected
 
 
-def test_an_earlier_sighting_corrects_the_feed_with_state_on_disk(warehouse, deliver, settings):
-    settings(STREAM_SETTINGS)
+def test_an_earlier_sighting_corrects_the_feed_with_state_on_disk(spark, warehouse, deliver):
     arrive = partial(deliver, listings.keep_new_listings, "raw_listings")
     arrive(listing("a", 900), listing("b", 500))
     arrive(listing("a", 950, seen="2023-01-01"), listing("b", 400, seen="2024-02-01"))
     assert rows_of(warehouse.read("new_listings"), "listing_id", "price") == [("a", 950), ("b", 500)]
+    assert list(Path(warehouse.location).glob("checkpoints/new_listings/state/**/*.changelog"))
+    assert not any(spark.conf.get(setting, None) for setting in STREAM_SETTINGS)
 
 
 def test_listings_enter_and_leave_the_watch_list(warehouse, deliver):
@@ -146,3 +170,91 @@ def test_a_late_success_withdraws_an_alert(warehouse, deliver):
     assert warehouse.read("failure_alerts").count() == 2
     arrive(*burst, job(13, seen="2024-01-10 12:05"))
     assert rows_of(warehouse.read("failure_alerts")) == [("homes.example", at("2024-01-10 11:55"), 12, 3, 0.25)]
+
+
+def test_a_page_is_found_again_after_its_batch_was_compacted(warehouse, deliver_pages, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "_MOST_BATCHES_UNFOLDED", 1)
+    deliver_pages(snapshot(page(card("c")), page=2))
+    deliver_pages(snapshot(page(card("a"), total="31")))
+    assert (streamed_ids(warehouse), len(warehouse["streamed_pages"].batches())) == ("ac", 1)
+
+
+def test_a_mart_that_a_stream_keeps_cannot_be_rebuilt(spark, warehouse, deliver):
+    warehouse["raw_listings"].append(frame(spark, "raw_listings", [listing("batch")]), "history")
+    deliver(listings.append_to_mart, "raw_listings", listing("streamed"))
+    for build in (transform.build_staging, transform.build_marts, transform.refresh_marts):
+        with pytest.raises(ConflictError, match="stream"):
+            build(warehouse)
+    assert rows_of(warehouse.read("mart_listings"), "listing_id") == [("streamed",)]
+
+
+def test_another_checkpoint_cannot_pass_its_batches_off_as_replays(warehouse, deliver):
+    arrive = partial(deliver, listings.append_to_mart, "raw_listings")
+    arrive(listing("a"))
+    # A made-up id, as a checkpoint that was started anew would have.
+    Folder(warehouse.spark, warehouse.location).write_text("checkpoints/mart_listings/metadata", f'{{"id": "{uuid4()}"}}')
+    with pytest.raises(ConflictError, match="checkpoint"):
+        arrive(listing("b"))
+
+
+def test_a_streamed_dataset_gives_the_batch_mart(stream_dataset, small_dir):
+    assert_matches_sql(stream_dataset(listings.append_to_mart, "raw_listings").read("mart_listings"), MART_SQL, small_dir)
+
+
+def test_a_streamed_dataset_gives_the_report_of_every_month(stream_dataset, small_dir):
+    groups = defaultdict(list)
+    for _, price, _, sqm, garage, _, _, year, month, area in sql_rows(MART_SQL, small_dir):
+        if garage is not None:
+            groups[area, year, month].append((price, sqm))
+
+    def mean(values):
+        known = [value for value in values if value is not None]
+        return sum(known) / len(known) if known else None
+
+    expected = [(*key, *map(mean, zip(*rows, strict=True)), len(rows)) for key, rows in groups.items()]
+    assert_same_rows(stream_dataset(listings.keep_area_report, "raw_listings").read("live_area_report"), expected)
+
+
+def sightings(data_dir):
+    """Each listing's usable observations in order: time, area, price, rooms and floor area."""
+    found, columns = defaultdict(list), "listing_id, scraped_at, freguesia, price, rooms, sqm"
+    for id, *sighting in sql_rows(f"SELECT {columns} FROM ({OBSERVATIONS_SQL}) ORDER BY turn", data_dir):
+        found[id].append(sighting)
+    return found
+
+
+def test_a_streamed_dataset_gives_every_first_sighting(stream_dataset, small_dir):
+    expected = [(id, *seen[0]) for id, seen in sightings(small_dir).items()]
+    assert_same_rows(stream_dataset(listings.keep_new_listings, "raw_listings").read("new_listings"), expected)
+
+
+def test_a_streamed_dataset_gives_every_price_drop(stream_dataset, small_dir):
+    expected = []
+    for id, seen in sightings(small_dir).items():
+        (last_seen, area, price, *_), (peak_at, _, peak, *_) = seen[-1], max(seen, key=lambda sighting: sighting[2])
+        if price * 100 <= peak * 95:
+            expected.append((id, area, price, last_seen, peak, peak_at, (peak - price) / peak))
+    assert expected
+    assert_same_rows(stream_dataset(listings.keep_price_drops, "raw_listings").read("price_drops"), expected)
+
+
+def test_a_streamed_ledger_gives_the_progress_of_every_site(stream_dataset, small_dir):
+    groups, expected = defaultdict(list), []
+    for _, page_url, status, _, moment in plain.table(small_dir, "scrape_jobs"):
+        groups[page_url.split("/")[2], moment.date().replace(day=1)].append((page_url, status == "success", moment))
+    for key, rows in groups.items():
+        tried, done = len({row[0] for row in rows}), len({row[0] for row in rows if row[1]})
+        expected.append((*key, tried, done, tried - done, max((row[2] for row in rows if row[1]), default=None)))
+    assert_same_rows(stream_dataset(crawl.keep_progress, "scrape_jobs").read("crawl_progress"), expected)
+
+
+def test_a_streamed_ledger_gives_every_alert(stream_dataset, small_dir):
+    pages, failures = Counter(), Counter()
+    for _, page_url, status, _, moment in set(plain.table(small_dir, "scrape_jobs")):
+        slot = moment.replace(minute=moment.minute // 5 * 5, second=0, microsecond=0)
+        periods = [(page_url.split("/")[2], start) for start in (slot, slot - timedelta(minutes=5))]
+        pages.update(periods)
+        failures.update(periods * (status != "success"))
+    expected = [(*key, pages[key], n, n / pages[key]) for key, n in failures.items() if n >= 3 and 4 * n >= pages[key]]
+    assert expected
+    assert_same_rows(stream_dataset(crawl.keep_failure_alerts, "scrape_jobs").read("failure_alerts"), expected)

@@ -8,6 +8,7 @@ from rentroll.errors import UnreadableRowsError
 from rentroll.layout import Wording
 from rentroll.operators.staging import type_rows
 from rentroll.plans import transform
+from rentroll.sources import warehouse as warehouse_module
 from rentroll.sources.catalog import FLAGS
 from tests.support.build import at, frame, listing
 from tests.support.compare import rows_of
@@ -68,11 +69,11 @@ def test_a_strict_build_fails_on_one_unreadable_row_and_changes_nothing(built):
     assert ids(transform.read_rejects(built)) == ["bad"]
 
 
-def test_a_crashed_build_leaves_the_earlier_mart(built):
+def test_a_crashed_build_leaves_both_earlier_tables(built):
     arrive(built, "second", listing("jan"))
     with crash_while_writing("mart_listings"):
         transform.build_marts(built)
-    assert ids(built.read("mart_listings")) == ["dec", "nov"]
+    assert ids(transform.read_staging(built)) == ids(built.read("mart_listings")) == ["dec", "nov"]
 
 
 def test_a_refresh_rewrites_only_the_months_with_new_rows(built):
@@ -98,3 +99,24 @@ def test_a_new_lookup_refreshes_every_month(spark, built):
     built["freguesia_map"].replace(frame(spark, "freguesia_map", [("centro", "Renamed")]))
     assert transform.refresh_marts(built) == [NOVEMBER, DECEMBER]
     assert rows_of(built.read("mart_listings"), "geojson_name") == [("Renamed",)] * 2
+
+
+def test_folding_upserts_refreshes_no_other_month(spark, built, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "_MOST_BATCHES_UNFOLDED", 2)
+    streamed = built["streamed_listings"].create()
+    transform.refresh_marts(built)
+    generation, files = streamed.generation(), set(built.read("mart_listings").inputFiles())
+
+    def upsert(id, month):
+        rows = frame(spark, "raw_listings", [listing(id, seen=str(month))])
+        streamed.upsert(rows.selectExpr("*", "id AS url", "1 AS position", f"DATE '{month}' AS month"))
+
+    for id in "abc":
+        upsert(id, JANUARY)
+        assert transform.refresh_marts(built) == [JANUARY]
+    upsert("d", date(2024, 2, 1))
+    upsert("e", JANUARY)
+    assert streamed.generation() == generation + 2
+    assert transform.refresh_marts(built) == [JANUARY, date(2024, 2, 1)]
+    assert files <= set(built.read("mart_listings").inputFiles())
+    assert ids(built.read("mart_listings")) == ["a", "b", "c", "d", "dec", "e", "nov"]

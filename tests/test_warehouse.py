@@ -98,7 +98,7 @@ def test_attached_files_are_read_but_never_changed(spark, tmp_path):
 
 
 def test_upserts_insert_overwrite_and_delete_across_rewrites(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "_FEWEST_UPSERTS_TO_FOLD", 2)
+    monkeypatch.setattr(warehouse_module, "_FEWEST_BATCHES_TO_FOLD", 2)
     table, expected = warehouse["price_points"], {}
     for sequence, (key, price) in enumerate([("a", 1), ("b", 2), ("a", 3), ("b", None), ("c", 4)]):
         table.upsert(frame(spark, POINT, [(key, NOON, price, price is None)]), sequence)
@@ -108,6 +108,16 @@ def test_upserts_insert_overwrite_and_delete_across_rewrites(spark, warehouse, m
     assert len(table.batches()) <= 2
 
 
+def test_a_stream_s_appends_are_compacted_and_still_ignore_a_replay(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "_MOST_BATCHES_UNFOLDED", 2)
+    table = warehouse["freguesia_map"]
+    for sequence, slug in enumerate("abcde"):
+        for rows in (names(spark, slug), names(spark, "replayed")):
+            assert rows_of(table.append_next(rows, sequence), "slug") == [(slug,)]
+    assert rows_of(table.read(), "slug") == [(slug,) for slug in "abcde"]
+    assert len(table.batches()) == 1
+
+
 def test_replacing_partitions_empties_those_that_get_no_rows(spark, warehouse):
     table = warehouse["scrape_jobs"]
     table.replace(frame(spark, "scrape_jobs", [job(page_count=month, seen=f"2024-0{month}-05") for month in (1, 2, 3)]))
