@@ -8,11 +8,12 @@ from rentroll.functions.grouping import aggregate_by
 from rentroll.functions.titles import plain_title
 from rentroll.operators.components import connected_components
 from rentroll.operators.running import with_running
-from rentroll.sources.scratch import materialize
+from rentroll.sources.scratch import frees_its_steps, materialize
 
 _HOME = ["freguesia", "title", "rooms", "sqm"]
 
 
+@frees_its_steps
 def relistings(current: DataFrame, max_gap_days: int = 150) -> DataFrame:
     """Each listing that began soon after one with the same area, title, rooms and floor area ended.
 
@@ -20,7 +21,7 @@ def relistings(current: DataFrame, max_gap_days: int = 150) -> DataFrame:
     one timeline per home, so listings are never paired with each other.
     """
     listings = current.select("listing_id", *_HOME, "price", "first_seen", "last_seen")
-    listings = materialize(listings.withColumn("title", plain_title("title"))).where(F.col("title") != "")
+    listings = materialize(listings.withColumn("title", plain_title("title")), compress=True).where(F.col("title") != "")
     # Counted backwards from any fixed time, so that the smallest ending is the latest with the smallest id.
     ending = "struct(TIMESTAMP_NTZ '2000-01-01' - last_seen AS age, listing_id, last_seen, price)"
     events = listings.selectExpr(*_HOME, f"stack(2, last_seen, {ending}, first_seen, NULL) AS (at, ending)")
@@ -41,6 +42,7 @@ def relistings(current: DataFrame, max_gap_days: int = 150) -> DataFrame:
     )
 
 
+@frees_its_steps
 def home_clusters(observations: DataFrame) -> DataFrame:
     """Each listing with its home, named after the home's smallest id, and the number of ids that it has.
 
@@ -49,7 +51,8 @@ def home_clusters(observations: DataFrame) -> DataFrame:
     the smallest of them only, which connects the same ids as linking all pairs would.
     """
     advert = [*_HOME, "price"]
-    shown = materialize(observations.select("listing_id", *advert).distinct().withColumn("title", plain_title("title")))
+    shown = observations.select("listing_id", *advert).distinct()
+    shown = materialize(shown.withColumn("title", plain_title("title")), compress=True)
     ends = (F.min("listing_id").alias("a"), F.max("listing_id").alias("z"))
     shared = materialize(aggregate_by(shown.where(F.col("title") != ""), advert, *ends).where("a != z").drop("z"))
     homes = connected_components(shown.join(shared, advert).selectExpr("a", "listing_id AS b"))

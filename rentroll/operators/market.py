@@ -144,11 +144,11 @@ def street_rents(current: DataFrame, min_listings: int = 3) -> DataFrame:
     """The exact median rent, and rent per square metre, of each street that titles name often enough."""
     street = ["freguesia", "street"]
     measures = {"median_price": F.col("price").cast("double"), "median_per_sqm": rent_per_sqm()}
-    placed = current.withColumns({"street": street_of("title"), **measures})
+    placed = current.withColumns({"street": street_of("title"), **measures}).where(F.col("street") != "")
     values = placed.unpivot(street, [*measures], "measure", "x")
     return (
         exact_quantiles(values, [*street, "measure"], F.col("x"), {"median": 0.5})
-        .where((F.col("street") != "") & (F.col("listings") >= min_listings))
+        .where(F.col("listings") >= min_listings)
         .groupBy(*street, "listings")
         .agg(*[F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in measures])
     )

@@ -41,7 +41,7 @@ def with_running(
     are cut into their buckets: a window then sees either one bucket's rows or one total per bucket,
     and each bucket learns about the others from one extra row that carries their totals.
     """
-    slotted = materialize(rows).withColumn("_slot", F.pmod(F.xxhash64(*keys), _SLOTS))
+    slotted = materialize(rows, compress=True).withColumn("_slot", F.pmod(F.xxhash64(*keys), _SLOTS))
     crowded = _crowded_slots(slotted)
     sides = ((before or {}, F.asc), (after or {}, F.desc))
     wanted = [(name, *_KINDS[kind], value, sort) for side, sort in sides for name, (kind, value) in side.items()]

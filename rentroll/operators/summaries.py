@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from rentroll.functions.dates import month_number, month_of
 from rentroll.functions.grouping import window_by
+from rentroll.operators.prefilter import may_be_among
 from rentroll.operators.report import amenity_filter
 from rentroll.sources.catalog import FLAGS
-from rentroll.sources.scratch import materialize
+from rentroll.sources.scratch import frees_its_steps, materialize
 
 # 2^15 registers: at most 32 KB per sketch, and a standard error of about 0.6%.
 _SKETCH_BITS = 15
 # A percentile is off by at most one 500th of its group's rows.
 _RANK_ACCURACY = 500
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+_SLOTS_PER_DRAW = 32
 
 
 def listing_sketches(raw: DataFrame) -> DataFrame:
@@ -59,28 +61,41 @@ def rent_percentiles(mart: DataFrame) -> DataFrame:
     )
 
 
+@frees_its_steps
 def stratified_sample(mart: DataFrame, per_group: int = 200, seed: int = 0) -> DataFrame:
     """Up to ``per_group`` rows of each area and amenity combination, with a ``weight`` that restores its size.
 
-    Every row draws an exponential waiting time from a hash of its content, and the shortest waits
-    win, so the sample depends on the seed but not on partitioning. Equal rows are separate rows: the
-    k-th shortest wait among them is a sum of k scaled draws, so however many there are, no more than
-    ``per_group`` need to be spelled out.
+    Rows fall into hash slots by their content. One scan counts the slots, which settles how many rows to draw from
+    each. A second scan passes on only the slots that give any, a few hundredths of a large group. Equal rows are
+    separate rows, and the sample depends on the seed but not on partitioning.
     """
     columns, group = mart.columns, ["geojson_name", *FLAGS]
-    distinct = materialize(mart.where(amenity_filter()).groupBy(*columns).agg(F.count("*").alias("copies")))
-    sizes = distinct.groupBy(*group).agg(F.sum("copies").alias("size"))
+    slot = [*group, "slot"]
+    slotted = mart.withColumn("slot", F.pmod(F.xxhash64(*columns), _SLOTS_PER_DRAW * per_group)).where(amenity_filter())
+    slots = slotted.groupBy(*slot).agg(F.count("*").alias("copies"))
+    slots = slots.withColumn("size", F.sum("copies").over(window_by(*group)))
+    quotas = materialize(_draw(slots, group, slot, F.lit(per_group), seed).groupBy(*slot, "size").count())
+
+    distinct = slotted.where(may_be_among(quotas, slot)).groupBy(*columns, "slot").agg(F.count("*").alias("copies"))
+    drawn = _draw(distinct.join(quotas, slot), slot, columns, F.col("count"), seed)
+    return drawn.select(*columns, (F.col("size") / F.least("size", F.lit(per_group))).alias("weight"))
+
+
+def _draw(items: DataFrame, urn: list[str], identity: list[str], draws: Column, seed: int) -> DataFrame:
+    """Draw without replacement from each urn of items that have ``copies``, and give a row for every copy drawn.
+
+    Every copy has an exponential waiting time from a hash, and the shortest waits win. The k-th shortest among an
+    item's copies is a sum of k scaled draws, so however many there are, no more than ``draws`` are spelled out.
+    """
 
     def add_gap(wait: Column, k: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("fingerprint", k), 11) + 1) / float(2**53)
         return wait - F.log(uniform) / (F.col("copies") - k + 1)
 
     return (
-        distinct.withColumn("fingerprint", F.xxhash64(F.lit(seed), *columns))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(per_group)).cast("int"))))
+        items.withColumn("fingerprint", F.xxhash64(F.lit(seed), *identity))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", draws).cast("int"))))
         .withColumn("wait", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), add_gap))
-        .withColumn("place", F.row_number().over(window_by(*group).orderBy("wait", *columns)))
-        .where(F.col("place") <= per_group)
-        .join(sizes, group)
-        .select(*columns, (F.col("size") / F.least("size", F.lit(per_group))).alias("weight"))
+        .withColumn("place", F.row_number().over(window_by(*urn).orderBy("wait", *identity)))
+        .where(F.col("place") <= draws)
     )

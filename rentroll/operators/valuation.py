@@ -52,7 +52,7 @@ def comparables(current: DataFrame, count: int = 5) -> DataFrame:
     floor area, and each listing then leaves itself out.
     """
     peers = ["freguesia", "rooms", *FLAGS]
-    listings = materialize(current.select("listing_id", *peers, "sqm", "price"))
+    listings = materialize(current.select("listing_id", *peers, "sqm", "price"), compress=True)
     by_id = window_by(*peers, "sqm").orderBy("listing_id")
     nearby_sizes = window_by(*peers).orderBy("sqm").rowsBetween(-count, count)
 

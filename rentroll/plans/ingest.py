@@ -17,6 +17,7 @@ from rentroll.functions.dates import month_end, month_of, timestamp
 from rentroll.functions.urls import slug_of
 from rentroll.layout import DEFAULT_LAYOUT, SiteLayout
 from rentroll.operators import frontier, ledger, pages
+from rentroll.operators.prefilter import may_be_among
 from rentroll.plans.history import ledger_history
 from rentroll.sources.catalog import LEDGER_COLUMNS
 from rentroll.sources.scratch import materialize, scratch_scope
@@ -97,7 +98,10 @@ class Ingest:
             return
 
         completed = materialize(ledger.completed_urls(ledger_history(self.warehouse), *months))
-        undone = ledger.within_months(snapshots, "fetched_at", months).join(completed, frontier.PAGE, "left_anti")
+        captured = ledger.within_months(snapshots, "fetched_at", months)
+        # Only keys are joined, so HTML is never shuffled. The frontier ignores a completed page that slips through.
+        to_parse = captured.select(frontier.PAGE).join(completed, frontier.PAGE, "left_anti")
+        undone = captured.where(may_be_among(to_parse, frontier.PAGE))
         # The outcomes are worked out on narrow rows; cards move once, when the chosen ones are fetched by id.
         numbered = pages.parse_pages(undone, self.layout).withColumn("page_id", F.monotonically_increasing_id())
         parsed = materialize(numbered, compress=True)

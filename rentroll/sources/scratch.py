@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,16 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], co
         return _store(compute(), path, compress)
 
 
+def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes an operator on a DataFrame leave only its compressed result in the shared folder."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        return materialize_result(rows.sparkSession, lambda: operator(rows, *arguments, **options), compress=True)
+
+    return run
+
+
 def release(*steps: DataFrame) -> None:
     """Free the files behind results of :func:`materialize` that nothing will read again."""
     for step in steps:

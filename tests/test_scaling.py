@@ -1,17 +1,20 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from rentroll.operators import ledger
+from rentroll.operators import ledger, pages, quantiles, summaries
+from rentroll.operators.prefilter import may_be_among
 from rentroll.operators.running import with_running
-from rentroll.queries import crawl, homes, ingest, maps, reports
-from rentroll.sources.inputs import read_table
-from rentroll.sources.scratch import materialize
-from tests.support.build import frame, job
-from tests.support.compare import assert_matches_sql
+from rentroll.queries import crawl, homes, ingest, maps, market, reports
+from rentroll.sources.inputs import read_table, table_path
+from rentroll.sources.scratch import materialize, scratch_folder
+from tests.support.build import frame, job, listing
+from tests.support.compare import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -102,4 +105,59 @@ def test_a_merge_narrows_the_stored_rows_before_picking_their_latest_versions(sp
     table.upsert(frame(spark, table.spec.schema, [("a", None, 1)]))
     wanted = frame(spark, "listing_id string", [("a",)])
     plan = plan_of(table.read(lambda rows: rows.join(wanted, "listing_id", "left_semi")))
-    assert plan.index("Window") < plan.index("LeftSemi")
+    assert plan.count("LeftSemi") == 2
+    assert plan.index("Window") < plan.rindex("LeftSemi")
+
+
+def test_an_upsert_does_not_make_readers_shuffle_the_table(spark, warehouse, plan_of):
+    table, keyed = warehouse["streamed_listings"], ("*", "id AS url", "1 AS position", "trunc(scraped_at, 'MM') AS month")
+    table.replace(frame(spark, "raw_listings", [listing("a"), listing("b", seen="2023-12-01")]).selectExpr(*keyed))
+    table.upsert(frame(spark, "raw_listings", [listing("a", "new")]).selectExpr(*keyed))
+    stored, upserted = plan_of(table.read()).split("Window ")
+    assert "- Exchange " not in stored
+    assert (stored.count("FileScan"), stored.count("LeftAnti"), upserted.count("FileScan")) == (3, 1, 1)
+    assert rows_of(table.read(), "id", "price") == [("a", "new"), ("b", "1.000€/mês")]
+
+
+def test_an_ingest_run_never_shuffles_pages(spark, small_dir, plan_of, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "2000"})
+    parse, plans = pages.parse_pages, []
+    monkeypatch.setattr(pages, "parse_pages", lambda rows, layout: plans.append(plan_of(rows)) or parse(rows, layout))
+    ingest.ingest_run(spark, small_dir)
+    (plan,) = plans
+    assert re.findall(r"^[ +-]*(?:\*\(\d+\) )?(\w*(?:Exchange|Sort|Join|FileScan))", plan, re.MULTILINE) == ["FileScan"]
+
+
+def test_the_prefilter_passes_all_wanted_keys_and_few_others(spark):
+    rows = spark.range(200_000)
+    passed = rows.where(may_be_among(rows.where("id % 100 = 7"), ["id"]))
+    assert passed.where("id % 100 = 7").count() == 2000 < passed.count() < 6000
+    assert rows.where(may_be_among(rows.where("id < 0"), ["id"])).isEmpty()
+
+
+def test_a_sample_passes_on_few_rows_of_a_large_group(spark, monkeypatch):
+    mart = spark.range(100_000).selectExpr("id", "'Centro' geojson_name", "true has_garage", "true is_cave", "true has_lift")
+    draw, sizes = summaries._draw, []
+    monkeypatch.setattr(summaries, "_draw", lambda items, *rest: sizes.append(items.count()) or draw(items, *rest))
+    assert summaries.stratified_sample(mart, per_group=50).count() == 50
+    assert max(sizes) < 4000
+
+
+def test_listings_without_a_street_stay_out_of_the_street_medians(spark, small_dir, monkeypatch):
+    def check(rows, *arguments, **options):
+        assert rows.where("street = ''").isEmpty()
+        return with_running(rows, *arguments, **options)
+
+    monkeypatch.setattr(quantiles, "with_running", check)
+    market.street_rents(spark, small_dir)
+
+
+@pytest.mark.parametrize(
+    "query", [homes.fuzzy_home_matching, homes.relisted_homes, homes.same_home_clusters, reports.dashboard_sample]
+)
+def test_a_query_leaves_less_than_its_input_in_the_shared_folder(spark, sample_dir, query):
+    shared = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before = set(shared.iterdir())
+    query(spark, sample_dir)
+    left = sum(file.stat().st_size for folder in set(shared.iterdir()) - before for file in folder.rglob("*.parquet"))
+    assert left < Path(table_path(sample_dir, "raw_listings")).stat().st_size
