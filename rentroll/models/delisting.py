@@ -15,15 +15,14 @@ from rentroll.operators.lifecycle import in_adjacent_month, months_seen
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
-# Inputs are clipped, so that a misread number cannot steer the fit.
-_LOG_PRICE = "ln(least(greatest(price, 200), 10000))"
-_LOG_SQM = "ln(least(greatest(sqm, 10), 1000))"
+# Inputs grow ever more slowly, so that a misread number cannot steer the fit.
+_LOG_RENT_PER_SQM = "ln(price / sqm)"
 _INPUTS = {
-    "log_price": _LOG_PRICE,
-    "log_sqm": _LOG_SQM,
-    "rooms": "least(rooms, 6)",
-    "dearness_in_area": f"{_LOG_PRICE} - {_LOG_SQM} - area_level",
-    "months_seen": "least(months_seen, 24)",
+    "log_price": "ln(price)",
+    "log_sqm": "ln(sqm)",
+    "log_rooms": "log1p(rooms)",
+    "dearness_in_area": f"atan(4 * ({_LOG_RENT_PER_SQM} - area_level))",
+    "log_months_seen": "ln(months_seen)",
     "price_was_cut": "if(price < earlier_price, 1, 0)",
 }
 _INTERCEPT = "intercept"
@@ -39,7 +38,8 @@ def examples(monthly: DataFrame) -> DataFrame:
             in_adjacent_month("month", 1).isNull().alias("gone"),
         )
     )
-    area_level = F.expr(f"avg({_LOG_PRICE} - {_LOG_SQM}) AS area_level")
+    # A median keeps a count for each distinct value, and two decimals leave only a few hundred of those.
+    area_level = F.expr(f"median(round({_LOG_RENT_PER_SQM}, 2)) AS area_level")
     levels = materialize(rows.groupBy("freguesia", "month").agg(area_level))
     return rows.join(levels, ["freguesia", "month"]).select(
         "listing_id",

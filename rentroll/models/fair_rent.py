@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from rentroll.models.regression import group_moments, ridge_slopes
 from rentroll.models.storage import report_scores
-from rentroll.operators.observations import PLAUSIBLE_RENTS
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
 _INPUTS = {
     "log_sqm": "ln(sqm)",
-    "rooms": "least(rooms, 8)",
+    "log_rooms": "log1p(rooms)",
     "garage": "double(has_garage)",
     "cave": "double(is_cave)",
     "lift": "double(has_lift)",
@@ -62,9 +61,8 @@ def predict(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     log_rent = F.coalesce("level", F.lit(shared[_MARKET_LEVEL]))
     for term, expression in _INPUTS.items():
         log_rent += F.expr(expression) * shared[term]
-    lowest, highest = (F.lit(float(rent)) for rent in PLAUSIBLE_RENTS)
-    predicted = F.least(F.greatest(F.exp(log_rent), lowest), highest)
-    return listings.join(levels, "freguesia", "left").select(*listings.columns, predicted.alias("predicted_price"))
+    predicted = F.exp(log_rent).alias("predicted_price")
+    return listings.join(levels, "freguesia", "left").select(*listings.columns, predicted)
 
 
 def evaluate(warehouse: Warehouse, training: DataFrame, predictions: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """Each area's rent per square metre in the coming months.
 
 In logarithms, an area has a level of its own and grows with the whole market. Its latest departure
-from that line fades month by month, as the listings that caused it leave the market. ``levels`` is a
+from that line fades month by month, as the listings that caused it leave the market. The growth and
+the pace of fading are both learned from the past. ``levels`` is a
 result of :func:`rentroll.operators.market.monthly_medians`.
 """
 
@@ -15,50 +16,49 @@ from rentroll.models.storage import report_scores
 from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
-# About two listings in three are still advertised a month later.
-_PERSISTENCE = 2 / 3
-# A month this far from an area's usual log level rests on misread listings and is ignored.
-_MISREAD = 0.5
 
-
-def forecast(levels: DataFrame, start: date, months: int = 3) -> DataFrame:
+def forecast(levels: DataFrame, start: date, months: int = 3, doubtful_gap: float = 0.5) -> DataFrame:
     """Per area, a ``forecast`` for some months from ``start``, learned from earlier months only.
 
-    ``baseline`` simply repeats the area's last level.
+    ``baseline`` simply repeats the area's last level, and ``persistence`` is the share of a departure that lasts
+    a month. Every month counts, but the less, the further it is from the area's usual level and the fewer listings
+    bear it out: one listing that is ``doubtful_gap`` away in logarithms is half believed.
     """
     start = F.lit(first_of_month(start))
-    usual = F.percentile_approx("y", 0.5).over(Window.partitionBy("freguesia"))
-    past = (
+    area = Window.partitionBy("freguesia")
+    doubt = ((F.col("y") - F.percentile_approx("y", 0.5).over(area)) / doubtful_gap) ** 6 / F.sqrt("listings")
+
+    def mean(name: str) -> Column:
+        return F.sum(F.col("weight") * F.col(name)).over(area) / F.sum("weight").over(area)
+
+    past = materialize(
         levels.where(F.col("month") < start)
         .withColumn("start", start)
         .withColumns({"t": month_number("month") - month_number("start"), "y": F.log("median_per_sqm")})
-        .withColumn("weight", F.when(F.abs(F.col("y") - usual) < _MISREAD, F.col("listings").cast("double")))
+        .withColumn("trust", 1 / (1 + doubt))
+        .withColumn("weight", F.col("listings") * F.col("trust"))
+        .withColumns({"mean_t": mean("t"), "mean_y": mean("y")})
     )
+    slope = "sum(weight * (t - mean_t) * (y - mean_y)) / (sum(weight * pow(t - mean_t, 2)) + 1)"
+    line = F.col("mean_y") + (past.selectExpr(slope).first()[0] or 0.0) * (F.col("t") - F.col("mean_t"))
+    past = past.withColumn("departure", F.col("y") - line)
+    persistence = _persistence(past)
 
-    def mean(expression: str) -> Column:
-        return F.expr(f"sum(weight * {expression}) / sum(weight)")
-
-    areas = materialize(
-        past.groupBy("freguesia").agg(
-            mean("t").alias("mean_t"),
-            mean("y").alias("mean_y"),
-            (F.sum("weight") * (mean("t * y") - mean("t") * mean("y"))).alias("covariation"),
-            (F.sum("weight") * (mean("t * t") - mean("t") * mean("t"))).alias("variation"),
-            F.max(F.when(F.isnotnull("weight"), F.struct("t", "y"))).alias("last"),
-            F.max_by("median_per_sqm", "month").alias("baseline"),
-        )
-    )
-    growth = areas.select(F.sum("covariation") / (F.sum("variation") + 1)).scalar()
+    def faded(state: Column, t: Column) -> Column:
+        return state["departure"] * F.pow(F.lit(persistence), t - state["t"])
 
-    def line(t: str) -> Column:
-        return F.col("mean_y") + F.col("growth") * (F.col(t) - F.col("mean_t"))
+    def update(state: Column, month: Column) -> Column:
+        believed = month["trust"] * month["departure"] + (1 - month["trust"]) * faded(state, month["t"])
+        return month.withField("departure", believed)
 
-    departure = (F.col("last.y") - line("last.t")) * F.pow(F.lit(_PERSISTENCE), F.col("t") - F.col("last.t"))
+    history = F.sort_array(F.collect_list(F.struct("t", "departure", "trust")))
+    latest = F.aggregate(history, history[0].withField("departure", F.lit(0.0)), update)
     return (
-        areas.withColumn("growth", growth)
+        past.groupBy("freguesia", "mean_t", "mean_y")
+        .agg(latest.alias("latest"), F.max_by("median_per_sqm", "month").alias("baseline"))
         .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .withColumns({"month": F.add_months(start, "t"), "forecast": F.exp(line("t") + departure)})
-        .select("freguesia", "month", "forecast", "baseline")
+        .withColumns({"month": F.add_months(start, "t"), "forecast": F.exp(line + faded(F.col("latest"), F.col("t")))})
+        .select("freguesia", "month", "forecast", "baseline", F.lit(persistence).alias("persistence"))
     )
 
 
@@ -76,3 +76,20 @@ def backtest(warehouse: Warehouse, levels: DataFrame, start: date, months: int =
     )
     report_scores(warehouse, "forecast_scores", errors.first().asDict())
     return tested.select("freguesia", "month", "forecast", "actual", "listings")
+
+
+def _persistence(past: DataFrame) -> float:
+    """The weighted regression of each month's departure on that of the month before, as a share.
+
+    Departures from a level fitted to ``n`` months understate it by about ``(1 + persistence) / (n - 1)``
+    (Nickell, 1981), which is added back.
+    """
+    area = Window.partitionBy("freguesia")
+    before = F.lag(F.struct("t", "departure", "trust")).over(area.orderBy("t"))
+    pairs = past.withColumns({"before": before, "n": F.count("*").over(area)}).where("t = before.t + 1")
+    slope, length = pairs.selectExpr(
+        "try_divide(sum(weight * before.trust * before.departure * departure),"
+        " sum(weight * before.trust * pow(before.departure, 2)))",
+        "sum(weight * n) / sum(weight)",
+    ).first()
+    return 0.0 if slope is None else min(max(slope + (1 + slope) / (length - 1), 0.0), 1.0)
