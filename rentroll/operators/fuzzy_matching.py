@@ -5,6 +5,9 @@ their floor areas and rents are close. A place is a street, whatever its case, a
 or surrounding words and allowing one typing slip; door numbers must agree where both titles give
 one. A title without a street is compared by its words.
 
+Among many adverts of one place, some are bound to be close. So a pair is scored by how many unrelated
+adverts would agree as well by chance, and is no match unless that number is small.
+
 Every listing gets its best match, exactly and without pairing the listings of a street: it looks up
 the few floor areas within reach, and in each only the nearest rent below and above its own.
 """
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from rentroll.functions import titles
 from rentroll.functions.grouping import aggregate_by, window_by
 from rentroll.sources.catalog import FLAGS
-from rentroll.sources.scratch import materialize
+from rentroll.sources.scratch import frees_its_steps, materialize
 
 
 class Tolerance(NamedTuple):
@@ -36,6 +39,13 @@ _CELL = [*_BLOCK, "sqm"]
 _SQM_PER_BAND = 128
 _NO_DOOR, _ANY_DOOR = "", "*"
 
+# How usual a size and rent are is counted in patches of this many square metres and this much log rent.
+_PATCH_SQM, _PATCH_RENT = 16, 0.4
+# Asking rents are round numbers, so even equal ones agree only to within this share.
+_RENT_GRAIN = 0.02
+# Added to the counts of other adverts in a place and in a patch, since an empty one could have had some.
+_UNSEEN_IN_PLACE, _UNSEEN_IN_PATCH, _UNSEEN_IN_AREA = 0.25, 0.75, 10
+
 
 def describe_places(current: DataFrame) -> DataFrame:
     """Listings with the ``place`` and ``door`` that their title names, and whether the place ``is_street``."""
@@ -53,30 +63,62 @@ def describe_places(current: DataFrame) -> DataFrame:
     )
 
 
-def best_matches(current: DataFrame, tolerances: Mapping[str, Tolerance] = TOLERANCES) -> DataFrame:
-    """Each listing that has a match, with its best one and the ``evidence`` for it.
+@frees_its_steps
+def best_matches(
+    current: DataFrame, tolerances: Mapping[str, Tolerance] = TOLERANCES, max_chance: float = 0.01
+) -> DataFrame:
+    """Each listing that has a match, with its best one, the ``evidence`` for it and its ``chance``.
 
-    Matches rank by evidence, then by equal spelling, then by the gaps in floor area and in rent.
+    ``chance`` is the number of other adverts of that place, times the share of the area's adverts with those rooms
+    that come as close in floor area and rent. About three times ``max_chance`` of unrelated listings get a match,
+    however dense the area. Matches rank by evidence, then by equal spelling, then by the two gaps.
     """
-    listings = materialize(describe_places(current)).where(F.col("place") != "")
-    offers = listings.withColumn("door", _doors(F.array("door", F.lit(_ANY_DOOR)), F.array("door")))
-    probes = materialize(_at_nearby_sizes(_searches(listings, tolerances), offers))
+    listings = materialize(describe_places(current), compress=True)
+    placed = listings.where(F.col("place") != "")
+    offers = placed.withColumn("door", _doors(F.array("door", F.lit(_ANY_DOOR)), F.array("door")))
+    crowds = materialize(offers.groupBy(*_BLOCK).agg(F.count("*").alias("crowd")).where("crowd > 2"))
+    askers = placed.join(crowds.withColumnRenamed("crowd", "own_crowd"), _BLOCK, "left")
+    searches = _with_crowding(_searches(askers, tolerances).join(crowds, _BLOCK, "left"), listings)
+    # No rent could save a search that fails even at an equal one.
+    probes = materialize(_at_nearby_sizes(searches, offers).where(_chance(F.lit(0)) <= max_chance), compress=True)
     other_id = F.when(F.col("offer.first_id") != F.col("listing_id"), F.col("offer.first_id")).otherwise(
         F.nullif("offer.last_id", "listing_id")
     )
     rent_gap = F.abs(F.col("offer.price") - F.col("price")) / F.least("offer.price", "price")
-    ranking = F.struct("strength", "respelled", "sqm_gap", "rent_gap", "match_id", "evidence")
+    ranking = F.struct("strength", "respelled", "sqm_gap", "rent_gap", "match_id", "evidence", "chance")
     return (
         probes.join(_nearest_offers(offers, probes), [*_CELL, "price"])
-        .withColumns({"match_id": other_id, "rent_gap": rent_gap})
-        .where(F.isnotnull("match_id") & (F.col("rent_gap") <= F.col("rent_reach")))
+        .withColumns({"match_id": other_id, "rent_gap": rent_gap, "chance": _chance(rent_gap)})
+        .where(F.isnotnull("match_id") & (F.col("rent_gap") <= F.col("rent_reach")) & (F.col("chance") <= max_chance))
         .groupBy("listing_id", "freguesia")
         .agg(F.min(ranking).alias("best"))
         .select("listing_id", "freguesia", "best.*")
-        .select("listing_id", "match_id", "freguesia", "evidence", "respelled", "sqm_gap", "rent_gap")
+        .select("listing_id", "match_id", "freguesia", "evidence", "respelled", "sqm_gap", "rent_gap", "chance")
     )
 
 
+def _with_crowding(searches: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add ``crowding``: the adverts besides a pair that a search can expect per square metre and unit of log rent.
+
+    The larger of the two sides' crowds counts, or a whole crowd could match one advert that is worded differently.
+    """
+    patch = {"sqm_patch": F.floor(F.col("sqm") / _PATCH_SQM), "rent_patch": F.floor(F.ln("price") / _PATCH_RENT)}
+    area = ["freguesia", "rooms"]
+
+    def others(count: Column, unseen: float) -> Column:
+        return F.greatest(count - 2, F.lit(0)) + unseen
+
+    share = others(F.col("count"), _UNSEEN_IN_PATCH) / others(F.sum("count").over(window_by(*area)), _UNSEEN_IN_AREA)
+    shares = listings.withColumns(patch).groupBy(*area, *patch).count().select(*area, *patch, share.alias("share"))
+    expected = others(F.greatest("crowd", "own_crowd"), _UNSEEN_IN_PLACE) * F.col("share")
+    counted = searches.withColumns(patch).join(materialize(shares), [*area, *patch])
+    return counted.withColumn("crowding", expected / (_PATCH_SQM * _PATCH_RENT))
+
+
+def _chance(rent_gap: Column) -> Column:
+    return F.col("crowding") * (2.0 * F.col("sqm_gap") + 1) * (2 * rent_gap + _RENT_GRAIN)
+
+
 def _doors(if_numbered: Column, otherwise: Column) -> Column:
     """One row per door key under which a listing is offered or searches.
 
@@ -100,7 +142,7 @@ def _spellings(listings: DataFrame) -> DataFrame:
     )
     # The planner does not see how much the explode adds, and would broadcast the variants.
     return materialize(
-        variants.join(variants.withColumnRenamed("place", "spelling").hint("shuffle_hash"), ["freguesia", "variant"])
+        variants.join(variants.withColumnRenamed("place", "spelling").hint("merge"), ["freguesia", "variant"])
         .select("freguesia", "place", "spelling")
         .distinct()
     )
@@ -140,7 +182,7 @@ def _at_nearby_sizes(searches: DataFrame, offers: DataFrame) -> DataFrame:
         .withColumn("size", F.explode("sizes"))
         .withColumns({"sqm": F.col("size"), "sqm_gap": F.abs(F.col("size") - F.col("sqm"))})
         .where(F.col("sqm_gap") <= F.col("sqm_reach"))
-        .select("listing_id", *_CELL, "price", "evidence", "strength", "respelled", "sqm_gap", "rent_reach")
+        .select("listing_id", *_CELL, "price", "evidence", "strength", "respelled", "sqm_gap", "rent_reach", "crowding")
     )
 
 
@@ -156,5 +198,6 @@ def _nearest_offers(offers: DataFrame, probes: DataFrame) -> DataFrame:
     return materialize(
         aggregate_by(rents, [*_CELL, "price"], F.when(F.count("listing_id") > 0, offer).alias("offer"))
         .withColumn("around", F.array_compact(F.array("offer", *sides)))
-        .select(*_CELL, "price", F.explode("around").alias("offer"))
+        .select(*_CELL, "price", F.explode("around").alias("offer")),
+        compress=True,
     )

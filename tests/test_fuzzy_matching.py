@@ -1,9 +1,13 @@
 """Fuzzy matching on planted twins, and against a comparison of all pairs. All adverts are made up."""
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 from random import Random
 
+import pytest
+
 from rentroll.operators import fuzzy_matching, observations
 from rentroll.queries.homes import fuzzy_home_matching
 from rentroll.queries.listings import current_rows
@@ -34,7 +38,20 @@ def slips(place):
     return {place[:at] + place[at + 1 :] for at in range(len(place) + 1)}
 
 
-def grade(one, other):
+def patch(row):
+    return row.sqm // 16, math.floor(math.log(row.price) / 0.4)
+
+
+def chance(one, other, gaps, peers, patches):
+    """The other adverts worded like either of the two, times the share that would be as close."""
+    any_door = other.door and not one.door
+    offered = sum(bool(row.door) if any_door else row.door == other.door for row in peers if row.place == other.place)
+    rivals = max(offered, sum((row.place, row.door) == (one.place, one.door) for row in peers))
+    share = (max(patches[patch(one)] - 2, 0) + 0.75) / (max(patches.total() - 2, 0) + 10)
+    return (max(rivals - 2, 0) + 0.25) * share * (2 * gaps[0] + 1) / 16 * (2 * gaps[1] + 0.02) / 0.4
+
+
+def grade(one, other, peers, patches, max_chance):
     if one.listing_id == other.listing_id or not slips(one.place) & slips(other.place):
         return None
     if one.door and other.door and one.door != other.door:
@@ -42,24 +59,27 @@ def grade(one, other):
     evidence = "address" if one.door and other.door else "street" if one.is_street else "title"
     tolerance = fuzzy_matching.TOLERANCES[evidence]
     gaps = abs(one.sqm - other.sqm), abs(one.price - other.price) / min(one.price, other.price)
-    is_close = gaps[0] <= tolerance.sqm and gaps[1] <= tolerance.rent
-    return (evidence, one.place != other.place, *gaps) if is_close else None
-
-
-def assert_best_of_all_pairs(matches, listings):
-    described = {row.listing_id: row for row in fuzzy_matching.describe_places(listings).collect() if row.place}
-    peers = defaultdict(list)
-    for row in described.values():
-        peers[row.freguesia, row.rooms, row.has_garage, row.is_cave, row.has_lift].append(row)
-    expected = []
-    for group in peers.values():
-        for one in group:
-            if grades := [found for other in group if (found := grade(one, other))]:
-                expected.append((one.listing_id, *min(grades)))
+    if gaps[0] > tolerance.sqm or gaps[1] > tolerance.rent:
+        return None
+    expected = chance(one, other, gaps, peers, patches)
+    return (evidence, one.place != other.place, *gaps, expected) if expected <= max_chance else None
+
+
+def assert_best_of_all_pairs(matches, listings, max_chance=0.01):
+    peers, patches, grades = defaultdict(list), defaultdict(Counter), defaultdict(dict)
+    for row in fuzzy_matching.describe_places(listings).collect():
+        patches[row.freguesia, row.rooms][patch(row)] += 1
+        if row.place:
+            peers[row.freguesia, row.rooms, row.has_garage, row.is_cave, row.has_lift].append(row)
+    for key, group in peers.items():
+        for one, other in product(group, group):
+            if found := grade(one, other, group, patches[key[:2]], max_chance):
+                grades[one.listing_id][other.listing_id] = found
     found = rows_of(matches)
-    assert expected
-    assert_same_rows([(id, *rest) for id, _, _, *rest in found], expected)
-    assert all(grade(described[id], described[match]) == tuple(rest) for id, match, _, *rest in found)
+    assert grades
+    best = [(id, *min(own.values())[:-1]) for id, own in grades.items()]
+    assert_same_rows([(id, *rest[:-1]) for id, _, _, *rest in found], best)
+    assert_same_rows([(id, *rest) for id, _, _, *rest in found], [(id, *grades[id][match]) for id, match, *_ in found])
 
 
 def test_planted_twins_match_and_near_misses_do_not(spark):
@@ -71,7 +91,8 @@ def test_planted_twins_match_and_near_misses_do_not(spark):
     assert_same_rows(matches.select("listing_id", "match_id", "evidence"), expected)
 
 
-def test_a_crowded_street_gives_the_best_of_all_pairs(spark):
+@pytest.mark.parametrize("max_chance", [0.1, math.inf])
+def test_a_crowded_street_gives_the_best_of_all_pairs(spark, max_chance):
     random = Random(3)
     streets = ("Rua Nova", "R. Noova", "Rua Velha")
     titles = [f"T2 na {street}{door}" for street in streets for door in ("", ", 1", ", 2")]
@@ -81,8 +102,28 @@ def test_a_crowded_street_gives_the_best_of_all_pairs(spark):
         for n in range(400)
     ]
     listings = current(spark, [*rows, listing("huge", 2_147_483_647, 2_147_483_647, title=titles[0])])
-    assert_best_of_all_pairs(fuzzy_matching.best_matches(listings), listings)
+    assert_best_of_all_pairs(fuzzy_matching.best_matches(listings, max_chance=max_chance), listings, max_chance)
 
 
 def test_a_dataset_gives_the_best_of_all_pairs(spark, small_dir):
     assert_best_of_all_pairs(fuzzy_home_matching(spark, small_dir), current_rows(spark, small_dir, "title"))
+
+
+def unrelated_homes(area, title, count):
+    random = Random(area)
+    for n in range(count):
+        sqm = round(random.lognormvariate(4.3, 0.25))
+        price = 25 * round(sqm * random.lognormvariate(2.6, 0.2) / 25)
+        yield listing(f"{area}-{n}", price, sqm, area=area, title=title)
+
+
+def test_crowds_of_unrelated_homes_rarely_match_and_do_not_hide_twins(spark):
+    titles = ("Apartamento T2 em Centro", "T2 na Avenida da Conceição")
+    sizes = {(f"{title} {count}", title): count for title in titles for count in (200, 2000, 20_000)}
+    rows = [row for key, count in sizes.items() for row in unrelated_homes(*key, count)]
+    for area, _ in sizes:
+        rows += [listing(f"twin {n} {area}", 1000 + 50 * n, 72 + n, area=area, title=ORIGINAL) for n in (0, 2)]
+    matches = rows_of(fuzzy_matching.best_matches(current(spark, rows)), "listing_id", "match_id", "freguesia")
+    false = Counter(area for id, _, area in matches if not id.startswith("twin"))
+    assert all(false[area] < 0.05 * count for (area, _), count in sizes.items())
+    assert sum(id.startswith("twin") and match.startswith("twin") for id, match, _ in matches) == 2 * len(sizes)
