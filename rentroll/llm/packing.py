@@ -81,7 +81,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.selectExpr("sequence_id", "flatten(pieces.ids) ids", "pieces.doc_id doc_ids", "pieces.offset offsets")
+    columns = ["flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"]
+    return sequences.selectExpr("sequence_id", *columns)
 
 
 def _rank_within_length(pieces: DataFrame, salts: int) -> DataFrame:

@@ -69,7 +69,7 @@ def fit_toxicity(
         features, toxic = collect_features(restored, lambda texts: _term_features(texts, terms))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        """Weights are squares, which makes a smooth penalty an L1 one. One imagined clean text anchors the intercept."""
+        """Weights are squares, which makes the L1 penalty smooth. An imagined clean text anchors the intercept."""
         intercept, roots = point[0], point[1:]
         logits = np.append(features.times(roots**2), 0) + intercept
         residuals = sigmoid(logits) - np.append(toxic, 0)

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two words",
-    " ÀB c  D\x00e\tF g \x1f 🙂 h\n\n",
+    " ÀB\xa0c  D\x00e\tF\u2003g \x1f 🙂 h\n\n",
     "x" * 70_000,
     "echo " * 3_000,
 ]

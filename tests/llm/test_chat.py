@@ -28,7 +28,8 @@ def assert_faithful(windows, rows, budget):
     expected, found = defaultdict(list), defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):
         expected[conv_id].append((role or "", text or ""))
-    read_back = {"turns": chat.parse_turns(F.col("text")), "losses": chat.loss_texts(F.col("text"), F.col("loss_spans"))}
+    shown = F.col("text")
+    read_back = {"turns": chat.parse_turns(shown), "losses": chat.loss_texts(shown, F.col("loss_spans"))}
     windows = sorted(windows.withColumns(read_back).collect(), key=lambda window: window.first_turn)
     for window in windows:
         turns = [(unquote_plus(role), unescape(text)) for role, text in TURN.findall(window.text)]
@@ -55,7 +56,7 @@ def test_a_dataset_comes_back_whole(spark, sample_dir):
 
 def test_one_conversation_with_most_of_the_turns(spark):
     draw = random.Random(1)
-    rows = [(7, turn, ("assistant", "user")[turn % 2], str(turn) * draw.choice([0, 1, 2, 9, 30])) for turn in range(1, 5000)]
+    rows = [(7, n, ("assistant", "user")[n % 2], str(n) * draw.choice([0, 1, 2, 9, 30])) for n in range(1, 5000)]
     rows += [(7, 0, "system", "Be brief."), (8, 0, "user", "hi")]
     windows = chat.format_conversations(conversations(spark, rows), budget=200, history=40, count_tokens=F.length)
     windows = assert_faithful(windows, rows, 200)

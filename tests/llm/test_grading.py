@@ -60,7 +60,8 @@ def test_too_few_grades_and_an_empty_table(spark, rated, expected):
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     documents, rated = corpus.documents(spark, ["text"] * 50), ratings(spark, [(i, 1) for i in range(500)])
-    first, second = (rows_of(labelled_sample(rows, rated, "grade", 20)) for rows in (documents, documents.repartition(5)))
+    layouts = documents, documents.repartition(5)
+    first, second = (rows_of(labelled_sample(rows, rated, "grade", 20)) for rows in layouts)
     assert len(first) == 20
     assert first == second
 

@@ -53,7 +53,8 @@ def plain_rows(rows):
     common = {lang: sorted(counts, key=lambda word: (-counts[word], word))[:16] for lang, counts in words.items()}
 
     def binned(counts, lang):
-        return Counter({word: counts[word] for word in common[lang]}, rest=counts.total() - sum(map(counts.__getitem__, common[lang])))
+        named = Counter({word: counts[word] for word in common[lang]})
+        return named + Counter({None: counts.total() - named.total()})
 
     for doc_id, text, lang in rows:
         own, distances = Counter(corpus.words_of(text.lower())), (None, None)
@@ -71,13 +72,15 @@ def test_the_query_matches_plain_python_and_agrees_with_the_labels(spark, sample
 
     found = {row.doc_id: row for row in verdicts.collect()}
     assert not any(row.kept and row.base_failed for row in found.values())
-    labels = [(i, good) for i, good in corpus.table_rows(sample_dir, "labels", "doc_id", "quality") if not found[i].base_failed]
+    labels = corpus.table_rows(sample_dir, "labels", "doc_id", "quality")
+    labels = [(i, good) for i, good in labels if not found[i].base_failed]
     assert np.mean([found[i].kept for i, good in labels if good]) >= 0.99
     assert np.mean([found[i].kept for i, good in labels if not good]) <= 0.05
 
 
 def test_odd_rows(spark):
-    texts = [*corpus.ODD_TEXTS, "a b c a b c d", "a a a a", "x\n \nx\n \nx\r\n#<>", corpus.prose(1, 50), corpus.prose(2, 49)]
+    texts = [*corpus.ODD_TEXTS, "a b c a b c d", "a a a a", "x\n \nx\n \nx\r\n#<>"]
+    texts += [corpus.prose(1, 50), corpus.prose(2, 49)]
     rows = [(i, text, ("en", None)[i % 2]) for i, text in enumerate(texts)]
     rows += [(None, corpus.prose(3, 40_000), "en"), rows[-2], (50, "", "wordless")]
     given = corpus.with_clashing_columns(documents(spark, rows), "row", "kept", "classes", "common_words")

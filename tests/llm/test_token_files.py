@@ -17,7 +17,8 @@ from rentroll.llm.tokenizing import DocumentEncoder, public_tokenizer
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0   　", " ", "  ", "a", "The", "'s", "à", "日", "🙂", "42", "?!", "<|endoftext|>"]
+SPACES = " \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+FRAGMENTS = [*SPACES, " ", "  ", "a", "The", "'s", "à", "日", "🙂", "42", "?!", "<|endoftext|>"]
 
 
 def encoded(encoder, texts):

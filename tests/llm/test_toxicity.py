@@ -33,12 +33,14 @@ def labels(spark, rows):
 def model(spark):
     insults = ["idiot", "stupid", "loser"]
     texts = [f"{corpus.prose(i, 30)} {insults[i % 3] if i % 4 == 0 else 'well known'} {i}" for i in range(400)]
-    return fit_toxicity(corpus.documents(spark, texts + HARMLESS), labels(spark, [(i, int(i % 4 == 0)) for i in range(400)]))
+    taught = labels(spark, [(i, int(i % 4 == 0)) for i in range(400)])
+    return fit_toxicity(corpus.documents(spark, texts + HARMLESS), taught)
 
 
 def test_disguises_are_undone_and_plain_text_is_left(model):
     texts = pa.array([f"kami\t{disguise} denra" for disguise in DISGUISES] + HARMLESS)
-    assert model.deobfuscator.restore(texts).to_pylist() == [f"kami {word} denra" for word in DISGUISES.values()] + HARMLESS
+    expected = [f"kami {word} denra" for word in DISGUISES.values()] + HARMLESS
+    assert model.deobfuscator.restore(texts).to_pylist() == expected
 
 
 @pytest.mark.parametrize("stretch", ["1d10t", "k4m1 1", "b.a.d3nnn", "$$0l"])
@@ -68,7 +70,8 @@ def test_the_query_is_accurate_on_the_held_out_fold(spark, large_dir):
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, large_dir).collect()}
     assert sorted(scored) == sorted(i for (i,) in corpus.table_rows(large_dir, "documents", "doc_id"))
     assert all(row.held_out == (corpus.fold_of(i) == 0) and 0 <= row.score <= 1 for i, row in scored.items())
-    truth = [row for row in corpus.table_rows(large_dir, "labels", "doc_id", "toxic", "quality") if scored[row[0]].held_out]
+    truth = corpus.table_rows(large_dir, "labels", "doc_id", "toxic", "quality")
+    truth = [row for row in truth if scored[row[0]].held_out]
     # Some junk is labelled toxic although no insult is left in its text, so not all of it can be found.
     assert np.mean([scored[i].predicted for i, toxic, _ in truth if toxic]) >= 0.9
     assert np.mean([scored[i].predicted for i, toxic, is_prose in truth if toxic and is_prose]) >= 0.95
@@ -82,7 +85,8 @@ def test_odd_rows(spark, model):
     assert kept.columns == documents.columns
     assert_same_rows(kept.select("doc_id", "text", "score"), [(*row, "extra") for row in rows[:-2]])
     own = fit_toxicity(documents, labels(spark, [(0, 1), (1, 0), (3, None), (None, 1), (20, 1), (20, 0), (7, 0)]))
-    assert own.apply(documents, with_text=True).where("score BETWEEN 0 AND 1 AND restored IS NOT NULL").count() == len(rows)
+    scored = own.apply(documents, with_text=True)
+    assert scored.where("score BETWEEN 0 AND 1 AND restored IS NOT NULL").count() == len(rows)
 
 
 def test_nothing_is_toxic_without_examples(spark):
