@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentroll.errors import BadInputError, ConflictError, MissingTableError
 from rentroll.operators.report import AMENITY_FLAGS, METRICS, SETTINGS
-from rentroll.plans import ingest, listings, loading, monthly_job, reporting, transform, views
+from rentroll.plans import ingest, listings, loading, monthly_job, repair, reporting, transform, views
 from rentroll.session import start_session
 from rentroll.sources.catalog import INPUT_SCHEMAS, TABLES
 from rentroll.sources.inputs import read_input
@@ -140,6 +140,12 @@ def _load_seed(warehouse: Warehouse, options: Options) -> None:
     loading.load_area_seed(warehouse, options.path)
 
 
+@_command("derive-seed", "warehouse", "path", "folder", "--areas", "--output")
+def _derive_seed(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Propose a slug-to-name seed from a GeoJSON file, and report how it differs from the lookup in use."""
+    return loading.propose_area_seed(warehouse, _areas(warehouse, options), options.path, options.folder)
+
+
 @_command("load-boundaries", "warehouse", "path")
 def _load_boundaries(warehouse: Warehouse, options: Options) -> None:
     """Replace the area boundaries from a GeoJSON file."""
@@ -184,6 +190,12 @@ def _compact_ledger(warehouse: Warehouse, _: Options) -> None:
     ingest.compact_ledger(warehouse)
 
 
+@_command("purge", "warehouse")
+def _purge(warehouse: Warehouse, _: Options) -> None:
+    """Set aside the pages that crashed or overlapping runs stored twice in a month."""
+    repair.purge_repeated_writes(warehouse)
+
+
 @_command("build", "warehouse", "--strict")
 def _build(warehouse: Warehouse, options: Options) -> None:
     """Rebuild staging and the mart from the whole raw history."""

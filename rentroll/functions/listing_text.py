@@ -8,6 +8,9 @@ from rentroll.layout import DEFAULT_WORDING, Wording
 # A number as written in Portugal: dots or no-break spaces group thousands, a comma marks decimals.
 _LOCAL_NUMBER = "(?<![0-9])([0-9]++(?:[.\N{NO-BREAK SPACE}][0-9]{3})*+(?:,[0-9]++)?+)"
 
+# A quoted or a plain tag, directly after the one before, and its separator.
+_NEXT_TAG = r"(?s)\G('(?:[^'\\]++|\\.)*+'|(?!')(?:[^,]++|,(?! ))*+), "
+
 
 def detail_text(detail: str) -> Column:
     """A card's detail snippets as one text: null for a null list, empty for an empty one."""
@@ -62,9 +65,29 @@ def tags_text(tags: str) -> Column:
 
 
 def tags_list(text: str) -> Column:
-    """The reverse of :func:`tags_text`, as far as there is one: a tag with a comma in it comes back as two."""
-    inner = F.regexp_extract(text, r"(?s)\A\[?(.*?)\]?\z", 1)
-    return F.when(inner == "", F.array()).otherwise(F.split(inner, ", "))
+    """The tags of a text like ``[a, 'b, c', NULL]`` that has no :func:`tags_defect`.
+
+    Between apostrophes, a backslash makes the next character literal. Other tags are taken as written, but
+    ``NULL`` and ``null`` are null. This reverses :func:`tags_text` unless a tag would have needed quoting.
+    """
+
+    def value(tag: Column) -> Column:
+        unquoted = F.regexp_replace(F.substring(tag, 2, F.length(tag) - 2), r"(?s)\\(.)", "$1")
+        return F.when(tag.startswith("'"), unquoted).when(~tag.isin("NULL", "null"), tag)
+
+    tags = F.regexp_extract_all(_terminated_tags(text), F.lit(_NEXT_TAG), 1)
+    return F.when(F.col(text) == "[]", F.array()).otherwise(F.transform(tags, value))
+
+
+def tags_defect(text: str) -> Column:
+    """Why a tag text cannot be read: ``no_brackets`` or ``broken_quoting``. Null if it can, or is null."""
+    bracketed = F.col(text).startswith("[") & F.col(text).endswith("]")
+    unread = F.regexp_replace(_terminated_tags(text), _NEXT_TAG, "")
+    return F.when(~bracketed, "no_brackets").when(unread != "", "broken_quoting")
+
+
+def _terminated_tags(text: str) -> Column:
+    return F.concat(F.substring(text, 2, F.length(text) - 2), F.lit(", "))
 
 
 def whole_number_label(value: str) -> Column:

@@ -2,8 +2,8 @@
 
 In logarithms, an area has a level of its own and grows with the whole market. Its latest departure
 from that line fades month by month, as the listings that caused it leave the market. The growth and
-the pace of fading are both learned from the past. ``levels`` is a
-result of :func:`rentroll.operators.market.monthly_medians`.
+the pace of fading are both learned from the past. ``levels`` is a result of
+:func:`rentroll.operators.market.monthly_medians`.
 """
 
 from datetime import date

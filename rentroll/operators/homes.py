@@ -21,7 +21,7 @@ def relistings(current: DataFrame, max_gap_days: int = 150) -> DataFrame:
     one timeline per home, so listings are never paired with each other.
     """
     listings = current.select("listing_id", *_HOME, "price", "first_seen", "last_seen")
-    listings = materialize(listings.withColumn("title", plain_title("title")), compress=True).where(F.col("title") != "")
+    listings = materialize(listings.withColumn("title", plain_title("title")), compress=True).where("title != ''")
     # Counted backwards from any fixed time, so that the smallest ending is the latest with the smallest id.
     ending = "struct(TIMESTAMP_NTZ '2000-01-01' - last_seen AS age, listing_id, last_seen, price)"
     events = listings.selectExpr(*_HOME, f"stack(2, last_seen, {ending}, first_seen, NULL) AS (at, ending)")

@@ -18,7 +18,8 @@ def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
     """
     hashed = F.xxhash64(*keys)
     bits = wanted.select(hashed.alias("hashed")).groupBy(F.pmod(F.shiftright("hashed", 6), _MOST_WORDS))
-    places, words = (column.to_numpy() for column in bits.agg(F.expr("bit_or(shiftleft(1L, int(hashed & 63)))")).toArrow())
+    filled = bits.agg(F.expr("bit_or(shiftleft(1L, int(hashed & 63)))")).toArrow()
+    places, words = (column.to_numpy() for column in filled.columns)
     bitmap = np.zeros(min(1 << len(places).bit_length(), _MOST_WORDS), "<i8")
     np.bitwise_or.at(bitmap, places % len(bitmap), words)
     # As a subquery, unlike a literal, the bitmap is not spelled out in every description of the plan.

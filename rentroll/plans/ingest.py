@@ -34,7 +34,7 @@ class FinishedRun:
     run_id: str
 
     def listings(self) -> DataFrame:
-        """The raw listings that it appended, each with the page that it came from."""
+        """The raw listings that it appended, each with its page, available until the history is purged."""
         return self.warehouse["raw_listings"].read_batches([self.run_id]).drop("batch")
 
     def ledger_rows(self) -> DataFrame:
@@ -94,7 +94,7 @@ class Ingest:
         create_tables(self.warehouse)
         close_run(self.warehouse)
         listings, journal = self.warehouse["raw_listings"], self.warehouse["ingest_journal"]
-        if run_id in listings.batches():
+        if listings.has_stored(run_id):
             return
 
         completed = materialize(ledger.completed_urls(ledger_history(self.warehouse), *months))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from rentroll.functions.listing_text import tags_list
-from rentroll.operators import boundaries
-from rentroll.sources.catalog import RAW_EXPORT_SCHEMA
-from rentroll.sources.lookups import read_area_seed
+from rentroll.functions.listing_text import tags_defect, tags_list
+from rentroll.operators import area_lookup, boundaries
+from rentroll.plans.history import raw_history
+from rentroll.sources.inputs import read_input
+from rentroll.sources.lookups import read_area_seed, read_feature_collection, write_area_seed
 from rentroll.sources.page_files import read_manifest, read_page_files
+from rentroll.sources.scratch import materialize
 from rentroll.sources.warehouse import Warehouse
 
 
@@ -15,6 +17,21 @@ def load_area_seed(warehouse: Warehouse, csv_path: str) -> DataFrame:
     return warehouse["freguesia_map"].replace(read_area_seed(warehouse.spark, csv_path))
 
 
+def propose_area_seed(
+    warehouse: Warehouse, areas: DataFrame, boundary_path: str, seed_path: str, name_property: str = "NOME"
+) -> DataFrame:
+    """Name every known slug from a GeoJSON file, write those with a name as a new seed, and report on them all.
+
+    The lookup in use stays as it is until that seed is loaded. A malformed file fails before anything is written.
+    """
+    features = boundaries.parse_features(read_feature_collection(warehouse.spark, boundary_path), name_property)
+    warehouse["raw_listings"].create()
+    inputs = areas, warehouse["freguesia_map"].create().read(), raw_history(warehouse)
+    derived = materialize(area_lookup.derive_names(boundaries.usable_features(features), *inputs))
+    write_area_seed(derived.select("slug", "area_name").dropna(), seed_path)
+    return derived
+
+
 def load_boundaries(warehouse: Warehouse, features: DataFrame, name_property: str = "NOME") -> DataFrame:
     """Replace the boundary table from GeoJSON features. Unusable ones go to ``boundary_rejects``."""
     parsed = boundaries.parse_features(features, name_property)
@@ -33,6 +50,10 @@ def load_page_files(warehouse: Warehouse, manifest_path: str, folder: str, archi
 
 
 def load_raw_export(warehouse: Warehouse, path: str, name: str) -> None:
-    """Add raw listings from Parquet that holds each tag list as one text, once under ``name``."""
-    rows = warehouse.spark.read.schema(RAW_EXPORT_SCHEMA).parquet(path)
-    warehouse["raw_listings"].append(rows.withColumn("tags", tags_list("tags")), name)
+    """Add raw listings from Parquet that holds each tag list as one text, once under ``name``.
+
+    Rows whose tags cannot be read go to ``export_rejects`` as they are, with a reason.
+    """
+    rows = read_input(warehouse.spark, path, "raw_export").withColumn("reason", tags_defect("tags"))
+    warehouse["export_rejects"].append(rows.where("reason IS NOT NULL"), name)
+    warehouse["raw_listings"].append(rows.where("reason IS NULL").withColumn("tags", tags_list("tags")), name)

@@ -20,7 +20,7 @@ INPUT_SCHEMAS = {
     "freguesia_map": "slug string, geojson string",
     "area_boundaries": "feature_id bigint, feature string",
 }
-RAW_EXPORT_SCHEMA = INPUT_SCHEMAS["raw_listings"].replace("tags array<string>", "tags string")
+INPUT_SCHEMAS["raw_export"] = INPUT_SCHEMAS["raw_listings"].replace("tags array<string>", "tags string")
 RAW_COLUMNS = ("id", "price", "title", "detail", "tags", "freguesia", "scraped_at")
 LEDGER_COLUMNS = ("parent_url", "url", "status", "page_count", "scraped_at")
 
@@ -58,6 +58,8 @@ TABLES = {
     # Ingest. A listing's url and position name the card it came from.
     "raw_listings": TableSpec(_LISTINGS, _BY_MONTH, month_from="scraped_at", optional=("url", "position")),
     "scrape_jobs": TableSpec(_LEDGER, _BY_MONTH, month_from="scraped_at", optional=("folded_rows",)),
+    "export_rejects": TableSpec(f"{INPUT_SCHEMAS['raw_export']}, reason string"),
+    "purged_listings": TableSpec(f"{_LISTINGS}, superseded_at timestamp_ntz", _BY_MONTH),
     "page_quarantine": TableSpec(_QUARANTINE),
     "broken_pages": TableSpec(_QUARANTINE),
     "ingest_journal": TableSpec(

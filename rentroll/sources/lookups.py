@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentroll.errors import BadInputError
 from rentroll.sources.catalog import INPUT_SCHEMAS
 
 
@@ -26,8 +27,20 @@ def read_area_seed(spark: SparkSession, path: str) -> DataFrame:
     return rows.fillna("")
 
 
+def write_area_seed(names: DataFrame, path: str) -> None:
+    """Write slugs and their names to a new folder, as CSV that :func:`read_area_seed` gives back exactly."""
+    names.toDF("slug", "geoJSON").orderBy("slug").write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
-    """The features of one GeoJSON FeatureCollection file as JSON text, numbered from 1 in file order."""
+    """The features of one GeoJSON FeatureCollection file as JSON text, numbered from 1 in file order.
+
+    A JSON document cannot be split, so one task reads it. Any other kind of file fails.
+    """
     collection = spark.read.json(path, schema="features array<string>", multiLine=True, mode="FAILFAST")
+    if collection.dropna().isEmpty():
+        raise BadInputError(1, f"boundary file has no list of features: {path}")
     features = collection.select(F.posexplode("features").alias("offset", "feature"))
     return features.selectExpr("offset + 1L AS feature_id", "feature")

@@ -14,6 +14,7 @@ A table supports one writer at a time.
 import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ WHOLE_TABLE = "all"
 _SLOTS = ("blue", "green")
 _FEWEST_BATCHES_TO_FOLD = 16
 _MOST_BATCHES_UNFOLDED = 1000
+_SEQUENCE_DIGITS = 12
 
 
 class Warehouse:
@@ -131,6 +133,16 @@ class Table:
         self._publish(generation)
         return stored
 
+    def rewrite(self, rows: DataFrame, changed_months: Iterable[date] = ()) -> None:
+        """Swap in rows that differ from the present ones in some months at most, and keep the table's past.
+
+        Unlike after :meth:`replace`, other months keep their change marks and named batches still count as stored.
+        """
+        named = [batch for batch in self.batches() if not (batch.isdigit() and len(batch) == _SEQUENCE_DIGITS)]
+        marks = Counter(self.change_marks()) + Counter(map(str, changed_months))
+        past, idle = {"marks": marks, "batches": self._past()["batches"] + named}, self._slot(self.generation() + 1)
+        self.replace(rows, audit=lambda _: idle.write_text("_past", json.dumps(past)))
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Mapping[str, object]]) -> None:
         """Swap in new rows for the given partitions, each named by its leading column values."""
         live = self._live()
@@ -149,7 +161,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows under a batch name. A batch that is already stored is left as it is."""
-        if batch not in self.create().batches():
+        if not self.create().has_stored(batch):
             self._commit(self._conform(rows), batch)
 
     def append_next(self, rows: DataFrame, sequence: int) -> DataFrame:
@@ -171,9 +183,11 @@ class Table:
 
         Folding batches into the table changes no row, and so no mark.
         """
-        live = self._live()
-        folded = json.loads(live.read_text("_marks")) if live.has("_marks") else {WHOLE_TABLE: self.generation()}
-        return dict(Counter(folded) + self._batches_by_month())
+        return dict(Counter(self._past()["marks"]) + self._batches_by_month())
+
+    def has_stored(self, batch: str) -> bool:
+        """Whether a batch of that name was appended since the table was last replaced."""
+        return batch in self.batches() or batch in self._past()["batches"]
 
     def stream_id(self) -> str | None:
         """The id of the stream whose batch numbers the table goes by, if any."""
@@ -185,7 +199,7 @@ class Table:
             self._folder.write_text("_stream", stream_id)
 
     def batches(self) -> list[str]:
-        """The batches added since the table was last replaced."""
+        """The batches added since the table was last replaced or rewritten."""
         markers = (self._live() / "_batches").find("batch=*/_committed")
         return [marker.removeprefix("batch=").removesuffix("/_committed") for marker in markers]
 
@@ -208,6 +222,11 @@ class Table:
     def _is_monthly(self) -> bool:
         return self.spec.partition_by == ("month",)
 
+    def _past(self) -> dict:
+        live = self._live()
+        fresh = {"marks": {WHOLE_TABLE: self.generation()}, "batches": []}
+        return json.loads(live.read_text("_past")) if live.has("_past") else fresh
+
     def _batches_by_month(self) -> Counter[str]:
         committed = {f"batch={batch}" for batch in self.batches()}
         folders = (path.split("/month=") for path in (self._live() / "_batches").find("batch=*/month=*"))
@@ -226,8 +245,7 @@ class Table:
         live = self._live()
         outweighed = len(done) >= _FEWEST_BATCHES_TO_FOLD and 2 * (live / "_batches").size() >= live.size()
         if outweighed or len(done) >= _MOST_BATCHES_UNFOLDED:
-            marks, idle = json.dumps(self.change_marks()), self._slot(self.generation() + 1)
-            self.replace(self.read(), audit=lambda _: idle.write_text("_marks", marks))
+            self.rewrite(self.read())
         self._commit(rows, _batch_name(sequence))
         return True
 
@@ -270,4 +288,4 @@ class Table:
 
 
 def _batch_name(sequence: int) -> str:
-    return f"{sequence:012d}"
+    return str(sequence).zfill(_SEQUENCE_DIGITS)

@@ -61,7 +61,7 @@ class Feed:
             store(batch, number)
 
         if foreign := [table.name for table in tables if table.stream_id() not in (None, stream_id())]:
-            raise ConflictError(f"{', '.join(foreign)} must be continued from the checkpoint that was at {checkpoint.path}")
+            raise ConflictError(f"{foreign[0]} must be continued from the checkpoint that was at {checkpoint.path}")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path).trigger(**trigger)
         usual = int(spark.conf.get(_PARTITIONS))

@@ -27,6 +27,9 @@ def test_each_stage_has_its_command(spark, run, tmp_path, capsys):
     for line in (
         "attach ~/warehouse raw_listings ~/history.parquet",
         "load-seed ~/warehouse ~/seed.csv",
+        "derive-seed ~/warehouse ~/map.json ~/proposed --areas ~/areas.parquet",
+        "load-seed ~/warehouse ~/proposed",
+        "purge ~/warehouse",
         "load-boundaries ~/warehouse ~/map.json",
         "load-pages ~/warehouse ~ --manifest ~/manifest.json --name january",
         "ingest ~/warehouse --areas ~/areas.parquet --run-at 2024-01-21",

@@ -1,13 +1,14 @@
 """Loading the seed, the boundary file and loose pages. The malformed files are made up for these tests."""
 
 import json
+from unicodedata import normalize
 
 import pytest
 
 from rentroll.plans import loading
 from rentroll.sources.files import Folder
-from rentroll.sources.lookups import read_feature_collection
-from tests.support.build import at, feature, square
+from rentroll.sources.lookups import read_area_seed, read_feature_collection
+from tests.support.build import AREA, at, feature, frame, listing, square
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -41,6 +42,37 @@ def test_a_boundary_file_loads_with_mixed_geometries(spark, warehouse, tmp_path)
     assert rows_of(warehouse.read("boundary_rejects"), "feature_id", "reason") == [(2, "no_name")]
 
 
+def test_a_seed_is_derived_from_the_boundary_file(spark, warehouse, tmp_path):
+    names = ["Centro", "Centro", normalize("NFD", "São José"), ' Alto, "Novo"', "Sé", "SE", "日本", 7]
+    (tmp_path / "map.json").write_text(f'{{"features": [{",".join(map(feature, names))}]}}')
+    lookup = [("centro", "Centro"), ("sao-jose", "São José"), ("hill", "alto novo")]
+    lookup += [("two", "Centro"), ("two", "Alto Novo")]
+    warehouse["freguesia_map"].replace(frame(spark, "freguesia_map", lookup))
+    raw = [listing(area=slug) for slug in ("centro", "centro", " Centro", "se", "--", None)]
+    warehouse["raw_listings"].replace(frame(spark, "raw_listings", raw))
+    paths = str(tmp_path / "map.json"), str(tmp_path / "seed")
+    expected = [
+        ("centro", "Centro", "kept", 1, 2),
+        (" Centro", "Centro", "added", 1, 1),
+        ("sao-jose", names[2], "changed", 1, 0),
+        ("hill", names[3], "changed", 1, 0),
+        ("two", None, "ambiguous", 2, 0),
+        ("se", None, "ambiguous", 2, 1),
+        ("--", None, "unmatched", 0, 1),
+    ]
+    assert_same_rows(loading.propose_area_seed(warehouse, frame(spark, "areas", [AREA]), *paths), expected)
+    assert_same_rows(read_area_seed(spark, paths[1]), [row[:2] for row in expected[:4]])
+    assert_same_rows(warehouse.read("freguesia_map"), lookup)
+
+
+@pytest.mark.parametrize("malformed", ["", '{"features": [{"type": "Feat', feature("Alone")])
+def test_a_malformed_boundary_file_gives_no_seed(spark, warehouse, tmp_path, malformed):
+    (tmp_path / "map.json").write_text(malformed)
+    with pytest.raises(Exception, match="map.json"):
+        loading.propose_area_seed(warehouse, frame(spark, "areas", [AREA]), f"{tmp_path}/map.json", f"{tmp_path}/seed")
+    assert not (tmp_path / "seed").exists()
+
+
 def write_manifest(path, names):
     times = ["2024-01-20T10:00:00", "2024-01-20T10:00:00.000001"]
     entries = [{"url": str(name), "attempt": 1, "fetched_at": times[name is None], "file_name": name} for name in names]
@@ -70,5 +102,6 @@ def test_an_archive_path_means_to_tasks_what_it_means_to_spark(warehouse, tmp_pa
     (tmp_path / "1.html").write_text("found")
     manifest, qualified = write_manifest(tmp_path / "m.json", ["1.html"]), Folder.qualified
     # A made-up default file system, on which /archive is this test's folder.
-    monkeypatch.setattr(Folder, "qualified", lambda own: f"file:{tmp_path}" if own.path == "/archive" else qualified(own))
+    mounts = {"/archive": f"file:{tmp_path}"}
+    monkeypatch.setattr(Folder, "qualified", lambda folder: mounts.get(folder.path) or qualified(folder))
     assert rows_of(loading.load_page_files(warehouse, manifest, "/archive", "january"), "html") == [("found",)]

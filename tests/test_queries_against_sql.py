@@ -3,12 +3,13 @@
 import pytest
 
 from rentroll.operators import running
-from rentroll.queries import crawl, homes, ingest, listings, maps, market, marts, quality, reports
+from rentroll.queries import crawl, history, homes, ingest, listings, maps, market, marts, quality, reports
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = {
     ingest.completed_urls: ingest.COMPLETED_URLS_SQL,
     ingest.pending_urls: ingest.PENDING_URLS_SQL,
+    history.purge_repeated_writes: history.PURGED_WRITES_SQL,
     marts.stage_listings: marts.STAGED_LISTINGS_SQL,
     marts.staging_rejects: marts.STAGING_REJECTS_SQL,
     marts.build_marts: marts.MART_SQL,

@@ -11,6 +11,7 @@ from rentroll.operators import ledger, pages, quantiles, summaries
 from rentroll.operators.prefilter import may_be_among
 from rentroll.operators.running import with_running
 from rentroll.queries import crawl, homes, ingest, maps, market, reports
+from rentroll.sources.catalog import FLAGS
 from rentroll.sources.inputs import read_table, table_path
 from rentroll.sources.scratch import materialize, scratch_folder
 from tests.support.build import frame, job, listing
@@ -110,7 +111,8 @@ def test_a_merge_narrows_the_stored_rows_before_picking_their_latest_versions(sp
 
 
 def test_an_upsert_does_not_make_readers_shuffle_the_table(spark, warehouse, plan_of):
-    table, keyed = warehouse["streamed_listings"], ("*", "id AS url", "1 AS position", "trunc(scraped_at, 'MM') AS month")
+    table = warehouse["streamed_listings"]
+    keyed = ("*", "id AS url", "1 AS position", "trunc(scraped_at, 'MM') AS month")
     table.replace(frame(spark, "raw_listings", [listing("a"), listing("b", seen="2023-12-01")]).selectExpr(*keyed))
     table.upsert(frame(spark, "raw_listings", [listing("a", "new")]).selectExpr(*keyed))
     stored, upserted = plan_of(table.read()).split("Window ")
@@ -136,7 +138,7 @@ def test_the_prefilter_passes_all_wanted_keys_and_few_others(spark):
 
 
 def test_a_sample_passes_on_few_rows_of_a_large_group(spark, monkeypatch):
-    mart = spark.range(100_000).selectExpr("id", "'Centro' geojson_name", "true has_garage", "true is_cave", "true has_lift")
+    mart = spark.range(100_000).selectExpr("id", "'Centro' AS geojson_name", *(f"true AS {flag}" for flag in FLAGS))
     draw, sizes = summaries._draw, []
     monkeypatch.setattr(summaries, "_draw", lambda items, *rest: sizes.append(items.count()) or draw(items, *rest))
     assert summaries.stratified_sample(mart, per_group=50).count() == 50

@@ -192,13 +192,15 @@ def test_another_checkpoint_cannot_pass_its_batches_off_as_replays(warehouse, de
     arrive = partial(deliver, listings.append_to_mart, "raw_listings")
     arrive(listing("a"))
     # A made-up id, as a checkpoint that was started anew would have.
-    Folder(warehouse.spark, warehouse.location).write_text("checkpoints/mart_listings/metadata", f'{{"id": "{uuid4()}"}}')
+    checkpoint = Folder(warehouse.spark, warehouse.location) / "checkpoints/mart_listings"
+    checkpoint.write_text("metadata", f'{{"id": "{uuid4()}"}}')
     with pytest.raises(ConflictError, match="checkpoint"):
         arrive(listing("b"))
 
 
 def test_a_streamed_dataset_gives_the_batch_mart(stream_dataset, small_dir):
-    assert_matches_sql(stream_dataset(listings.append_to_mart, "raw_listings").read("mart_listings"), MART_SQL, small_dir)
+    mart = stream_dataset(listings.append_to_mart, "raw_listings").read("mart_listings")
+    assert_matches_sql(mart, MART_SQL, small_dir)
 
 
 def test_a_streamed_dataset_gives_the_report_of_every_month(stream_dataset, small_dir):
