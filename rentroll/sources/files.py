@@ -31,6 +31,11 @@ class Folder:
         file_system, path = self.locate()
         return file_system.getContentSummary(path).getLength()
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        file_system, path = self.locate()
+        return file_system.isFile(path)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name lies in it."""
         file_system, path = (self / name).locate()
