@@ -19,6 +19,7 @@ from rentroll.sources.scratch import materialize, materialize_result
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TEMPLATE_TOKENS = 5
 _TURNS_PER_BUCKET = 1024
+_SORTING_CHARACTERS = 4
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -106,9 +107,15 @@ def _place_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) ->
         F.struct("conv_id").alias("conversation"),
         F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
         (F.greatest(count_tokens(escape(text)), F.lit(0)) + _TEMPLATE_TOKENS).alias("tokens"),
+        F.floor(number / _TURNS_PER_BUCKET).alias("stretch"),
     )
+    # Where very many turns share their numbers, the buckets follow the order of ties as well.
+    tied = materialize(rows.groupBy("conversation", "stretch").count().where(F.col("count") > 4 * _TURNS_PER_BUCKET))
+    rows = rows.join(tied, ["conversation", "stretch"], "left")
+    among_ties = F.struct("turn.number", "turn.role", F.substring("turn.text", 1, _SORTING_CHARACTERS))
+    bucket = F.struct("stretch", F.when(F.isnotnull("count"), among_ties))
     sums = {"position": ("sum", F.lit(1)), "start": ("sum", F.col("tokens"))}
-    summed = with_running(rows, ["conversation"], "turn", F.floor(F.col("turn.number") / _TURNS_PER_BUCKET), sums)
+    summed = with_running(rows, ["conversation"], "turn", bucket, sums)
     shown = [F.url_encode("turn.role").alias("role"), escape(F.col("turn.text")).alias("text")]
     return summed.select("conversation", "position", *shown, "tokens", "start", F.expr("start + tokens AS stop"))
 

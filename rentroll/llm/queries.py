@@ -41,7 +41,7 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     ratings = training_labels(spark, data_dir).selectExpr("doc_id", "IF(quality = 0, 0, quality + 1 - toxic) AS grade")
-    return fit_grader(documents, ratings).apply(documents, min_grade=1).drop("text").withColumn("held_out", in_fold(0))
+    return fit_grader(documents, ratings).apply(documents, min_grade=1).drop("text")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

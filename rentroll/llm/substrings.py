@@ -26,6 +26,7 @@ from rentroll.llm.words import split_words, window_hashes
 
 _MESSAGE = "chunk bigint, bucket bigint, data binary"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, stop: bigint>>"
+_MOST_TASKS = 20_000  # Beyond that, unless the session asks for more, a task takes several chunks in turn.
 _FILTERING_KEY = np.dtype([("low", "<u4")])
 _DECIDING_KEY = np.dtype([("low", "<u4"), ("second", "<u8")])
 
@@ -47,7 +48,7 @@ def remove_repeated_passages(
         raise ValueError("a window has at least one word")
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     parts = size // chunk_bytes + 1
-    tasks = max(parts, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(min(parts, _MOST_TASKS), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     levels = [_Level(length, length == window, parts) for length in doubling_lengths(window, shortest)]
 
     result = StructType.fromDDL(_RESULT)

@@ -23,8 +23,8 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. One small file would occupy a single core, so its rows are dealt out first."""
     documents = read_text_table(spark, data_dir, "documents")
-    files = documents.inputFiles()
-    if len(files) == 1 and Folder(spark, table_path(data_dir, "documents")).size() < _SMALL_TABLE_BYTES:
+    stored = Folder(spark, table_path(data_dir, "documents"))
+    if stored.is_file() and stored.size() < _SMALL_TABLE_BYTES:
         return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return documents
 
