@@ -4,6 +4,7 @@ Every stage but the last returns the columns that it was given. Null texts count
 the near-duplicate one, where they are copies of each other. Repeated rows are copies too. An empty table stays empty.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rentroll.llm import decontamination, packing, simhash, substrings, toxicity
 from rentroll.llm.tables import read_documents, read_text_table, training_labels
 from rentroll.llm.tokenizing import DocumentEncoder, public_tokenizer
+from rentroll.session import start_session
 from rentroll.sources.scratch import materialize_result, release
 
 
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous is not source:
             release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("dataset", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session(), options.dataset).write.parquet(options.output)
