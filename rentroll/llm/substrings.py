@@ -42,7 +42,9 @@ def remove_repeated_passages(
     null, shorter than the window or free of repeats stays exactly as it is.
 
     ``shortest`` and ``chunk_bytes`` change the work but not the result. Doubling starts from no fewer than
-    ``shortest`` words, because in a large corpus nearly all shorter windows are repeated.
+    ``shortest`` words, because in a large corpus nearly all shorter windows are repeated. Every chunk writes to
+    every bucket, so beyond a terabyte of text, raise ``chunk_bytes`` with the square root of the size to keep the
+    messages full. A task's memory grows in proportion to it.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
