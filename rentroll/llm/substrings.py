@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentroll.llm.batches import ROW_BYTES, SLICE_BYTES, binary_array, offsets_of, raw_bytes, text_slices
@@ -72,7 +73,8 @@ def remove_repeated_passages(
     for half, whole in pairwise(levels):
         answers = doubled(answers, half, whole)
     schema = StructType([packed.schema["carried"], *result])
-    cut = chunks.cogroup(answers).applyInArrow(lambda rows, told: _cut(rows, told, levels[-1]), schema)
+    layout = to_arrow_schema(schema)  # Timestamps arrive in the session's zone, but must go back in UTC.
+    cut = chunks.cogroup(answers).applyInArrow(lambda rows, told: _cut(rows, told, levels[-1]).cast(layout), schema)
     order = documents.drop(*result.names[1:]).columns
     columns = [F.col("text") if name.lower() == "text" else F.col("carried")[name].alias(name) for name in order]
     return cut.select(*columns, *result.names[1:])

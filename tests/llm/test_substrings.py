@@ -63,6 +63,12 @@ def test_repeated_rows_empty_each_other_and_cuts_keep_the_layout(spark):
     assert rows_of(cut, "doc_id", "text") == [(1, ""), (1, ""), (None, "a\n\nb\tc")]
 
 
+def test_columns_of_any_type_come_through(spark):
+    extras = ["TIMESTAMP '2024-03-31 01:30' AS seen", "map('k', array(1.5, NULL)) AS facts", "NULL AS nothing"]
+    documents = corpus.documents(spark, ["a text"]).selectExpr(*extras, "text", "int(doc_id) AS doc_id")
+    assert remove_repeated_passages(documents).select(documents.columns).collect() == documents.collect()
+
+
 def test_a_corpus_without_candidates_and_an_empty_one(spark):
     texts = [corpus.prose(seed, 60) for seed in range(5)]
     assert_matches_plain(remove_repeated_passages(corpus.documents(spark, texts)), texts, 35)
