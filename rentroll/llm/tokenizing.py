@@ -28,21 +28,26 @@ def public_tokenizer(name: str = "byte_bpe_50k.json") -> str:
 class DocumentEncoder:
     """Gives each text's ids, without special tokens, followed by ``end_id``.
 
-    It carries the tokenizer's definition along, so executors need no copy of the file.
+    It carries the tokenizer's definition along, so executors need no copy of the file. ``token_bytes``, the
+    size of each token's text, is there if texts may be cut behind words without changing their ids.
     """
 
     definition: str
     end_id: int
     vocabulary_size: int
-    splits_at_spaces: bool
+    token_bytes: np.ndarray | None
 
     @classmethod
     def from_file(cls, path: str, end_id: int = 0) -> "DocumentEncoder":
         """Read a tokenizer. Its truncation and padding, if any, are turned off."""
         settings = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
         definition = json.dumps(settings)
-        size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(definition, end_id, size, _is_plain_byte_level(settings))
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        sizes = np.zeros(max(end_id, *vocabulary.values()) + 1, np.int32)
+        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        for token in settings["added_tokens"]:
+            sizes[token["id"]] = len(token["content"].encode())
+        return cls(definition, end_id, len(sizes), sizes if _is_plain_byte_level(settings) else None)
 
     @property
     def id_type(self) -> np.dtype:
@@ -51,7 +56,7 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
-        ids, offsets = self._encode_by_piece(texts) if self.splits_at_spaces else self._encode_whole(texts)
+        ids, offsets = self._encode_whole(texts) if self.token_bytes is None else self._encode_by_piece(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +69,7 @@ class DocumentEncoder:
     def _encode_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same ids for less work: cut where no token can span, and encode each distinct piece once."""
         data, offsets = raw_bytes(texts)
-        is_cut = _space_after_word(data)
+        is_cut = _word_ends(data)
         is_cut[offsets] = True
         bounds = np.flatnonzero(is_cut)
         pieces = binary_array(data, bounds).dictionary_encode()
@@ -80,44 +85,44 @@ class DocumentEncoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A string for each piece would be slow, so they stay joined where that is safe and are told apart by size."""
         data, offsets = raw_bytes(pieces)
-        apart = ~_space_after_word(data)[offsets]
+        apart = ~_word_ends(data)[offsets]
         apart[::_PIECES_PER_STRING] = True
         ids, _ = self._encode_whole(binary_array(data, offsets[apart]).view(pa.string()))
-        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"), ids)
+        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, "right"), ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         return Tokenizer.from_str(self.definition)
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        sizes = np.array([len(self._tokenizer.id_to_token(i) or "") for i in range(self.vocabulary_size)], np.int32)
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[token_id] = len(token.content.encode())
-        return sizes
-
 
 def _is_plain_byte_level(settings: dict) -> bool:
-    """Whether each token stands for its own bytes, and none reaches from a word over the space behind it."""
+    """Whether each token stands for its own bytes, and none reaches over the end of a word."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(_word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
     )
 
 
-def _space_after_word(data: np.ndarray) -> np.ndarray:
-    """For each byte and the end: whether it is a space behind a character that cannot be white space.
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end: whether the byte-level splitter surely starts afresh there.
 
-    Beyond ASCII, the UTF-8 of white space begins with C2, E1, E2 or E3.
+    It does at a comma or full stop behind a small letter, and at a space or line feed behind anything that
+    cannot be white space. Beyond ASCII, the UTF-8 of white space begins with C2, E1, E2 or E3.
     """
     found = np.zeros(len(data) + 1, bool)
-    found[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
-    found[2:] &= data[:-1] != 0xC2
-    found[3:] &= data[:-2] - np.uint8(0xE1) > 2
+    for start in range(1, len(data), _BYTES_PER_CALL):
+        # Three bytes of look-back, with spaces before the first.
+        part = np.pad(data[max(start - 3, 0) : start + _BYTES_PER_CALL], (max(3 - start, 0), 0), constant_values=0x20)
+        sign, last = part[3:], part[2:-1]
+        not_white = (last > 0x20) & (part[1:-2] != 0xC2) & (part[:-3] - np.uint8(0xE1) > 2)
+        gap, stop = (sign == ord(" ")) | (sign == ord("\n")), (sign == ord(",")) | (sign == ord("."))
+        found[start : start + len(sign)] = gap & not_white | stop & (last - np.uint8(ord("a")) < 26)
     return found

@@ -18,7 +18,7 @@ from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
 SPACES = " \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000"
-FRAGMENTS = [*SPACES, " ", "  ", "a", "The", "'s", "à", "日", "🙂", "42", "?!", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, " ", "  ", "a", "The", "'s", "à", "日", "🙂", "42", ".", ",", "?!", "<|endoftext|>"]
 
 
 def encoded(encoder, texts):
@@ -29,7 +29,7 @@ def encoded(encoder, texts):
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
 def test_encoding_by_distinct_piece_gives_the_ids_of_whole_texts(encoder, plain_ids, texts):
-    assert encoder.splits_at_spaces
+    assert encoder.token_bytes is not None
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
