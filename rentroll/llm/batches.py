@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 ROW_BYTES = 256  # What a row costs besides its text, so that empty texts also fill a slice.
+_TALLY_BYTES = 16 << 20
 
 
 def annotate(
@@ -25,6 +26,7 @@ def annotate(
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def annotations(texts: pa.Array) -> pa.Array:
+        return_free_memory()
         parts = text_slices(pa.record_batch({"text": texts}), slice_bytes)
         return pa.concat_arrays([record_batch(compute(part["text"]), layout).to_struct_array() for part in parts])
 
@@ -40,6 +42,7 @@ def map_slices(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            return_free_memory()
             for part in text_slices(batch, slice_bytes):
                 yield record_batch(compute(part), layout)
 
@@ -54,7 +57,7 @@ def count_keys(documents: DataFrame, keys_of: Callable[[pa.Array], np.ndarray])
         keys, counts = np.unique(found, return_counts=True)
         return {"key": keys, "count": counts}
 
-    tallies = map_slices(documents.select("text"), tally, "key bigint, count bigint", 16 * SLICE_BYTES)
+    tallies = map_slices(documents.select("text"), tally, "key bigint, count bigint", _TALLY_BYTES)
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -75,6 +78,15 @@ def histogram(rows: DataFrame, values_of: Callable[[pa.RecordBatch], Iterator[np
     return result
 
 
+def return_free_memory() -> None:
+    """Give the system back what earlier work has freed.
+
+    A Python worker outlives its tasks, and Arrow's allocator and NumPy's would each hold on to their own peak.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     """A batch in parts of about ``limit`` bytes, with null texts made empty. No text is cut."""
     texts = batch["text"].cast(pa.string()).fill_null("")

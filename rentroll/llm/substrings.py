@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rentroll.llm import batches
 from rentroll.llm.batches import ROW_BYTES, SLICE_BYTES, binary_array, offsets_of, raw_bytes, text_slices
 from rentroll.llm.words import split_words, window_hashes
 
@@ -92,10 +93,16 @@ class _Chunk:
     """A chunk's rows in an order that every level and every retry finds again, and the hashes of their words."""
 
     def __init__(self, rows: pa.Table):
+        batches.return_free_memory()
         self.number = rows["chunk"][0].as_py()
         self.rows = rows.sort_by("text").combine_chunks().to_batches()[0]
         words = (split_words(part["text"]) for part in text_slices(self.rows, SLICE_BYTES))
-        self.hashes, self.counts = map(np.concatenate, zip(*((w.hashes(), w.counts) for w in words), strict=True))
+        self.hashes, counts = zip(*((part.hashes(), part.counts) for part in words), strict=True)
+        self.counts = np.concatenate(counts)
+
+    def windows(self, length: int, seed: int) -> np.ndarray:
+        """The hash of the window from each word on."""
+        return np.concatenate([window_hashes(part, length, seed) for part in self.hashes])
 
     def has_room(self, length: int) -> np.ndarray:
         """Where a window of this length can start without leaving its document."""
@@ -126,8 +133,8 @@ class _Level:
         keys = np.empty(is_first.sum(), self.key)
         for name, lane in zip(self.key.names, lanes, strict=True):
             keys[name] = lane[is_first]
-        buckets, firsts = np.unique((lanes[0][is_first] >> 32) * self.buckets >> 32, return_index=True)
-        data = [part.tobytes() for part in (np.packbits(candidates), *np.split(keys, firsts[1:]))]
+        buckets, asked = self._shares(lanes[0][is_first])
+        data = [part.tobytes() for part in (np.packbits(candidates), *np.split(keys, np.cumsum(asked)[:-1]))]
         return _messages([chunk.number] * len(data), [-1 - chunk.number, *buckets.tolist()], data)
 
     def answer(self, questions: pa.Table) -> pa.Table:
@@ -143,21 +150,29 @@ class _Level:
 
     def repeated(self, chunk: _Chunk, answers: pa.Table) -> np.ndarray:
         """Where a window starts that stands twice in this chunk, or in another as well."""
-        found = np.zeros(len(chunk.hashes), bool)
+        found = np.zeros(chunk.counts.sum(), bool)
         if answers.num_rows:
             note, *replies = (np.frombuffer(data, np.uint8) for data in answers.sort_by("bucket")["data"].to_pylist())
             starts, is_first, lanes = self._sorted_windows(chunk, np.unpackbits(note))
-            _, asked = np.unique((lanes[0][is_first] >> 32) * self.buckets >> 32, return_counts=True)
+            _, asked = self._shares(lanes[0][is_first])
             shared = np.concatenate([np.unpackbits(bits, count=n) for bits, n in zip(replies, asked, strict=True)])
-            found[starts] = shared.view(bool)[np.cumsum(is_first) - 1] | _has_equal_neighbour(is_first)
+            found[starts] = shared.view(bool)[np.cumsum(is_first, dtype=np.int32) - 1] | _has_equal_neighbour(is_first)
         return found
 
+    def _shares(self, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that get some of these hashes, and how many. Each bucket has an equal range."""
+        lowest = np.arange(self.buckets, dtype=np.uint64) * np.uint64((2**64 - 1) // self.buckets)
+        counts = np.diff(np.searchsorted(ascending, lowest), append=len(ascending))
+        return np.flatnonzero(counts), counts[counts > 0]
+
     def _sorted_windows(self, chunk: _Chunk, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
         """In the order of their fingerprints: the candidates' starts, which are first of their kind, and the hashes."""
-        starts = np.flatnonzero(candidates)
-        lanes = [window_hashes(chunk.hashes, self.length, seed)[starts] for seed in range(len(self.key))]
+        starts = np.flatnonzero(candidates).astype(np.int32)
+        lanes = [chunk.windows(self.length, seed)[starts] for seed in range(len(self.key))]
         order, is_first = _sort(lanes)
-        return starts[order], is_first, [lane[order] for lane in lanes]
+        for column in (starts, *lanes):
+            column[:] = column[order]
+        return starts, is_first, lanes
 
 
 def _begin(rows: pa.Table, level: _Level, window: int) -> pa.Table:
@@ -213,7 +228,8 @@ def _without_words(texts: pa.Array, covered: np.ndarray) -> pa.Table:
 def _sort(lanes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order of keys made of these parts, and in that order, which keys differ from the one before."""
     order = np.lexsort(lanes[::-1]) if len(lanes) > 1 else np.argsort(lanes[0])
-    return order, np.insert(np.any([np.diff(lane[order]) != 0 for lane in lanes], axis=0), 0, True)
+    in_order = (lane[order] for lane in lanes)
+    return order, np.insert(np.any([lane[1:] != lane[:-1] for lane in in_order], axis=0), 0, True)
 
 
 def _has_equal_neighbour(is_first: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -10,13 +11,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from rentroll.llm.batches import binary_array, cuts, raw_bytes
+from rentroll.llm.batches import SLICE_BYTES, binary_array, cuts, offsets_of, raw_bytes, return_free_memory
 
 # The more text is encoded together, the more of its words are repeats.
 ENCODING_BYTES = 32 << 20
 _PIECES_PER_STRING = 128
 _BYTES_PER_CALL = 64 << 10
-_PIECES_PER_COPY = 1 << 18
 
 
 def public_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -56,8 +56,11 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
-        ids, offsets = self._encode_whole(texts) if self.token_bytes is None else self._encode_by_piece(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        parts, lengths = [], []
+        for ids, offsets in [self._encode_whole(texts)] if self.token_bytes is None else self._encode_by_piece(texts):
+            parts.append(np.insert(ids, offsets[1:], self.end_id))
+            lengths.append(np.diff(offsets) + 1)
+        return np.concatenate(parts), offsets_of(np.concatenate(lengths))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = [np.empty(0, self.id_type)]
@@ -66,21 +69,16 @@ class DocumentEncoder:
             parts += [np.array(encoding.ids, self.id_type) for encoding in encodings]
         return np.concatenate(parts), np.cumsum([len(part) for part in parts])
 
-    def _encode_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same ids for less work: cut where no token can span, and encode each distinct piece once."""
-        data, offsets = raw_bytes(texts)
-        is_cut = _word_ends(data)
-        is_cut[offsets] = True
-        bounds = np.flatnonzero(is_cut)
-        pieces = binary_array(data, bounds).dictionary_encode()
-        known = self._encode_pieces(pieces.dictionary)
-        firsts = np.searchsorted(bounds, offsets)
-        parts, sizes = [np.empty(0, self.id_type)], [[0]]
-        for start, stop in cuts(np.diff(firsts), _PIECES_PER_COPY):
-            lists = known.take(pieces.indices[firsts[start] : firsts[stop]])
-            parts.append(lists.values.to_numpy())
-            sizes.append(np.diff(lists.offsets.to_numpy()[firsts[start : stop + 1] - firsts[start]]))
-        return np.concatenate(parts), np.cumsum(np.concatenate(sizes))
+    def _encode_by_piece(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same ids, some texts at a time: cut where no token can span, and encode each distinct piece once."""
+        slices = [_pieces_of(texts[start:stop]) for start, stop in cuts(np.diff(raw_bytes(texts)[1]), SLICE_BYTES)]
+        firsts = [part.offsets.to_numpy() for part in slices]
+        slices = pa.chunked_array(part.values for part in slices).dictionary_encode().chunks
+        return_free_memory()
+        known = self._encode_pieces(slices[0].dictionary)
+        for pieces, first_pieces in zip(slices, firsts, strict=True):
+            lists = known.take(pieces.indices)
+            yield lists.values.to_numpy(), lists.offsets.to_numpy()[first_pieces]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A string for each piece would be slow, so they stay joined where that is safe and are told apart by size."""
@@ -88,7 +86,8 @@ class DocumentEncoder:
         apart = ~_word_ends(data)[offsets]
         apart[::_PIECES_PER_STRING] = True
         ids, _ = self._encode_whole(binary_array(data, offsets[apart]).view(pa.string()))
-        return pa.ListArray.from_arrays(np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, "right"), ids)
+        ends = np.cumsum(self.token_bytes[ids], dtype=np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(ends, offsets.astype(np.int32), "right"), ids)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -111,6 +110,15 @@ def _is_plain_byte_level(settings: dict) -> bool:
     )
 
 
+def _pieces_of(texts: pa.Array) -> pa.ListArray:
+    """Each text as a list of pieces. An empty one follows the last list, so that there always is one."""
+    data, offsets = raw_bytes(texts)
+    is_cut = _word_ends(data)
+    is_cut[offsets] = True
+    bounds = np.append(np.flatnonzero(is_cut), len(data))
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets), binary_array(data, bounds))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each byte and the end: whether the byte-level splitter surely starts afresh there.
 
