@@ -23,6 +23,7 @@ from rentroll.sources.files import Folder
 from rentroll.sources.scratch import materialize, scratch_scope
 
 _MANIFEST = "manifest.json"
+_MOST_SHARDS = 100_000  # Beyond that shards grow instead, which bounds the manifest.
 _BLOCK = (
     "shard int, offset bigint, doc_ids array<bigint>, lengths array<bigint>, "
     f"stream binary, checkpoints array<{CHECKPOINT}>"
@@ -68,13 +69,13 @@ def write_token_files(
         tokens = materialize(tokens, compress=True)
         counts = batches.histogram(tokens, ids_in, encoder.vocabulary_size)
         table, layout = FrequencyTable.from_counts(counts), batches.arrow_schema(_BLOCK)
-        shards = max(int(counts.sum()) // shard_tokens + 1, spark.sparkContext.defaultParallelism)
+        shards = min(max(int(counts.sum()) // shard_tokens + 1, spark.sparkContext.defaultParallelism), _MOST_SHARDS)
         ordered = tokens.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "ids")
         ordered.mapInArrow(encode, _BLOCK).write.options(**_BLOCK_FILE_OPTIONS).parquet((folder / "blocks").path)
 
     ends = F.col("offset") + F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)
     sizes = dict(_read_blocks(folder).groupBy("shard").agg(F.max(ends)).collect())
-    starts = batches.offsets_of(np.array([sizes.get(shard, 0) for shard in range(shards)]))
+    starts = batches.offsets_of(np.array([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)]))
     manifest = {"format": "rans-64/32", "frequencies": table.frequencies.tolist(), "shard_starts": starts.tolist()}
     folder.write_text(_MANIFEST, json.dumps(manifest))
 

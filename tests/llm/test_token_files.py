@@ -83,6 +83,14 @@ def test_odd_rows_in_small_blocks(spark, tmp_path, encoder, plain_ids):
         write_token_files(documents, str(tmp_path), encoder)
 
 
+def test_the_manifest_goes_by_the_shards_that_were_written(spark, tmp_path, encoder, monkeypatch):
+    documents = corpus.documents(spark, ["a"] * 60)
+    by_range = type(documents).repartitionByRange
+    monkeypatch.setattr(type(documents), "repartitionByRange", lambda rows, count, key: by_range(rows, count + 5, key))
+    write_token_files(documents, str(tmp_path), encoder)
+    assert_same_rows(read_token_files(spark, str(tmp_path)).select("doc_id", "start"), [(i, 2 * i) for i in range(60)])
+
+
 def test_an_empty_table(spark, tmp_path, encoder):
     write_token_files(corpus.documents(spark, []), str(tmp_path), encoder)
     assert read_token_files(spark, str(tmp_path)).collect() == []
