@@ -16,7 +16,7 @@ from rentroll.sources.scratch import materialize
 
 # Character classes besides white space, small or caseless letters, and everything else.
 _CAPITALS, _DIGITS, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()?\-"""
-_PLAIN = rf"a-z{WHITE_SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}"
+_PLAIN, _BREAKS = r"a-z \p{Ll}\p{Lo}\p{M}", r"\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 _CLASSES = 6
 _REPEAT_WORDS = 3
@@ -42,22 +42,22 @@ def language_profiles(documents: DataFrame, common_words: int = 16) -> DataFrame
 
     Words are lower-cased, and ties go to the first in sort order. The last word count is that of all other words.
     """
-    texts = documents.select(F.struct("lang").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.select("key", _bind(_words(F.col("text")), _sizes).alias("sizes"))
-    totals = counted.groupBy("key").agg(
-        F.array(*(F.sum(F.col("sizes.classes")[place]) for place in range(_CLASSES))).alias("class_counts"),
-        F.sum("sizes.n_words").alias("n_words"),
-    )
-    words = texts.select("key.lang", F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy("lang", F.lower("word").alias("word"))
+    key = F.struct("lang").alias("key")
+    texts = documents.select("lang", F.coalesce("text", F.lit("")).alias("text"))
+    counted = texts.select(key, _character_counts(F.col("text"))["classes"].alias("classes"))
+    sums = (F.sum(F.col("classes")[place]) for place in range(_CLASSES))
+    classes = counted.groupBy("key").agg(F.array(*sums).alias("class_counts"))
+
+    pieces = texts.select("lang", F.explode(F.split(_spaced(F.lower("text")), " ")).alias("word"))
+    counts = pieces.where(F.col("word") != "").groupBy("lang", "word").count()
+    totals = counts.groupBy(key).agg(F.sum("count").alias("n_words"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = counts.count().withColumn("rank", rank).where(F.col("rank") <= common_words)
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
     listed = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")
-    common = top.groupBy(F.struct("lang").alias("key")).agg(listed, F.sum("count").alias("n_common"))
-    profiles = totals.join(common, "key").selectExpr(
-        "key.lang", "class_counts", "top.word AS common_words", "array_append(top.count, n_words - n_common) word_counts"
-    )
-    return materialize(profiles)
+    common = top.groupBy(key).agg(listed, F.sum("count").alias("n_common"))
+    profiles = classes.join(totals, "key").join(common, "key")
+    word_counts = "array_append(top.count, n_words - n_common) AS word_counts"
+    return materialize(profiles.selectExpr("key.lang", "class_counts", "top.word AS common_words", word_counts))
 
 
 def apply_quality_rules(documents: DataFrame, profiles: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -73,7 +73,7 @@ def apply_quality_rules(documents: DataFrame, profiles: DataFrame, limits: Limit
     known = profiles.select(F.col("lang").alias("profiled"), "class_counts", "common_words", "word_counts")
     joined = rows.join(known, F.col("lang").eqNullSafe(F.col("profiled")), "left")
     # As a generator's output, the measures are not copied into every expression and filter that uses them.
-    measured = joined.select("*", F.inline(F.array(_bind(_words(F.col("text")), _measures))))
+    measured = joined.select("*", F.inline(F.array(_measures(F.col("text"))))).select("*", "characters.*")
 
     long_enough = F.col("n_words") >= max(limits.min_words, 1)
     failed = ~long_enough | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
@@ -103,60 +103,85 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(shares(first), shares(second), term))))
 
 
-def _measures(words: Column) -> Column:
-    text = F.col("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
-    duplicates = _bind(lines, lambda own: _count(own) - _count(F.array_distinct(own)))
-    measures = _sizes(words).withField("n_dup_lines", duplicates).withField("n_repeat_words", _repeated_words(words))
-    return measures.withField("common", _common_word_counts(words, F.col("common_words")))
+def _measures(text: Column) -> Column:
+    lines = F.filter(F.split(text, r"\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
 
-
-def _sizes(words: Column) -> Column:
-    """The counts that need no more than a text's words and its few characters that are not plain."""
-    text = F.col("text")
-
-    def count(word_chars: Column, marked: Column) -> Column:
-        special = [F.regexp_count(marked, F.lit(f"[{signs}]")) for signs in (_CAPITALS, _DIGITS, _PUNCTUATION)]
-        other = F.regexp_count(marked, F.lit(f"[^{_CAPITALS}{_DIGITS}{_PUNCTUATION}]"))
+    def measure(spaced: Column, words: Column) -> Column:
         return F.struct(
             _count(words).alias("n_words"),
-            word_chars.cast("bigint").alias("word_chars"),
-            F.regexp_count(marked, F.lit(f"[{_SYMBOLS}]")).cast("bigint").alias("n_symbols"),
-            F.array(F.length(text) - word_chars, word_chars - F.length(marked), *special, other).alias("classes"),
+            _character_counts(text).alias("characters"),
+            _bind(lines, lambda own: _count(own) - _count(F.array_distinct(own))).alias("n_dup_lines"),
+            _repeated_words(words).alias("n_repeat_words"),
+            _common_word_counts(spaced, _count(words), F.col("common_words")).alias("common"),
         )
 
-    word_chars, marked = F.length(F.concat_ws("", words)), F.regexp_replace(text, f"[{_PLAIN}]+", "")
-    return _bind(word_chars, lambda chars: _bind(marked, lambda rest: count(chars, rest)))
+    return _bind(_spaced(text), lambda s: _bind(F.array_remove(F.split(s, " "), ""), lambda words: measure(s, words)))
+
+
+def _character_counts(text: Column) -> Column:
+    """``word_chars``, ``n_symbols`` and ``classes``. One pass drops the plain characters, and leaves few to sort."""
+
+    def count(length: Column, spaces: Column, marked: Column) -> Column:
+        def among(signs: str) -> Column:
+            return F.regexp_count(marked, F.lit(f"[{signs}]")).cast("bigint")
+
+        named, white = (_CAPITALS, _DIGITS, _PUNCTUATION), spaces + among(_BREAKS)
+        small, other = length - spaces - F.length(marked), among(f"^{_BREAKS}{''.join(named)}")
+        classes = F.array(white, small, *map(among, named), other).alias("classes")
+        return F.struct((length - white).alias("word_chars"), among(_SYMBOLS).alias("n_symbols"), classes)
+
+    parts = F.struct(F.length(text), _occurrences(text, F.lit(" ")), F.regexp_replace(text, f"[{_PLAIN}]+", ""))
+    return _bind(parts, lambda own: count(own["col1"], own["col2"], own["col3"]))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so a long text costs no more than ``n log n``."""
-    windows = F.array_size(words) - (_REPEAT_WORDS - 1)
-    shifted = [F.slice(words, place + 1, windows) for place in range(_REPEAT_WORDS)]
-    fields = ", ".join(f"word{place}: string" for place in range(_REPEAT_WORDS))
-    zipped = F.arrays_zip(*shifted, F.sequence(F.lit(1), windows)).cast(f"array<struct<{fields}, start: int>>")
+    """Sorting brings equal windows together, so a long text costs no more than ``n log n``.
+
+    All windows are sorted as numbers made of a hash and a position. Only those that share a hash are then sorted
+    and compared by their words.
+    """
+    places = range(_REPEAT_WORDS)
+
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(words[start + place] for place in places)), 32) + start
+
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *(words[start + place] for place in places))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def starts_of_equals(items: Column, key: Callable, start: Callable) -> Column:
+        def both(one: Column, following: Column) -> Column:
+            return F.when(key(one) == key(following), F.array(start(one), start(following)))
+
+        pairs = _bind(F.sort_array(items), lambda own: F.zip_with(own, F.slice(own, 2, F.array_size(own)), both))
+        return F.array_distinct(F.flatten(F.array_compact(pairs)))
+
+    last = F.array_size(words) - _REPEAT_WORDS
+    numbers = F.transform(F.sequence(F.lit(0), last), numbered)
+    suspects = starts_of_equals(numbers, lambda n: F.shiftright(n, 32), lambda n: n.bitwiseAND(2**31 - 1).cast("int"))
+    repeats = starts_of_equals(F.transform(suspects, window), lambda w: w["text"], lambda w: w["start"])
+    covered = F.flatten(F.transform(repeats, lambda start: F.array(*(start + place for place in places))))
+    return F.when(last > 0, _count(F.array_distinct(covered))).otherwise(0)
+
 
-    def covered(one: Column, following: Column) -> Column:
-        same = F.lit(True)
-        for place in reversed(range(_REPEAT_WORDS)):
-            same &= one[f"word{place}"] == following[f"word{place}"]
-        return F.when(same, F.array(*(w["start"] + place for w in (one, following) for place in range(_REPEAT_WORDS))))
+def _common_word_counts(spaced: Column, n_words: Column, common: Column) -> Column:
+    """With a space of its own on either side, a word can be counted by plain search."""
+    space = F.lit(" ")
 
-    pairs = _bind(F.sort_array(zipped), lambda ordered: F.zip_with(ordered, F.slice(ordered, 2, windows), covered))
-    return F.when(windows > 1, _count(F.array_distinct(F.flatten(F.array_compact(pairs))))).otherwise(0)
+    def count(padded: Column) -> Column:
+        return F.transform(common, lambda word: _occurrences(padded, F.concat(space, word, space)))
 
+    counts = _bind(F.concat(space, F.replace(F.lower(spaced), space, F.lit("  ")), space), count)
+    return _bind(counts, lambda own: F.array_append(own, n_words - _total(own).cast("bigint")))
 
-def _common_word_counts(words: Column, common: Column) -> Column:
-    def tally(ranks: Column) -> Column:
-        counts = F.transform(common, lambda _, place: _count(ranks) - _count(F.array_remove(ranks, place + 1)))
-        return F.array_append(counts, _count(words) - _count(ranks))
 
-    return _bind(F.array_remove(F.transform(words, lambda word: F.array_position(common, F.lower(word))), 0), tally)
+def _occurrences(text: Column, part: Column) -> Column:
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("bigint")
 
 
-def _words(text: Column) -> Column:
-    """Splitting at one plain character needs no regular expression, and other white space is rare."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _spaced(text: Column) -> Column:
+    """The text with spaces for all white space. Splitting at one plain character needs no regular expression."""
+    return F.regexp_replace(text, f"[{_BREAKS}]", " ")
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
