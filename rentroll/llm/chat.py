@@ -4,7 +4,8 @@ Prefix sums of the turns' tokens lay a conversation out on a line, and the line
 end in one cell are the new turns of one window. Before them the window repeats the system turn and as many whole
 turns of history as fit. Only new assistant turns are under the loss mask, so each is learnt from exactly once.
 
-No step needs a whole conversation in one task: the sums are bucketed, and the turns are gathered by window.
+The texts are shuffled once, by conversation. A conversation too large for one task is summed in buckets instead
+and dealt out in sections of whole cells, each with copies of the turns that its windows may repeat.
 """
 
 from collections.abc import Callable
@@ -18,8 +19,10 @@ from rentroll.sources.scratch import materialize, materialize_result
 # A turn is TURN_START, its role, a line feed, its text and TURN_END.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TEMPLATE_TOKENS = 5
+_BYTES_PER_TOKEN, _BYTES_PER_TURN = 4, 128
 _TURNS_PER_BUCKET = 1024
 _SORTING_CHARACTERS = 4
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -28,7 +31,11 @@ def estimate_tokens(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, budget: int = 2048, history: int = 256, count_tokens: Callable[[Column], Column] = estimate_tokens
+    turns: DataFrame,
+    budget: int = 2048,
+    history: int = 256,
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    section_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One row per window of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -39,38 +46,22 @@ def format_conversations(
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, a repeated row is another
     turn, and rows without a ``conv_id`` are one conversation. ``count_tokens`` gets the escaped text, and may
-    return a column of exact counts instead. Other columns are ignored.
+    return a column of exact counts instead. Other columns are ignored, and an empty table has no windows.
+
+    A conversation of over ``section_bytes`` is spread over tasks, which changes the plan but not the windows.
     """
     if not 0 <= history < budget:
         raise ValueError("the history must be smaller than the budget")
-    placed = materialize_result(turns.sparkSession, lambda: _place_turns(turns, count_tokens), compress=True)
-    is_system = (F.col("position") == 0) & (F.col("role") == "system")
-    system = materialize(placed.where(is_system).select("conversation", F.col("tokens").alias("reserved")))
-    located = placed.join(system, "conversation", "left").fillna(0, "reserved")
-
-    room = F.greatest(budget - F.col("reserved"), F.lit(1))
-    overlap = F.least(F.lit(history), F.floor(room / 2))
-    stride = room - overlap
-
-    def cell_of(offset: Column) -> Column:
-        """The first cell is as long as the budget, since its window repeats nothing."""
-        return F.greatest(F.ceil((offset - budget) / stride), F.lit(0))
-
-    located = located.withColumn("cell", cell_of(F.col("stop")))
-    # A turn that reaches further back than history may would crowd out the others of its cell.
-    alone = (F.col("cell") > 0) & (F.col("start") < budget + (F.col("cell") - 1) * stride - overlap)
-    spans = located.groupBy("conversation", "reserved", "cell", alone).agg(
-        F.min("position").alias("first_turn"), F.min("start").alias("new"), F.max("stop").alias("until")
-    )
-    since = F.greatest(F.col("new") - overlap, F.col("until") - room, "reserved")
-    windows = spans.withColumn("since", F.least(since, "new"))
-    cells = F.array_distinct(F.array(cell_of(F.col("since")), cell_of(F.col("new")), "cell"))
-    windows = materialize(windows.select("conversation", "first_turn", "since", "until", cells.alias("cells")))
-
-    body = windows.withColumn("cell", F.explode("cells")).join(located, ["conversation", "cell"])
-    heads = windows.where("first_turn > 0").join(placed.where(is_system), "conversation")
-    columns = ["conversation", "first_turn", "position", "role", "text", "tokens"]
-    return _render(body.where("start >= since AND stop <= until").select(columns).union(heads.select(columns)), budget)
+    grid, rows = _Grid(budget, history), _counted_turns(turns, count_tokens)
+    size = F.sum(F.octet_length("turn.role") + F.octet_length("turn.text") + _BYTES_PER_TURN).alias("size")
+    large = materialize(rows.groupBy(F.col("conv_id").alias("large_id")).agg(size).where(F.col("size") > section_bytes))
+    if large.isEmpty():
+        return _cut_windows(_lay_out_whole(rows), grid)
+    is_listed = F.col("conv_id").eqNullSafe(F.col("large_id"))
+    whole = _lay_out_whole(rows.join(large, is_listed, "left_anti"))
+    cells = max(section_bytes // (_BYTES_PER_TOKEN * budget), 1)
+    in_sections = _lay_out_in_sections(rows.join(large, is_listed, "left_semi"), grid, cells)
+    return _cut_windows(whole, grid).union(_cut_windows(in_sections, grid))
 
 
 def parse_turns(text: Column) -> Column:
@@ -99,40 +90,132 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
-def _place_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """The escaped turns, each with its ``position`` and the ``start`` and ``stop`` of its tokens."""
+class _Grid:
+    """The cells of a conversation whose system turn has ``reserved`` tokens, as column expressions."""
+
+    def __init__(self, budget: int, history: int):
+        self.budget, self.history = budget, history
+        self.room = F.greatest(budget - F.col("reserved"), F.lit(1))
+        self.overlap = F.least(F.lit(history), F.floor(self.room / 2))
+        self.stride = self.room - self.overlap
+
+    def cell_of(self, offset: Column) -> Column:
+        """The first cell is as long as the budget, since its window repeats nothing."""
+        return F.greatest(F.ceil((offset - self.budget) / self.stride), F.lit(0))
+
+    def window_of(self, start: Column, stop: Column) -> Column:
+        """A turn that reaches further back than history may would crowd out the others of its cell, so it is alone."""
+        cell = self.cell_of(stop)
+        alone = (cell > 0) & (start < self.budget + (cell - 1) * self.stride - self.overlap)
+        return 2 * cell - alone.cast("int")
+
+
+def _counted_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each ``turn`` as a struct that sorts in the conversation's order, and its ``tokens``."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+    return turns.select(
+        "conv_id",
         F.struct(number.alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
-        (F.greatest(count_tokens(escape(text)), F.lit(0)) + _TEMPLATE_TOKENS).alias("tokens"),
-        F.floor(number / _TURNS_PER_BUCKET).alias("stretch"),
+        (F.greatest(count_tokens(escape(text)).cast("bigint"), F.lit(0)) + _TEMPLATE_TOKENS).alias("tokens"),
+    )
+
+
+def _lay_out_whole(rows: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, the ``start`` of its tokens and those ``reserved``, all in one ``section``."""
+    so_far = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(*_SO_FAR)
+    return rows.withColumns(
+        {
+            "position": F.count("*").over(so_far) - 1,
+            "start": F.sum("tokens").over(so_far) - F.col("tokens"),
+            "reserved": F.first(F.expr("IF(turn.role = 'system', tokens, 0)")).over(so_far),
+            "section": F.lit(0),
+            "is_copy": F.lit(False),
+        }
     )
+
+
+def _lay_out_in_sections(rows: DataFrame, grid: _Grid, cells: int) -> DataFrame:
+    """As :func:`_lay_out_whole`, in sections of that many cells. A turn that a later one needs ``is_copy`` there."""
+
+    def section_of(offset: Column) -> Column:
+        return F.floor(grid.cell_of(offset) / cells)
+
+    placed = materialize_result(rows.sparkSession, lambda: _sum_in_buckets(rows), compress=True)
+    is_system = (F.col("position") == 0) & (F.col("turn.role") == "system")
+    system = materialize(placed.where(is_system).withColumn("reserved", F.col("tokens")))
+    located = placed.join(system.select("conversation", "reserved"), "conversation", "left").fillna(0, "reserved")
+
+    # A turn can only be history to windows that end within their room of its start.
+    own, furthest = (section_of(F.col("start") + reach) for reach in (F.col("tokens"), F.greatest("tokens", grid.room)))
+    body = located.where(~is_system).withColumn("section", F.explode(F.sequence(own, furthest)))
+    heads = located.select("conversation", own.alias("section")).distinct().join(system, "conversation")
+    return body.unionByName(heads).withColumn("is_copy", F.col("section") != own)
+
+
+def _sum_in_buckets(rows: DataFrame) -> DataFrame:
+    """Add ``position`` and ``start`` without gathering a conversation, and its never null key, ``conversation``."""
+    stretch = F.floor(F.col("turn.number") / _TURNS_PER_BUCKET)
+    rows = rows.withColumns({"conversation": F.struct("conv_id"), "stretch": stretch})
     # Where very many turns share their numbers, the buckets follow the order of ties as well.
     tied = materialize(rows.groupBy("conversation", "stretch").count().where(F.col("count") > 4 * _TURNS_PER_BUCKET))
     rows = rows.join(tied, ["conversation", "stretch"], "left")
     among_ties = F.struct("turn.number", "turn.role", F.substring("turn.text", 1, _SORTING_CHARACTERS))
     bucket = F.struct("stretch", F.when(F.isnotnull("count"), among_ties))
     sums = {"position": ("sum", F.lit(1)), "start": ("sum", F.col("tokens"))}
-    summed = with_running(rows, ["conversation"], "turn", bucket, sums)
-    shown = [F.url_encode("turn.role").alias("role"), escape(F.col("turn.text")).alias("text")]
-    return summed.select("conversation", "position", *shown, "tokens", "start", F.expr("start + tokens AS stop"))
-
-
-def _render(members: DataFrame, budget: int) -> DataFrame:
-    """Join each window's turns, and note where the texts of its new assistant turns come to lie."""
-    rendered = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END))
-    in_window = Window.partitionBy("conversation", "first_turn").orderBy("position")
-    laid_out = members.withColumn("stop", F.sum(F.length(rendered)).over(in_window) - len(TURN_END))
-    is_new = F.col("position") >= F.col("first_turn")
-    target = F.struct((F.col("stop") - F.length("text")).alias("start"), "stop")
-    in_order = F.sort_array(F.collect_list(F.struct("position", rendered.alias("turn"))))
-    windows = laid_out.groupBy("conversation", "first_turn").agg(
-        F.count_if(~is_new).alias("n_repeated"),
-        F.sum("tokens").alias("n_tokens"),
-        (F.sum("tokens") > budget).alias("over_budget"),
-        F.array_join(in_order["turn"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(is_new & (F.col("role") == "assistant"), target))).alias("loss_spans"),
+    return with_running(rows, ["conversation"], "turn", bucket, sums).drop("stretch", "count")
+
+
+def _cut_windows(laid_out: DataFrame, grid: _Grid) -> DataFrame:
+    """Join each window's new turns, put what it repeats before them, and note where its targets come to lie."""
+    text_stop = F.col("chars") - len(TURN_END)
+    target = F.struct((text_stop - F.col("text_chars")).alias("start"), text_stop.alias("stop"))
+    new_turns = _with_context(laid_out, grid).where(~F.col("is_copy"))
+    windows = new_turns.groupBy("conv_id", "section", "reserved", "window").agg(
+        F.min("position").alias("first_turn"),
+        F.min("start").alias("start"),
+        F.sum("tokens").alias("tokens"),
+        F.min(F.col("chars") - F.length("shown")).alias("origin"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("position", "shown")))["shown"], "").alias("shown"),
+        F.sort_array(F.collect_list(F.when(F.col("is_target"), target))).alias("targets"),
+        F.collect_list("system").alias("system"),
+        F.flatten(F.collect_list("recent")).alias("recent"),
+    )
+    since = F.greatest(F.col("start") - grid.overlap, F.col("start") + F.col("tokens") - grid.room, "reserved")
+    windows = windows.withColumn("repeated", F.concat("system", F.filter("recent", lambda t: t["start"] >= since)))
+    prelude = F.array_join("repeated.shown", "")
+    n_tokens = F.aggregate("repeated.tokens", "tokens", lambda total, tokens: total + tokens)
+    windows = windows.withColumns({"n_tokens": n_tokens, "shift": F.length(prelude) - F.col("origin")})
+    return windows.select(
+        "conv_id",
+        "first_turn",
+        F.array_size("repeated").cast("bigint").alias("n_repeated"),
+        "n_tokens",
+        (F.col("n_tokens") > grid.budget).alias("over_budget"),
+        F.concat(prelude, "shown").alias("text"),
+        F.expr("transform(targets, t -> struct(t.start + shift AS start, t.stop + shift AS stop)) AS loss_spans"),
+    )
+
+
+def _with_context(laid_out: DataFrame, grid: _Grid) -> DataFrame:
+    """Each turn as ``shown``, with its ``window``. The first of a window has the ``system`` and ``recent`` turns."""
+    turns = laid_out.withColumn("text", escape(F.col("turn.text"))).withColumns(
+        {
+            "shown": F.concat(F.lit(TURN_START), F.url_encode("turn.role"), F.lit("\n"), "text", F.lit(TURN_END)),
+            "text_chars": F.length("text"),
+            "is_target": F.col("turn.role") == "assistant",
+            "window": grid.window_of(F.col("start"), F.col("start") + F.col("tokens")),
+        }
+    )
+    in_section = Window.partitionBy("conv_id", "section").orderBy("start")
+    so_far, just_before = in_section.rowsBetween(*_SO_FAR), in_section.rangeBetween(-max(grid.history, 1), -1)
+    is_system = (F.col("position") == 0) & (F.col("reserved") > 0)
+    turn = F.struct("start", "tokens", "shown")
+    opens = F.col("window") != F.lag("window").over(in_section)
+    return turns.withColumns(
+        {
+            "chars": F.sum(F.length("shown")).over(so_far),
+            "system": F.when(opens, F.first(F.when(is_system, turn)).over(so_far)),
+            "recent": F.when(opens, F.collect_list(F.when(F.col("tokens") <= grid.history, turn)).over(just_before)),
+        }
     )
-    return windows.select("conversation.conv_id", *windows.columns[1:])
