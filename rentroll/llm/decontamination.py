@@ -43,10 +43,10 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """For each document and each ``benchmark`` item (``item_id``, ``text``) found in it, the most similar window.
 
-    The columns are ``doc_id``, ``item_id``, ``start`` (in words, from 0; the earliest wins a tie), ``n_words``,
-    ``distance`` and ``similarity``. Case and punctuation are ignored. Null and wordless texts match nothing, on
-    either side, and an item shorter than a shingle must stand there word for word. A repeated document row gives
-    its matches again, a repeated item row does not. Other columns are ignored.
+    The columns are ``doc_id``, ``item_id``, ``start`` (in words, from 0), ``n_words``, ``distance`` and
+    ``similarity``. A tie goes to the smaller distance, then to the earlier window. Case and punctuation are ignored.
+    Null and wordless texts match nothing, on either side, and an item shorter than a shingle must stand there word
+    for word. A repeated document row gives its matches again, a repeated item row does not. Other columns are ignored.
     """
 
     def scan() -> DataFrame:
@@ -109,20 +109,22 @@ class _Matcher:
     def match(self, batch: pa.RecordBatch) -> Columns:
         words = folded_words(batch["text"])
         hashes, remaining, rows, strings = words.hashes(), words.remaining(), words.rows(), words.strings()
-        best = {}
+        best, longest = {}, words.counts.max()
         for width, by_length in self._indexes.items():
-            lengths = [length for length in by_length if length <= words.counts.max()]
+            lengths = [length for length in by_length if length <= longest]
             prints = sliding_fingerprints(window_hashes(hashes, width), (length - width + 1 for length in lengths))
             for length, windows in zip(lengths, prints, strict=True):
                 items, index = by_length[length]
-                for start, entry in zip(*index.search(windows), strict=True):
-                    if remaining[start] < length:
+                starts, entries = index.search(windows)
+                distances = np.bitwise_count(windows[starts] ^ index.fingerprints[entries])
+                # Nearest first, since no window needs verifying once a perfect one is known.
+                for distance, start, item in sorted(zip(distances.tolist(), starts, items[entries], strict=True)):
+                    known = best.get((rows[start], item), [-1])[-1]
+                    if known == 1 or remaining[start] < length:
                         continue
-                    pair = rows[start], items[entry]
-                    similarity = self._similarity(items[entry], strings[start : start + length].to_pylist())
-                    if similarity >= self.closeness.min_similarity and similarity > best.get(pair, [-1])[-1]:
-                        distance = np.bitwise_count(windows[start] ^ index.fingerprints[entry])
-                        best[pair] = start - words.bounds[rows[start]], length, int(distance), similarity
+                    similarity = self._similarity(item, strings[start : start + length].to_pylist())
+                    if similarity >= self.closeness.min_similarity and similarity > known:
+                        best[rows[start], item] = start - words.bounds[rows[start]], length, distance, similarity
         measures = ("start", "n_words", "distance", "similarity")
         return {
             "doc_id": [batch["doc_id"][row].as_py() for row, _ in best],

@@ -5,7 +5,7 @@ from itertools import zip_longest
 
 import numpy as np
 
-from rentroll.llm.batches import unroll
+from rentroll.llm.batches import offsets_of, unroll
 
 Planes = list[np.ndarray]
 
@@ -24,7 +24,8 @@ def sliding_fingerprints(features: np.ndarray, sizes: Iterable[int]) -> Iterator
         while covered < size:
             power = (size - covered).bit_length() - 1
             while len(powers) <= power:
-                powers.append(_widen(powers[-1], 1 << len(powers) - 1, powers[-1], 1 << len(powers)))
+                half = [plane.copy() for plane in powers[-1]]
+                powers.append(_widen(half, 1 << len(powers) - 1, powers[-1], 1 << len(powers)))
             counters = _widen(counters, covered, powers[power], covered + (1 << power))
             covered += 1 << power
         above_half = np.zeros_like(counters[0])
@@ -45,34 +46,45 @@ class HammingIndex:
         flips = np.flatnonzero(np.bitwise_count(np.arange(1 << _BLOCK_BITS)) <= radius // _BLOCKS).astype(np.int32)
         blocks = fingerprints.view("<u2").reshape(-1, _BLOCKS) + (np.arange(_BLOCKS, dtype=np.int32) << _BLOCK_BITS)
         keys = (blocks[:, :, None] ^ flips).ravel()
-        order = np.argsort(keys)
-        self.keys, self.owners = keys[order], (order // (_BLOCKS * len(flips))).astype(np.int32)
+        self.owners = (np.argsort(keys) // (_BLOCKS * len(flips))).astype(np.int32)
+        keys, counts = np.unique(keys, return_counts=True)
+        self.firsts = offsets_of(counts).astype(np.int32)
         self.flags = np.zeros(1 << _BLOCK_BITS, np.uint8)
         np.bitwise_or.at(self.flags, keys.astype(np.uint16), (1 << (keys >> _BLOCK_BITS)).astype(np.uint8))
+        self.bitmap = np.zeros(_BLOCKS << _BLOCK_BITS >> 5, np.uint32)
+        np.bitwise_or.at(self.bitmap, keys >> 5, 1 << (keys & 31).astype(np.uint32))
+        self.keys_before = offsets_of(np.bitwise_count(self.bitmap)).astype(np.int32)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a query and an indexed fingerprint within the radius, once, as two arrays of positions."""
         values = queries.view("<u2")
-        listed = np.flatnonzero((self.flags.take(values).view("<u4") & _OWN_FLAGS).view(np.uint8) != 0)
-        keys = (values[listed] + (listed % _BLOCKS << _BLOCK_BITS)).astype(np.int32)
-        firsts = np.searchsorted(self.keys, keys)
-        hit, place = unroll(np.searchsorted(self.keys, keys, "right") - firsts)
+        listed = ((self.flags.take(values, mode="wrap").view("<u4") & _OWN_FLAGS).view(np.uint8) != 0).nonzero()[0]
+        number = self._number_of(values[listed] + ((listed & _BLOCKS - 1) << _BLOCK_BITS))
+        firsts = self.firsts[number]
+        hit, place = unroll(self.firsts[number + 1] - firsts)
         query, owner = listed[hit] // _BLOCKS, self.owners[firsts[hit] + place]
-        close = np.bitwise_count(queries[query] ^ self.fingerprints[owner]) <= self.radius
-        return np.divmod(np.unique(query[close] * len(self.fingerprints) + owner[close]), len(self.fingerprints))
+        close = np.bitwise_count(queries[query] ^ self.fingerprints.take(owner)) <= self.radius
+        pairs = query[close] * len(self.fingerprints) + owner[close]
+        return np.divmod(np.unique(pairs) if len(pairs) else pairs, len(self.fingerprints))
+
+    def _number_of(self, keys: np.ndarray) -> np.ndarray:
+        """The place of listed keys among all that are listed: the bits set before theirs in the bitmap."""
+        word = keys >> 5
+        return self.keys_before[word].astype(np.intp) + np.bitwise_count(self.bitmap[word] & (1 << (keys & 31)) - 1)
 
 
 def _widen(left: Planes, left_size: int, right: Planes, size: int) -> Planes:
-    """The counters of windows of ``size``: those of ``left_size`` plus those of the windows that follow them."""
+    """The counters of windows of ``size``: those of the windows that follow are added, in place, to the left ones."""
     right = [plane[left_size:] for plane in right]
-    left = [plane[: len(right[0])] for plane in left]
-    if not left:
-        return right
-    total, carry = [left[0] ^ right[0]], left[0] & right[0]
-    for a, b in zip_longest(*sorted((left[1:], right[1:]), key=len, reverse=True)):
-        either = a if b is None else a ^ b
-        total.append(either ^ carry)
-        carry &= either
-        if b is not None:
-            carry |= a & b
-    return [*total, carry][: size.bit_length()]
+    total = [plane[: len(right[0])] for plane in left]
+    total += [np.zeros_like(right[0]) for _ in range(len(total), size.bit_length())]
+    carry, spare = total[0] & right[0], np.empty_like(right[0])
+    total[0] ^= right[0]
+    for plane, added in zip_longest(total[1:], right[1:]):
+        np.bitwise_and(plane, carry, out=spare)
+        plane ^= carry
+        carry, spare = spare, carry
+        if added is not None:
+            carry |= plane & added
+            plane ^= added
+    return total
