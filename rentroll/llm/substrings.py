@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from rentroll.llm import batches
 from rentroll.llm.batches import ROW_BYTES, SLICE_BYTES, binary_array, offsets_of, raw_bytes, text_slices
 from rentroll.llm.words import split_words, window_hashes
+from rentroll.sources.scratch import materialize
 
 _MESSAGE = "chunk bigint, bucket bigint, data binary"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, stop: bigint>>"
@@ -50,15 +51,13 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    result = StructType.fromDDL(_RESULT)
+    drawn, size = _draw_lots(documents, F.struct(documents.drop(*result.names)["*"]), chunk_bytes)
     parts = size // chunk_bytes + 1
     tasks = max(min(parts, _MOST_TASKS), int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     levels = [_Level(length, length == window, parts) for length in doubling_lengths(window, shortest)]
 
-    result = StructType.fromDDL(_RESULT)
-    carried = documents.drop(*result.names)
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), parts).alias("chunk")
-    packed = documents.select(chunk, "text", F.struct(carried["*"]).alias("carried"))
+    packed = drawn.select(F.pmod("lot", parts).alias("chunk"), "text", "carried")
     chunks = packed.repartition(tasks, "chunk").groupBy("chunk")
 
     def answered(questions: DataFrame, level: _Level) -> GroupedData:
@@ -89,6 +88,21 @@ def doubling_lengths(window: int, shortest: int) -> list[int]:
     return lengths
 
 
+def _draw_lots(documents: DataFrame, carried: Column, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Each ``text`` with its ``carried`` columns and the ``lot`` that chooses its chunk, and the size of them all.
+
+    A row's hash is the same on every retry, but all its repeats share it. If those would overfill a chunk, the rows
+    are numbered instead, and stored so that they keep their numbers.
+    """
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("lot"), "text", carried.alias("carried"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    lots = rows.groupBy("lot").agg(F.sum(size).alias("size"), (F.sum(size) - F.max(size)).alias("repeats"))
+    total, repeats = lots.agg(F.sum("size"), F.max("repeats")).fillna(0).first()
+    if repeats > chunk_bytes:
+        rows = materialize(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())), compress=True)
+    return rows, total
+
+
 class _Chunk:
     """A chunk's rows in an order that every level and every retry finds again, and the hashes of their words."""
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentroll.llm import queries
 from rentroll.llm.substrings import doubling_lengths, remove_repeated_passages
@@ -63,6 +64,15 @@ def test_repeated_rows_empty_each_other_and_cuts_keep_the_layout(spark):
     assert rows_of(cut, "doc_id", "text") == [(1, ""), (1, ""), (None, "a\n\nb\tc")]
 
 
+def test_a_row_that_is_most_of_the_table_is_spread_over_the_tasks(spark):
+    text = corpus.prose(3, 40)
+    documents = corpus.id_rows(spark, [(1, text)] * 2000 + [(2, f"own {text}")])
+    cut = remove_repeated_passages(documents, chunk_bytes=50_000).withColumn("task", F.spark_partition_id())
+    found = rows_of(cut, "doc_id", "text", "task")
+    assert [row[:2] for row in found] == [(1, "")] * 2000 + [(2, "own ")]
+    assert max(Counter(task for _, _, task in found).values()) < 700
+
+
 def test_columns_of_any_type_come_through(spark):
     extras = ["TIMESTAMP '2024-03-31 01:30' AS seen", "map('k', array(1.5, NULL)) AS facts", "NULL AS nothing"]
     documents = corpus.documents(spark, ["a text"]).selectExpr(*extras, "text", "int(doc_id) AS doc_id")
