@@ -43,7 +43,7 @@ def write_token_files(
     """Tokenize every document once and write a token folder, which must not hold one yet.
 
     A null or empty text is the end id alone, and a document longer than a block makes its block longer. Rows
-    without an id come first, and rows that share one are ordered by their tokens. Other columns are ignored.
+    without an id come first, and rows that share one go by a hash of their tokens. Other columns are ignored.
     """
     spark, id_type = documents.sparkSession, encoder.id_type
     folder = Folder(spark, path)
@@ -66,11 +66,13 @@ def write_token_files(
     with scratch_scope():
         texts = documents.select("doc_id", "text")
         tokens = batches.map_slices(texts, tokenize, "doc_id bigint, ids binary", ENCODING_BYTES)
-        tokens = materialize(tokens, compress=True)
-        counts = batches.histogram(tokens, ids_in, encoder.vocabulary_size)
+        # With these in the sort key, even the repeats of one row can be split between shards.
+        ties = {"digest": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
+        tokens = materialize(tokens.withColumns(ties), compress=True)
+        counts = batches.histogram(tokens.drop(*ties), ids_in, encoder.vocabulary_size)
         table, layout = FrequencyTable.from_counts(counts), batches.arrow_schema(_BLOCK)
         shards = min(max(int(counts.sum()) // shard_tokens + 1, spark.sparkContext.defaultParallelism), _MOST_SHARDS)
-        ordered = tokens.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "ids")
+        ordered = tokens.repartitionByRange(shards, "doc_id", *ties).sortWithinPartitions("doc_id", *ties)
         ordered.mapInArrow(encode, _BLOCK).write.options(**_BLOCK_FILE_OPTIONS).parquet((folder / "blocks").path)
 
     ends = F.col("offset") + F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)

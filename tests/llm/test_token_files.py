@@ -86,11 +86,18 @@ def test_odd_rows_in_small_blocks(spark, tmp_path, encoder, plain_ids):
 def test_the_manifest_goes_by_the_shards_that_were_written(spark, tmp_path, encoder, monkeypatch):
     documents = corpus.documents(spark, ["a"] * 60)
     by_range = type(documents).repartitionByRange
-    monkeypatch.setattr(type(documents), "repartitionByRange", lambda rows, count, key: by_range(rows, count + 5, key))
+    monkeypatch.setattr(type(documents), "repartitionByRange", lambda rows, n, *keys: by_range(rows, n + 5, *keys))
     write_token_files(documents, str(tmp_path), encoder)
     assert_same_rows(read_token_files(spark, str(tmp_path)).select("doc_id", "start"), [(i, 2 * i) for i in range(60)])
 
 
+def test_an_id_that_most_rows_share_is_split_between_shards(spark, tmp_path, encoder):
+    write_token_files(corpus.id_rows(spark, [(9, "b"), *[(5, "a")] * 2000]), str(tmp_path), encoder, shard_tokens=500)
+    found = read_token_files(spark, str(tmp_path)).select("doc_id", "start")
+    assert_same_rows(found, [*((5, 2 * n) for n in range(2000)), (9, 4000)])
+    assert spark.read.parquet(str(tmp_path / "blocks")).where("size(doc_ids) > 700").isEmpty()
+
+
 def test_an_empty_table(spark, tmp_path, encoder):
     write_token_files(corpus.documents(spark, []), str(tmp_path), encoder)
     assert read_token_files(spark, str(tmp_path)).collect() == []
