@@ -5,15 +5,19 @@ candidate if it is frequent, and it becomes a state if its next-word distributio
 context one word shorter. Each token is scored by the longest suffix of its history that is a state.
 
 A state has probabilities of its own for its frequent continuations, smoothed towards its parent's, and shares the
-rest out as its parent does. As "frequent" is a share of all tokens, a level has at most ``1 / min_share`` entries
-whatever the corpus, and can go to every task. The root has no such bound, so it stays a table: rare words are
-joined to it, and no rare word is a hot key. Words are told apart by 64-bit hashes.
+rest out as its parent does. "Frequent" is a fixed count, so the levels grow with the corpus and are tables.
+
+A state multiplies its parent's probability by a factor, so a text's log probability is a sum of weights of its word
+sequences. Tasks hold the commonest weights and join to all others, so no common sequence is a hot key. Words and
+sequences are told apart by 64-bit hashes.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,41 +26,74 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentroll.llm.batches import Columns, count_keys, map_slices, offsets_of
-from rentroll.llm.words import split_words
-from rentroll.sources.scratch import materialize
+from rentroll.llm.batches import (
+    SLICE_BYTES,
+    Columns,
+    binary_array,
+    count_keys,
+    map_slices,
+    offsets_of,
+    raw_bytes,
+    return_free_memory,
+    text_slices,
+)
+from rentroll.llm.words import mix, split_words
+from rentroll.sources.scratch import materialize, release
 
 _END = 0  # The key of the token that ends a text. As a context, it stands for the start of one.
 _ADDED_COUNT = 0.5
+_CONTEXT_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+_CHUNK_BYTES = 8 << 20
+_BUCKET_TOKENS = 1 << 19
+_WEIGHTS = ("known", "base", "lift")
+_TALLY = {"context": np.int64, "suffix": np.int64, "count": np.int32}
 
 
-@dataclass
-class Level:
-    """The frequent word sequences of one length, and the probability of the last word of each after the others.
+@dataclass(frozen=True)
+class _KeyFilter:
+    """A Bloom filter with three bits a key in one 64-bit slot. When crowded it lets more through, but loses no key."""
 
-    A single word's key is its hash. A longer sequence's key joins two numbers from the level below: that of its
-    context and that of its suffix. ``is_state`` and ``backoff``, the factor for all other words, go by context.
-    """
+    slots: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, max_bytes: int) -> "_KeyFilter":
+        size = 1 << max(min(table.count(), max_bytes // 8).bit_length() - 1, 0)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
+        filled = table.groupBy(F.shiftright("key", 18).bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
+        slots = np.zeros(size, np.int64)
+        slots[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(slots)
 
-    keys: np.ndarray
-    counts: np.ndarray
-    probabilities: np.ndarray
-    is_state: np.ndarray
-    backoff: np.ndarray
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
+        return self.slots.take(keys >> 18 & len(self.slots) - 1) & bits == bits
+
+
+@dataclass
+class _Cache:
+    """The weights of the commonest sequences, and a filter of all sequences that have any."""
+
+    commonest: pa.Table
+    weighted: _KeyFilter
 
     @cached_property
     def index(self) -> pd.Index:
-        return pd.Index(self.keys)
+        return pd.Index(self.commonest["key"].to_numpy())
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``vocabulary`` has each training token's ``key`` and ``count``."""
+    """A fitted model. ``states`` has a table for each length of context, from one word up.
 
-    vocabulary: DataFrame
+    ``weights`` says what each occurrence of a sequence (``key``) adds to a text: to its ``known`` tokens, to the
+    ``base`` score that it would have if none were known, and to the ``lift`` that the states give it.
+    """
+
+    weights: DataFrame
     train_tokens: int
     distinct_tokens: int
-    levels: list[Level]
+    states: list[DataFrame]
+    cache: _Cache
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known``, and log10 probability: ``base_score`` and ``score``.
@@ -64,66 +101,137 @@ class SuffixTree:
         ``base_score`` is that of the root alone. Tokens are the words, with A to Z lower-cased, and one end, so a
         null or blank text has one. Rows that share an id, or have none, are each scored. Other columns are ignored.
         """
-        schema = "doc_id bigint, n_tokens bigint, common_score double, lift double, rare array<bigint>"
-        walked = map_slices(documents.select("doc_id", "text"), partial(_score_slice, self.levels), schema)
+        schema = "doc_id bigint, n_tokens bigint, known bigint, base double, lift double, rare array<bigint>"
+        from_cache = partial(_score_slice, self.cache, len(self.states) + 1)
+        walked = map_slices(documents.select("doc_id", "text"), from_cache, schema)
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()), compress=True)
-        total = _smoothed_total(self.train_tokens, self.distinct_tokens)
-        rare = walked.select("row", F.explode("rare").alias("key")).join(self.vocabulary, "key", "left")
-        by_row = rare.groupBy("row").agg(
-            F.count_if(F.isnull("count")).alias("n_unknown"),
-            F.sum(F.log10((F.coalesce("count", F.lit(0)) + _ADDED_COUNT) / total)).alias("rare_score"),
-        )
-        return (
-            walked.join(by_row, "row", "left")
-            .fillna(0, ["n_unknown", "rare_score"])
-            .selectExpr(
-                "doc_id",
-                "n_tokens",
-                "n_tokens - n_unknown AS n_known",
-                "common_score + rare_score AS base_score",
-                "common_score + rare_score + lift AS score",
-            )
+        rare = walked.select("row", F.explode("rare").alias("key")).join(self.weights, "key", "left")
+        by_row = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
+        known, base, lift = (F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _WEIGHTS)
+        unknown = math.log10(_ADDED_COUNT / (self.train_tokens + _ADDED_COUNT * (self.distinct_tokens + 1)))
+        base += F.col("n_tokens") * unknown
+        return walked.join(by_row, "row", "left").select(
+            "doc_id", "n_tokens", known.alias("n_known"), base.alias("base_score"), (base + lift).alias("score")
         )
 
 
 def fit_suffix_tree(
-    documents: DataFrame, max_depth: int = 3, min_share: float = 1e-6, min_count: int = 3, prior: float = 20.0
+    documents: DataFrame,
+    max_depth: int = 3,
+    min_count: int = 3,
+    prior: float = 20.0,
+    cache_rows: int = 1 << 19,
+    filter_bytes: int = 16 << 20,
 ) -> SuffixTree:
     """Learn contexts of up to ``max_depth`` words from all documents, in one scan per level.
 
-    A sequence is frequent if it makes up ``min_share`` of the tokens and occurs ``min_count`` times. The parent's
-    distribution weighs as much as ``prior`` observations. With no documents, every token is unknown.
+    A sequence is frequent if it occurs ``min_count`` times. The parent's distribution weighs as much as ``prior``
+    observations. With no documents, every token is unknown. ``cache_rows`` and ``filter_bytes`` bound what goes to
+    every task, which changes how much is shuffled but not the scores.
+    """
+    words = materialize(count_keys(documents, _word_keys))
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    smoothed = F.col("count") + _ADDED_COUNT
+    root = words.withColumn("probability", smoothed / (tokens + _ADDED_COUNT * (distinct + 1)))
+    levels, states = [materialize(root.where(F.col("count") >= min_count))], []
+    parts = [words.withColumns({"known": F.lit(1), "base": F.log10(smoothed / _ADDED_COUNT), "lift": F.lit(0.0)})]
+    buckets = max(tokens // _BUCKET_TOKENS, 4 * documents.sparkSession.sparkContext.defaultParallelism)
+    while len(levels) <= max_depth and not levels[-1].isEmpty():
+        counts = _count_sequences(documents, len(levels), _KeyFilter.of(levels[-1], filter_bytes), buckets, min_count)
+        level, passed = _grow(levels[-1], counts, prior, math.log(tokens))
+        release(counts)
+        levels.append(level)
+        states.append(passed)
+        parts.append(passed.selectExpr("context AS key", "size AS count", "log10(backoff) AS lift"))
+        parts.append(level.select("key", "count", "lift").where(F.isnotnull("lift")))
+    by_key = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).fillna(0).groupBy("key")
+    weights = materialize(by_key.agg(F.max("count").alias("count"), *(F.sum(name).alias(name) for name in _WEIGHTS)))
+    release(words, *levels)
+    cache = _Cache(_commonest(weights, cache_rows), _KeyFilter.of(weights, filter_bytes))
+    return SuffixTree(weights, tokens, distinct, states, cache)
+
+
+def _count_sequences(documents: DataFrame, depth: int, below: _KeyFilter, buckets: int, min_count: int) -> DataFrame:
+    """The frequent sequences of ``depth + 1`` words: ``key``, ``count``, and the keys of ``context`` and ``suffix``.
+
+    These two lack the last and the first word, and must be frequent themselves. Each chunk of text adds up its
+    own sequences and packs them into one message per bucket of keys, where they are added up again.
     """
-    vocabulary = materialize(count_keys(documents, partial(_next_keys, [])))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        found = counts.where(F.col("count") >= max(min_count, min_share * tokens)).toArrow().sort_by("key")
-        return found["key"].to_numpy(), found["count"].to_numpy()
-
-    keys, counts = frequent(vocabulary)
-    root = (counts + _ADDED_COUNT) / _smoothed_total(tokens, distinct)
-    levels = [Level(keys, counts, root, np.ones(1, bool), np.ones(1))]
-    while len(levels) <= max_depth and len(levels[-1].keys):
-        keys, counts = frequent(count_keys(documents, partial(_next_keys, levels.copy())))
-        levels.append(_grow(levels[-1], keys, counts, prior, math.log(tokens)))
-    return SuffixTree(vocabulary, tokens, distinct, levels)
-
 
-def _grow(below: Level, keys: np.ndarray, counts: np.ndarray, prior: float, price: float) -> Level:
-    """Smooth each context's distribution and test it.
+    def candidates(texts: pa.Array) -> np.ndarray:
+        walk = _Walk(texts)
+        keys, is_whole = next(islice(walk.sequences(), depth - 1, None))
+        frequent = is_whole & below.may_hold(keys)
+        at = np.flatnonzero(frequent[:-1] & frequent[1:] & walk.is_scored[1:])
+        return np.stack([keys[at], keys[at + 1]])
+
+    def send(batch: pa.RecordBatch) -> Columns:
+        contexts, suffixes = np.hstack([candidates(part["text"]) for part in text_slices(batch, SLICE_BYTES)])
+        tally = _add_up(contexts, suffixes, np.ones(len(contexts), np.int8))
+        bucket = ((tally["key"] >> 32) + (1 << 31)) * buckets >> 32
+        firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        messages, bounds = {"bucket": bucket[firsts]}, np.append(firsts, len(bucket))
+        for name, kind in _TALLY.items():
+            values = tally[name].astype(kind, copy=False)
+            messages[name] = binary_array(values.view(np.uint8), bounds * values.itemsize)
+        return messages
+
+    def receive(messages: pa.Table) -> pa.Table:
+        return_free_memory()
+        tally = _add_up(*(raw_bytes(messages[name].combine_chunks())[0].view(kind) for name, kind in _TALLY.items()))
+        return pa.table(tally).filter(tally["count"] >= min_count)
+
+    schema = "bucket bigint, context binary, suffix binary, count binary"
+    by_bucket = map_slices(documents.select("text"), send, schema, _CHUNK_BYTES).groupBy("bucket")
+    return materialize(by_bucket.applyInArrow(receive, "key bigint, context bigint, suffix bigint, count bigint"))
+
+
+def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """The distinct sequences and their total counts, in the order of their keys."""
+    keys = _joined(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    totals, examples = np.add.reduceat(counts[order], firsts, dtype=np.int64), order[firsts]
+    return {"key": keys[firsts], "context": contexts[examples], "suffix": suffixes[examples], "count": totals}
+
+
+def _grow(below: DataFrame, counts: DataFrame, prior: float, price: float) -> tuple[DataFrame, DataFrame]:
+    """Smooth each context's distribution and test it. Gives the level's sequences, and its states.
 
     A context passes if its occurrences times its Kullback-Leibler divergence from its parent exceed ``price`` nats
     for each probability of its own. One that fails keeps its parent's distribution, but may still be extended.
+    A state's ``backoff`` is the factor for any next word, and a continuation's ``lift`` comes on top of that.
     """
-    context, inherited = keys >> 32, below.probabilities[keys & 0xFFFFFFFF]
-    own = (counts + prior * inherited) / (below.counts[context] + prior)
-    by_context = partial(np.bincount, context, minlength=len(below.keys))
-    rest = 1 - by_context(own)
-    backoff = rest / (1 - by_context(inherited))
-    divergence = by_context(own * np.log(own / inherited)) + rest * np.log(backoff)
-    is_state = below.counts * divergence > price * by_context()
-    return Level(keys, counts, np.where(is_state[context], own, inherited), is_state, np.where(is_state, backoff, 1))
+    sized = counts.join(below.selectExpr("key AS context", "count AS size"), "context")
+    entries = materialize(sized.join(below.selectExpr("key AS suffix", "probability AS inherited"), "suffix"))
+    count, size, inherited = F.col("count"), F.col("size"), F.col("inherited")
+    own = (count + prior * inherited) / (size + prior)
+    # What is left for the other words is positive, however close to 1 the sum is rounded.
+    parent_rest = F.greatest(1 - F.sum(inherited), F.lit(sys.float_info.epsilon))
+    rest = (size - F.sum(count) + prior * parent_rest) / (size + prior)
+    divergence = F.sum(own * F.ln(own / inherited)) + rest * F.ln(rest / parent_rest)
+    tested = entries.groupBy("context", "size").agg(
+        (rest / parent_rest).alias("backoff"), (size * divergence > price * F.count("*")).alias("is_state")
+    )
+    states = materialize(tested.where("is_state").drop("is_state"))
+    level = entries.join(states.drop("size"), "context", "left").select(
+        "key",
+        "count",
+        F.when(F.isnull("backoff"), inherited).otherwise(own).alias("probability"),
+        F.log10(own / inherited / F.col("backoff")).alias("lift"),
+    )
+    level = materialize(level)
+    release(entries)
+    return level, states
+
+
+def _commonest(weights: DataFrame, max_rows: int) -> pa.Table:
+    """The weights in as many of the highest bands of counts as fit in ``max_rows``."""
+    band = F.floor(4 * F.log2("count"))
+    sizes = weights.groupBy(band.alias("band")).count().toArrow().sort_by([("band", "descending")])
+    fitting = sizes["band"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) <= max_rows]
+    return weights.where(band.isin(fitting.tolist())).select("key", *_WEIGHTS).toArrow().combine_chunks()
 
 
 class _Walk:
@@ -132,55 +240,42 @@ class _Walk:
     def __init__(self, texts: pa.Array):
         words = split_words(pc.ascii_lower(texts))
         self.counts = words.counts + 1
-        self.starts = offsets_of(self.counts + 1)[:-1]
+        self.bounds = offsets_of(self.counts + 1)
         self.keys = np.insert(words.hashes().view(np.int64), np.repeat(words.bounds, 2)[1:-1], _END)
-        self.size = len(self.keys)
-        self.at = np.arange(self.size)
-        self.is_scored = np.ones(self.size, bool)
-        self.is_scored[self.starts] = False
+        self.is_scored = np.ones(len(self.keys), bool)
+        self.is_scored[self.bounds[:-1]] = False
 
-    def descend(self, levels: list[Level]) -> Iterator[np.ndarray]:
-        """Level by level, the number of the sequence that ends at each token, or -1 if it is not frequent.
+    def sequences(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1: the key of the sequence that ends at each token, and whether it lies in one text."""
+        keys, is_whole = self.keys, np.ones(len(self.keys), bool)
+        while True:
+            yield keys, is_whole
+            keys, is_whole = _joined(np.roll(keys, 1), keys), np.roll(is_whole, 1) & self.is_scored
 
-        Afterwards ``keys`` holds the sequences one word longer that could be frequent, and ``at`` where they end.
-        """
-        for level in levels:
-            numbers = np.full(self.size, -1)
-            numbers[self.at] = level.index.get_indexer(self.keys)
-            self.at = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & self.is_scored[1:]) + 1
-            self.keys = numbers[self.at - 1] << 32 | numbers[self.at]
-            yield numbers
 
-    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(self.is_scored, values, 0), self.starts)
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix((contexts + 1).view(np.uint64) * _CONTEXT_MULTIPLIER + suffixes.view(np.uint64)).view(np.int64)
 
 
-def _next_keys(levels: list[Level], texts: pa.Array) -> np.ndarray:
+def _word_keys(texts: pa.Array) -> np.ndarray:
     walk = _Walk(texts)
-    list(walk.descend(levels))
-    return walk.keys[walk.is_scored[walk.at]]
+    return walk.keys[walk.is_scored]
 
 
-def _score_slice(levels: list[Level], batch: pa.RecordBatch) -> Columns:
-    """Score what the tree can on its own. A rare word's probability is still to be multiplied by its root's."""
+def _score_slice(cache: _Cache, lengths: int, batch: pa.RecordBatch) -> Columns:
+    """Add up each text's cached weights, and list the ``rare`` sequences whose weights are still to be looked up."""
     walk = _Walk(batch["text"])
-    tokens, numbers = walk.keys, list(walk.descend(levels))
-    at_root = np.append(levels[0].probabilities, 1)[numbers[0]]
-    probabilities = at_root.copy()
-    for level, contexts, sequences in zip(levels[1:], numbers, numbers[1:], strict=False):
-        at = np.flatnonzero(np.append(level.is_state, False)[contexts[:-1]]) + 1
-        probabilities[at] *= level.backoff[contexts[at - 1]]
-        at = at[sequences[at] >= 0]
-        probabilities[at] = level.probabilities[sequences[at]]
-    is_rare = (numbers[0] < 0) & walk.is_scored
+    keys, wanted = (np.empty((len(walk.keys), lengths), kind) for kind in (np.int64, bool))
+    for place, (own, is_whole) in enumerate(islice(walk.sequences(), lengths)):
+        keys[:, place], wanted[:, place] = own, is_whole & walk.is_scored & cache.weighted.may_hold(own)
+    at = np.flatnonzero(wanted)
+    keys, rows = keys.take(at), np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(at, walk.bounds * lengths)))
+    numbers = cache.index.get_indexer(keys)
+    is_rare = numbers < 0
+    owners, numbers = rows[~is_rare], numbers[~is_rare]
     return {
         "doc_id": batch["doc_id"],
         "n_tokens": walk.counts,
-        "common_score": walk.sum_by_text(np.log10(at_root)),
-        "lift": walk.sum_by_text(np.log10(probabilities / at_root)),
-        "rare": pa.ListArray.from_arrays(offsets_of(walk.sum_by_text(is_rare)), tokens[is_rare]),
+        **{name: np.bincount(owners, cache.commonest[name].to_numpy()[numbers], len(batch)) for name in _WEIGHTS},
+        "rare": pa.ListArray.from_arrays(offsets_of(np.bincount(rows[is_rare], minlength=len(batch))), keys[is_rare]),
     }
-
-
-def _smoothed_total(tokens: int, distinct: int) -> float:
-    return tokens + _ADDED_COUNT * (distinct + 1)

@@ -70,7 +70,7 @@ def test_only_contexts_that_tell_something_become_states(spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choices(["a x b", "c x d"], k=40)) for _ in range(60)]
     tree, plain = fit_suffix_tree(corpus.documents(spark, texts)), PlainTree(texts)
-    assert [int(level.is_state.sum()) for level in tree.levels[2:]] == [2, 0]
+    assert [states.count() for states in tree.states[1:]] == [2, 0]
     for context in [("a", "x"), ("d", "c", "x"), (END,), ("never", "seen")]:
         assert sum(plain.probability(context, token) for token in [*plain.counts, "unknown"]) == pytest.approx(1)
     probes = ["a x b", "a x d", "A new x b"]
@@ -78,6 +78,27 @@ def test_only_contexts_that_tell_something_become_states(spark):
     assert_same_rows(tree.score(corpus.documents(spark, probes)), [(i, *plain.score(t)) for i, t in enumerate(probes)])
 
 
+def test_a_phrase_seen_three_times_is_learnt_among_millions_of_tokens(spark):
+    # Made-up filler, beside which the phrase is less than a millionth of the tokens.
+    texts = ["a b " * 4_000] * 400 + ["seldom said"] * 3
+    tree, plain = fit_suffix_tree(corpus.documents(spark, texts), max_depth=1), PlainTree(texts, depth=1)
+    probes = ["seldom said", "a b said"]
+    assert "seldom" in plain.state((END,))[0]
+    assert_same_rows(tree.score(corpus.documents(spark, probes)), [(i, *plain.score(t)) for i, t in enumerate(probes)])
+
+
+@pytest.mark.parametrize(("cache_rows", "filter_bytes"), [(0, 8), (40, 256)])
+def test_scores_are_the_same_when_the_cache_and_the_filter_overflow(spark, cache_rows, filter_bytes):
+    draw = random.Random(1)
+    phrases = [f"{corpus.prose(seed, 1)} of the {corpus.prose(100 + seed, 2)}" for seed in range(40)]
+    texts = [" ".join(draw.choices(phrases, k=20)) for _ in range(80)] + ["", "", "", corpus.prose(999, 30)]
+    tree = fit_suffix_tree(corpus.documents(spark, texts[:-1]), cache_rows=cache_rows, filter_bytes=filter_bytes)
+    plain = PlainTree(texts[:-1])
+    assert len(tree.cache.commonest) <= cache_rows < tree.weights.count()
+    assert tree.cache.weighted.slots.nbytes <= filter_bytes and not tree.states[-1].isEmpty()
+    assert_same_rows(tree.score(corpus.documents(spark, texts)), [(i, *plain.score(t)) for i, t in enumerate(texts)])
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(corpus.ODD_TEXTS), (4, "Two words"), (None, "nameless"), (None, "echo echo")]
     documents = corpus.with_clashing_columns(corpus.id_rows(spark, rows), "key", "row", "score")
