@@ -1,42 +1,54 @@
-"""Finding benchmark items inside documents, by SimHash of item-sized windows.
+"""Finding benchmark items inside documents, by the similarity of item-sized windows.
 
-For each length that an item has, every window of that many words gets a fingerprint of its word pairs. A Hamming
-index returns all items whose fingerprint lies within the radius, and the exact weighted similarity of their word
-shingles decides. The corpus is scanned in place. Items go to the tasks in shards of a checked size, one scan each.
+A window that is similar enough to an item must hold one of the item's heaviest word shingles, so an index of those
+finds every such window, and the exact weighted similarity of their shingles decides. If a radius is given, a Hamming
+index of the SimHash fingerprints of all windows picks the candidates instead. The corpus is scanned in place. Items
+go to the tasks in shards of a checked size, one scan each.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.llm.batches import ROW_BYTES, Columns, annotate, map_slices
 from rentroll.llm.hamming import HammingIndex, sliding_fingerprints
-from rentroll.llm.words import folded_words, window_hashes
+from rentroll.llm.words import Words, folded_words, window_hashes
 from rentroll.sources.scratch import materialize, materialize_result
 
 _MATCH = "doc_id bigint, item_id bigint, start bigint, n_words bigint, distance int, similarity double"
 _FEATURE_WORDS = 2
 _SLICE_BYTES = 192 << 10  # Small enough for a slice's window counters to stay in the processor's cache.
+_ROUNDING = 1e-9
+
+# A window to verify: its distance, its first word, the item, and a similarity that it cannot exceed.
+_Candidate = tuple[int, int, int, float]
 
 
 @dataclass(frozen=True)
 class Closeness:
-    """When a window counts as an item: fingerprints within ``radius`` bits, and at least ``min_similarity``.
+    """When a window counts as an item: at least ``min_similarity``, and fingerprints within ``radius`` bits if given.
 
     The similarity is the weighted Jaccard index of the two bags of shingles. A shingle of the item weighs
     ``1 / (1 + ln n)`` if ``n`` differently worded items have it, so shared instructions count for less than the
-    question itself. Any other shingle weighs 1.
+    question itself. Any other shingle weighs 1. Fingerprints are of word pairs, and an edit can move them far, so a
+    radius loses some similar windows.
     """
 
-    radius: int = 11
+    radius: int | None = None
     shingle_words: int = 5
     min_similarity: float = 0.8
 
+    def __post_init__(self):
+        if self.radius is None and self.min_similarity <= 0:
+            raise ValueError("without a radius, the least similarity must be above 0")
+
 
 def find_benchmark_passages(
     documents: DataFrame, benchmark: DataFrame, closeness: Closeness = Closeness(), shard_bytes: int = 8 << 20
@@ -108,8 +120,48 @@ class _Matcher:
 
     def match(self, batch: pa.RecordBatch) -> Columns:
         words = folded_words(batch["text"])
-        hashes, remaining, rows, strings = words.hashes(), words.remaining(), words.rows(), words.strings()
-        best, longest = {}, words.counts.max()
+        rows, strings, best = words.rows(), words.strings(), {}
+        search = self._sharing_shingles if self.closeness.radius is None else self._within_radius
+        for candidates in search(words):
+            # Nearest first, since a later window needs verifying only if it could be more similar.
+            for distance, start, item, at_most in sorted(candidates):
+                known = best.get((rows[start], item), [-1])[-1]
+                if known >= at_most:
+                    continue
+                length = len(self._words[item])
+                similarity = self._similarity(item, strings[start : start + length].to_pylist())
+                if similarity >= self.closeness.min_similarity and similarity > known:
+                    best[rows[start], item] = start - words.bounds[rows[start]], length, distance, similarity
+        measures = ("start", "n_words", "distance", "similarity")
+        return {
+            "doc_id": [batch["doc_id"][row].as_py() for row, _ in best],
+            "item_id": [self.items["item_id"][item].as_py() for _, item in best],
+            **{name: [match[place] for match in best.values()] for place, name in enumerate(measures)},
+        }
+
+    def _sharing_shingles(self, words: Words) -> Iterator[list[_Candidate]]:
+        """For each text and item, every window that has enough of the item's shingles to be similar."""
+        hashes, remaining, rows = words.hashes(), words.remaining(), words.rows()
+        for width, (index, owners) in self._anchors.items():
+            shingles, spans = window_hashes(hashes, width), {}
+            numbers = index.get_indexer(shingles)
+            for at in np.flatnonzero((numbers >= 0) & (remaining >= width)).tolist():
+                for item in owners[numbers[at]]:
+                    spans.setdefault((rows[at], item), [at, at])[1] = at
+            for (row, item), (first, last) in spans.items():
+                own, weights, whole = self._profiles[item]
+                begin = max(first + width - len(own), words.bounds[row])
+                end, size = min(last + len(own), words.bounds[row + 1]), len(own) - width + 1
+                found = np.array([weights.get(key, 0.0) for key in shingles[begin : end - width + 1].tolist()])
+                at_most = _sliding_sums(found, size) / (whole + _sliding_sums(found == 0, size)) + _ROUNDING
+                if starts := np.flatnonzero(at_most >= self.closeness.min_similarity).tolist():
+                    prints = _fingerprints(np.append(hashes[begin:end], own), len(own))
+                    distances = np.bitwise_count(prints ^ prints[end - begin]).tolist()
+                    yield [(distances[start], begin + start, item, min(at_most[start], 1)) for start in starts]
+
+    def _within_radius(self, words: Words) -> Iterator[list[_Candidate]]:
+        """For each length of item, every window whose fingerprint is within the radius of an item's."""
+        hashes, remaining, longest = words.hashes(), words.remaining(), words.counts.max()
         for width, by_length in self._indexes.items():
             lengths = [length for length in by_length if length <= longest]
             prints = sliding_fingerprints(window_hashes(hashes, width), (length - width + 1 for length in lengths))
@@ -117,20 +169,8 @@ class _Matcher:
                 items, index = by_length[length]
                 starts, entries = index.search(windows)
                 distances = np.bitwise_count(windows[starts] ^ index.fingerprints[entries])
-                # Nearest first, since no window needs verifying once a perfect one is known.
-                for distance, start, item in sorted(zip(distances.tolist(), starts, items[entries], strict=True)):
-                    known = best.get((rows[start], item), [-1])[-1]
-                    if known == 1 or remaining[start] < length:
-                        continue
-                    similarity = self._similarity(item, strings[start : start + length].to_pylist())
-                    if similarity >= self.closeness.min_similarity and similarity > known:
-                        best[rows[start], item] = start - words.bounds[rows[start]], length, distance, similarity
-        measures = ("start", "n_words", "distance", "similarity")
-        return {
-            "doc_id": [batch["doc_id"][row].as_py() for row, _ in best],
-            "item_id": [self.items["item_id"][item].as_py() for _, item in best],
-            **{name: [match[place] for match in best.values()] for place, name in enumerate(measures)},
-        }
+                near = zip(distances.tolist(), starts, items[entries], strict=True)
+                yield [(distance, start, item, 1) for distance, start, item in near if remaining[start] >= length]
 
     def _similarity(self, item: int, window: list[str]) -> float:
         weights = dict(self.items["shingles"][item].as_py())
@@ -144,6 +184,30 @@ class _Matcher:
         words = folded_words(self.items["text"].combine_chunks())
         return pa.LargeListArray.from_arrays(words.bounds, words.strings())
 
+    @cached_property
+    def _profiles(self) -> list[tuple[np.ndarray, dict[int, float], float]]:
+        """For each item: the hashes of its words, the weight of each shingle by its hash, and the weight of all."""
+        words, profiles = folded_words(self.items["text"].combine_chunks()), []
+        for item, own in enumerate(np.split(words.hashes(), words.bounds[1:])[:-1]):
+            width, strings = min(len(own), self.closeness.shingle_words), self._words[item].as_py()
+            by_text = dict(self.items["shingles"][item].as_py())
+            weights = [by_text[" ".join(strings[at : at + width])] for at in range(len(own) - width + 1)]
+            profiles.append((own, dict(zip(window_hashes(own, width).tolist(), weights, strict=False)), sum(weights)))
+        return profiles
+
+    @cached_property
+    def _anchors(self) -> dict[int, tuple[pd.Index, list[list[int]]]]:
+        """By words per shingle: the heaviest shingles of each item, more than a similar window can lack, and whose."""
+        anchors = defaultdict(lambda: defaultdict(list))
+        for item, (own, weights, whole) in enumerate(self._profiles):
+            may_lack = whole * (1 - self.closeness.min_similarity + _ROUNDING)
+            for key in sorted(weights, key=weights.get, reverse=True):
+                anchors[min(len(own), self.closeness.shingle_words)][key].append(item)
+                may_lack -= weights[key]
+                if may_lack < 0:
+                    break
+        return {width: (pd.Index(np.fromiter(keys, np.uint64)), list(keys.values())) for width, keys in anchors.items()}
+
     @cached_property
     def _indexes(self) -> dict[int, dict[int, tuple[np.ndarray, HammingIndex]]]:
         """By words per feature, then by ascending length: the items of that length and their index."""
@@ -151,11 +215,21 @@ class _Matcher:
         hashes, indexes = words.hashes(), defaultdict(dict)
         for length in np.unique(words.counts).tolist():
             items, width = np.flatnonzero(words.counts == length), min(length, _FEATURE_WORDS)
-            features = window_hashes(hashes[(words.bounds[items, None] + np.arange(length)).ravel()], width)
-            prints = next(sliding_fingerprints(features, [length - width + 1]))[::length].copy()
+            own = hashes[(words.bounds[items, None] + np.arange(length)).ravel()]
+            prints = _fingerprints(own, length)[::length].copy()
             indexes[width][length] = items, HammingIndex(prints, self.closeness.radius)
         return indexes
 
 
+def _fingerprints(hashes: np.ndarray, length: int) -> np.ndarray:
+    width = min(length, _FEATURE_WORDS)
+    return next(sliding_fingerprints(window_hashes(hashes, width), [length - width + 1]))
+
+
+def _sliding_sums(values: np.ndarray, size: int) -> np.ndarray:
+    totals = np.cumulative_sum(values, include_initial=True)
+    return totals[size:] - totals[:-size]
+
+
 def _shingles(words: list[str], width: int) -> Counter:
     return Counter(" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,6 +18,26 @@ def benchmark(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string").coalesce(1)
 
 
+def plain_similarities(items, texts):
+    """By text and item, the similarity of the best of all windows, where that is 0.8 or more. Both are word lists."""
+
+    def bag(words):
+        return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
+
+    def weight(shingles):
+        return sum(count * (1 / (1 + math.log(users.get(shingle, 1)))) for shingle, count in shingles.items())
+
+    users = Counter(shingle for item in set(map(tuple, items)) for shingle in bag(item))
+    bags, best = [bag(item) for item in items], []
+    for row, text in enumerate(texts):
+        present = bag(text).keys()
+        for number, (item, own) in enumerate(zip(items, bags, strict=True)):
+            if not present.isdisjoint(own):
+                windows = (bag(text[start : start + len(item)]) for start in range(len(text) - len(item) + 1))
+                best.append((row, number, max((weight(own & w) / weight(own | w) for w in windows), default=0)))
+    return [match for match in best if match[2] >= 0.8]
+
+
 def test_sliding_fingerprints_are_the_majority_of_each_window():
     features = np.random.default_rng(1).integers(0, 2**64, 150, np.uint64)
     sizes = [1, 2, 3, 4, 9, 10, 32, 33, 101, 150, 151]
@@ -64,6 +85,19 @@ def test_copies_and_light_edits_are_found_but_not_lookalikes(spark, shard_bytes)
     assert_same_rows(found.drop("distance"), expected)
 
 
+def test_every_similar_window_is_found_however_far_its_fingerprint(spark):
+    items = [f"{corpus.prose(seed % 9, 7)} {corpus.prose(seed, 14 + seed % 50)}".split() for seed in range(100, 250)]
+    texts = []
+    for seed, item in enumerate(items):
+        cut, around = (len(item) - 8) // 10, corpus.prose(1000 + seed, 16).split()
+        for edited in (item[:-cut], item[cut:], item[: -3 * cut], [*item[:9], "changed", *item[10:]]):
+            texts.append([*around[:8], *edited, *around[8:]])
+    documents = corpus.documents(spark, [" ".join(text) for text in texts])
+    found = find_benchmark_passages(documents, benchmark(spark, [" ".join(item) for item in items]))
+    assert_same_rows(found.select("doc_id", "item_id", "similarity"), plain_similarities(items, texts))
+    assert not found.where("distance > 11").isEmpty()
+
+
 def test_wording_that_items_share_weighs_less(spark):
     instructions = corpus.prose(1, 44)
     items = [f"{instructions} {corpus.prose(seed, 4)}" for seed in range(10, 30)]
