@@ -18,6 +18,7 @@ from rentroll.sources.scratch import materialize, materialize_result
 
 # A turn is TURN_START, its role, a line feed, its text and TURN_END.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+SECTION_BYTES = 4 << 20
 _TEMPLATE_TOKENS = 5
 _BYTES_PER_TOKEN, _BYTES_PER_TURN = 4, 128
 _TURNS_PER_BUCKET = 1024
@@ -35,7 +36,7 @@ def format_conversations(
     budget: int = 2048,
     history: int = 256,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
-    section_bytes: int = 4 << 20,
+    section_bytes: int = SECTION_BYTES,
 ) -> DataFrame:
     """One row per window of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
@@ -53,8 +54,7 @@ def format_conversations(
     if not 0 <= history < budget:
         raise ValueError("the history must be smaller than the budget")
     grid, rows = _Grid(budget, history), _counted_turns(turns, count_tokens)
-    size = F.sum(F.octet_length("turn.role") + F.octet_length("turn.text") + _BYTES_PER_TURN).alias("size")
-    large = materialize(rows.groupBy(F.col("conv_id").alias("large_id")).agg(size).where(F.col("size") > section_bytes))
+    large = large_conversations(turns, section_bytes)
     if large.isEmpty():
         return _cut_windows(_lay_out_whole(rows), grid)
     is_listed = F.col("conv_id").eqNullSafe(F.col("large_id"))
@@ -64,6 +64,13 @@ def format_conversations(
     return _cut_windows(whole, grid).union(_cut_windows(in_sections, grid))
 
 
+def large_conversations(turns: DataFrame, section_bytes: int = SECTION_BYTES) -> DataFrame:
+    """The ``large_id`` of each conversation of over ``section_bytes``, stored."""
+    rows = _counted_turns(turns, estimate_tokens)
+    size = F.sum(F.octet_length("turn.role") + F.octet_length("turn.text") + _BYTES_PER_TURN).alias("size")
+    return materialize(rows.groupBy(F.col("conv_id").alias("large_id")).agg(size).where(F.col("size") > section_bytes))
+
+
 def parse_turns(text: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a window, as they were given."""
 
