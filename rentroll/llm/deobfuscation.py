@@ -1,15 +1,20 @@
 """Undoing leetspeak, spacing and repetition with a noisy channel under a character language model.
 
 Each character of a text may stand for itself, for a letter that it resembles, or for nothing. These choices form a
-lattice, and Viterbi decoding finds the path that the channel and the language model together like best. Ordinary
-words have one path only, so just the stretches that show a sign of disguise are decoded.
+lattice, and Viterbi decoding finds the path that the channel and the language model together like best.
+
+Stretches that show a sign of disguise are decoded first. Doubled letters and blanks between letters are also part of
+ordinary text, so a second pass decodes them at a surcharge: every word with a doubled letter, and every run of
+pieces whose blanks the model finds unlikely. The model alone would join some ordinary words, so such a reading
+stands only if it reveals something that the caller looks for.
 """
 
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +44,9 @@ SPACERS = " *-._~"
 # The channel's costs, as negative log probabilities. A repeat costs about what the model charges for a letter.
 _LOOKALIKE_COST, _SPACER_COST, _REPEAT_COST = 0.5, 0.5, 2.0
 _SIGN_IN_WORD_COST = 8.0
+_UNMARKED_COST = 4.0  # The surcharge on each change where nothing but the model speaks for a disguise.
+_UNLIKELY_COST = 9.0  # A character that costs the model more than this casts doubt on a blank beside it.
+_REMEMBERED_STRETCHES, _REMEMBERED_LENGTH = 1 << 17, 40
 
 # The model's 32 symbols: a gap between words, any digit, a to z without accents, and four classes of other letters.
 _GAP, _DIGIT, _FIRST_LETTER, _FIRST_OTHER = 0, 1, 2, 28
@@ -64,8 +72,11 @@ class Deobfuscator:
 
     costs: np.ndarray
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """The likeliest plain form of each text, in lower case and with spaces for its control characters."""
+    def restore(self, texts: pa.Array, evidence: Callable[[pa.Array], np.ndarray] | None = None) -> pa.Array:
+        """The likeliest plain form of each text, in lower case and with spaces for its control characters.
+
+        Doubled letters and split words are undone where ``evidence`` rates the reading above the stretch as written.
+        """
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x00-\x1f]", " ")
         marked = pc.replace_substring_regex(plain, _DOUBTFUL, "\x01\\0\x01")
         decoded, restored = {}, []
@@ -74,12 +85,12 @@ class Deobfuscator:
             decoded.update((stretch, self.decode(stretch)) for stretch in parts[1::2] if stretch not in decoded)
             parts[1::2] = [decoded[stretch] for stretch in parts[1::2]]
             restored.append("".join(parts))
-        return pa.array(restored, pa.string())
+        return pa.array(self._restore_unmarked(restored, evidence) if evidence else restored, pa.string())
 
-    def decode(self, stretch: str) -> str:
+    def decode(self, stretch: str, surcharge: float = 0.0) -> str:
         """The cheapest reading of a stretch that stands between gaps. A state is the model's context."""
         paths = {0: (0.0, None)}
-        for choices in lattice(stretch + " "):
+        for choices in lattice(stretch + " ", surcharge):
             following = {}
             for context, (cost, trail) in paths.items():
                 for output, channel_cost in choices:
@@ -102,6 +113,61 @@ class Deobfuscator:
         gram = context << _SYMBOL_BITS | symbol
         return gram % _CONTEXTS, self.costs.item(gram)
 
+    def _restore_unmarked(self, texts: list[str], evidence: Callable[[pa.Array], np.ndarray]) -> list[str]:
+        """Decode the runs of letters that hold a doubled letter or an unlikely blank. No text has a line feed."""
+        margin = " " * _ORDER
+        text = "\n".join([margin, *texts, margin])
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        symbols = np.frombuffer(self._symbols, np.uint8).take(codes, mode="clip")
+        inside = symbols >= _FIRST_LETTER
+        doubled = np.flatnonzero((codes[:-1] == codes[1:]) & inside[1:])
+        blanks = np.flatnonzero((codes[1:-1] == ord(" ")) & inside[:-2] & inside[2:]) + 1
+        blanks = blanks[self._are_unlikely(symbols, blanks)]
+        inside[blanks] = True
+        runs = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2)
+        doubtful = runs[np.unique(np.searchsorted(runs[:, 1], np.append(doubled, blanks)))].tolist()
+        stretches = {text[start:stop] for start, stop in doubtful}
+        changed = {stretch: reading for stretch in stretches if (reading := self._reading(stretch)) != stretch}
+        if not changed:
+            return texts
+        reveals = evidence(pa.array(changed.values())) > evidence(pa.array(changed.keys()))
+        accepted, parts, done = dict(compress(changed.items(), reveals)), [], 0
+        for start, stop in doubtful:
+            if text[start:stop] in accepted:
+                parts += text[done:start], accepted[text[start:stop]]
+                done = stop
+        return "".join([*parts, text[done:]]).split("\n")[1:-1]
+
+    def _are_unlikely(self, symbols: np.ndarray, blanks: np.ndarray) -> np.ndarray:
+        """Whether it pays to drop each blank, or an unlikely character has it in its context or stands before it."""
+
+        def costs(offsets: list[int]) -> Iterator[np.ndarray]:
+            gram = 0
+            for place, offset in enumerate(offsets, 1):
+                gram = (gram & _CONTEXTS - 1) << _SYMBOL_BITS | around[offset]
+                if place >= _ORDER:
+                    yield self.costs.take(gram) * (gram & _SYMBOLS**2 - 1 != _GAP)
+
+        around = {offset: symbols.take(blanks + offset).astype(np.int32) for offset in range(-_ORDER, _ORDER)}
+        apart = np.array(list(costs(list(around))))
+        saved = apart.sum(axis=0) - sum(costs([offset for offset in around if offset]))
+        return (saved > _SPACER_COST + _UNMARKED_COST) | (apart.max(axis=0) > _UNLIKELY_COST)
+
+    def _reading(self, stretch: str) -> str:
+        """Decode a stretch without a sign of disguise. Short ones recur, so their readings are remembered."""
+        if stretch in self._readings:
+            return self._readings[stretch]
+        if len(self._readings) >= _REMEMBERED_STRETCHES:
+            self._readings.clear()
+        reading = self.decode(stretch, _UNMARKED_COST)
+        if len(stretch) <= _REMEMBERED_LENGTH:
+            self._readings[stretch] = reading
+        return reading
+
+    @cached_property
+    def _readings(self) -> dict[str, str]:
+        return {}
+
     @cached_property
     def _symbols(self) -> bytes:
         return _symbol_table().tobytes()
@@ -135,12 +201,14 @@ def fit_deobfuscator(documents: DataFrame) -> Deobfuscator:
     return Deobfuscator(-np.log(probabilities).astype(np.float32).ravel())
 
 
-def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what it may stand for and at what cost."""
+def lattice(stretch: str, surcharge: float = 0.0) -> Iterator[list[tuple[str, float]]]:
+    """For each character, what it may stand for and at what cost. All but the character itself cost ``surcharge``."""
     for before, sign, after in zip(" " + stretch, stretch, stretch[1:] + " ", strict=False):
         suspect = sign in LOOKALIKES and (after.isalpha() or before.isalpha() and sign != "!")
-        choices = [(sign, _SIGN_IN_WORD_COST * suspect), *((one, _LOOKALIKE_COST) for one in LOOKALIKES.get(sign, ""))]
-        yield choices + [("", _SPACER_COST if sign in SPACERS else _REPEAT_COST)] * _may_vanish(before, sign, after)
+        changes = [(one, _LOOKALIKE_COST + surcharge) for one in LOOKALIKES.get(sign, "")]
+        if _may_vanish(before, sign, after):
+            changes.append(("", (_SPACER_COST if sign in SPACERS else _REPEAT_COST) + surcharge))
+        yield [(sign, _SIGN_IN_WORD_COST * suspect), *changes]
 
 
 def _may_vanish(before: str, sign: str, after: str) -> bool:

@@ -40,10 +40,12 @@ class ToxicityModel:
         A null or empty text gets the score of any text without a known term.
         """
 
+        def evidence(texts: pa.Array) -> np.ndarray:
+            return _term_features(texts, self.terms).times(self.weights)
+
         def score(texts: pa.Array) -> Columns:
-            restored = self.deobfuscator.restore(texts)
-            evidence = _term_features(restored, self.terms).times(self.weights)
-            return {"score": sigmoid(evidence + self.intercept), "restored": restored}
+            restored = self.deobfuscator.restore(texts, evidence)
+            return {"score": sigmoid(evidence(restored) + self.intercept), "restored": restored}
 
         return annotate(documents, score, "score double" + with_text * ", restored string")
 

@@ -43,6 +43,21 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
     assert model.deobfuscator.restore(texts).to_pylist() == expected
 
 
+def test_doubled_letters_and_split_words_are_restored(spark, model):
+    # Spellings made up for the test.
+    words = {"stuupid": "stupid", "iiddiioott": "idiot", "stu pid": "stupid", "st up id": "stupid", "l0s er": "loser"}
+    texts = [f"kami {disguise} denra, well known" for disguise in words]
+    scored = model.apply(corpus.documents(spark, texts), with_text=True).where("score > 0.5")
+    expected = [(i, f"kami {word} denra, well known") for i, word in enumerate(words.values())]
+    assert_same_rows(scored.select("doc_id", "restored"), expected)
+
+
+def test_ordinary_doubled_letters_and_blanks_stay(spark, model):
+    texts = [f"{corpus.prose(seed, 50)} well known idiot" for seed in range(2000, 2020)] + ["", "stu", "pid"]
+    scored = model.apply(corpus.documents(spark, texts), with_text=True)
+    assert_same_rows(scored.select("doc_id", "restored"), list(enumerate(texts)))
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "k4m1 1", "b.a.d3nnn", "$$0l"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
     def cost(path):
