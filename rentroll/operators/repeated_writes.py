@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import month_of
+from rentroll.operators.prefilter import may_be_among
 from rentroll.sources.scratch import materialize
 
 WRITE = ["freguesia", "scraped_at"]
@@ -21,31 +22,45 @@ def superseded_writes(raw: DataFrame) -> DataFrame:
     Writes are never compared all with all. The latest of those with equal ids stands for them, and it is held only
     against the later writes that have its rarest id, so neither a page stored very often nor an advert that shows
     on every page makes the work grow quadratically.
+
+    Only ids that recur in their area and month are compared, since a write with any other is not superseded.
     """
-    named = raw.where((F.col("id") != "") & F.isnotnull("freguesia")).select(*WRITE, "id").distinct()
-    ids = materialize(named.withColumn("month", month_of("scraped_at")), compress=True)
+    named = raw.where((F.col("id") != "") & F.isnotnull("freguesia")).select(*WRITE, "id")
+    named = _with_recurrence(named.withColumn("month", month_of("scraped_at")))
+    suspects = named.groupBy(*WRITE).agg(F.every("may_recur").alias("is_suspect")).where("is_suspect")
+    ids = materialize(named.where("may_recur").drop("may_recur").distinct(), compress=True)
     content = F.struct("freguesia", F.min("month"), *(F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in (1, 2)))
-    writes = materialize(ids.groupBy(*WRITE).agg(content.alias("content")))
-    latest = materialize(writes.groupBy("content").agg(F.max("scraped_at").alias("latest_copy")))
+    writes = materialize(ids.groupBy(*WRITE).agg(content.alias("content")).join(suspects, WRITE, "left"))
+    copies = (F.max("scraped_at").alias("latest_copy"), F.max("is_suspect").alias("has_suspect"))
+    latest = materialize(writes.groupBy("content").agg(*copies))
 
-    standing = latest.selectExpr("content.freguesia", "latest_copy AS scraped_at")
-    covers = _latest_covers(materialize(ids.join(standing, WRITE, "left_semi"), compress=True))
+    standing = latest.selectExpr("content.freguesia", "latest_copy AS scraped_at", "has_suspect")
+    covers = _latest_covers(materialize(ids.join(standing, WRITE), compress=True))
     return (
-        writes.join(latest, "content")
+        writes.where("is_suspect")
+        .join(latest, "content")
         .join(covers.withColumnRenamed("scraped_at", "latest_copy"), ["freguesia", "latest_copy"], "left")
         .select(*WRITE, F.coalesce("cover", "latest_copy").alias("superseded_at"))
         .where("superseded_at > scraped_at")
     )
 
 
+def _with_recurrence(named: DataFrame) -> DataFrame:
+    """Add ``may_recur``: true if another write of the area and month has the row's id, and by chance for a few more."""
+    hashed = named.withColumn("listing", F.xxhash64(*_LISTING))
+    recurring = hashed.groupBy("listing").agg((F.min("scraped_at") < F.max("scraped_at")).alias("recurs"))
+    return hashed.withColumn("may_recur", may_be_among(recurring.where("recurs"), ["listing"])).drop("listing")
+
+
 def _latest_covers(ids: DataFrame) -> DataFrame:
-    """Each write that a later one holds entirely, with the time of the latest such ``cover``."""
+    """Each write that ``has_suspect`` and that a later one holds entirely, with the time of the latest such ``cover``."""
     sightings = materialize(ids.groupBy(*_LISTING).count())
     rarest = F.min(F.struct("count", "month", "id")).alias("rarest")
-    writes = ids.join(sightings, _LISTING).groupBy(*WRITE).agg(rarest, F.count("*").alias("size"))
+    doubtful = ids.where("has_suspect")
+    writes = doubtful.join(sightings, _LISTING).groupBy(*WRITE).agg(rarest, F.count("*").alias("size"))
     anchors = materialize(writes.where("rarest.count > 1").select(*WRITE, "size", "rarest.month", "rarest.id"))
     others = ids.withColumnRenamed("scraped_at", "cover")
     candidates = anchors.join(others, _LISTING).where("cover > scraped_at").select(*WRITE, "size", "cover")
-    shared = materialize(candidates).join(ids, WRITE).join(others, ["freguesia", "cover", "id"], "left_semi")
+    shared = materialize(candidates).join(doubtful, WRITE).join(others, ["freguesia", "cover", "id"], "left_semi")
     covering = shared.groupBy(*WRITE, "cover", "size").count().where("count = size")
     return covering.groupBy(*WRITE).agg(F.max("cover").alias("cover"))

@@ -3,8 +3,10 @@
 import uuid
 
 from rentroll.functions.dates import month_of
+from rentroll.operators.prefilter import may_be_among
 from rentroll.operators.repeated_writes import WRITE, superseded_writes
 from rentroll.plans.ingest import close_run
+from rentroll.session import small_splits
 from rentroll.sources.scratch import materialize, scratch_scope
 from rentroll.sources.warehouse import Warehouse
 
@@ -19,8 +21,12 @@ def purge_repeated_writes(warehouse: Warehouse) -> None:
     close_run(warehouse)
     table, purged = warehouse["raw_listings"], warehouse["purged_listings"].create()
     raw = table.read()
-    superseded = materialize(superseded_writes(raw))
+    with small_splits(warehouse.spark):
+        superseded = materialize(superseded_writes(raw))
     if months := [month for (month,) in superseded.select(month_of("scraped_at")).distinct().collect()]:
         not_yet_aside = materialize(superseded.join(purged.read().select(WRITE).distinct(), WRITE, "left_anti"))
-        purged.append(raw.join(not_yet_aside, WRITE), f"purge-{uuid.uuid4().hex}")
-        table.rewrite(raw.join(superseded, WRITE, "left_anti"), months)
+        # The rows of most other writes go straight from the scan to the new table.
+        suspect = may_be_among(superseded, WRITE)
+        suspects = materialize(raw.where(suspect), compress=True)
+        purged.append(suspects.join(not_yet_aside, WRITE), f"purge-{uuid.uuid4().hex}")
+        table.rewrite(raw.where(~suspect).unionByName(suspects.join(superseded, WRITE, "left_anti")), months)

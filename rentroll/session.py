@@ -1,7 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +27,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SMALL_SPLIT_BYTES = 16 << 20
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from ``spark-submit`` or ``settings``."""
@@ -49,6 +51,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Has the jobs that run inside it read at most 16 MB of files per task, or less if the session says so.
+
+    Listings are over ten times larger in memory than in Parquet, so a task that groups a usual split spills it.
+    """
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(min(usual, _SMALL_SPLIT_BYTES))})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")

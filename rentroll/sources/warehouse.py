@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from rentroll.errors import MissingTableError
 from rentroll.functions.dates import month_of
 from rentroll.functions.grouping import after_join, window_by
+from rentroll.session import temporary_settings
 from rentroll.sources.catalog import REMOVED, TABLES, TableSpec
 from rentroll.sources.files import Folder
 from rentroll.sources.inputs import read_input, table_path
@@ -35,6 +36,9 @@ _SLOTS = ("blue", "green")
 _FEWEST_BATCHES_TO_FOLD = 16
 _MOST_BATCHES_UNFOLDED = 1000
 _SEQUENCE_DIGITS = 12
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+# Every open file buffers one row group.
+_PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
 class Warehouse:
@@ -274,8 +278,7 @@ class Table:
         return self._spark.read.schema(self.spec.schema).parquet(slot.path).selectExpr(*self.schema.names)
 
     def _write(self, rows: DataFrame, folder: Folder, overwrite: str = "static") -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(*self.spec.partition_by).parquet(folder.path)
+        write_partitioned(rows, folder.path, self.spec.partition_by, "overwrite", partitionOverwriteMode=overwrite)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Rows with the declared columns and types. Only optional columns may be missing."""
@@ -287,5 +290,14 @@ class Table:
         return rows.selectExpr(*declared, *extra)
 
 
+def write_partitioned(rows: DataFrame, path: str, by: Iterable[str], mode: str = "error", **options: str) -> None:
+    """Write Parquet with a folder for each value of the columns ``by``.
+
+    A task keeps a file open per folder instead of sorting all its rows. It sorts only if it meets very many folders.
+    """
+    with temporary_settings(rows.sparkSession, _OPEN_FILES):
+        rows.write.mode(mode).options(**_PARQUET, **options).partitionBy(*by).parquet(path)
+
+
 def _batch_name(sequence: int) -> str:
     return str(sequence).zfill(_SEQUENCE_DIGITS)

@@ -8,6 +8,7 @@ from tests.support import plain_pages as plain
 from tests.support.build import at, frame, listing, write_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import crash_while_writing
+from tests.support.writes import recorded_writes
 
 READABLE = {
     None: None,
@@ -87,3 +88,13 @@ def test_an_interrupted_purge_loses_nothing_and_later_jobs_know_what_it_did(spar
     assert purged == [(id, at("2024-01-03")) for id in ["", "", *"aaabb"]]
     assert transform.refresh_marts(warehouse) == [date(2024, 1, 1)]
     assert warehouse.read("mart_listings").count() == raw.count() - 7
+
+
+def test_a_purge_compares_only_the_ids_that_recur(spark, warehouse):
+    writes = {"01": ["a", "b"], "02": ["a", "b", "once"], "03": ["a", "b", "c", *range(2000)], "04": ["c"]}
+    rows = [listing(id, seen=f"2024-01-{day}") for day, ids in writes.items() for id in ids]
+    warehouse["raw_listings"].append(frame(spark, "raw_listings", rows), "first")
+    with recorded_writes() as stored:
+        repair.purge_repeated_writes(warehouse)
+    assert rows_of(warehouse.read("purged_listings"), "id", "superseded_at") == [(id, at("2024-01-03")) for id in "ab"]
+    assert max(write.rows for write in stored if "rentroll-step" in write.path) < 200
