@@ -9,17 +9,20 @@ Among many adverts of one place, some are bound to be close. So a pair is scored
 adverts would agree as well by chance, and is no match unless that number is small.
 
 Every listing gets its best match, exactly and without pairing the listings of a street: it looks up
-the few floor areas within reach, and in each only the nearest rent below and above its own.
+the few floor areas within reach, and in each only the nearest rent below and above its own. The
+search tells places apart by 64-bit hashes, so that no title or area name is shuffled with it.
 """
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.functions import titles
-from rentroll.functions.grouping import aggregate_by, window_by
+from rentroll.functions.grouping import window_by
+from rentroll.operators.prefilter import may_be_among
+from rentroll.session import small_splits
 from rentroll.sources.catalog import FLAGS
 from rentroll.sources.scratch import frees_its_steps, materialize
 
@@ -35,8 +38,7 @@ class Tolerance(NamedTuple):
 TOLERANCES = {"address": Tolerance(4, 0.12), "street": Tolerance(2, 0.06), "title": Tolerance(1, 0.03)}
 
 _BLOCK = ["freguesia", "rooms", *FLAGS, "place", "door"]
-_CELL = [*_BLOCK, "sqm"]
-_SQM_PER_BAND = 128
+_CELL = ["block", "sqm"]
 _NO_DOOR, _ANY_DOOR = "", "*"
 
 # How usual a size and rent are is counted in patches of this many square metres and this much log rent.
@@ -59,7 +61,7 @@ def describe_places(current: DataFrame) -> DataFrame:
                 "is_street": F.isnotnull("street"),
             }
         )
-        .select("listing_id", *_CELL, "price", "is_street")
+        .select("listing_id", *_BLOCK, "sqm", "price", "is_street")
     )
 
 
@@ -73,23 +75,29 @@ def best_matches(
     that come as close in floor area and rent. About three times ``max_chance`` of unrelated listings get a match,
     however dense the area. Matches rank by evidence, then by equal spelling, then by the two gaps.
     """
-    listings = materialize(describe_places(current), compress=True)
-    placed = listings.where(F.col("place") != "")
-    offers = placed.withColumn("door", _doors(F.array("door", F.lit(_ANY_DOOR)), F.array("door")))
-    crowds = materialize(offers.groupBy(*_BLOCK).agg(F.count("*").alias("crowd")).where("crowd > 2"))
-    askers = placed.join(crowds.withColumnRenamed("crowd", "own_crowd"), _BLOCK, "left")
-    searches = _with_crowding(_searches(askers, tolerances).join(crowds, _BLOCK, "left"), listings)
-    # No rent could save a search that fails even at an equal one.
-    probes = materialize(_at_nearby_sizes(searches, offers).where(_chance(F.lit(0)) <= max_chance), compress=True)
+    with small_splits(current.sparkSession):
+        listings = materialize(describe_places(current), compress=True)
+        placed = listings.where(F.col("place") != "").dropna(subset=_BLOCK)
+        offers = placed.withColumn("door", _doors(F.array("door", F.lit(_ANY_DOOR)), F.array("door")))
+        offers = offers.select("listing_id", F.xxhash64(*_BLOCK).alias("block"), "sqm", "price")
+        bands = _size_bands(offers)
+        sqm_reach = _by_strength([tolerances[evidence].sqm for evidence in TOLERANCES])
+        rent_reach = _by_strength([float(tolerances[evidence].rent) for evidence in TOLERANCES])
+        probes = materialize(_at_nearby_sizes(_searches(placed), bands, sqm_reach), compress=True)
+        nearest = _nearest_offers(offers, probes, rent_reach)
     other_id = F.when(F.col("offer.first_id") != F.col("listing_id"), F.col("offer.first_id")).otherwise(
         F.nullif("offer.last_id", "listing_id")
     )
-    rent_gap = F.abs(F.col("offer.price") - F.col("price")) / F.least("offer.price", "price")
+    pairs = (
+        probes.join(nearest, [*_CELL, "price"])
+        .withColumns({"match_id": other_id, "rent_gap": _rent_gap()})
+        .where(F.isnotnull("match_id") & (F.col("rent_gap") <= rent_reach))
+    )
     ranking = F.struct("strength", "respelled", "sqm_gap", "rent_gap", "match_id", "evidence", "chance")
     return (
-        probes.join(_nearest_offers(offers, probes), [*_CELL, "price"])
-        .withColumns({"match_id": other_id, "rent_gap": rent_gap, "chance": _chance(rent_gap)})
-        .where(F.isnotnull("match_id") & (F.col("rent_gap") <= F.col("rent_reach")) & (F.col("chance") <= max_chance))
+        _with_crowding(pairs, listings, bands)
+        .withColumns({"chance": _chance(F.col("rent_gap")), "evidence": _by_strength(list(TOLERANCES))})
+        .where(F.col("chance") <= max_chance)
         .groupBy("listing_id", "freguesia")
         .agg(F.min(ranking).alias("best"))
         .select("listing_id", "freguesia", "best.*")
@@ -97,24 +105,40 @@ def best_matches(
     )
 
 
-def _with_crowding(searches: DataFrame, listings: DataFrame) -> DataFrame:
+def _with_crowding(pairs: DataFrame, listings: DataFrame, bands: DataFrame) -> DataFrame:
     """Add ``crowding``: the adverts besides a pair that a search can expect per square metre and unit of log rent.
 
     The larger of the two sides' crowds counts, or a whole crowd could match one advert that is worded differently.
     """
-    patch = {"sqm_patch": F.floor(F.col("sqm") / _PATCH_SQM), "rent_patch": F.floor(F.ln("price") / _PATCH_RENT)}
     area = ["freguesia", "rooms"]
 
     def others(count: Column, unseen: float) -> Column:
         return F.greatest(count - 2, F.lit(0)) + unseen
 
     share = others(F.col("count"), _UNSEEN_IN_PATCH) / others(F.sum("count").over(window_by(*area)), _UNSEEN_IN_AREA)
-    shares = listings.withColumns(patch).groupBy(*area, *patch).count().select(*area, *patch, share.alias("share"))
+    shares = listings.groupBy(*area, _patch().alias("patch")).count().select("freguesia", "patch", share.alias("share"))
+    crowds = materialize(bands.groupBy("block").agg(F.sum("adverts").alias("crowd")).where("crowd > 2"))
     expected = others(F.greatest("crowd", "own_crowd"), _UNSEEN_IN_PLACE) * F.col("share")
-    counted = searches.withColumns(patch).join(materialize(shares), [*area, *patch])
+    counted = (
+        pairs.join(crowds, "block", "left")
+        .join(crowds.toDF("own_block", "own_crowd"), "own_block", "left")
+        .join(materialize(shares), "patch")
+    )
     return counted.withColumn("crowding", expected / (_PATCH_SQM * _PATCH_RENT))
 
 
+def _patch() -> Column:
+    return F.xxhash64("freguesia", "rooms", F.floor(F.col("sqm") / _PATCH_SQM), F.floor(F.ln("price") / _PATCH_RENT))
+
+
+def _by_strength(values: list) -> Column:
+    return F.lit(values)[F.col("strength")]
+
+
+def _rent_gap() -> Column:
+    return F.abs(F.col("offer.price") - F.col("price")) / F.least("offer.price", "price")
+
+
 def _chance(rent_gap: Column) -> Column:
     return F.col("crowding") * (2.0 * F.col("sqm_gap") + 1) * (2 * rent_gap + _RENT_GRAIN)
 
@@ -129,7 +153,7 @@ def _doors(if_numbered: Column, otherwise: Column) -> Column:
 
 
 def _spellings(listings: DataFrame) -> DataFrame:
-    """Each place with itself, and with the places of its area that are one slip of the keys away.
+    """Each place with the other places of its area that are one slip of the keys away.
 
     Such names become equal when at most one letter is left out of each, so they meet in an equi-join
     whose groups are limited by the alphabet and not by the data.
@@ -143,61 +167,68 @@ def _spellings(listings: DataFrame) -> DataFrame:
     # The planner does not see how much the explode adds, and would broadcast the variants.
     return materialize(
         variants.join(variants.withColumnRenamed("place", "spelling").hint("merge"), ["freguesia", "variant"])
+        .where("spelling != place")
         .select("freguesia", "place", "spelling")
         .distinct()
     )
 
 
-def _searches(listings: DataFrame, tolerances: Mapping[str, Tolerance]) -> DataFrame:
-    """Each listing once for every spelling and door under which a match could be listed."""
-    rules = {
-        evidence: F.struct(
-            F.lit(evidence).alias("evidence"),
-            F.lit(strength).alias("strength"),
-            F.lit(tolerances[evidence].sqm).alias("sqm_reach"),
-            F.lit(float(tolerances[evidence].rent)).alias("rent_reach"),
-        )
-        for strength, evidence in enumerate(TOLERANCES)
-    }
-    rule = (
-        F.when(~F.col("door").isin(_NO_DOOR, _ANY_DOOR), rules["address"])
-        .when(F.col("is_street"), rules["street"])
-        .otherwise(rules["title"])
+def _searches(listings: DataFrame) -> DataFrame:
+    """Each listing once for every ``block``, by spelling and door, in which a match could be listed."""
+    rank = list(TOLERANCES).index
+    strength = (
+        F.when(~F.col("door").isin(_NO_DOOR, _ANY_DOOR), rank("address"))
+        .when(F.col("is_street"), rank("street"))
+        .otherwise(rank("title"))
     )
+    spellings, place = _spellings(listings), ["freguesia", "place"]
+    askers = listings.where("price > 0").withColumns({"own_block": F.xxhash64(*_BLOCK), "patch": _patch()})
     return (
-        listings.join(_spellings(listings), ["freguesia", "place"])
+        askers.withColumn("spelling", F.col("place"))
+        .unionByName(askers.where(may_be_among(spellings, place)).join(spellings, place))
         .withColumns({"respelled": F.col("spelling") != F.col("place"), "place": F.col("spelling")})
         .withColumn("door", _doors(F.array("door", F.lit(_NO_DOOR)), F.array(F.lit(_NO_DOOR), F.lit(_ANY_DOOR))))
-        .select("*", F.inline(F.array(rule)))
+        .withColumns({"strength": strength, "block": F.xxhash64(*_BLOCK)})
+        .select("listing_id", *_CELL, "price", "own_block", "patch", "strength", "respelled")
     )
 
 
-def _at_nearby_sizes(searches: DataFrame, offers: DataFrame) -> DataFrame:
+def _size_bands(offers: DataFrame) -> DataFrame:
+    """For each block and ``band`` of 64 square metres: its ``adverts``, and their ``sizes`` as one bit each."""
+    totals = (F.count("*").alias("adverts"), F.expr("bit_or(shiftleft(1L, int(sqm & 63))) AS sizes"))
+    return materialize(offers.groupBy("block", F.shiftright("sqm", 6).alias("band")).agg(*totals), compress=True)
+
+
+def _at_nearby_sizes(searches: DataFrame, bands: DataFrame, reach: Column) -> DataFrame:
     """Each search once for every floor area within its reach that is on offer, looked up band by band."""
-    sizes = offers.groupBy(*_BLOCK, F.expr(f"sqm div {_SQM_PER_BAND} AS band")).agg(F.collect_set("sqm").alias("sizes"))
-    bands = f"sequence((sqm - sqm_reach) div {_SQM_PER_BAND}, (bigint(sqm) + sqm_reach) div {_SQM_PER_BAND})"
+    low, high = F.col("sqm").cast("long") - reach, F.col("sqm").cast("long") + reach
+    finds_only_itself = "block = own_block AND size = sqm AND adverts = bit_count(sizes)"
     return (
-        searches.withColumn("band", F.explode(F.expr(bands)))
-        .join(materialize(sizes), [*_BLOCK, "band"])
-        .withColumn("size", F.explode("sizes"))
-        .withColumns({"sqm": F.col("size"), "sqm_gap": F.abs(F.col("size") - F.col("sqm"))})
-        .where(F.col("sqm_gap") <= F.col("sqm_reach"))
-        .select("listing_id", *_CELL, "price", "evidence", "strength", "respelled", "sqm_gap", "rent_reach", "crowding")
+        searches.withColumn("band", F.explode(F.sequence(F.shiftright(low, 6), F.shiftright(high, 6))))
+        .join(bands, ["block", "band"])
+        .withColumn("size", F.explode(F.sequence(low, high)))
+        .where(f"shiftright(size, 6) = band AND bit_get(sizes, int(size & 63)) = 1 AND NOT ({finds_only_itself})")
+        .withColumns({"sqm": F.col("size").cast("int"), "sqm_gap": F.abs(F.col("size") - F.col("sqm")).cast("int")})
+        .where(F.col("sqm_gap") <= reach)
+        .select(*searches.columns, "sqm_gap")
     )
 
 
-def _nearest_offers(offers: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each cell and rent, an ``offer`` at that rent and the nearest below and above, where there are any.
+def _nearest_offers(offers: DataFrame, probes: DataFrame, reach: Column) -> DataFrame:
+    """For each probed cell and rent, an ``offer`` at that rent and the nearest below and above, if within reach.
 
     An offer names the first and last id with its rent, so one of them is not the listing that asks.
     """
-    by_rent = window_by(*_CELL).orderBy("price")
-    rents = offers.select(*_CELL, "price", "listing_id").union(probes.select(*_CELL, "price", F.lit(None)))
+    by_rent = Window.partitionBy(*_CELL).orderBy("price")
+    rents = offers.unionByName(probes.select(*_CELL, "price", reach.alias("reach")), allowMissingColumns=True)
     offer = F.struct("price", F.min("listing_id").alias("first_id"), F.max("listing_id").alias("last_id"))
     sides = [F.expr(f"{side}(offer) IGNORE NULLS").over(by_rent) for side in ("lag", "lead")]
     return materialize(
-        aggregate_by(rents, [*_CELL, "price"], F.when(F.count("listing_id") > 0, offer).alias("offer"))
+        rents.groupBy(*_CELL, "price")
+        .agg(F.when(F.count("listing_id") > 0, offer).alias("offer"), F.max("reach").alias("reach"))
         .withColumn("around", F.array_compact(F.array("offer", *sides)))
-        .select(*_CELL, "price", F.explode("around").alias("offer")),
+        .select(*_CELL, "price", "reach", F.explode("around").alias("offer"))
+        .where(_rent_gap() <= F.col("reach"))
+        .drop("reach"),
         compress=True,
     )

@@ -13,6 +13,7 @@ from rentroll.queries.homes import fuzzy_home_matching
 from rentroll.queries.listings import current_rows
 from tests.support.build import frame, listing
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.writes import recorded_writes
 
 ORIGINAL = "Apartamento T2 na Avenida da Conceição, 12, Centro"
 TWINS = [
@@ -127,3 +128,13 @@ def test_crowds_of_unrelated_homes_rarely_match_and_do_not_hide_twins(spark):
     false = Counter(area for id, _, area in matches if not id.startswith("twin"))
     assert all(false[area] < 0.05 * count for (area, _), count in sizes.items())
     assert sum(id.startswith("twin") and match.startswith("twin") for id, match, _ in matches) == 2 * len(sizes)
+
+
+def test_listings_that_could_only_find_themselves_are_not_followed_up(spark):
+    rows = [listing(door, title=f"T2 na Rua Nova, {door}") for door in range(1, 301)]
+    raw = frame(spark, "raw_listings", [*rows, listing("twin", title="T2 na Rua Nova, 1")])
+    with recorded_writes() as stored:
+        matches = fuzzy_matching.best_matches(observations.current_listings(observations.usable_observations(raw)))
+    assert rows_of(matches, "listing_id", "match_id") == [("1", "twin"), ("twin", "1")]
+    # The listings themselves, and the sizes on offer at 300 doors and at any door.
+    assert [write.rows for write in stored if write.rows > 10] == [301, 301]
