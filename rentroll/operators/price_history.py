@@ -1,10 +1,10 @@
 """Asking prices over time, as versions with validity periods."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentroll.functions.dates import minute_number
-from rentroll.operators.running import with_running
+from rentroll.operators.running import may_be_large, with_running
 
 
 def price_points(observations: DataFrame) -> DataFrame:
@@ -16,7 +16,36 @@ def price_versions(points: DataFrame) -> DataFrame:
     """One row per unbroken series of a listing's price points with the same price.
 
     A version is valid from its first point until the next version starts, whatever the gaps between.
+    The points are read more than once, so they should be stored.
     """
+    is_large = may_be_large(points, ["listing_id"])
+    if is_large is None:
+        return _versions_in_one_shuffle(points)
+    return _versions_in_one_shuffle(points.where(~is_large)).union(_versions_across_tasks(points.where(is_large)))
+
+
+def _versions_in_one_shuffle(points: DataFrame) -> DataFrame:
+    listing = Window.partitionBy("listing_id")
+    timeline = listing.orderBy("scraped_at")
+    linked = points.withColumns(
+        {
+            "previous_price": F.lag("price").over(timeline),
+            "preceded_at": F.lag("scraped_at").over(timeline),
+            "final_at": F.max("scraped_at").over(listing),
+        }
+    )
+    return linked.where("NOT previous_price <=> price").select(
+        "listing_id",
+        F.row_number().over(timeline).alias("version_no"),
+        "price",
+        "previous_price",
+        F.col("scraped_at").alias("valid_from"),
+        F.coalesce(F.lead("preceded_at").over(timeline), "final_at").alias("last_seen"),
+        F.lead("scraped_at").over(timeline).alias("valid_to"),
+    )
+
+
+def _versions_across_tasks(points: DataFrame) -> DataFrame:
     timeline = (["listing_id"], "scraped_at", minute_number("scraped_at"))
     linked = with_running(
         points,

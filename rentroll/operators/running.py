@@ -41,7 +41,7 @@ def with_running(
     are cut into their buckets: a window then sees either one bucket's rows or one total per bucket,
     and each bucket learns about the others from one extra row that carries their totals.
     """
-    slotted = materialize(rows, compress=True).withColumn("_slot", F.pmod(F.xxhash64(*keys), _SLOTS))
+    slotted = materialize(rows, compress=True).withColumn("_slot", _slot_of(keys))
     crowded = _crowded_slots(slotted)
     sides = ((before or {}, F.asc), (after or {}, F.desc))
     wanted = [(name, *_KINDS[kind], value, sort) for side, sort in sides for name, (kind, value) in side.items()]
@@ -62,6 +62,16 @@ def with_running(
     return own.withColumns(combined).where("_own").select(*rows.columns, *combined)
 
 
+def may_be_large(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys too large for a plain window, and a few others; None if there are none."""
+    crowded = _crowded_slots(rows.withColumn("_slot", _slot_of(keys)))
+    return _slot_of(keys).isin(crowded) if crowded else None
+
+
+def _slot_of(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _SLOTS)
+
+
 def _crowded_slots(slotted: DataFrame) -> list[int]:
     """Fewer than ``_CROWDED_SHARE`` slots, among which are those of all large keys."""
     sizes = dict(slotted.groupBy("_slot").count().where(F.col("count") > _CROWDED_MIN_ROWS).collect())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rentroll.operators import observations, price_history, summaries
 from rentroll.operators.changes import differences
+from rentroll.operators.prefilter import may_be_among
 from rentroll.plans.history import raw_history
+from rentroll.session import small_splits
 from rentroll.sources.scratch import materialize, scratch_scope
 from rentroll.sources.warehouse import Table, Warehouse
 
@@ -46,23 +48,32 @@ def merge_price_history(warehouse: Warehouse, raw: DataFrame) -> None:
     kept too. They are written last: until they are, merging the batch again redoes it.
     """
     history, points = warehouse["price_history"], warehouse["price_points"]
-    arrived = materialize(price_history.price_points(observations.usable_observations(raw, through="price")))
+    usable = observations.usable_observations(raw, through="price")
+    with small_splits(warehouse.spark):
+        arrived = materialize(price_history.price_points(usable), compress=True)
     if not points.exists():
         history.replace(price_history.price_versions(arrived))
         points.replace(arrived)
         return
     key = list(points.spec.key)
-    known = points.read(lambda rows: rows.join(arrived, key, "left_semi"))
+    may_have_arrived = may_be_among(arrived, key)
+    known = points.read(lambda rows: rows.where(may_have_arrived))
     fresh = materialize(
         arrived.join(known.withColumnRenamed("price", "known_price"), key, "left")
         .where(F.isnull("known_price") | (F.col("price") > F.col("known_price")))
-        .drop("known_price")
+        .drop("known_price"),
+        compress=True,
     )
     if fresh.isEmpty():
         return
     touched = materialize(fresh.select("listing_id").distinct())
-    merged = price_history.price_points(_rows_about(points, touched).unionByName(fresh))
-    outdated = _rows_about(history, touched)
+    may_be_touched = may_be_among(touched, ["listing_id"])
+
+    def about_touched(rows: DataFrame) -> DataFrame:
+        return rows.where(may_be_touched).join(touched, "listing_id", "left_semi")
+
+    merged = materialize(price_history.price_points(points.read(about_touched).unionByName(fresh)), compress=True)
+    outdated = history.read(about_touched)
     history.upsert(differences(outdated, price_history.price_versions(merged), history.spec.key))
     points.upsert(fresh)
 

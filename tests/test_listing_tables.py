@@ -1,15 +1,18 @@
 """Merging batches into the current listings and the price history."""
 
+from datetime import timedelta
 from itertools import groupby
 
 import pytest
 
+from rentroll.operators import price_history
 from rentroll.plans import listings
 from rentroll.queries.listings import LATEST_STATES_SQL, OBSERVATIONS_SQL
 from tests.support import plain_pages as plain
 from tests.support.build import at, frame, listing
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.faults import crash_while_writing
+from tests.support.writes import recorded_writes
 
 
 def test_current_listings_do_not_depend_on_batches_or_their_order(spark, warehouse, awkward_dir):
@@ -64,3 +67,17 @@ def test_an_interrupted_price_merge_can_be_repeated(merge_prices):
         merge_prices({2: 800})
     merge_prices({2: 800})
     assert merge_prices({3: 800}) == [(1, 900, None, 1, 1, 2), (2, 800, 900, 2, 3, None)]
+
+
+def test_only_a_listing_with_very_many_prices_is_stored_on_the_way_to_its_versions(spark):
+    minutes = [at("2024-01-01") + timedelta(minutes=number) for number in range(3000)]
+    points = [("busy", moment, 900 + number // 1500) for number, moment in enumerate(minutes)]
+    points += [(str(id), moment, 500) for id in range(2000) for moment in minutes[:2]]
+    with recorded_writes() as stored:
+        versions = price_history.price_versions(
+            frame(spark, "listing_id string, scraped_at timestamp_ntz, price int", points)
+        )
+    expected = [(str(id), 1, 500, None, *minutes[:2], None) for id in range(2000)]
+    expected += [("busy", 1, 900, None, minutes[0], *minutes[1499:1501])]
+    assert_same_rows(versions, [*expected, ("busy", 2, 901, 900, minutes[1500], minutes[-1], None)])
+    assert 3000 <= max(write.rows for write in stored) < 3100
