@@ -58,19 +58,22 @@ def current_listings(observations: DataFrame) -> DataFrame:
 
 
 def improved_listings(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The listings that ``arrived`` adds to ``known`` or changes, in their merged state.
+    """The listings that the ``arrived`` observations add to ``known`` or change, in their merged state.
 
-    Both are results of :func:`current_listings`. The later observation wins, whichever side has it.
+    ``known`` is a result of :func:`current_listings`. The later observation wins, whichever side has it.
+    Both sides meet in one aggregate, so each is shuffled once.
     """
 
-    def as_state(listings: DataFrame, prefix: str) -> DataFrame:
-        observed = listings.withColumnRenamed("last_seen", "scraped_at")
-        last, first = in_observation_order(observed), F.col("first_seen")
-        return observed.select("listing_id", last.alias(f"{prefix}_last"), first.alias(f"{prefix}_first"))
+    def as_state(observed: DataFrame, first: str, side: str) -> DataFrame:
+        last = in_observation_order(observed)
+        return observed.select("listing_id", last.alias(f"{side}_last"), F.col(first).alias(f"{side}_first"))
 
+    old = as_state(known.withColumnRenamed("last_seen", "scraped_at"), "first_seen", "old")
+    both = as_state(arrived, "scraped_at", "new").unionByName(old, allowMissingColumns=True)
+    lasts = [F.max(name).alias(name) for name in ("old_last", "new_last")]
+    firsts = [F.min(name).alias(name) for name in ("old_first", "new_first")]
     return (
-        as_state(arrived, "new")
-        .join(as_state(known, "old"), "listing_id", "left")
+        aggregate_by(both, ["listing_id"], *lasts, *firsts)
         .where("old_last IS NULL OR new_last > old_last OR new_first < old_first")
         .selectExpr("listing_id", "greatest(old_last, new_last) AS last", "least(old_first, new_first) AS first_seen")
         .select("listing_id", "last.*", "first_seen")

@@ -27,17 +27,17 @@ def build_listing_sketches(warehouse: Warehouse) -> DataFrame:
     return warehouse["listing_sketches"].replace(summaries.listing_sketches(raw_history(warehouse)))
 
 
-@scratch_scope()
 def merge_current_listings(warehouse: Warehouse, raw: DataFrame) -> None:
     """Insert a batch's new listings into ``current_listings``, and update those that it knows better."""
     table = warehouse["current_listings"]
-    arrived = observations.current_listings(observations.usable_observations(raw))
-    if not table.exists():
-        table.replace(arrived)
-        return
-    arrived = materialize(arrived)
-    known = _rows_about(table, arrived)
-    table.upsert(observations.improved_listings(known, arrived))
+    arrived = observations.usable_observations(raw)
+    with small_splits(warehouse.spark):
+        if not table.exists():
+            table.replace(observations.current_listings(arrived))
+            return
+        may_be_mentioned = may_be_among(raw.selectExpr("id AS listing_id"), ["listing_id"])
+        known = table.read(lambda rows: rows.where(may_be_mentioned))
+        table.upsert(observations.improved_listings(known, arrived))
 
 
 @scratch_scope()
@@ -76,7 +76,3 @@ def merge_price_history(warehouse: Warehouse, raw: DataFrame) -> None:
     outdated = history.read(about_touched)
     history.upsert(differences(outdated, price_history.price_versions(merged), history.spec.key))
     points.upsert(fresh)
-
-
-def _rows_about(table: Table, listings: DataFrame) -> DataFrame:
-    return table.read(lambda rows: rows.join(listings, "listing_id", "left_semi"))

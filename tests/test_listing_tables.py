@@ -81,3 +81,14 @@ def test_only_a_listing_with_very_many_prices_is_stored_on_the_way_to_its_versio
     expected += [("busy", 1, 900, None, minutes[0], *minutes[1499:1501])]
     assert_same_rows(versions, [*expected, ("busy", 2, 901, 900, minutes[1500], minutes[-1], None)])
     assert 3000 <= max(write.rows for write in stored) < 3100
+
+
+def test_a_merge_of_current_listings_writes_nothing_but_its_changes(spark, warehouse):
+    known = [listing(id) for id in range(100)]
+    listings.merge_current_listings(warehouse, frame(spark, "raw_listings", known))
+    batch = [*known[:50], listing(1, 900, seen="2024-02-01"), listing(2, 800, seen="2023-02-01"), listing("new")]
+    with recorded_writes() as stored:
+        listings.merge_current_listings(warehouse, frame(spark, "raw_listings", batch))
+    assert [write.rows for write in stored] == [3]
+    changed = warehouse.read("current_listings").where("first_seen < last_seen")
+    assert rows_of(changed, "listing_id", "price") == [("1", 900), ("2", 1000)]
