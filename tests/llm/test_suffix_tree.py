@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from rentroll.llm import queries
+from rentroll.llm import queries, suffix_tree
 from rentroll.llm.suffix_tree import fit_suffix_tree
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
@@ -110,3 +110,14 @@ def test_an_empty_table(spark):
     tree = fit_suffix_tree(corpus.documents(spark, []))
     assert tree.score(corpus.documents(spark, [])).collect() == []
     assert_same_rows(tree.score(corpus.documents(spark, ["all unknown"])), [(0, 3, 0, 0.0, 0.0)])
+
+
+def test_a_chunk_asks_once_for_a_weight_that_its_texts_use_often(spark, monkeypatch):
+    # Made-up texts with 120,000 words, but only a few distinct sequences.
+    texts = ["a x b c x d " * 200] * 100
+    documents, look_up, asked = corpus.documents(spark, texts).coalesce(1), suffix_tree._look_up, []
+    monkeypatch.setattr(suffix_tree, "_look_up", lambda *tables: asked.append(tables[0]) or look_up(*tables))
+    scores = fit_suffix_tree(documents, max_depth=1, cache_rows=0).score(documents)
+    expected = PlainTree(texts, depth=1).score(texts[0])
+    assert_same_rows(scores, [(i, *expected) for i in range(len(texts))])
+    assert 0 < sum(chunk.lookups for chunk in asked[0].select("lookups").collect()) < 20
