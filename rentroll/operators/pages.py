@@ -5,10 +5,11 @@ expression and never sees HTML.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +21,7 @@ from rentroll.functions.grouping import aggregate_by
 from rentroll.functions.urls import slug_of
 from rentroll.layout import DEFAULT_LAYOUT, SiteLayout
 from rentroll.operators.ledger import FAILURE, SUCCESS
+from rentroll.session import temporary_settings
 from rentroll.sources.catalog import CARD
 
 FETCH = ("url", "attempt", "fetched_at")
@@ -33,6 +35,11 @@ _FACTS = (
 _PAGES_PER_BATCH = 256
 
 
+def few_pages_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Has the jobs that run inside it hand Python only the pages that it parses in one go, instead of 10,000."""
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(_PAGES_PER_BATCH)})
+
+
 def parse_pages(snapshots: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT, with_lists: bool = True) -> DataFrame:
     """One row per snapshot with its ``outcome``, its counts and the ``cards`` of its first container.
 

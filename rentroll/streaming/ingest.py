@@ -34,7 +34,8 @@ def ingest_pages(feed: Feed, areas: DataFrame, layout: SiteLayout = DEFAULT_LAYO
 
     def store(snapshots: DataFrame, number: int) -> None:
         identity = {"landed_in": F.lit(number), "page_id": F.monotonically_increasing_id()}
-        landed = parsed.append_next(pages.parse_pages(snapshots, layout).withColumns(identity), number)
+        with pages.few_pages_at_once(snapshots.sparkSession):
+            landed = parsed.append_next(pages.parse_pages(snapshots, layout).withColumns(identity), number)
         changes = materialize(_changed_outcomes(warehouse, landed, areas, layout))
         # The ledger goes last: as long as it is unchanged, a replay finds the same changes.
         listings.upsert(_changed_listings(warehouse, changes, layout), number)
