@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentroll.functions.listing_text import whole_number_label
+from rentroll.session import small_splits
+from rentroll.sources.scratch import materialize
 
 # What each filter setting admits. None admits a row whose flag is unknown.
 SETTINGS = {"any": (True, False), "yes": (True,), "no": (False,)}
@@ -85,11 +87,22 @@ def map_layer(summary: DataFrame, boundaries: DataFrame, metrics: str | Sequence
 
 
 def control_totals(mart: DataFrame) -> DataFrame:
-    """Counts and sums per month that show whether a copy of the mart is complete."""
-    return mart.groupBy("listing_year", "listing_month").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("geojson_name").alias("area_count"),
-        F.count_distinct("listing_id").alias("listing_count"),
-        *[F.sum(number).alias(f"{number}_sum") for number in ("price", "rooms", "sqm")],
-        *[F.count_if(AMENITY_FLAGS[amenity]).alias(f"{amenity}_rows") for amenity in ("garage", "cave", "lift")],
+    """Counts and sums per month that show whether a copy of the mart is complete.
+
+    Distinct ids are found apart from the sums, or a task would keep a set of sums for each id.
+    """
+    period = ["listing_year", "listing_month"]
+    sums = {f"{number}_sum": F.sum(number) for number in ("price", "rooms", "sqm")}
+    sums |= {f"{amenity}_rows": F.count_if(AMENITY_FLAGS[amenity]) for amenity in ("garage", "cave", "lift")}
+    areas = mart.groupBy(*period, "geojson_name").agg(
+        F.count("*").alias("row_count"), *[total.alias(name) for name, total in sums.items()]
+    )
+    parts = areas.unionByName(mart.select(*period, "listing_id").distinct(), allowMissingColumns=True)
+    totals = parts.groupBy(*period).agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("geojson_name").alias("area_count"),
+        F.count("listing_id").alias("listing_count"),
+        *[F.sum(name).alias(name) for name in sums],
     )
+    with small_splits(mart.sparkSession):
+        return materialize(totals)
