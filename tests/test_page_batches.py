@@ -3,9 +3,10 @@
 import pytest
 
 from rentroll.operators import pages
+from rentroll.plans.ingest import Ingest
 from rentroll.streaming.ingest import ingest_pages
 from rentroll.streaming.runner import Feed
-from tests.support.build import AREA, card, frame, page, snapshot, write_table
+from tests.support.build import AREA, at, card, frame, page, snapshot, write_table
 from tests.support.compare import rows_of
 
 SNAPSHOTS = [snapshot(page(card(number)), page=number) for number in range(1, 601)]
@@ -31,3 +32,10 @@ def test_the_page_stream_parses_a_few_pages_at_once(spark, warehouse, tmp_path):
     write_table(tmp_path / "landing" / "pages.parquet", "page_snapshots", SNAPSHOTS)
     ingest_pages(Feed(warehouse, str(tmp_path / "landing")), frame(spark, "areas", [AREA])).awaitTermination()
     assert rows_of(warehouse.read("streamed_listings"), "id") == [("1",)]
+
+
+def test_an_ingest_run_parses_a_few_pages_at_once(spark, warehouse):
+    ingest = Ingest(warehouse, frame(spark, "areas", [AREA]))
+    run = ingest.run(frame(spark, "page_snapshots", SNAPSHOTS), at("2024-01-31"))
+    assert rows_of(run.listings(), "id") == [("1",)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
