@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from rentroll.functions.dates import month_of
 from rentroll.functions.listing_text import local_number, wording_pattern
 from rentroll.operators.staging import is_accepted, type_rows
+from rentroll.session import small_splits
+from rentroll.sources.scratch import materialize
 
 _TEXT_COLUMNS = ("id", "price", "title", "freguesia")
 _LIST_COLUMNS = ("detail", "tags")
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Null, empty and exactly counted distinct values of each raw column, per month, in one scan."""
+    """Null, empty and exactly counted distinct values of each raw column, per month, in one scan.
+
+    A task holds the distinct values of all that it reads, so the profile is computed here, from small splits.
+    """
     cells = [f"'{name}', {name}, NULL" for name in _TEXT_COLUMNS]
     cells += [f"'{name}', NULL, {name}" for name in _LIST_COLUMNS]
-    return (
+    profile = (
         raw.withColumn("month", month_of("scraped_at"))
         .selectExpr("month", f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, list)")
         .groupBy("month", "column_name", "text", "list")
@@ -31,6 +36,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_null")).alias("distinct_values"),
         )
     )
+    with small_splits(raw.sparkSession):
+        return materialize(profile)
 
 
 def misread_numbers(raw: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """What a single task has to hold or store, which must not grow with the tables."""
 
-from rentroll.queries import marts
+import pytest
+
+from rentroll.queries import marts, quality
 from tests.support.compare import assert_matches_sql
 from tests.support.writes import recorded_writes
 
@@ -12,3 +14,12 @@ def test_control_totals_keep_no_sums_per_listing(spark, awkward_dir):
         assert_matches_sql(marts.mart_extract(spark, awkward_dir), marts.MART_TOTALS_SQL, awkward_dir)
     assert stored[-1].split_bytes == SMALL_SPLIT
     assert "Aggregate" in stored[-1].plan and "Expand" not in stored[-1].plan
+
+
+@pytest.mark.parametrize(("usual", "used"), [("1g", SMALL_SPLIT), ("1m", str(1 << 20))])
+def test_the_column_profile_reads_small_splits(spark, awkward_dir, settings, usual, used):
+    settings({"spark.sql.files.maxPartitionBytes": usual})
+    with recorded_writes() as stored:
+        assert_matches_sql(quality.raw_quality_profile(spark, awkward_dir), quality.COLUMN_PROFILE_SQL, awkward_dir)
+    assert [write.split_bytes for write in stored] == [used]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
