@@ -7,7 +7,9 @@ from rentroll.functions.dates import minute_number
 from rentroll.functions.grouping import aggregate_by
 from rentroll.functions.titles import plain_title
 from rentroll.operators.components import connected_components
+from rentroll.operators.prefilter import may_be_among
 from rentroll.operators.running import with_running
+from rentroll.session import small_splits
 from rentroll.sources.scratch import frees_its_steps, materialize
 
 _HOME = ["freguesia", "title", "rooms", "sqm"]
@@ -21,7 +23,9 @@ def relistings(current: DataFrame, max_gap_days: int = 150) -> DataFrame:
     one timeline per home, so listings are never paired with each other.
     """
     listings = current.select("listing_id", *_HOME, "price", "first_seen", "last_seen")
-    listings = materialize(listings.withColumn("title", plain_title("title")), compress=True).where("title != ''")
+    with small_splits(current.sparkSession):
+        listings = materialize(listings.withColumn("title", plain_title("title")), compress=True)
+        listings = _of_returning_homes(listings.where("title != ''"))
     # Counted backwards from any fixed time, so that the smallest ending is the latest with the smallest id.
     ending = "struct(TIMESTAMP_NTZ '2000-01-01' - last_seen AS age, listing_id, last_seen, price)"
     events = listings.selectExpr(*_HOME, f"stack(2, last_seen, {ending}, first_seen, NULL) AS (at, ending)")
@@ -42,6 +46,13 @@ def relistings(current: DataFrame, max_gap_days: int = 150) -> DataFrame:
     )
 
 
+def _of_returning_homes(listings: DataFrame) -> DataFrame:
+    """All listings of the homes where one began after another had ended, and by chance those of a few more."""
+    hashed = listings.withColumn("home", F.xxhash64(*_HOME))
+    homes = hashed.groupBy("home").agg((F.min("last_seen") < F.max("first_seen")).alias("came_back"))
+    return hashed.where(may_be_among(homes.where("came_back"), ["home"])).drop("home")
+
+
 @frees_its_steps
 def home_clusters(observations: DataFrame) -> DataFrame:
     """Each listing with its home, named after the home's smallest id, and the number of ids that it has.

@@ -2,8 +2,10 @@
 
 import pytest
 
+from rentroll.operators import homes, observations
 from rentroll.queries import marts, quality
-from tests.support.compare import assert_matches_sql
+from tests.support.build import frame, listing
+from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.writes import recorded_writes
 
 SMALL_SPLIT = str(16 << 20)
@@ -23,3 +25,12 @@ def test_the_column_profile_reads_small_splits(spark, awkward_dir, settings, usu
         assert_matches_sql(quality.raw_quality_profile(spark, awkward_dir), quality.COLUMN_PROFILE_SQL, awkward_dir)
     assert [write.split_bytes for write in stored] == [used]
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def test_homes_that_were_listed_once_get_no_timeline(spark):
+    rows = [listing(id, title=f"Flat {id}") for id in range(1000)]
+    raw = frame(spark, "raw_listings", [*rows, listing("again", title="FLAT 7", seen="2024-02-10")])
+    with recorded_writes() as stored:
+        relisted = homes.relistings(observations.current_listings(observations.usable_observations(raw)))
+    assert rows_of(relisted, "listing_id", "previous_id", "gap_days") == [("again", "7", 31)]
+    assert max(write.rows for write in stored[1:]) < 100
