@@ -56,8 +56,12 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
 
     Listings are over ten times larger in memory than in Parquet, so a task that groups a usual split spills it.
     """
-    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(min(usual, _SMALL_SPLIT_BYTES))})
+    return temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(small_split_bytes(spark))})
+
+
+def small_split_bytes(spark: SparkSession) -> int:
+    """The bytes of files whose rows one task can sort or group in memory."""
+    return min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _SMALL_SPLIT_BYTES)
 
 
 def is_local(spark: SparkSession) -> bool:

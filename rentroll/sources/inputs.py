@@ -34,10 +34,18 @@ def read_input(spark: SparkSession, path: str, name: str, spread: bool = True) -
     return rows.repartitionById(cores, F.pmod(share, cores).cast("int"))
 
 
-def stream_input(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, as a stream of the input table ``name``."""
+def stream_input(
+    spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that land anywhere under a folder, as a stream of the input table ``name``.
+
+    A batch takes ``files_per_batch`` files, or else as many as fit ``bytes_per_batch`` but at least one.
+    The other files follow in later batches.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # By default Spark skips files a week older than the newest, as late deliveries may well be.
     return reader.option("maxFileAge", "36500d").parquet(landing)

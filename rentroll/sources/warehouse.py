@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from rentroll.errors import MissingTableError
 from rentroll.functions.dates import month_of
 from rentroll.functions.grouping import after_join, window_by
-from rentroll.session import temporary_settings
+from rentroll.session import small_split_bytes, temporary_settings
 from rentroll.sources.catalog import REMOVED, TABLES, TableSpec
 from rentroll.sources.files import Folder
 from rentroll.sources.inputs import read_input, table_path
@@ -109,15 +109,15 @@ class Table:
         without an upsert not even that.
         """
         narrow, batches = narrow or (lambda rows: rows), self.batches()
-        rows = narrow(self._read_base(self._live())).select(self.schema.names)
+        base = self._read_base(self._live())
+        rows = narrow(base).select(self.schema.names)
         if not batches:
             return rows
         written = self.read_batches(batches)
         added = narrow(written)
         if self.spec.key:
-            versions = window_by(*self.spec.partition_by, after_join(*self.spec.key)).orderBy(F.desc("batch"))
-            added = added.withColumn("age", F.row_number().over(versions))
-            added = added.where((F.col("age") == 1) & ~F.col(REMOVED).eqNullSafe(True))
+            added = self._latest_versions(added)
+        if self.spec.key and base.inputFiles():
             touched = F.col("month").isin(list(self._batches_by_month())) if self._is_monthly else F.lit(True)
             standing = rows.where(touched).join(written, list(self.spec.key), "left_anti")
             rows = rows.where(~touched).unionByName(standing)
@@ -226,6 +226,19 @@ class Table:
     def _is_monthly(self) -> bool:
         return self.spec.partition_by == ("month",)
 
+    def _latest_versions(self, upserted: DataFrame) -> DataFrame:
+        """Each key's row from the last batch that wrote it, unless that removed it.
+
+        A batch holds a key once, so sorting before the shuffle would drop next to nothing. The rows are
+        dealt out first, to more tasks than usual if the batches are too large for those.
+        """
+        keys = (*self.spec.partition_by, after_join(*self.spec.key))
+        tasks = (self._live() / "_batches").size() // small_split_bytes(self._spark) + 1
+        usual = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = upserted.repartition(tasks, *keys) if tasks > usual else upserted.repartition(*keys)
+        aged = dealt.withColumn("age", F.row_number().over(window_by(*keys).orderBy(F.desc("batch"))))
+        return aged.where((F.col("age") == 1) & ~F.col(REMOVED).eqNullSafe(True))
+
     def _past(self) -> dict:
         live = self._live()
         fresh = {"marks": {WHOLE_TABLE: self.generation()}, "batches": []}

@@ -37,7 +37,7 @@ def keep_area_report(feed: Feed) -> StreamingQuery:
 
 def keep_new_listings(feed: Feed) -> StreamingQuery:
     """Keep ``new_listings``: each listing as first observed, corrected if an earlier sighting turns up."""
-    usable = observations.usable_observations(feed.read("raw_listings"), through="freguesia")
+    usable = observations.usable_observations(feed.read_in_portions("raw_listings"), through="freguesia")
     return feed.keep_table("new_listings", observations.first_sightings(usable))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rentroll.errors import ConflictError
-from rentroll.session import STREAM_SETTINGS, is_local, temporary_settings
+from rentroll.session import STREAM_SETTINGS, is_local, small_split_bytes, temporary_settings
 from rentroll.sources.files import Folder
 from rentroll.sources.inputs import stream_input
 from rentroll.sources.scratch import scratch_scope
@@ -40,6 +40,16 @@ class Feed:
         """The landing files as a stream of an input table."""
         return stream_input(self.warehouse.spark, self.landing, table, self.files_per_batch)
 
+    def read_in_portions(self, table: str) -> DataFrame:
+        """Like :meth:`read`, but a backlog is worked off in batches of one small split per task.
+
+        The state partitions are fixed, so in a single batch each task's share would grow with the backlog.
+        Files are never divided between batches, and ``files_per_batch`` goes first if it is given.
+        """
+        spark = self.warehouse.spark
+        tasks = min(self._partitions(), spark.sparkContext.defaultParallelism)
+        return stream_input(spark, self.landing, table, self.files_per_batch, tasks * small_split_bytes(spark))
+
     def start(
         self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], tables: Sequence[Table]
     ) -> StreamingQuery:
@@ -64,11 +74,9 @@ class Feed:
             raise ConflictError(f"{foreign[0]} must be continued from the checkpoint that was at {checkpoint.path}")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path).trigger(**trigger)
-        usual = int(spark.conf.get(_PARTITIONS))
-        default = min(usual, spark.sparkContext.defaultParallelism) if is_local(spark) else usual
         unset = {setting: value for setting, value in STREAM_SETTINGS.items() if spark.conf.get(setting, None) is None}
         # A stream copies the session's settings as it starts, so they can be put back at once.
-        with temporary_settings(spark, {**unset, _PARTITIONS: str(self.state_partitions or default)}):
+        with temporary_settings(spark, {**unset, _PARTITIONS: str(self._partitions())}):
             return writer.foreachBatch(bind_and_store).start()
 
     def keep_table(self, name: str, rows: DataFrame) -> StreamingQuery:
@@ -81,3 +89,9 @@ class Feed:
                 changes.write.format("noop").mode("overwrite").save()
 
         return self.start(name, rows, store, [table])
+
+    def _partitions(self) -> int:
+        spark = self.warehouse.spark
+        usual = int(spark.conf.get(_PARTITIONS))
+        default = min(usual, spark.sparkContext.defaultParallelism) if is_local(spark) else usual
+        return self.state_partitions or default
