@@ -49,3 +49,8 @@ def test_upserts_are_shuffled_and_sorted_once_by_as_many_tasks_as_they_need(spar
     assert (plan.count("Exchange "), plan.count("- Sort "), plan.count("Join ")) == (1, 1, 0)
     assert rows.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows_of(rows, "price") == [(800,)] * 3
+
+
+def test_the_watch_list_catches_up_in_portions(warehouse, catch_up):
+    assert catch_up(listings.keep_price_drops) == [4, 4, 2]
+    assert rows_of(warehouse.read("price_drops"), "listing_id", "price", "peak_price") == [("stays", 500, 900)]
