@@ -25,7 +25,7 @@ def append_to_mart(feed: Feed) -> StreamingQuery:
         accepted = staging.accepted_rows(staged.append_next(typed, number))
         mart.append_next(staging.name_areas(accepted, feed.warehouse.read("freguesia_map")), number)
 
-    rows = staging.without_accepted_text(staging.type_rows(feed.read("raw_listings")))
+    rows = staging.without_accepted_text(staging.type_rows(feed.read_in_portions("raw_listings")))
     return feed.start(mart.name, rows, store, [mart, staged])
 
 

@@ -54,3 +54,9 @@ def test_upserts_are_shuffled_and_sorted_once_by_as_many_tasks_as_they_need(spar
 def test_the_watch_list_catches_up_in_portions(warehouse, catch_up):
     assert catch_up(listings.keep_price_drops) == [4, 4, 2]
     assert rows_of(warehouse.read("price_drops"), "listing_id", "price", "peak_price") == [("stays", 500, 900)]
+
+
+def test_the_mart_catches_up_in_portions(warehouse, catch_up):
+    assert catch_up(listings.append_to_mart) == [4, 4, 2]
+    expected = [(month, id) for month in MONTHS for id in (str(month), "stays")]
+    assert rows_of(warehouse.read("mart_listings"), "listing_month", "listing_id") == expected
