@@ -31,7 +31,7 @@ def append_to_mart(feed: Feed) -> StreamingQuery:
 
 def keep_area_report(feed: Feed) -> StreamingQuery:
     """Keep ``live_area_report``: the area report for each month."""
-    mart = staging.mart_rows(feed.read("raw_listings"), feed.warehouse.read("freguesia_map"))
+    mart = staging.mart_rows(feed.read_in_portions("raw_listings"), feed.warehouse.read("freguesia_map"))
     return feed.keep_table("live_area_report", report.area_summary(mart, by=["listing_year", "listing_month"]))
 
 

@@ -60,3 +60,10 @@ def test_the_mart_catches_up_in_portions(warehouse, catch_up):
     assert catch_up(listings.append_to_mart) == [4, 4, 2]
     expected = [(month, id) for month in MONTHS for id in (str(month), "stays")]
     assert rows_of(warehouse.read("mart_listings"), "listing_month", "listing_id") == expected
+
+
+def test_the_area_report_catches_up_in_portions(warehouse, catch_up, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert catch_up(listings.keep_area_report) == [4, 4, 2]
+    expected = [("Centro", 2024, month, 1000.0 - 100 * month, 50.0, 2) for month in MONTHS]
+    assert rows_of(warehouse.read("live_area_report")) == expected
